@@ -1,0 +1,67 @@
+"""Folders and small files on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def names(self) -> list[str]:
+        """The names of the entries, sorted."""
+        if not self._fs.exists(self._at()):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at()))
+
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file; ``None`` if there is no such file."""
+        if not self._fs.exists(self._at(name)):
+            return None
+        stream = self._fs.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small file in such a way that readers see all of it or nothing."""
+        draft = self._at(f"{name}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+        if not self._fs.rename(draft, self._at(name)):
+            raise OSError(f"could not publish {self.path}/{name}")
+
+    @contextmanager
+    def new_subfolder(self, prefix: str, keep: bool) -> Iterator[Folder]:
+        """A uniquely named subfolder that is removed if the block fails, or unless ``keep``.
+
+        This is the only place where the library removes anything.
+        """
+        name = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        succeeded = False
+        try:
+            yield self / name
+            succeeded = True
+        finally:
+            if not (succeeded and keep):
+                self._fs.delete(self._at(name), True)
+
+    def _at(self, name: str = ""):
+        return self._hadoop_path(f"{self.path}/{name}")
