@@ -86,7 +86,7 @@ def mean(operand: Operand) -> Aggregate:
     return Aggregate(applied(casts.as_decimal, operand), fold)
 
 
-_BY_KIND = T.StructType().add("number", T.DecimalType(38, 18)).add("text", STRING)
+_BY_KIND = T.StructType().add("number", decimals.DEFAULT_DECIMAL).add("text", STRING)
 
 
 def _orderable(scope: Scope, value: Value) -> Value:

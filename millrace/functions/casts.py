@@ -7,7 +7,6 @@ is a timestamp), so every conversion from text is guarded by the grammar it must
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -24,13 +23,12 @@ from millrace.functions.values import (
     STRING,
     TIMESTAMP,
     VARIANT,
+    Conversion,
     Scope,
     Value,
     problem,
 )
 
-Cast = Callable[[Scope, Value], Value]
-
 CONTAINERS = (T.ArrayType, T.StructType, T.MapType)
 TEMPORAL = (T.TimestampType, T.TimestampNTZType, T.DateType)
 FLOATING = (T.DoubleType, T.FloatType)
@@ -222,7 +220,7 @@ def unless_text(value: Value) -> str:
     return when(f"{value.read('binary')} IS NULL", value.read("string"))
 
 
-CASTS: dict[str, Cast] = {
+CASTS: dict[str, Conversion] = {
     "STRING": as_string,
     "INT": as_int,
     "FLOAT": as_float,
@@ -234,7 +232,7 @@ CASTS: dict[str, Cast] = {
 }
 
 
-def cast_named(type_name: str) -> Cast:
+def cast_named(type_name: str) -> Conversion:
     """The cast for a type name: one of ``CASTS``, or ``DECIMAL(precision, scale)``."""
     name = str(type_name).upper().replace(" ", "")
     if name in CASTS:

@@ -255,6 +255,11 @@ def ancestors(key: str, limit: int) -> Shape:
     return _applied(follow, current())
 
 
+def schemaless(operand: ShapeLike) -> Shape:
+    """A value of any type as a variant, so that results of different shapes fit one column."""
+    return _applied(casts.as_variant, operand)
+
+
 def text(operand: ShapeLike) -> Shape:
     """The text of a value; lists and objects as JSON."""
     return _applied(casts.as_string, operand)
@@ -394,6 +399,18 @@ def truthy(operand: ShapeLike) -> Shape:
     return _applied(_truthy, operand)
 
 
+def falsy(operand: ShapeLike) -> Shape:
+    return Shape(records.not_(truthy(operand)).resolve)
+
+
+def all_truthy(first: ShapeLike, second: ShapeLike, *more: ShapeLike) -> Shape:
+    return Shape(records.and_(*map(truthy, (first, second, *more))).resolve)
+
+
+def any_truthy(first: ShapeLike, second: ShapeLike, *more: ShapeLike) -> Shape:
+    return Shape(records.or_(*map(truthy, (first, second, *more))).resolve)
+
+
 def choose(condition: ShapeLike, then: ShapeLike, otherwise: ShapeLike = None) -> Shape:
     """One of two values, by whether the condition is truthy. The other one cannot fail."""
 

@@ -20,13 +20,14 @@ from functools import reduce
 from pyspark.sql import types as T
 
 from millrace.errors import DefinitionError
-from millrace.functions import casts, decimals
+from millrace.functions import casts, decimals, variants
 from millrace.functions.paths import Path
-from millrace.functions.sqltext import first_of, quoted, when
+from millrace.functions.sqltext import case, first_of, quoted, when
 from millrace.functions.values import (
     BOOLEAN,
     INTEGER,
     NULL,
+    RAW,
     STRING,
     Scope,
     Value,
@@ -183,7 +184,51 @@ def to_timestamp(operand: Operand) -> Expression:
 
 def or_null(operand: Operand) -> Expression:
     """The value, or a plain null where it is absent or fails."""
-    return applied(lambda scope, value: replace(value, error=None, absent=None), operand)
+    return applied(lambda scope, value: Value(value.sql, value.dtype, origin=value.origin), operand)
+
+
+def outcome(operand: Operand) -> Expression:
+    """How an expression turns out: 'value', 'null', 'absent' or 'error'. Never fails."""
+
+    def describe(scope: Scope, value: Value) -> Value:
+        states = {
+            "value": value.present,
+            "error": value.error and f"{value.error} IS NOT NULL",
+            "absent": value.absent,
+        }
+        branches = [(test, quoted(state)) for state, test in states.items() if test]
+        return Value(case(branches, "'null'"), STRING)
+
+    return applied(describe, operand)
+
+
+def is_present(operand: Operand) -> Expression:
+    """Whether the value is neither null nor absent."""
+    return applied(lambda scope, value: guarded(value.present, BOOLEAN, value), operand)
+
+
+def is_text(operand: Operand) -> Expression:
+    """Whether the value is a string, numeric or not."""
+
+    def test(scope: Scope, value: Value) -> Value:
+        return guarded(f"({_text_or_none(value) or 'NULL'} IS NOT NULL)", BOOLEAN, value)
+
+    return applied(test, operand)
+
+
+def field_names(*ignored: str) -> Expression:
+    """The sorted names of the record's top-level fields that are not null, less some columns."""
+
+    def collect(scope: Scope) -> Value:
+        columns = [name for name in scope.types if name not in (RAW, *ignored)]
+        typed = [when(scope.field(name).present, quoted(name)) for name in columns]
+        names = f"array_compact(array({', '.join([*typed, 'string(NULL)'])}))"
+        if RAW in scope.types:
+            raw = variants.entries_except(RAW, columns, drop_nulls=True)
+            names = f"concat({names}, map_keys({raw}))"
+        return Value(f"sort_array({names})", T.ArrayType(STRING))
+
+    return Expression(collect)
 
 
 def _kind(value: Value) -> object:

@@ -45,6 +45,8 @@ class Value:
             it converts the part in place, without copying it out first.
         holds: For a condition, a simpler predicate that is true exactly where ``sql`` is, and
             that Spark can push into a scan.
+        mapped: For a list made by ``for_each``, the list and the conversion that it came from, so
+            that a further conversion can join the same pass.
     """
 
     sql: str
@@ -53,6 +55,7 @@ class Value:
     absent: str | None = None
     origin: tuple[str, str] | None = None
     holds: str | None = None
+    mapped: tuple[Value, Conversion] | None = None
 
     @property
     def is_variant(self) -> bool:
@@ -203,17 +206,22 @@ class ElementScope(Scope):
         return f"{self.element.sql}_{len(self._names)}"
 
 
-def for_each(scope: Scope, items: Value, convert: Callable[[Scope, Value], Value]) -> Value:
+Conversion = Callable[[Scope, Value], Value]
+
+
+def for_each(scope: Scope, items: Value, convert: Conversion) -> Value:
     """Convert every element of a list. The list fails if any element does."""
+    if items.mapped:
+        source, earlier = items.mapped
+        return for_each(scope, source, lambda inner, item: convert(inner, earlier(inner, item)))
     inner = ElementScope(scope, items)
     result = convert(inner, inner.element)
-    dtype = T.ArrayType(result.dtype)
-    if result.error is None:
-        converted = f"transform({items.sql}, {inner.function(result.sql)})"
-        return Value(converted, dtype, items.error, items.absent)
-    result = inner.settle(result)
-    outcome = named_struct({"value": result.sql, "error": result.error})
-    outcomes = scope.let(f"transform({items.sql}, {inner.function(outcome)})")
-    error = f"array_min({outcomes}.error)"
-    converted = when(f"{error} IS NULL", f"{outcomes}.value")
-    return Value(converted, dtype, first_of(items.error, error), items.absent)
+    converted, error = f"transform({items.sql}, {inner.function(result.sql)})", None
+    if result.error:
+        converted = scope.let(converted)
+        errors = f"transform({items.sql}, {inner.function(inner.settle(result).error)})"
+        suspect = f"exists({converted}, _result -> _result IS NULL)"
+        error = scope.let(when(suspect, f"array_min({errors})"))
+        converted = when(f"{error} IS NULL", converted)
+    error = first_of(items.error, error)
+    return Value(converted, T.ArrayType(result.dtype), error, items.absent, mapped=(items, convert))

@@ -17,6 +17,9 @@ from millrace.functions.values import Scope, Value
 from millrace.operators.mapping import first_error, optional, resolve_fields
 from millrace.operators.outcomes import Counters, Verdict, as_names, one_of, require_batch
 
+AGGREGATE_MODES = ("FAIL", "SKIP", "NULL")
+KEY_MODES = ("FAIL", "SKIP")
+
 GroupKeys = str | Sequence[str] | Mapping[str, Operand]
 
 
@@ -43,7 +46,7 @@ def _arguments(scope: Scope, aggregates: Mapping[str, Aggregate]) -> dict[str, V
 def aggregate_verdict(
     scope: Scope, aggregates: Mapping[str, Aggregate], on_error: str = "FAIL"
 ) -> Verdict:
-    on_error = one_of("on_error", on_error, "FAIL", "SKIP", "NULL")
+    on_error = one_of("on_error", on_error, *AGGREGATE_MODES)
     return Verdict(first_error(_arguments(scope, aggregates)), on_error)
 
 
@@ -91,7 +94,7 @@ def aggregate_records(
             aggregate of that group.
         on_key_error: For a record whose key fails: FAIL, or SKIP it before grouping.
     """
-    on_key_error = one_of("on_key_error", on_key_error, "FAIL", "SKIP")
+    on_key_error = one_of("on_key_error", on_key_error, *KEY_MODES)
     scope = Scope(df)
     keys, arguments = group_keys(scope, group_by), _arguments(scope, aggregates)
     on_error = aggregate_verdict(scope, aggregates, on_error).on_error

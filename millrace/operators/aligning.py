@@ -29,11 +29,16 @@ from millrace.functions.values import RAW, Scope
 from millrace.operators.filtering import filter_verdict
 from millrace.operators.mapping import Fields, first_error, resolve_fields
 from millrace.operators.outcomes import Counters, Verdict, as_names, one_of
-from millrace.operators.positions import RowOrder, number_rows
-from millrace.operators.skew import exclude_groups
+from millrace.operators.positions import Numbering, RowOrder
+from millrace.operators.skew import join_keys, row_bytes
 
 log = logging.getLogger(__name__)
 
+ZIP_MODES = ("FAIL", "SKIP")
+SELECT_MODES = ("FAIL", "SKIP", "KEEP")
+CONFLICT_MODES = ("FAIL", "LEFT", "RIGHT")
+LENGTH_MODES = ("FAIL", "SKIP", "DROP")
+
 
 def input_lengths(inputs: Sequence[DataFrame], within: str | Sequence[str] = ()) -> DataFrame:
     """The length of every input, per group: ``length1``, ``length2``, ..., ``ok``, ``message``."""
@@ -47,28 +52,39 @@ def input_lengths(inputs: Sequence[DataFrame], within: str | Sequence[str] = ())
     return lengths.selectExpr("*", f"{equal} AS ok", f"{when(f'NOT ({equal})', message)} AS message")
 
 
-def _of_equal_length(
-    inputs: Sequence[DataFrame], order: RowOrder, on_mismatch: str, counters: Counters | None
-) -> tuple[list[DataFrame], int]:
-    """The inputs to align, and how many rows they hold together."""
+def _numbered(
+    inputs: Sequence[DataFrame],
+    order: RowOrder,
+    position: str,
+    on_mismatch: str,
+    counters: Counters | None,
+) -> list[DataFrame]:
+    """The inputs with their positions, after their lengths have been checked."""
     if on_mismatch == "SKIP":
-        return list(inputs), order.keys_of(inputs).count()
+        return Numbering.of(inputs, order).apply(inputs, position)
     lengths = input_lengths(inputs, order.within)
-    rows, refused, example = lengths.selectExpr(
-        f"coalesce(sum({when('ok', 'length1')}), 0) * {len(inputs)}",
+    all_lengths = " + ".join(f"length{n + 1}" for n in range(len(inputs)))
+    rows, refused, refused_bytes, example = lengths.selectExpr(
+        f"coalesce(sum({all_lengths}), 0)",
         "count_if(NOT ok)",
+        f"sum({when('NOT ok', row_bytes(order.within))})",
         "min(message)",
     ).collect()[0]
     if refused and on_mismatch == "FAIL":
         raise LengthMismatchError(example)
     if counters and on_mismatch == "DROP":
         counters.note(refused_groups=refused)
+    numbering = Numbering.of(inputs, order, rows)
     if refused:
         log.warning("refused %d group(s) of unequal lengths; in one, %s", refused, example)
-    if refused and not order.within:
-        return [df.limit(0) for df in inputs], 0
-    unequal = lengths.where("NOT ok").select(*identifiers(order.within))
-    return [exclude_groups(df, unequal, refused, order.order_by) for df in inputs], rows
+        unequal = lengths.where("NOT ok").select(*identifiers(order.within))
+        inputs = [
+            join_keys(df, unequal, "left_anti", order.order_by, refused_bytes)
+            if order.within
+            else df.limit(0)
+            for df in inputs
+        ]
+    return numbering.apply(inputs, position)
 
 
 @dataclass(frozen=True)
@@ -88,7 +104,7 @@ class _Aligned:
         on_mismatch: str,
         counters: Counters | None,
     ) -> _Aligned:
-        on_mismatch = one_of("on_length_mismatch", on_mismatch, "FAIL", "SKIP", "DROP")
+        on_mismatch = one_of("on_length_mismatch", on_mismatch, *LENGTH_MODES)
         keys = [*order.within, position]
         fields = {
             number: [name for name in df.columns if name not in order.columns]
@@ -96,9 +112,8 @@ class _Aligned:
         }
         if any(position in names for names in fields.values()):
             raise DefinitionError(f"an input has a field {position!r}; name the position otherwise")
-        inputs, rows = _of_equal_length(inputs, order, on_mismatch, counters)
         sides = []
-        for number, df in enumerate(number_rows(inputs, order, position, rows), start=1):
+        for number, df in zip(fields, _numbered(inputs, order, position, on_mismatch, counters)):
             # The group is joined as a struct, in which nulls are equal.
             columns = {"_group": order.group} if order.within else {}
             columns[position] = identifier(position)
@@ -177,8 +192,8 @@ def zip_records(
     """
     if len(inputs) < 2:
         raise DefinitionError("a zip needs at least two inputs")
-    on_conflict = one_of("on_conflict", on_conflict, "FAIL", "LEFT", "RIGHT")
-    on_error = one_of("on_error", on_error, "FAIL", "SKIP")
+    on_conflict = one_of("on_conflict", on_conflict, *CONFLICT_MODES)
+    on_error = one_of("on_error", on_error, *ZIP_MODES)
     order = RowOrder.of(order_by, within)
     aligned = _Aligned.of(inputs, order, position, on_length_mismatch, counters)
     merged = aligned.merged(sorted(aligned.fields, reverse=on_conflict == "RIGHT"))
@@ -217,7 +232,7 @@ def select_records(
     for number in keep_input_fields:
         if not 1 <= number <= len(inputs):
             raise DefinitionError(f"keep_input_fields: {number} is not within 1..{len(inputs)}")
-    on_error = one_of("on_error", on_error, "FAIL", "SKIP", "KEEP")
+    on_error = one_of("on_error", on_error, *SELECT_MODES)
     order = RowOrder.of(order_by, within)
     aligned = _Aligned.of(inputs, order, position, on_length_mismatch, counters)
     merged = aligned.merged(sorted(aligned.fields, reverse=True))

@@ -20,6 +20,8 @@ from millrace.functions.values import Scope
 from millrace.grok.matching import Captures, Grok
 from millrace.operators.outcomes import Counters, Verdict, as_names, one_of
 
+CAPTURE_MODES = ("FAIL", "SKIP", "NULL")
+
 _ONE_STRING = quoted(rf"\A[ \t\r\n]*+{variants.JSON_STRING}[ \t\r\n]*+\z")
 
 
@@ -68,7 +70,7 @@ def parse_text(
         pattern_column: Add the number, from 1, of the first pattern that matched.
         bad_field_column: Add the name of the first field that did not convert.
     """
-    on_error = one_of("on_error", on_error, "FAIL", "SKIP", "NULL")
+    on_error = one_of("on_error", on_error, *CAPTURE_MODES)
     grok.check(df.sparkSession)
     scope = Scope(df)
     match = grok.match(scope, identifier(column), fields)

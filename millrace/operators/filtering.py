@@ -12,9 +12,11 @@ from millrace.functions.sqltext import first_of, identifier
 from millrace.functions.values import Scope, problem
 from millrace.operators.outcomes import Counters, Verdict, one_of
 
+FILTER_MODES = ("FAIL", "SKIP", "KEEP")
+
 
 def filter_verdict(scope: Scope, where: Operand, on_error: str = "FAIL") -> Verdict:
-    on_error = one_of("on_error", on_error, "FAIL", "SKIP", "KEEP")
+    on_error = one_of("on_error", on_error, *FILTER_MODES)
     condition = as_boolean(scope, expression(where).resolve(scope))
     undecided = first_of(condition.error, problem("null", "it is neither true nor false"))
     condition = scope.settle(replace(condition, error=f"concat('condition: ', {undecided})"))

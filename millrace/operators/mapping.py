@@ -24,6 +24,7 @@ from millrace.functions.values import RAW, Scope, Value, problem
 from millrace.operators.outcomes import Counters, Verdict, as_names, one_of
 from millrace.operators.parsing import unreadable
 
+MAP_MODES = ("FAIL", "SKIP", "NULL")
 WHOLE_RECORD = "record"
 
 
@@ -88,9 +89,11 @@ def _message(name: str, error: str) -> str:
     return f"concat({quoted(f'field {name}: ')}, {error})"
 
 
-def _described(name: str, error: str) -> str:
+def _described(name: str, error: str, **more: str) -> str:
     reason = f"substring_index({error}, ':', 1)"
-    return named_struct({"field": quoted(name), "reason": reason, "message": _message(name, error)})
+    return named_struct(
+        {"field": quoted(name), "reason": reason, "message": _message(name, error), **more}
+    )
 
 
 def _errors(scope: Scope, values: Mapping[str, Value]) -> list[tuple[str, str]]:
@@ -101,7 +104,7 @@ def _errors(scope: Scope, values: Mapping[str, Value]) -> list[tuple[str, str]]:
 
 
 def map_verdict(scope: Scope, fields: Fields, on_error: str = "FAIL") -> Verdict:
-    on_error = one_of("on_error", on_error, "FAIL", "SKIP", "NULL")
+    on_error = one_of("on_error", on_error, *MAP_MODES)
     return Verdict(_first_message(_errors(scope, resolve_fields(scope, fields))), on_error)
 
 
@@ -122,7 +125,8 @@ def map_records(
         carry: Input columns to pass on in front of the targets, such as a row id.
         keep_original: Pass on every input field whose name is not a target's.
         on_error: For a record with a failing field: FAIL, SKIP it, or make that field NULL.
-        error_column: Add the record's first error as a struct of field, reason and message.
+        error_column: Add a struct with the field, reason and message of the record's first error,
+            and the number of its ``failed_fields``; null for a record without errors.
     """
     scope = Scope(df)
     values = resolve_fields(scope, fields)
@@ -131,8 +135,10 @@ def map_records(
     columns = {name: identifier(name) for name in kept if name not in fields}
     columns.update({name: value.sql for name, value in values.items()})
     if error_column:
+        failures = (f"int({value.error} IS NOT NULL)" for value in values.values() if value.error)
+        failed_fields = scope.let(" + ".join(failures) or "0")
         columns[error_column] = case(
-            (f"{error} IS NOT NULL", _described(name, error))
+            (f"{error} IS NOT NULL", _described(name, error, failed_fields=failed_fields))
             for name, error in _errors(scope, values)
         )
     return verdict.apply(scope.frame(), columns, counters)

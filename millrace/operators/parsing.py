@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from millrace.functions import variants
-from millrace.functions.sqltext import first_of, identifier, identifiers, quoted, when
+from millrace.functions.sqltext import aliased, first_of, identifier, identifiers, quoted, when
 from millrace.functions.values import RAW, Scope, problem
 from millrace.operators.outcomes import Counters, Verdict, one_of
 
+PARSE_MODES = ("FAIL", "SKIP", "EMPTY", "KEEP")
+JSON_KINDS = ("OBJECT", "CONTAINER", "ANY")
+
 _UNREADABLE = problem("unreadable", "the text is not exactly one JSON record")
 _JSON_WHITE_SPACE = quoted(" \t\r\n")
 
@@ -35,8 +38,8 @@ def parse_records(
         on_error: For any other text, null included: FAIL, SKIP, EMPTY to make it a record
             without fields, or KEEP to leave ``_raw`` null, which a mapping reports as unreadable.
     """
-    accept = one_of("accept", accept, "OBJECT", "CONTAINER", "ANY")
-    on_error = one_of("on_error", on_error, "FAIL", "SKIP", "EMPTY", "KEEP")
+    accept = one_of("accept", accept, *JSON_KINDS)
+    on_error = one_of("on_error", on_error, *PARSE_MODES)
     scope, text = Scope(df), identifier(column)
     record = scope.let(variants.unseal(scope.let(variants.parse_sealed(text)), text))
     if accept != "ANY":
@@ -63,10 +66,13 @@ def split_record_files(
     """Split a column of whole record files into one row per record.
 
     A file holds one JSON value, or one per line; a list stands for its elements. A file with a
-    malformed line or with anything but objects is refused whole: it stops the job under FAIL and
-    gives no rows under SKIP. ``position`` counts a file's records from 0.
+    malformed line or with anything but objects is refused whole.
+
+    Args:
+        position: The column that counts a file's records from 0.
+        on_error: For a refused file: FAIL, SKIP it, or KEEP one row with a null position.
     """
-    on_error = one_of("on_error", on_error, "FAIL", "SKIP")
+    on_error = one_of("on_error", on_error, "FAIL", "SKIP", "KEEP")
     scope, body = Scope(df), identifier(column)
     whole = scope.let(variants.unseal(scope.let(variants.parse_sealed(body)), body))
     filled = f"filter(split({body}, '\\n'), _line -> btrim(_line, {_JSON_WHITE_SPACE}) != '')"
@@ -79,5 +85,7 @@ def split_record_files(
     error = scope.let(when(malformed, problem("unreadable", "the file holds more than records")))
     verdict = Verdict(error, on_error, size=f"array_size({records})")
     kept = identifiers(name for name in df.columns if name != column)
-    exploded = f"posexplode({verdict.admit(records)}) AS ({identifier(position)}, {RAW})"
-    return verdict.counted(scope.frame(), counters).selectExpr(*kept, exploded)
+    rows = verdict.admit(f"IF({verdict.failed}, array(NULL), {records})")
+    exploded = verdict.counted(scope.frame(), counters).selectExpr("*", f"posexplode({rows}) AS (_index, _record)")
+    columns = {position: when("_record IS NOT NULL", "_index"), RAW: "_record"}
+    return exploded.selectExpr(*kept, *aliased(columns))

@@ -125,27 +125,38 @@ class _Ranges:
         return offsets
 
 
-def number_rows(
-    frames: Sequence[DataFrame], order: RowOrder, position: str, total_rows: int
-) -> list[DataFrame]:
-    """Add a position from 0 to each DataFrame. All share one sampling and one counting job.
+@dataclass(frozen=True)
+class Numbering:
+    """The ranges that some inputs share, and where each range starts in each input."""
 
-    Args:
-        total_rows: About how many rows they hold together, which sets the sampling rate.
-    """
-    keys = order.keys_of(frames)
-    ranges = _Ranges.sample(keys, order, total_rows)
-    partition = ", ".join(["_range", *identifiers(order.within)])
-    ordering = ", ".join(f"{name} NULLS LAST" for name in identifiers(order.order_by))
-    rank = f"row_number() OVER (PARTITION BY {partition} ORDER BY {ordering})"
-    numbered = []
-    for df, offsets in zip(frames, ranges.offsets(keys, len(frames))):
-        before = f"get(from_json('{offsets}', 'array<bigint>'), _range)"
-        offset = f"IF({ranges.continues('_range - 1')}, {before}, 0L)"
-        kept = identifiers(name for name in df.columns if name != position)
-        place = f"{offset} + {rank} - 1 AS {identifier(position)}"
-        numbered.append(ranges.assign(df).selectExpr(*kept, place))
-    return numbered
+    ranges: _Ranges
+    offsets: list[list[int]]
+
+    @classmethod
+    def of(cls, frames: Sequence[DataFrame], order: RowOrder, rows: int | None = None) -> Numbering:
+        """Find both from the key columns, with one sampling and one counting job for all inputs.
+
+        Args:
+            rows: How many rows the inputs hold together, if that is known already.
+        """
+        keys = order.keys_of(frames)
+        ranges = _Ranges.sample(keys, order, keys.count() if rows is None else rows)
+        return cls(ranges, ranges.offsets(keys, len(frames)))
+
+    def apply(self, frames: Sequence[DataFrame], position: str) -> list[DataFrame]:
+        """Add a position from 0 to each input. Whole groups may have been removed from them."""
+        order = self.ranges.order
+        partition = ", ".join(["_range", *identifiers(order.within)])
+        ordering = ", ".join(f"{name} NULLS LAST" for name in identifiers(order.order_by))
+        rank = f"row_number() OVER (PARTITION BY {partition} ORDER BY {ordering})"
+        numbered = []
+        for df, offsets in zip(frames, self.offsets):
+            before = f"get(from_json('{offsets}', 'array<bigint>'), _range)"
+            offset = f"IF({self.ranges.continues('_range - 1')}, {before}, 0L) AS _offset"
+            kept = identifiers(name for name in df.columns if name != position)
+            ranged = self.ranges.assign(df).selectExpr(*identifiers(df.columns), "_range", offset)
+            numbered.append(ranged.selectExpr(*kept, f"_offset + {rank} - 1 AS {identifier(position)}"))
+        return numbered
 
 
 def with_position(
@@ -164,5 +175,4 @@ def with_position(
         order_by: The columns that order the rows. They must identify a row within its group.
         within: Columns whose every value starts a numbering of its own.
     """
-    order = RowOrder.of(order_by, within)
-    return number_rows([df], order, position, order.keys_of([df]).count())[0]
+    return Numbering.of([df], RowOrder.of(order_by, within)).apply([df], position)[0]

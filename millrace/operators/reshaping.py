@@ -15,6 +15,9 @@ from millrace.functions.values import Scope, Value, problem
 from millrace.operators.outcomes import Counters, Verdict, as_names, one_of
 from millrace.operators.parsing import unreadable
 
+ITEM_MODES = ("FAIL", "SKIP")
+VALUE_MODES = ("FAIL", "SKIP", "NULL")
+
 
 def _result(scope: Scope, shape: ShapeLike, max_depth: int | None) -> Value:
     result = documents.shape(shape).resolve(scope)
@@ -60,7 +63,7 @@ def reshape_items(
         max_depth: Documents that nest deeper are errors.
         on_error: For a document on which the shape fails: FAIL or SKIP.
     """
-    on_error = one_of("on_error", on_error, "FAIL", "SKIP")
+    on_error = one_of("on_error", on_error, *ITEM_MODES)
     scope = Scope(df)
     result = _result(scope, shape, max_depth)
     items, item_type = f"array({result.sql})", result.dtype
@@ -99,7 +102,7 @@ def reshape_values(
             the whole result NULL.
         valid_column: Add a boolean column that is false in the rows nulled for an error.
     """
-    on_error = one_of("on_error", on_error, "FAIL", "SKIP", "NULL")
+    on_error = one_of("on_error", on_error, *VALUE_MODES)
     scope = Scope(df)
     result = _result(scope, shape, max_depth)
     verdict = Verdict(first_of(unreadable(scope), result.error), on_error)

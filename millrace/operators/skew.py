@@ -7,35 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.sqltext import aliased, identifier, identifiers
+from millrace.functions.sqltext import identifier, identifiers
 
-BROADCAST_KEYS = 200_000
+BROADCAST_BYTES = 16 * 2**20
 SALTS = 256
 
 
-def exclude_groups(
+def row_bytes(columns: Sequence[str]) -> str:
+    """SQL for about how many bytes some columns of a row take."""
+    return f"octet_length(to_json(struct({', '.join(identifiers(columns))})))"
+
+
+def join_keys(
     df: DataFrame,
-    groups: DataFrame,
-    group_count: int,
+    keys: DataFrame,
+    how: str,
     spread_by: Sequence[str],
-    broadcast_keys: int = BROADCAST_KEYS,
+    key_bytes: int | None = None,
 ) -> DataFrame:
-    """The rows of ``df`` whose key is not a row of ``groups``; null is a key like any other.
+    """Join rows to distinct keys on the columns that both have; null is a key like any other.
+
+    Up to ``BROADCAST_BYTES`` the keys are broadcast. Beyond that the join is salted, so that a
+    large group is spread over many tasks.
 
     Args:
-        groups: The keys to exclude, under the same column names as in ``df``.
-        group_count: How many there are. Up to ``broadcast_keys`` they are broadcast; beyond that
-            the join is salted, so that a large group is spread over many tasks.
+        how: 'left_semi', 'left_anti', or 'left' to add the other columns of ``keys``.
         spread_by: Columns of ``df`` that vary within a group, from which the salt is derived.
+        key_bytes: The size of the keys if it is known. Otherwise they are read to measure it.
     """
-    if group_count == 0:
-        return df
-    keys = {f"_excluded{n}": identifier(name) for n, name in enumerate(groups.columns)}
-    excluded = groups.selectExpr(*aliased(keys))
-    same = [f"{own} <=> {other}" for other, own in keys.items()]
-    if group_count <= broadcast_keys:
-        excluded = F.broadcast(excluded)
+    if key_bytes is None:
+        key_bytes = keys.selectExpr(f"coalesce(sum({row_bytes(keys.columns)}), 0)").collect()[0][0]
+    shared = {name: f"_key{n}" for n, name in enumerate(keys.columns) if name in df.columns}
+    keys = keys.withColumnsRenamed(shared)
+    same = [f"{identifier(name)} <=> {renamed}" for name, renamed in shared.items()]
+    if key_bytes <= BROADCAST_BYTES:
+        keys = F.broadcast(keys)
     else:
-        excluded = excluded.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+        keys = keys.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
         same.append(f"pmod(hash({', '.join(identifiers(spread_by))}), {SALTS}) = _salt")
-    return df.join(excluded, F.expr(" AND ".join(same)), "left_anti")
+    return df.join(keys, F.expr(" AND ".join(same)), how).drop("_salt", *shared.values())

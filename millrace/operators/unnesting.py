@@ -15,6 +15,8 @@ from millrace.functions.sqltext import aliased, identifier, named_struct, when
 from millrace.functions.values import RAW, Scope, Value
 from millrace.operators.outcomes import Counters, Verdict, as_names, one_of
 
+UNNEST_MODES = ("FAIL", "SKIP", "NULL")
+
 
 def _elements(scope: Scope, path: Operand, on_error: str) -> Value:
     items = scope.settle(as_list(scope, expression(path).resolve(scope), reason="path"))
@@ -24,7 +26,7 @@ def _elements(scope: Scope, path: Operand, on_error: str) -> Value:
 
 
 def unnest_verdict(scope: Scope, path: Operand, on_error: str = "FAIL") -> Verdict:
-    on_error = one_of("on_error", on_error, "FAIL", "SKIP", "NULL")
+    on_error = one_of("on_error", on_error, *UNNEST_MODES)
     items = _elements(scope, path, on_error)
     return Verdict(items.error, on_error, size=f"array_size({items.sql})")
 

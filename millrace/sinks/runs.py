@@ -67,12 +67,16 @@ class Run:
     Args:
         output: The output folder; by default a new one in the session's shared folder.
         resume: Let ``step`` reuse the outputs that an earlier run completed in that folder.
+
+    Attributes:
+        outputs: What this run has stored or resumed from, by name, with location and counters.
     """
 
     def __init__(self, spark: SparkSession, output: str | None = None, resume: bool = False):
         self.spark = spark
         self.folder = Folder(spark, output or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}")
         self.resume = resume
+        self.outputs: dict[str, Stored] = {}
         self._pending: list[Counters] = []
 
     def counters(self, task: str) -> Counters:
@@ -105,7 +109,7 @@ class Run:
                 "schema": df.schema.jsonValue(),
             }
             version.publish_text(MANIFEST, json.dumps(manifest, indent=1))
-        stored = Stored(self.spark, version.path, **manifest)
+        stored = self.outputs[name] = Stored(self.spark, version.path, **manifest)
         log.info("wrote %d records to %s; counters: %s", stored.rows, stored.path, stored.counters)
         return stored
 
@@ -130,6 +134,7 @@ class Run:
         stored = self.latest(name) if self.resume else None
         if stored and stored.notes == (notes or {}):
             log.info("resuming from %s", stored.path)
+            self.outputs[name] = stored
             return stored
         earlier, self._pending = self._pending, []
         try:

@@ -34,7 +34,7 @@ class MergedTable:
         combine: Mapping[str, str],
         max_layers: int = 8,
     ):
-        self._run, self._name = run, name
+        self.run, self.name = run, name
         self._keys, self._combine, self._max_layers = as_names(keys), combine, max_layers
         self._current = run.latest(name)
 
@@ -52,7 +52,7 @@ class MergedTable:
         if len(beneath) >= self._max_layers:
             layer, beneath = self._fold(self._read_layers().unionByName(layer)), []
         notes = {"increment": increment, "beneath": beneath}
-        self._current = self._run.store(self._name, layer, notes=notes)
+        self._current = self.run.store(self.name, layer, notes=notes)
         return True
 
     def read(self) -> DataFrame:

@@ -24,6 +24,11 @@ def _texts(
     return texts.select(*file, texts["value"].alias(as_))
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Typed records from Parquet files."""
+    return spark.read.parquet(path)
+
+
 def read_lines(
     spark: SparkSession, path: str, *, as_: str = "line_text", file_column: str | None = None
 ) -> DataFrame:
@@ -37,12 +42,26 @@ def read_json_lines(
     *,
     accept: str = "OBJECT",
     file_column: str | None = None,
+    text_column: str | None = None,
     on_error: str = "FAIL",
     counters: Counters | None = None,
 ) -> DataFrame:
-    """One schemaless record per non-blank line. Files are split, so they can be of any size."""
-    lines = _texts(spark, path, "_line", file_column).where(r"_line RLIKE '\\S'")
-    return parse_records(lines, "_line", accept=accept, on_error=on_error, counters=counters)
+    """One schemaless record per non-blank line. Files are split, so they can be of any size.
+
+    Args:
+        file_column: Add the path of each record's file.
+        text_column: Add each record's line as it was written.
+    """
+    line = text_column or "_line"
+    lines = _texts(spark, path, line, file_column)
+    return parse_records(
+        lines.where(lines[line].rlike(r"\S")),
+        line,
+        accept=accept,
+        keep_text=text_column is not None,
+        on_error=on_error,
+        counters=counters,
+    )
 
 
 def read_json_documents(

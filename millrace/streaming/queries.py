@@ -83,11 +83,7 @@ def append_stream(
 
 
 def merge_stream(
-    run: Run,
-    name: str,
-    stream: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
-    table: MergedTable,
+    stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: MergedTable
 ) -> DataFrame:
     """Merge a summary of each batch into a table by key, and return the table.
 
@@ -100,7 +96,7 @@ def merge_stream(
             # The batch must still be computed, for the stream to commit its own state.
             batch.write.format("noop").mode("append").save()
 
-    _work_off(run, name, stream.writeStream.foreachBatch(merge))
+    _work_off(table.run, table.name, stream.writeStream.foreachBatch(merge))
     if table.last_increment is None:
-        return summarize(run.spark.createDataFrame([], stream.schema))
+        return summarize(table.run.spark.createDataFrame([], stream.schema))
     return table.read()
