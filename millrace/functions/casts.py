@@ -108,10 +108,12 @@ def as_int(scope: Scope, value: Value) -> Value:
         whole = f"{number} % 1 = 0"
     elif isinstance(value.dtype, FLOATING):
         number = scope.let(value.sql)
-        whole = f"{number} = rint({number}) AND {number} >= {-(2**63)}D AND {number} < {2**63}D"
+        whole = f"{number} = rint({number})"
     else:
         return _refused(scope, value, LONG, "INT")
-    return _checked(scope, value, when(whole, f"try_cast({number} AS BIGINT)"), LONG, "INT")
+    # The range is tested here because Spark plans as if every 19-digit decimal fitted a BIGINT.
+    fits = f"({whole}) AND {number} >= {-(2**63)}BD AND {number} < {2**63}BD"
+    return _checked(scope, value, when(fits, f"try_cast({number} AS BIGINT)"), LONG, "INT")
 
 
 def as_decimal(scope: Scope, value: Value, dtype: T.DecimalType | None = None) -> Value:

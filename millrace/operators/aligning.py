@@ -115,13 +115,13 @@ class _Aligned:
         sides = []
         for number, df in zip(fields, _numbered(inputs, order, position, on_mismatch, counters)):
             # The group is joined as a struct, in which nulls are equal.
-            columns = {"_group": order.group} if order.within else {}
+            columns = {"_group": named_struct(order.group)} if order.within else {}
             columns[position] = identifier(position)
             columns.update({input_prefix(number) + name: identifier(name) for name in fields[number]})
             sides.append(df.selectExpr(*aliased(columns)))
         join_on = [position, "_group"] if order.within else [position]
         frame = reduce(lambda left, right: left.join(right, join_on), sides)
-        groups = {name: f"_group.g{n}" for n, name in enumerate(order.within)}
+        groups = {name: f"_group.{part}" for name, part in zip(order.within, order.group)}
         return cls(frame.selectExpr("*", *aliased(groups)), keys, fields)
 
     @property

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from millrace.functions.casts import as_boolean
 from millrace.functions.records import Operand, expression
 from millrace.functions.sqltext import first_of, identifier
-from millrace.functions.values import Scope, problem
+from millrace.functions.values import RAW, Scope, problem
 from millrace.operators.outcomes import Counters, Verdict, one_of
 
 FILTER_MODES = ("FAIL", "SKIP", "KEEP")
@@ -41,7 +41,7 @@ def filter_records(
     """
     scope = Scope(df)
     verdict = filter_verdict(scope, where, on_error)
-    if verdict.on_error == "SKIP" and not counters and not failed_column:
+    if verdict.on_error == "SKIP" and not (counters or failed_column or RAW in scope.types):
         condition = as_boolean(scope, expression(where).resolve(scope))
         predicate = condition.holds or condition.sql
         if not scope.needs_helpers(predicate):

@@ -51,8 +51,8 @@ def parse_records(
     if on_error == "EMPTY":
         record = first_of(record, variants.EMPTY_OBJECT)
     kept = [name for name in df.columns if name != RAW and (keep_text or name != column)]
-    parsed = f"explode({verdict.admit(f'array({record})')}) AS {RAW}"
-    return verdict.counted(scope.frame(), counters).selectExpr(*identifiers(kept), parsed)
+    columns = {**dict(zip(kept, identifiers(kept))), RAW: record}
+    return verdict.apply(scope.frame(), columns, counters)
 
 
 def split_record_files(

@@ -3,10 +3,10 @@
 ``row_number`` over a whole table, or over one large group, runs in one task. Here the order is
 cut into ranges at sampled keys, the rows are numbered inside each range in parallel, and each range
 adds the number of rows that precede it. Only key columns are read to find the ranges, and the rows
-themselves are shuffled once.
+themselves are shuffled once. A large group simply spans many ranges.
 
-The cut points are constants in the plan, so a row's position depends on the data alone. Nothing
-is cached, and a task that runs again after a lost executor gives the same positions.
+The cuts are constants in the plan, so a row's position depends on the data alone. Nothing is
+cached, and a task that runs again after a lost executor gives the same positions.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from millrace.errors import DefinitionError
 from millrace.functions.sqltext import identifier, identifiers, named_struct, options, quoted
 from millrace.operators.outcomes import as_names, require_batch
 
+# Ranges are dealt to the shuffle partitions by hash, so several for each even out the load.
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 8
@@ -57,14 +58,14 @@ class RowOrder:
         return self.within + self.order_by
 
     @property
-    def group(self) -> str:
-        names = identifiers(self.within) or ["0"]
-        return named_struct({f"g{n}": name for n, name in enumerate(names)})
+    def group(self) -> dict[str, str]:
+        """The group columns, by their names inside the sort key."""
+        return {f"group{n}": name for n, name in enumerate(identifiers(self.within))}
 
     @property
     def sort_key(self) -> str:
         """One comparable value per row. Structs put nulls first, hence the flags."""
-        parts = {"grp": self.group}
+        parts = self.group
         for n, name in enumerate(identifiers(self.order_by)):
             parts.update({f"null{n}": f"{name} IS NULL", f"key{n}": name})
         return named_struct(parts)
@@ -79,83 +80,89 @@ class RowOrder:
 
 
 @dataclass(frozen=True)
-class _Ranges:
-    """Ascending cut points. Range n holds the rows that have n cut points at or before them."""
+class _Cuts:
+    """Ascending sort keys. Range n holds the rows that have n cuts at or before them.
+
+    Attributes:
+        sql: The keys as an array constant.
+        groups: The group of each. It is the only group that can have rows on both sides.
+    """
 
     order: RowOrder
-    points: str
+    sql: str
     groups: list[str]
 
     @classmethod
-    def sample(cls, keys: DataFrame, order: RowOrder, rows: int) -> _Ranges:
+    def sample(cls, keys: DataFrame, order: RowOrder, rows: int) -> _Cuts:
         partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted = min(partitions * RANGES_PER_PARTITION, MAX_RANGES) * SAMPLES_PER_RANGE
         sampled = keys.sample(min(1.0, wanted / max(rows, 1)), seed=0)
-        sampled = sampled.selectExpr(f"{order.sort_key} AS point")
-        as_json = [f"to_json({value}, {_LOSSLESS_JSON})" for value in ("point", "point.grp")]
-        found = sampled.orderBy("point").limit(2 * wanted).selectExpr(*as_json).collect()
+        sampled = sampled.selectExpr(f"{order.sort_key} AS cut")
+        group = f"struct({', '.join(f'cut.{name}' for name in order.group)})"
+        as_json = [f"to_json({value}, {_LOSSLESS_JSON})" for value in ("cut", group)]
+        found = sampled.orderBy("cut").limit(2 * wanted).selectExpr(*as_json).collect()
         chosen = found[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
-        listed = quoted(f"[{','.join(point for point, _ in chosen)}]")
-        list_type = quoted(f"array<{sampled.schema['point'].dataType.simpleString()}>")
-        points = f"from_json({listed}, {list_type}, {_LOSSLESS_JSON})"
-        return cls(order, points, [group for _, group in chosen])
+        listed = quoted(f"[{','.join(cut for cut, _ in chosen)}]")
+        list_type = quoted(f"array<{sampled.schema['cut'].dataType.simpleString()}>")
+        sql = f"from_json({listed}, {list_type}, {_LOSSLESS_JSON})"
+        return cls(order, sql, [group for _, group in chosen])
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add ``_points`` and the row's ``_range``, which a binary search finds."""
-        steps, found = [f"{self.points} AS _points", f"{self.order.sort_key} AS _key"], "0"
-        for bit in reversed(range(len(self.groups).bit_length())):
-            further = f"{found} + {1 << bit}"
-            steps.append(f"IF(get(_points, {further} - 1) <= _key, {further}, {found}) AS _bit{bit}")
-            found = f"_bit{bit}"
-        return df.selectExpr("*", *steps, f"{found} AS _range")
-
-    def continues(self, point: str) -> str:
-        """Whether a row is in the group of a cut point, the only group that spans that cut."""
-        return f"get(_points, {point}).grp <=> {self.order.group}"
-
-    def offsets(self, keys: DataFrame, inputs: int) -> list[list[int]]:
-        """For each input and range, how many rows of the range's first group precede the range."""
-        spanning = self.assign(keys).where(self.continues("_range"))
-        counts = {(n, at): rows for n, at, rows in spanning.groupBy("_input", "_range").count().collect()}
-        offsets = [[0] for _ in range(inputs)]
-        for n, before in enumerate(offsets):
-            for at, group in enumerate(self.groups):
-                same_group = at > 0 and group == self.groups[at - 1]
-                before.append(counts.get((n, at), 0) + (before[at] if same_group else 0))
-        return offsets
+        """Add each row's ``_range``, which a binary search finds."""
+        steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self.groups).bit_length() or 1)))
+        advance = f"IF(get({self.sql}, _passed + _step - 1) <= _key, _passed + _step, _passed)"
+        search = f"aggregate(array({steps}), 0, (_passed, _step) -> {advance})"
+        return df.selectExpr("*", f"transform(array({self.order.sort_key}), _key -> {search})[0] AS _range")
+
+    def in_group_of(self, cut: str) -> str:
+        """SQL for whether a row is in the group of the cut with the given index."""
+        same = (f"get({self.sql}, {cut}).{part} <=> {name}" for part, name in self.order.group.items())
+        return " AND ".join(same) or "true"
 
 
 @dataclass(frozen=True)
 class Numbering:
-    """The ranges that some inputs share, and where each range starts in each input."""
+    """The ranges that some inputs share.
 
-    ranges: _Ranges
+    Attributes:
+        offsets: For each input and range, how many rows of the range's first group precede it.
+    """
+
+    cuts: _Cuts
     offsets: list[list[int]]
 
     @classmethod
     def of(cls, frames: Sequence[DataFrame], order: RowOrder, rows: int | None = None) -> Numbering:
-        """Find both from the key columns, with one sampling and one counting job for all inputs.
+        """Find them from the key columns, with one sampling and one counting job for all inputs.
 
         Args:
             rows: How many rows the inputs hold together, if that is known already.
         """
         keys = order.keys_of(frames)
-        ranges = _Ranges.sample(keys, order, keys.count() if rows is None else rows)
-        return cls(ranges, ranges.offsets(keys, len(frames)))
+        cuts = _Cuts.sample(keys, order, keys.count() if rows is None else rows)
+        ranged = cuts.assign(keys).selectExpr("_input", "_range", f"{cuts.in_group_of('_range')} AS _goes_on")
+        counted = ranged.groupBy(*ranged.columns).count().collect()
+        going_on = {(n, at): count for n, at, goes_on, count in counted if goes_on}
+        offsets = [[0] for _ in frames]
+        for n, before in enumerate(offsets):
+            for at, group in enumerate(cuts.groups):
+                same_group = at > 0 and group == cuts.groups[at - 1]
+                before.append(going_on.get((n, at), 0) + (before[at] if same_group else 0))
+        return cls(cuts, offsets)
 
     def apply(self, frames: Sequence[DataFrame], position: str) -> list[DataFrame]:
         """Add a position from 0 to each input. Whole groups may have been removed from them."""
-        order = self.ranges.order
+        order = self.cuts.order
         partition = ", ".join(["_range", *identifiers(order.within)])
         ordering = ", ".join(f"{name} NULLS LAST" for name in identifiers(order.order_by))
-        rank = f"row_number() OVER (PARTITION BY {partition} ORDER BY {ordering})"
+        place = f"_offset + row_number() OVER (PARTITION BY {partition} ORDER BY {ordering}) - 1"
         numbered = []
         for df, offsets in zip(frames, self.offsets):
             before = f"get(from_json('{offsets}', 'array<bigint>'), _range)"
-            offset = f"IF({self.ranges.continues('_range - 1')}, {before}, 0L) AS _offset"
+            offset = f"IF({self.cuts.in_group_of('_range - 1')}, {before}, 0L)"
+            ranged = self.cuts.assign(df).selectExpr("*", f"{offset} AS _offset")
             kept = identifiers(name for name in df.columns if name != position)
-            ranged = self.ranges.assign(df).selectExpr(*identifiers(df.columns), "_range", offset)
-            numbered.append(ranged.selectExpr(*kept, f"_offset + {rank} - 1 AS {identifier(position)}"))
+            numbered.append(ranged.selectExpr(*kept, f"{place} AS {identifier(position)}"))
         return numbered
 
 
