@@ -39,6 +39,7 @@ NUMBER = quoted(_MANTISSA + r"(?:[eE][+-]?\d++)?\z")
 # Spark expands an exponent digit by digit, so a huge one must never reach a decimal cast.
 _MODERATE_NUMBER = quoted(_MANTISSA + r"(?:[eE][+-]?0*\d{1,3})?\z")
 _SIGN_POINT_EXPONENT = quoted(r"[eE].*|[+.-]")
+_TRUE_OR_FALSE = quoted(r"\A(?i:true|false)\z")
 
 _INTEGER_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
 
@@ -156,7 +157,7 @@ def as_float(scope: Scope, value: Value) -> Value:
 
 
 def parse_boolean(text: str) -> str:
-    return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return when(f"{text} RLIKE {_TRUE_OR_FALSE}", f"length({text}) = length('true')")
 
 
 def as_boolean(scope: Scope, value: Value) -> Value:

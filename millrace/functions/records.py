@@ -5,6 +5,8 @@ beside an operator is text::
 
     (field("status") == "paid") & (list_sum("items[].price") > 100)
 
+An ordinary Spark ``Column`` can stand wherever an expression can.
+
 The null rules differ from those of SQL: two nulls are equal, a null on the left of ``&`` or ``|``
 makes the result null whatever stands on the right, and division by zero is null.
 """
@@ -17,17 +19,18 @@ from dataclasses import replace
 from decimal import Decimal
 from functools import reduce
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.errors import DefinitionError
-from millrace.functions import casts, decimals, variants
+from millrace.functions import casts, decimals
 from millrace.functions.paths import Path
 from millrace.functions.sqltext import case, first_of, quoted, when
 from millrace.functions.values import (
     BOOLEAN,
     INTEGER,
     NULL,
-    RAW,
     STRING,
     Scope,
     Value,
@@ -111,7 +114,7 @@ class Expression:
         return {"+": add, "-": subtract, "*": multiply, "/": divide}[symbol](left, right)
 
 
-Operand = Expression | str | int | float | Decimal | bool | None
+Operand = Expression | Column | str | int | float | Decimal | bool | None
 
 
 def field(path: str) -> Expression:
@@ -123,6 +126,8 @@ def lit(constant: Operand) -> Expression:
     """A constant. Numbers are exact decimals, so ``0.1`` means one tenth."""
     if isinstance(constant, Expression):
         return constant
+    if isinstance(constant, Column):
+        return Expression(lambda scope: scope.root.adopt(constant))
     if constant is None:
         value = NULL
     elif isinstance(constant, bool):
@@ -147,7 +152,7 @@ def expression(operand: Operand) -> Expression:
 
 def sql(text: str) -> Expression:
     """Any Spark SQL expression over the row's columns, with Spark's own semantics."""
-    return Expression(lambda scope: Value(f"({text})", scope.root.type_of(text)))
+    return Expression(lambda scope: scope.root.adopt(F.expr(text)))
 
 
 def applied(function: Callable[..., Value], *operands: Operand) -> Expression:
@@ -216,21 +221,6 @@ def is_text(operand: Operand) -> Expression:
     return applied(test, operand)
 
 
-def field_names(*ignored: str) -> Expression:
-    """The sorted names of the record's top-level fields that are not null, less some columns."""
-
-    def collect(scope: Scope) -> Value:
-        columns = [name for name in scope.types if name not in (RAW, *ignored)]
-        typed = [when(scope.field(name).present, quoted(name)) for name in columns]
-        names = f"array_compact(array({', '.join([*typed, 'string(NULL)'])}))"
-        if RAW in scope.types:
-            raw = variants.entries_except(RAW, columns, drop_nulls=True)
-            names = f"concat({names}, map_keys({raw}))"
-        return Value(f"sort_array({names})", T.ArrayType(STRING))
-
-    return Expression(collect)
-
-
 def _kind(value: Value) -> object:
     """Values of one kind can be compared by Spark directly."""
     if isinstance(value.dtype, T.NumericType):

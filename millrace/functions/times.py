@@ -8,10 +8,9 @@ _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\
 _MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 _ACCESS_LOG_TIME = r"\A\d\d/[A-Z][a-z]{2}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4}\z"
 _ISO_DURATION = (
-    r"(?i)\A([+-]?)P(?=.)(?:([+-]?\d+)D)?"
-    r"(?:T(?=.)(?:([+-]?\d+)H)?(?:([+-]?\d+)M)?(?:([+-]?\d+(?:[.,]\d{0,9})?)S)?)?\z"
+    r"(?i)\A([+-]?)P(?=.)(?:([+-]?\d{1,14})D)?(?:T(?=.)(?:([+-]?\d{1,14})H)?"
+    r"(?:([+-]?\d{1,14})M)?(?:([+-]?\d{1,14}(?:[.,]\d{0,9})?)S)?)?\z"
 )
-_DURATION_UNIT_SECONDS = (86400, 3600, 60, 1)
 
 
 def as_utc(local: str) -> str:
@@ -49,14 +48,10 @@ def parse_access_log_time(text: str) -> str:
 
 def parse_duration(text: str) -> str:
     """The interval named by an ISO 8601 duration of days to seconds; null for any other text."""
-
-    def piece(group: int) -> str:
-        return f"regexp_extract({text}, {quoted(_ISO_DURATION)}, {group})"
-
-    terms = " + ".join(
-        f"try_cast(coalesce(nullif(replace({piece(group)}, ',', '.'), ''), '0') "
-        f"AS DECIMAL(24, 9)) * {seconds}"
-        for group, seconds in enumerate(_DURATION_UNIT_SECONDS, start=2)
-    )
-    length = f"try_cast(IF({piece(1)} = '-', -1BD, 1BD) * ({terms}) AS INTERVAL SECOND)"
-    return when(f"{text} RLIKE {quoted(_ISO_DURATION)}", length)
+    parts = f"split(regexp_replace({text}, {quoted(_ISO_DURATION)}, '$2 $3 $4 $5'), ' ')"
+    number = "IF(_part = '', 0BD, CAST(replace(_part, ',', '.') AS DECIMAL(23, 9)))"
+    terms = f"zip_with({parts}, array(86400BD, 3600BD, 60BD, 1BD), (_part, _unit) -> {number} * _unit)"
+    add = "(_sum, _term) -> CAST(_sum + _term AS DECIMAL(30, 9))"
+    length = f"try_cast(aggregate({terms}, CAST(0 AS DECIMAL(30, 9)), {add}) AS INTERVAL SECOND)"
+    signed = f"{length} * IF(startswith({text}, '-'), -1, 1)"
+    return when(f"{text} RLIKE {quoted(_ISO_DURATION)}", signed)

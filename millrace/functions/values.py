@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from millrace.functions import variants
@@ -119,9 +119,11 @@ class Scope:
         """The scope of the whole row."""
         return self
 
-    def type_of(self, sql: str) -> T.DataType:
-        """The type that Spark gives an expression over the row's columns."""
-        return self._df.selectExpr(sql).schema[0].dataType
+    def adopt(self, column: Column) -> Value:
+        """The value of an ordinary Spark column."""
+        name = f"_column{len(self._df.columns)}"
+        self._df = self._df.withColumn(name, column)
+        return Value(name, self._df.schema[name].dataType)
 
     def needs_helpers(self, sql: str) -> bool:
         return any(name in self._levels for name in _BOUND_NAME.findall(sql))
@@ -131,7 +133,7 @@ class Scope:
         if RAW in self.types:
             return Value(RAW, VARIANT)
         columns = {name: identifier(name) for name in self.types}
-        return Value(named_struct(columns), self._df.schema)
+        return Value(named_struct(columns), T.StructType([self._df.schema[n] for n in columns]))
 
     def field(self, name: str, prefix: str = "") -> Value:
         """A top-level field. The columns of aligned inputs are told apart by a prefix."""

@@ -101,8 +101,12 @@ def merge_objects(winner: str, loser: str) -> str:
 def nesting_depth(json_text: str) -> str:
     """How deeply the lists and objects of a JSON text nest; 0 for a scalar."""
     not_brackets = quoted(JSON_STRING + r'|[^\[\]{}"]++')
-    brackets = f"split(regexp_replace({json_text}, {not_brackets}, ''), '')"
-    level = "_walk.level + IF(_bracket IN ('[', '{'), 1, -1)"
+    brackets = f"translate(regexp_replace({json_text}, {not_brackets}, ''), '{{}}', '[]')"
+    # Joining neighbours leaves the depth as it is, and leaves few brackets to walk over.
+    for _ in range(3):
+        brackets = f"replace({brackets}, '][')"
+    brackets = f"split({brackets}, '')"
+    level = "_walk.level + IF(_bracket = '[', 1, -1)"
     return (
         f"aggregate({brackets}, named_struct('level', 0, 'deepest', 0), (_walk, _bracket) -> "
         f"named_struct('level', {level}, 'deepest', greatest(_walk.deepest, {level})), "

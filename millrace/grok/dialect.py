@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from millrace.errors import PatternError
 from millrace.grok.vocabulary import dotted
@@ -40,6 +41,9 @@ _TOKEN = re.compile(
 )
 _SET_TOKEN = re.compile(r"\[:(?P<negated>\^?)(?P<posix>[a-z]+):\]|\\.|.", re.DOTALL)
 
+Token = tuple[str, str]
+_END = ("end", "")
+
 
 @dataclass(frozen=True)
 class JavaRegex:
@@ -57,7 +61,7 @@ class JavaRegex:
     literal: str
 
 
-def _tokens(regex: str) -> Iterator[tuple[str, str]]:
+def _tokens(regex: str) -> Iterator[Token]:
     """The kind and text of each token; a whole character set is one token, already rewritten."""
     at = 0
     while at < len(regex):
@@ -93,16 +97,14 @@ def to_java(regex: str, wanted: Collection[str]) -> JavaRegex:
     references = [text for kind, text in tokens if kind == "backreference"]
     if any("<" not in text for text in references):
         raise PatternError(r"refer back to a group by its name, as in \k<name>, not by number")
-    captured = {*wanted, *map(_field_of, references)}
+    tokens = _without_idle_groups(tokens, {*wanted, *map(_field_of, references)})
     groups: dict[str, list[int]] = {}
     source = []
     for kind, text in tokens:
-        if kind == "named" and _field_of(text) in captured:
+        if kind == "named":
             number = 1 + sum(map(len, groups.values()))
             groups.setdefault(_field_of(text), []).append(number)
             text = "("
-        elif kind == "named" or text == "(":
-            text = "(?:"
         elif kind == "backreference" and _field_of(text) in groups:
             text = rf"(?:\{groups[_field_of(text)][-1]})"
         elif kind == "flags":
@@ -115,6 +117,29 @@ def to_java(regex: str, wanted: Collection[str]) -> JavaRegex:
     return JavaRegex(_LINE_FLAGS + "".join(source), groups, _required_literal(tokens))
 
 
+def _without_idle_groups(tokens: list[Token], captured: Collection[str]) -> list[Token]:
+    """Stop unwanted groups from capturing, and drop those that then neither branch nor repeat.
+
+    Every reference expands to a group, and each costs Java's matcher two calls per attempt.
+    """
+    kept: list[Token] = []
+    idle_starts: list[int | None] = []
+    for (kind, text), (following, _) in pairwise([*tokens, _END]):
+        if text == "(" or kind == "named" and _field_of(text) not in captured:
+            kind, text = "group", "(?:"
+        if kind in ("named", "group", "lookaround") or kind == "flags" and text.endswith(":"):
+            idle_starts.append(len(kept) if text == "(?:" else None)
+        elif kind in ("bar", "flags") and idle_starts:
+            idle_starts[-1] = None
+        elif kind == "close" and idle_starts:
+            start = idle_starts.pop()
+            if start is not None and following != "repeat":
+                del kept[start]
+                continue
+        kept.append((kind, text))
+    return kept
+
+
 @dataclass
 class _Branch:
     """The runs of plain text met so far in one group, and whether a match needs them."""
@@ -123,12 +148,12 @@ class _Branch:
     runs: list[str] = field(default_factory=lambda: [""])
 
 
-def _required_literal(tokens: list[tuple[str, str]]) -> str:
+def _required_literal(tokens: list[Token]) -> str:
     """The longest run of plain text outside alternatives, repetitions and lookarounds."""
     if any(kind == "flags" for kind, _ in tokens):
         return ""
     stack = [_Branch()]
-    for (kind, text), (following, _) in zip(tokens, [*tokens[1:], ("end", "")]):
+    for (kind, text), (following, _) in pairwise([*tokens, _END]):
         if kind == "literal" and following != "repeat":
             stack[-1].runs[-1] += text[-1]
             continue

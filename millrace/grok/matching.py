@@ -125,8 +125,8 @@ class Grok:
             by_pattern = (self._captured(capture, *search) for search in reversed(searches))
             texts[name] = first_of(*by_pattern)
             if capture.type in CONVERSIONS:
-                written = scope.let(_unless_empty(texts[name]) if self.keep_empty else texts[name])
-                converted[name] = scope.let(CONVERSIONS[capture.type](written))
+                written = _unless_empty(texts[name]) if self.keep_empty else texts[name]
+                converted[name] = CONVERSIONS[capture.type](written)
                 message = quoted(f"field {name}: cast: expected {capture.type}, got ")
                 failed = f"{converted[name]} IS NULL AND {written} IS NOT NULL"
                 failures[name] = (failed, f"concat({message}, {written})")

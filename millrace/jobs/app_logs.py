@@ -93,6 +93,8 @@ def grok_keep_empty_captures(spark: SparkSession, data: str) -> DataFrame:
 def grok_typed_captures(spark: SparkSession, data: str, *, strict: bool = False) -> DataFrame:
     """Parse gateway lines into numbers, flags and durations, naming a field that does not convert.
 
+    Such a line's fields may have shifted, so none of its typed values is given.
+
     Args:
         strict: Stop at the first such field, naming it with its value and type.
     """
@@ -104,8 +106,10 @@ def grok_typed_captures(spark: SparkSession, data: str, *, strict: bool = False)
         on_error="FAIL" if strict else "NULL",
         bad_field_column="bad_field",
     )
-    seconds = F.col("ttl").cast("decimal(19, 6)").cast("double")
-    return parsed.withColumn("ttl", seconds).withColumnRenamed("ttl", "ttl_seconds")
+    typed = {name: F.col(name) for name in ("duration", "bytes", "cached", "retries")}
+    typed["ttl_seconds"] = F.col("ttl").cast("decimal(19, 6)").cast("double")
+    trusted = [F.when(F.isnull("bad_field"), value).alias(name) for name, value in typed.items()]
+    return parsed.select("line_id", "client_ip", "url", *trusted, "bad_field")
 
 
 def grok_merge_all_matches(spark: SparkSession, data: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from millrace.errors import DefinitionError
 from millrace.functions import documents as D
-from millrace.functions.records import lit
+from millrace.functions.records import field, lit
 from millrace.jobs.inputs import documents_of, pages_of
-from millrace.jobs.tables import EVENT_BATCHES
+from millrace.jobs.tables import API_PAGES, EVENT_BATCHES, JSON_DOCUMENTS
 from millrace.operators.parsing import parse_records
 from millrace.operators.reshaping import reshape_items, reshape_values
 from millrace.plans.expressions import document_expression
@@ -28,6 +28,12 @@ PRODUCT_VALUE = D.number("Price") * D.number("Quantity")
 CHECKOUT_LINES = D.reach("items")
 CHECKOUT_TOTAL = D.total(D.each(CHECKOUT_LINES, D.number("quantity") * D.number("price_per_unit")))
 
+# The tables that user-written expressions run on, each with its id column and its kind column.
+EXPRESSION_SOURCES = {
+    "documents": (JSON_DOCUMENTS, "document_id", "kind"),
+    "pages": (API_PAGES, "download_id", "endpoint"),
+}
+
 
 def product_labels(spark: SparkSession, data: str, run: Run | None = None) -> DataFrame:
     """Store a display label and a price for every product of every page, as JSON lines."""
@@ -84,20 +90,22 @@ def account_order_totals(spark: SparkSession, data: str, run: Run | None = None)
 
 
 def account_products_explode(spark: SparkSession, data: str, run: Run | None = None) -> DataFrame:
-    """Store every product of every account's orders whole, as JSON lines, and return them typed."""
+    """Store every product of every account as a JSON line: whole, beside its typed key fields."""
     run = run or Run(spark)
-    accounts = documents_of(spark, data, "account")
+    line = {
+        "sku": D.text("SKU"),
+        "colour": D.text("Description.Colour"),
+        "price": D.number_or_null("Price"),
+        "quantity": D.number_or_null("Quantity"),
+        "product": D.current(),
+    }
     products = reshape_items(
-        accounts, ACCOUNT_PRODUCTS, carry="document_id", position="pos", as_="product"
+        documents_of(spark, data, "account"),
+        D.each(ACCOUNT_PRODUCTS, line),
+        carry="document_id",
+        position="pos",
     )
-    typed = {
-        "sku": D.text("product.SKU"),
-        "colour": D.text("product.Description.Colour"),
-        "price": D.number_or_null("product.Price"),
-        "quantity": D.number_or_null("product.Quantity"),
-    }
-    stored = run.store("products", products, "JSON").read()
-    return reshape_values(stored, typed, carry=["document_id", "pos"])
+    return run.store("products", products, "JSON").read().drop("product")
 
 
 def account_products_as_list(spark: SparkSession, data: str) -> DataFrame:
@@ -217,24 +225,34 @@ def json_expression_run(
     run = run or Run(spark)
     if expressions is None:
         expressions = read_definition(resources.files(__package__) / "flows/document_shapes.toml")
-    sources = {"documents": documents_of, "pages": pages_of}
-    shapes = read_settings(expressions, {}, dict.fromkeys(sources, table_of(document_expression)))
+    readers = dict.fromkeys(EXPRESSION_SOURCES, table_of(document_expression))
+    shapes = read_settings(expressions, {}, readers)
     if not shapes:
         raise DefinitionError("there is no expression to run")
-    results = []
-    for source, shape_by_kind in shapes.items():
-        for kind, shape in shape_by_kind.items():
-            reshaped = reshape_items(
-                sources[source](spark, data, kind, accept="ANY").toDF("source_id", "_raw"),
-                D.schemaless(shape),
-                carry="source_id",
-                position="pos",
-                max_depth=max_depth,
-                on_error="SKIP",
-                counters=run.counters(f"{source}.{kind}"),
-            )
-            origin = F.lit(source).alias("source"), F.lit(kind).alias("kind")
-            result = F.to_json("value").alias("result")
-            results.append(reshaped.select(*origin, "source_id", "pos", result))
+    results = [_reshaped(run, data, source, shapes[source], max_depth) for source in shapes]
     with time_limit(spark, seconds):
         return run.store("results", reduce(DataFrame.union, results)).read()
+
+
+def _reshaped(
+    run: Run, data: str, source: str, shapes: Mapping[str, D.ShapeLike], max_depth: int
+) -> DataFrame:
+    """The results of one table's documents, each by the shape for its kind, in one pass."""
+    table, *columns = EXPRESSION_SOURCES[source]
+    # Underscores keep the columns from hiding fields of the documents.
+    bodies = table.read(run.spark, data).select(*columns, "body").toDF("_source_id", "_kind", "body")
+    by_kind = None
+    for kind, shape in shapes.items():
+        by_kind = D.choose(field("_kind") == kind, D.schemaless(shape), by_kind)
+    items = reshape_items(
+        parse_records(bodies.where(F.col("_kind").isin(*shapes)), "body", accept="ANY", on_error="SKIP"),
+        by_kind,
+        carry=["_source_id", "_kind"],
+        position="pos",
+        max_depth=max_depth,
+        on_error="SKIP",
+        counters=run.counters(source),
+    )
+    return items.selectExpr(
+        f"'{source}' AS source", "_kind AS kind", "_source_id AS source_id", "pos", "to_json(value) AS result"
+    )

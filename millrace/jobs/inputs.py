@@ -19,7 +19,7 @@ def raw_orders(
     spark: SparkSession, folder: str, on_error: str = "SKIP", **parse_options: Any
 ) -> DataFrame:
     """The order payloads as schemaless records."""
-    payloads = ORDER_RECORDS.read(spark, folder)
+    payloads = ORDER_RECORDS.read_spread(spark, folder)
     return parse_records(payloads, "payload", on_error=on_error, **parse_options)
 
 
@@ -45,5 +45,5 @@ def documents_of(
 
 def lines_of(spark: SparkSession, folder: str, *log_types: str) -> DataFrame:
     """The log lines of some types, with quoted lines decoded."""
-    lines = LOG_LINES.read(spark, folder).where(F.col("log_type").isin(*log_types))
+    lines = LOG_LINES.read_spread(spark, folder).where(F.col("log_type").isin(*log_types))
     return decode_lines(lines, "line_text")

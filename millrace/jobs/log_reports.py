@@ -68,8 +68,16 @@ def access_distinct_clients(spark: SparkSession, data: str) -> DataFrame:
     Sketches of bounded size cross the shuffle in place of the clients themselves.
     """
     requests = WEB_REQUESTS.parse(spark, data, "client", carry="host")
-    clients = F.hll_sketch_estimate(F.hll_sketch_agg("client", SKETCH_BITS))
-    return requests.rollup("host").agg(F.count("*").alias("n_requests"), clients.alias("n_clients"))
+    hosts = requests.groupBy("host").agg(
+        F.count("*").alias("n_requests"), F.hll_sketch_agg("client", SKETCH_BITS).alias("clients")
+    )
+    with_overall = hosts.rollup("host").agg(
+        F.sum("n_requests").alias("n_requests"), F.hll_union_agg("clients").alias("clients")
+    )
+    # A sketch that was never merged estimates from the order of its updates. Merged with itself,
+    # it estimates from its buckets, which depend on nothing but the set of clients.
+    estimate = F.hll_sketch_estimate(F.hll_union("clients", "clients"))
+    return with_overall.select("host", "n_requests", estimate.alias("n_clients"))
 
 
 def proxy_latency_quantiles(spark: SparkSession, data: str) -> DataFrame:
@@ -124,7 +132,8 @@ def any_standard_format_parse(
     """Parse every type of log in one pass, returning all the fields that its pattern captures.
 
     The fields come as one JSON object per line, under their dotted names and in their declared
-    types. For one pattern's fields as columns, use ``parse_text``.
+    types. A capture that does not fit its type is left out, and ``bad_field`` names it. For one
+    pattern's fields as columns, use ``parse_text``.
 
     Args:
         patterns: The pattern, or patterns, for each log type; by default the configured ones.
@@ -143,6 +152,6 @@ def log_template_mining(spark: SparkSession, data: str) -> DataFrame:
     This covers the log types that have no pattern at all. The patterns with the highest counts
     are the ones worth adding.
     """
-    lines = _flagged(decode_lines(LOG_LINES.read(spark, data), "line_text"))
+    lines = _flagged(decode_lines(LOG_LINES.read_spread(spark, data), "line_text"))
     unparsed = lines.selectExpr("line_id", "log_type", "IF(matched, NULL, line_text) AS line_text")
     return propose_patterns(unparsed, "line_text", within="log_type", line_id="line_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.records import cast, concat, field_names, list_count, list_sum, lit
+from millrace.functions.records import concat, list_sum, lit, to_decimal, to_int, to_string
 from millrace.jobs.inputs import raw_orders
 from millrace.operators.mapping import WHOLE_RECORD, Field, map_records, optional
 from millrace.operators.routing import ROUTE, Quarantine
@@ -148,9 +148,11 @@ def map_keep_original(spark: SparkSession, data: str, run: Run | None = None) ->
     enriched = map_records(
         orders, targets, keep_original=True, on_error="NULL", counters=run.counters("enrich")
     )
-    summary = {"record_id": "_record_id", **{name: name for name in targets}}
-    summary["field_names"] = field_names("_record_id")
-    return map_records(run.store("orders", enriched, "JSON").read(), summary)
+    lines = spark.read.text(run.store("orders", enriched, "JSON").path)
+    typed = F.from_json("value", enriched.drop("_raw").schema)
+    names = F.sort_array(F.array_remove(F.json_object_keys("value"), "_record_id"))
+    described = lines.select(typed.alias("typed"), names.alias("field_names"))
+    return described.select("typed.*", "field_names").withColumnRenamed("_record_id", "record_id")
 
 
 def map_required_optional(spark: SparkSession, data: str) -> DataFrame:
@@ -183,11 +185,11 @@ def explode_order_items(
         counters=run.counters("explode"),
     )
     fields = {
-        "order_id": cast("order_id", "STRING"),
-        "country": cast("country", "STRING"),
-        "sku": cast("item.sku", "STRING"),
-        "price": cast("item.price", "DECIMAL"),
-        "qty": cast("item.qty", "INT"),
+        "order_id": to_string("order_id"),
+        "country": to_string("country"),
+        "sku": to_string("item.sku"),
+        "price": to_decimal("item.price"),
+        "qty": to_int("item.qty"),
     }
     stored = run.store("order_items", items, format).read()
     typed = map_records(stored, fields, carry=["record_id", "pos"], on_error="NULL")

@@ -4,7 +4,8 @@ Each call works off the files that have arrived and returns the stored result. G
 the same output folder, the next call goes on where the last one ended or was stopped, and neither
 loses nor repeats a row. No job has a watermark, so nothing is ever too late to count.
 
-``files_per_batch`` bounds a batch by files; by default it is bounded by bytes.
+``files_per_batch`` bounds a batch by files; by default it is bounded by bytes. ``remember_for``
+bounds how long the jobs on topics remember a message id; see ``once_per_key``.
 """
 
 from __future__ import annotations
@@ -41,7 +42,12 @@ def _topic(spark: SparkSession, data: str, name: str, files_per_batch: int | Non
 
 
 def stream_error_alerts(
-    spark: SparkSession, data: str, run: Run | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data: str,
+    run: Run | None = None,
+    *,
+    files_per_batch: int | None = None,
+    remember_for: str | None = None,
 ) -> DataFrame:
     """Append an alert for every ERROR entry on the log topic, once however often it is delivered.
 
@@ -51,7 +57,8 @@ def stream_error_alerts(
     entries = parse_text(messages.where("contains(payload, 'ERROR')"), "payload", Grok(APP_ENTRY))
     errors = filter_records(entries, field("loglevel") == "ERROR")
     alerts = errors.select("message_id", "msg_key", "sent_at", "logdate", "message")
-    return append_stream(run or Run(spark), "alerts", once_per_key(alerts, "message_id"))
+    first_deliveries = once_per_key(alerts, "message_id", remember_for)
+    return append_stream(run or Run(spark), "alerts", first_deliveries)
 
 
 def stream_order_items(
@@ -83,7 +90,12 @@ def stream_order_items(
 
 
 def stream_checkout_totals(
-    spark: SparkSession, data: str, run: Run | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data: str,
+    run: Run | None = None,
+    *,
+    files_per_batch: int | None = None,
+    remember_for: str | None = None,
 ) -> DataFrame:
     """Append the total of each checkout message, and the malformed ones to a dead-letter table."""
     messages = _topic(spark, data, "checkouts", files_per_batch)
@@ -101,14 +113,18 @@ def stream_checkout_totals(
     )
     dead_letters = Quarantine("NOT valid", keys=["message_id"], evidence=["payload"])
     routed = dead_letters.route(totals, Counters("reshape")).drop("valid")
-    stored = append_stream(
-        run or Run(spark), "checkouts", once_per_key(routed, "message_id"), route_by=ROUTE
-    )
+    first_deliveries = once_per_key(routed, "message_id", remember_for)
+    stored = append_stream(run or Run(spark), "checkouts", first_deliveries, route_by=ROUTE)
     return dead_letters.accepted(stored)
 
 
 def stream_level_counts(
-    spark: SparkSession, data: str, run: Run | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data: str,
+    run: Run | None = None,
+    *,
+    files_per_batch: int | None = None,
+    remember_for: str | None = None,
 ) -> DataFrame:
     """Keep a stored count of log messages per hour and level, counting each message once.
 
@@ -127,7 +143,7 @@ def stream_level_counts(
     )
     keys = ["hour_start", "loglevel"]
     return merge_stream(
-        once_per_key(levels, "message_id"),
+        once_per_key(levels, "message_id", remember_for),
         lambda batch: aggregate_records(batch, keys, {"n_messages": count()}),
         MergedTable(run, "level_counts", keys, {"n_messages": "sum(n_messages)"}),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from millrace.functions import variants
 from millrace.functions.sqltext import (
@@ -16,7 +17,7 @@ from millrace.functions.sqltext import (
     quoted,
     when,
 )
-from millrace.functions.values import Scope
+from millrace.functions.values import STRING, ElementScope, Scope, Value
 from millrace.grok.matching import Captures, Grok
 from millrace.operators.outcomes import Counters, Verdict, as_names, one_of
 
@@ -66,7 +67,7 @@ def parse_text(
         carry: The input columns to pass on; by default all.
         keep_unmatched: Keep the rows without a match, with null fields.
         on_error: For a capture that does not convert: FAIL, SKIP the match as if there were none,
-            or make all the converted fields NULL.
+            or make that field NULL.
         pattern_column: Add the number, from 1, of the first pattern that matched.
         bad_field_column: Add the name of the first field that did not convert.
     """
@@ -77,9 +78,8 @@ def parse_text(
     found = match.pattern_no if fields is not None else first_of(*match.texts.values(), "NULL")
     results = {pattern_column: match.pattern_no} if pattern_column else {}
     results.update(match.values)
-    if match.error and (on_error == "NULL" or on_error == "SKIP" and keep_unmatched):
-        spoiled = match.converted if on_error == "NULL" else results
-        results.update({name: when(f"{match.error} IS NULL", results[name]) for name in spoiled})
+    if match.error and on_error == "SKIP" and keep_unmatched:
+        results = {name: when(f"{match.error} IS NULL", sql) for name, sql in results.items()}
         on_error = "NULL"
     if bad_field_column:
         results[bad_field_column] = match.bad_field or "string(NULL)"
@@ -114,16 +114,20 @@ def parse_mixed(
     ``bad_field``, the first capture that was left out because it did not convert.
     """
     scope, branches = Scope(df), []
+    text = Value(f"array({identifier(column)})", T.ArrayType(STRING))
     for name, grok in patterns.items():
         grok.check(df.sparkSession)
-        chosen = f"{identifier(kind)} = {quoted(name)}"
-        match = grok.match(scope, when(chosen, identifier(column)))
+        # Inside a lambda, a row pays for its own kind's patterns only, and the generated code stays
+        # small enough to be compiled by the JVM however many kinds there are.
+        inner = ElementScope(scope, text)
+        match = grok.match(inner, inner.element.sql)
         parsed = {
             "pattern": f"elt({match.pattern_no}, {', '.join(map(quoted, grok.patterns))})",
             "fields": f"to_json({named_struct(match.values)})",
             "bad_field": match.bad_field or "string(NULL)",
         }
-        branches.append((chosen, named_struct(parsed)))
+        result = f"transform({text.sql}, {inner.function(named_struct(parsed))})[0]"
+        branches.append((f"{identifier(kind)} = {quoted(name)}", result))
     parsed = scope.let(case(branches))
     results = {name: f"{parsed}.{name}" for name in ("pattern", "fields", "bad_field")}
     verdict = Verdict(results["bad_field"], "NULL", wanted=f"{results['pattern']} IS NOT NULL")

@@ -82,18 +82,21 @@ def first_error(values: Mapping[str, Value]) -> str | None:
 
 
 def _first_message(errors: Sequence[tuple[str, str]]) -> str | None:
-    return first_of(*(_message(name, error) for name, error in errors))
+    return first_of(*(f"concat({quoted(f'field {name}: ')}, {error})" for name, error in errors))
 
 
-def _message(name: str, error: str) -> str:
-    return f"concat({quoted(f'field {name}: ')}, {error})"
+def _described(name: str, error: str, **more: str) -> str:
+    """An error as a struct, from SQL for the field's name and for the error."""
+    reason, message = f"substring_index({error}, ':', 1)", f"concat('field ', {name}, ': ', {error})"
+    return named_struct({"field": name, "reason": reason, "message": message, **more})
 
 
-def _described(name: str, error: str, **more: str) -> str:
-    reason = f"substring_index({error}, ':', 1)"
-    return named_struct(
-        {"field": quoted(name), "reason": reason, "message": _message(name, error), **more}
-    )
+def _error_summary(scope: Scope, values: Mapping[str, Value]) -> str:
+    errors = _errors(scope, values) or [(WHOLE_RECORD, "string(NULL)")]
+    first = scope.let(first_of(*(error for _, error in errors)))
+    name = scope.let(case((f"{error} IS NOT NULL", quoted(name)) for name, error in errors))
+    failures = " + ".join(f"int({v.error} IS NOT NULL)" for v in values.values() if v.error)
+    return when(f"{first} IS NOT NULL", _described(name, first, failed_fields=failures or "0"))
 
 
 def _errors(scope: Scope, values: Mapping[str, Value]) -> list[tuple[str, str]]:
@@ -135,12 +138,7 @@ def map_records(
     columns = {name: identifier(name) for name in kept if name not in fields}
     columns.update({name: value.sql for name, value in values.items()})
     if error_column:
-        failures = (f"int({value.error} IS NOT NULL)" for value in values.values() if value.error)
-        failed_fields = scope.let(" + ".join(failures) or "0")
-        columns[error_column] = case(
-            (f"{error} IS NOT NULL", _described(name, error, failed_fields=failed_fields))
-            for name, error in _errors(scope, values)
-        )
+        columns[error_column] = _error_summary(scope, values)
     return verdict.apply(scope.frame(), columns, counters)
 
 
@@ -152,7 +150,7 @@ def field_errors(df: DataFrame, fields: Fields, *, carry: str | Sequence[str] =
     """
     scope = Scope(df)
     errors = _errors(scope, resolve_fields(scope, fields)) or [(WHOLE_RECORD, "string(NULL)")]
-    described = f"array({', '.join(_described(name, error) for name, error in errors)})"
+    described = f"array({', '.join(_described(quoted(name), error) for name, error in errors)})"
     failing = f"filter({described}, _error -> _error.reason IS NOT NULL)"
     if RAW in scope.types:
         failing = f"slice({failing}, 1, IF({RAW} IS NULL, 1, {len(errors)}))"

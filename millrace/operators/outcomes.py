@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -39,28 +41,31 @@ class Counters:
     def __init__(self, task: str):
         self.task = task
         self._known: dict[str, int] = {}
-        self._observed: list[tuple[Observation, list[str]]] = []
+        self._observations: list[Observation] = []
 
     def observe(self, df: DataFrame, counts: Mapping[str, str]) -> DataFrame:
         """Attach aggregate SQL expressions to a DataFrame."""
         columns = [F.expr(count) for count in aliased(counts)]
         if df.isStreaming:
             return df.observe(self.task, *columns)
-        observation = Observation()
-        self._observed.append((observation, list(counts)))
-        return df.observe(observation, *columns)
+        self._observations.append(Observation())
+        return df.observe(self._observations[-1], *columns)
 
     def note(self, **counts: int) -> None:
         """Add counts that are known before the output is computed."""
         self._known.update(counts)
 
     def result(self) -> dict[str, int]:
-        """The counts. Waits for the first action on the task's output to finish."""
+        """The counts. Waits for the first action on the task's output to finish.
+
+        A task that Spark cut out of the plan, because it could give no rows, has no counts.
+        """
         counts = dict(self._known)
-        for observation, names in self._observed:
-            observed = observation.get
-            for name in names:
-                counts[name] = counts.get(name, 0) + (observed.get(name) or 0)
+        for observation in self._observations:
+            # PySpark cannot convert the empty row that stands for such a task.
+            with suppress(Py4JJavaError):
+                for name, count in observation.get.items():
+                    counts[name] = counts.get(name, 0) + count
         return counts
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from millrace.errors import DefinitionError
 from millrace.functions.sqltext import identifier, identifiers, named_struct, options, quoted
+from millrace.functions.values import Scope
 from millrace.operators.outcomes import as_names, require_batch
 
 # Ranges are dealt to the shuffle partitions by hash, so several for each even out the load.
@@ -84,12 +85,14 @@ class _Cuts:
     """Ascending sort keys. Range n holds the rows that have n cuts at or before them.
 
     Attributes:
-        sql: The keys as an array constant.
-        groups: The group of each. It is the only group that can have rows on both sides.
+        key_type: The SQL type of a sort key.
+        keys: The keys as JSON.
+        groups: The group of each key as JSON. Only that group can have rows on both its sides.
     """
 
     order: RowOrder
-    sql: str
+    key_type: str
+    keys: list[str]
     groups: list[str]
 
     @classmethod
@@ -98,27 +101,31 @@ class _Cuts:
         wanted = min(partitions * RANGES_PER_PARTITION, MAX_RANGES) * SAMPLES_PER_RANGE
         sampled = keys.sample(min(1.0, wanted / max(rows, 1)), seed=0)
         sampled = sampled.selectExpr(f"{order.sort_key} AS cut")
-        group = f"struct({', '.join(f'cut.{name}' for name in order.group)})"
+        group = named_struct({part: f"cut.{part}" for part in order.group})
         as_json = [f"to_json({value}, {_LOSSLESS_JSON})" for value in ("cut", group)]
         found = sampled.orderBy("cut").limit(2 * wanted).selectExpr(*as_json).collect()
         chosen = found[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
-        listed = quoted(f"[{','.join(cut for cut, _ in chosen)}]")
-        list_type = quoted(f"array<{sampled.schema['cut'].dataType.simpleString()}>")
-        sql = f"from_json({listed}, {list_type}, {_LOSSLESS_JSON})"
-        return cls(order, sql, [group for _, group in chosen])
-
-    def assign(self, df: DataFrame) -> DataFrame:
-        """Add each row's ``_range``, which a binary search finds."""
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self.groups).bit_length() or 1)))
-        advance = f"IF(get({self.sql}, _passed + _step - 1) <= _key, _passed + _step, _passed)"
-        search = f"aggregate(array({steps}), 0, (_passed, _step) -> {advance})"
-        return df.selectExpr("*", f"transform(array({self.order.sort_key}), _key -> {search})[0] AS _range")
+        key_type = sampled.schema["cut"].dataType.simpleString()
+        return cls(order, key_type, [key for key, _ in chosen], [group for _, group in chosen])
+
+    def range_of(self, scope: Scope) -> str:
+        """SQL for a row's range, by a binary search in which each step adds one bit."""
+        key, found = scope.let(f"CAST({self.order.sort_key} AS {self.key_type})"), "0"
+        for bit in reversed(range(len(self.keys).bit_length())):
+            midpoints = self._constant(self.keys[2**bit - 1 :: 2 ** (bit + 1)])
+            found = scope.let(f"2 * {found} + IF(get({midpoints}, {found}) <= {key}, 1, 0)")
+        return found
 
     def in_group_of(self, cut: str) -> str:
         """SQL for whether a row is in the group of the cut with the given index."""
-        same = (f"get({self.sql}, {cut}).{part} <=> {name}" for part, name in self.order.group.items())
+        group = f"get({self._constant(self.groups)}, {cut})"
+        same = [f"{group}.{part} <=> {column}" for part, column in self.order.group.items()]
         return " AND ".join(same) or "true"
 
+    def _constant(self, keys: list[str]) -> str:
+        listed, list_type = f"[{','.join(keys)}]", f"array<{self.key_type}>"
+        return f"from_json({quoted(listed)}, {quoted(list_type)}, {_LOSSLESS_JSON})"
+
 
 @dataclass(frozen=True)
 class Numbering:
@@ -140,8 +147,10 @@ class Numbering:
         """
         keys = order.keys_of(frames)
         cuts = _Cuts.sample(keys, order, keys.count() if rows is None else rows)
-        ranged = cuts.assign(keys).selectExpr("_input", "_range", f"{cuts.in_group_of('_range')} AS _goes_on")
-        counted = ranged.groupBy(*ranged.columns).count().collect()
+        scope = Scope(keys)
+        own = cuts.range_of(scope)
+        ranged = scope.frame().selectExpr("_input", f"{own} AS at", f"{cuts.in_group_of(own)} AS on")
+        counted = ranged.groupBy(ranged.columns).count().collect()
         going_on = {(n, at): count for n, at, goes_on, count in counted if goes_on}
         offsets = [[0] for _ in frames]
         for n, before in enumerate(offsets):
@@ -158,9 +167,11 @@ class Numbering:
         place = f"_offset + row_number() OVER (PARTITION BY {partition} ORDER BY {ordering}) - 1"
         numbered = []
         for df, offsets in zip(frames, self.offsets):
-            before = f"get(from_json('{offsets}', 'array<bigint>'), _range)"
-            offset = f"IF({self.cuts.in_group_of('_range - 1')}, {before}, 0L)"
-            ranged = self.cuts.assign(df).selectExpr("*", f"{offset} AS _offset")
+            scope = Scope(df)
+            own = self.cuts.range_of(scope)
+            before = f"get(from_json('{offsets}', 'array<bigint>'), {own})"
+            offset = f"IF({self.cuts.in_group_of(f'{own} - 1')}, {before}, 0L)"
+            ranged = scope.frame().selectExpr("*", f"{own} AS _range", f"{offset} AS _offset")
             kept = identifiers(name for name in df.columns if name != position)
             numbered.append(ranged.selectExpr(*kept, f"{place} AS {identifier(position)}"))
         return numbered

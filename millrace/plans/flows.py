@@ -42,8 +42,8 @@ _JSON_SOURCE = {"file_column": TEXT, "on_error": choice("FAIL", "SKIP")}
 # Each input format's reader, and the settings that it accepts beside the path.
 INPUT_FORMATS = {
     "PARQUET": (files.read_parquet, {}),
-    "LINES": (files.read_lines, {"file_column": TEXT}),
-    "JSON_LINES": (files.read_json_lines, _JSON_SOURCE),
+    "LINES": (files.read_lines, {"file_column": TEXT, "order_column": TEXT}),
+    "JSON_LINES": (files.read_json_lines, {**_JSON_SOURCE, "order_column": TEXT}),
     "JSON_DOCUMENTS": (files.read_json_documents, _JSON_SOURCE),
     "RECORD_FILES": (files.read_record_files, {**_JSON_SOURCE, "position": TEXT}),
 }

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.operators.outcomes import Counters
-from millrace.session import shared_folder
+from millrace.session import default_settings, shared_folder
 from millrace.sinks.folders import Folder
 from millrace.sinks.formats import read_written, write_records
 
@@ -34,6 +34,13 @@ log = logging.getLogger(__name__)
 MANIFEST = "_manifest.json"
 _VERSION = re.compile(r"v(\d+)-\w+")
 
+# Spark cuts a stage that gave no rows out of the plan, and with it the counters that say why.
+_KEEP_EMPTY_STAGES = {
+    "spark.sql.adaptive.optimizer.excludedRules": (
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    )
+}
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -99,7 +106,8 @@ class Run:
         number = max((number for number, _ in _versions(output)), default=0) + 1
         with output.new_subfolder(f"v{number:06d}", keep=True) as version:
             counted = written.observe(df, {"rows": "count(1)"})
-            write_records(counted, version.path, format, **write_options)
+            with default_settings(self.spark, _KEEP_EMPTY_STAGES if tasks else {}):
+                write_records(counted, version.path, format, **write_options)
             manifest = {
                 "format": format,
                 "partition_by": write_options.get("partition_by"),

@@ -9,6 +9,7 @@ from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.errors import DefinitionError
 from millrace.operators.extracting import decode_lines
@@ -17,11 +18,18 @@ from millrace.operators.parsing import parse_records, split_record_files
 
 
 def _texts(
-    spark: SparkSession, path: str, as_: str, file_column: str | None, whole: bool = False
+    spark: SparkSession,
+    path: str,
+    as_: str,
+    file_column: str | None,
+    order_column: str | None = None,
+    whole: bool = False,
 ) -> DataFrame:
     texts = spark.read.text(path, wholetext=whole, recursiveFileLookup=True)
-    file = [texts["_metadata.file_path"].alias(file_column)] if file_column else []
-    return texts.select(*file, texts["value"].alias(as_))
+    file, split_start = texts["_metadata.file_path"], texts["_metadata.file_block_start"]
+    place = F.struct(file, split_start, F.monotonically_increasing_id().alias("line"))
+    columns = {file_column: file, order_column: place, as_: texts["value"]}
+    return texts.select(*(column.alias(name) for name, column in columns.items() if name))
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -30,10 +38,21 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(
-    spark: SparkSession, path: str, *, as_: str = "line_text", file_column: str | None = None
+    spark: SparkSession,
+    path: str,
+    *,
+    as_: str = "line_text",
+    file_column: str | None = None,
+    order_column: str | None = None,
 ) -> DataFrame:
-    """One row per physical line of UTF-8 text files. A line that is one JSON string is decoded."""
-    return decode_lines(_texts(spark, path, as_, file_column), as_)
+    """One row per physical line of UTF-8 text files. A line that is one JSON string is decoded.
+
+    Args:
+        file_column: Add the path of each line's file.
+        order_column: Add a value that sorts the lines by file name and place in the file, for the
+            operators that need an order.
+    """
+    return decode_lines(_texts(spark, path, as_, file_column, order_column), as_)
 
 
 def read_json_lines(
@@ -42,18 +61,20 @@ def read_json_lines(
     *,
     accept: str = "OBJECT",
     file_column: str | None = None,
+    order_column: str | None = None,
     text_column: str | None = None,
     on_error: str = "FAIL",
     counters: Counters | None = None,
 ) -> DataFrame:
     """One schemaless record per non-blank line. Files are split, so they can be of any size.
 
+    See ``read_lines`` for the shared arguments.
+
     Args:
-        file_column: Add the path of each record's file.
         text_column: Add each record's line as it was written.
     """
     line = text_column or "_line"
-    lines = _texts(spark, path, line, file_column)
+    lines = _texts(spark, path, line, file_column, order_column)
     return parse_records(
         lines.where(lines[line].rlike(r"\S")),
         line,

@@ -7,20 +7,21 @@ folder, it resumes from its checkpoint there, so it can be scheduled as often as
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.operators.outcomes import as_names
+from millrace.session import default_settings
 from millrace.sinks.runs import Run
 from millrace.sinks.upserts import MergedTable
 
 log = logging.getLogger(__name__)
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_DEFAULTS = {
+_STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,31 +29,26 @@ _STATE_DEFAULTS = {
 }
 
 
-def once_per_key(stream: DataFrame, key: str) -> DataFrame:
-    """Drop redeliveries, however late they come.
-
-    A watermark would bound the state but also drop late rows, so every key is remembered. The
-    state holds nothing but the keys, spread evenly by their hash, and is kept on disk.
-    """
-    return stream.dropDuplicates([key])
+def once_per_key(stream: DataFrame, key: str, remember_for: str | None = None) -> DataFrame:
+    """Drop redeliveries. A first delivery always passes, however late it comes.
 
+    The state holds nothing but the keys, spread evenly by their hash, and is kept on disk.
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in the block keep state in RocksDB, unless the session says otherwise."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    Args:
+        remember_for: An interval such as '7 days' after which a key is forgotten, which bounds the
+            state if the source never redelivers later than that. It runs from when the key was
+            processed, since a watermark on event time would drop late rows. By default, for ever.
+    """
+    if remember_for is None:
+        return stream.dropDuplicates([key])
+    stamped = stream.withColumn("_seen_at", F.current_timestamp())
+    watermarked = stamped.withWatermark("_seen_at", remember_for)
+    return watermarked.dropDuplicatesWithinWatermark([key]).drop("_seen_at")
 
 
 def _work_off(run: Run, name: str, writer: DataStreamWriter) -> None:
     writer = writer.option("checkpointLocation", f"{run.folder.path}/checkpoints/{name}")
-    with _state_on_disk(run.spark):
+    with default_settings(run.spark, _STATE_ON_DISK):
         query = writer.trigger(availableNow=True).start()
     reported, finished = -1, False
     try:

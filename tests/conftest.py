@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 
@@ -11,6 +12,9 @@ from tests.support import Tables, write_table
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with a half-hour offset and summer time, which no result may show."""
+    # Python gets instants in its own zone, so that one is set to UTC.
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,7 +1,9 @@
 """Writing test tables, and comparing results."""
 
+import gzip
+import json
 import math
-from datetime import UTC, datetime
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -38,22 +40,17 @@ class Tables(dict):
         return self[name]
 
 
-def plain(value):
-    """A value with structs as tuples, variants as Python values and instants as naive UTC."""
-    if isinstance(value, dict):
-        if value.keys() == {"value", "metadata"}:
-            return VariantVal(value["value"], value["metadata"]).toPython()
-        return tuple(map(plain, value.values()))
-    if isinstance(value, (list, tuple)):
-        return type(value)(map(plain, value))
-    if isinstance(value, datetime) and value.tzinfo:
-        return value.astimezone(UTC).replace(tzinfo=None)
-    return value
+def _plain(value):
+    if isinstance(value, VariantVal):
+        return value.toPython()
+    if isinstance(value, list):
+        return [_plain(item) for item in value]
+    return tuple(map(_plain, value)) if isinstance(value, tuple) else value
 
 
 def rows_of(df):
-    """The rows of a DataFrame as plain tuples, in the order in which Spark gives them."""
-    return [plain(row) for row in df.toArrow().to_pylist()]
+    """The rows of a DataFrame, with structs as tuples and variants as Python values."""
+    return _plain(df.collect())
 
 
 def values_of(df):
@@ -79,12 +76,32 @@ def _same(actual, expected):
 
 def assert_rows(df, expected):
     """Check that a DataFrame holds exactly these rows, in any order."""
-    actual, expected = sorted(rows_of(df), key=_rank), sorted(map(plain, expected), key=_rank)
+    actual, expected = sorted(rows_of(df), key=_rank), sorted(expected, key=_rank)
     differing = [(got, wanted) for got, wanted in zip(actual, expected) if not _same(got, wanted)]
     assert not differing, f"{len(differing)} rows differ; got and expected: {differing[:3]}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def json_lines(folder):
+    """The objects in the JSON-lines files directly inside a folder."""
+    files = sorted(Path(folder.removeprefix("file:")).glob("part-*"))
+    texts = [gzip.decompress(f.read_bytes()) if f.suffix == ".gz" else f.read_bytes() for f in files]
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
 def plan_of(df):
     """The text of a DataFrame's physical plan."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def session_settings(spark, settings):
+    """Change some settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

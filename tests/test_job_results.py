@@ -27,6 +27,13 @@ INEXACT = {
 }
 
 
+def with_tuples(value):
+    """A value from DuckDB with its structs as tuples."""
+    if isinstance(value, dict):
+        value = tuple(value.values())
+    return type(value)(map(with_tuples, value)) if isinstance(value, (list, tuple)) else value
+
+
 def test_every_job_is_checked():
     assert {*MODELS, *STATED_IN_SQL, *INEXACT} == set(JOBS)
 
@@ -47,4 +54,4 @@ def test_job_equals_its_sql(spark, tables, name):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
         expected = database.sql(equivalent_sql(name)).fetchall()
-    assert_rows(JOBS[name](spark, tables.folder), expected)
+    assert_rows(JOBS[name](spark, tables.folder), with_tuples(expected))
