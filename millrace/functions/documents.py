@@ -246,7 +246,8 @@ def ancestors(key: str, limit: int) -> Shape:
         # A chain has at most one link per object inside the node, so short chains end early.
         links = f"least(regexp_count(to_json({node}), '[{{]') - 1, {limit})"
         parent = Value("element_at(_chain, -1)", VARIANT).part(key)
-        longer = f"IF({parent.read('struct<>')} IS NULL, _chain, concat(_chain, array({parent.sql})))"
+        ended = f"{parent.read('struct<>')} IS NULL"
+        longer = f"IF({ended}, _chain, array_append(_chain, {parent.sql}))"
         chain = scope.let(
             f"aggregate(array_repeat(0, {links}), array({node}), (_chain, _link) -> {longer})"
         )

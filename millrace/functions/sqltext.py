@@ -19,6 +19,11 @@ def identifiers(names: Iterable[str]) -> list[str]:
     return [identifier(name) for name in names]
 
 
+def unchanged(names: Iterable[str]) -> dict[str, str]:
+    """Named expressions that pass some columns on as they are."""
+    return {name: identifier(name) for name in names}
+
+
 def quoted(text: str) -> str:
     """A string literal. ``${`` is escaped because Spark would substitute a variable for it."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007b")

@@ -11,6 +11,7 @@ _ISO_DURATION = (
     r"(?i)\A([+-]?)P(?=.)(?:([+-]?\d{1,14})D)?(?:T(?=.)(?:([+-]?\d{1,14})H)?"
     r"(?:([+-]?\d{1,14})M)?(?:([+-]?\d{1,14}(?:[.,]\d{0,9})?)S)?)?\z"
 )
+_DURATION_UNIT_SECONDS = "array(86400BD, 3600BD, 60BD, 1BD)"
 
 
 def as_utc(local: str) -> str:
@@ -50,7 +51,7 @@ def parse_duration(text: str) -> str:
     """The interval named by an ISO 8601 duration of days to seconds; null for any other text."""
     parts = f"split(regexp_replace({text}, {quoted(_ISO_DURATION)}, '$2 $3 $4 $5'), ' ')"
     number = "IF(_part = '', 0BD, CAST(replace(_part, ',', '.') AS DECIMAL(23, 9)))"
-    terms = f"zip_with({parts}, array(86400BD, 3600BD, 60BD, 1BD), (_part, _unit) -> {number} * _unit)"
+    terms = f"zip_with({parts}, {_DURATION_UNIT_SECONDS}, (_part, _unit) -> {number} * _unit)"
     add = "(_sum, _term) -> CAST(_sum + _term AS DECIMAL(30, 9))"
     length = f"try_cast(aggregate({terms}, CAST(0 AS DECIMAL(30, 9)), {add}) AS INTERVAL SECOND)"
     signed = f"{length} * IF(startswith({text}, '-'), -1, 1)"

@@ -166,7 +166,9 @@ class Scope:
         """The DataFrame with the helper columns added, in one projection per level of nesting."""
         df = self._df
         for level in sorted(set(self._levels.values())):
-            helpers = {name: sql for sql, name in self._names.items() if self._levels[name] == level}
+            helpers = {
+                name: sql for sql, name in self._names.items() if self._levels[name] == level
+            }
             df = df.selectExpr("*", *aliased(helpers))
         return df
 

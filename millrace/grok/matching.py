@@ -141,7 +141,9 @@ class Grok:
             capture = Capture(capture) if isinstance(capture, str) else capture
             if unknown := [source for source in capture.names if source not in declared]:
                 raise PatternError(f"no pattern captures {unknown[0]!r}; they have {[*declared]}")
-            captures[name] = Capture(*capture.names, type=capture.type or declared[capture.names[0]])
+            captures[name] = Capture(
+                *capture.names, type=capture.type or declared[capture.names[0]]
+            )
         return captures
 
     def _captured(self, capture: Capture, regex: JavaRegex, pieces: str) -> str | None:

@@ -2,5 +2,5 @@
 
 A job is a function of a session and the folder that holds the tables, and returns its result as a
 DataFrame. Jobs that store something also take a ``Run``, which says where the outputs go and
-afterwards tells their locations and counters. Without one they write to the session's shared folder.
+afterwards tells their locations and counters. The default is the session's shared folder.
 """

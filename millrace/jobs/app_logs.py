@@ -158,11 +158,13 @@ def grok_custom_patterns(
 
 def grok_repeated_names(spark: SparkSession, data: str) -> DataFrame:
     """Find moved sessions, with their peer in one column whether it is an address or a name."""
-    return parse_text(lines_of(spark, data, "app"), "line_text", Grok(SESSION_MOVE), carry="line_id")
+    return parse_text(
+        lines_of(spark, data, "app"), "line_text", Grok(SESSION_MOVE), carry="line_id"
+    )
 
 
 def java_stack_frames(spark: SparkSession, data: str) -> DataFrame:
-    """Count how often each code location occurs in Java stack traces, to show where errors gather."""
+    """Count the Java stack frames of each code location, to show where errors gather."""
     location = {
         "class_name": "java.log.origin.class.name",
         "method": "log.origin.function",
@@ -196,9 +198,8 @@ def log_embedded_json_totals(spark: SparkSession, data: str) -> DataFrame:
         "currency": to_string("currency"),
         "amount": to_decimal("amount"),
     }
-    events = map_records(
-        parse_records(audits, "body", on_error="SKIP"), fields, on_error="NULL", error_column="error"
-    )
+    bodies = parse_records(audits, "body", on_error="SKIP")
+    events = map_records(bodies, fields, on_error="NULL", error_column="error")
     figures = {
         "n_events": count(),
         "n_bad_amounts": count("error.field"),

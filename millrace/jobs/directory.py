@@ -36,7 +36,9 @@ def directory_group_sizes(spark: SparkSession, data: str) -> DataFrame:
     Both aggregations fold on the map side, so the group that holds everybody is no bottleneck.
     """
     stated = DIRECTORY_ENTRIES.read(spark, data).where("dn != '' AND attrs.member_of IS NOT NULL")
-    latest = aggregate_records(stated, "dn", {"groups": last("attrs.member_of")}, order_by="entry_id")
+    latest = aggregate_records(
+        stated, "dn", {"groups": last("attrs.member_of")}, order_by="entry_id"
+    )
     memberships = latest.select("dn", F.explode(F.array_distinct("groups")).alias("group_dn"))
     return aggregate_records(
         memberships.where("group_dn != ''"),

@@ -238,14 +238,15 @@ def _reshaped(
     run: Run, data: str, source: str, shapes: Mapping[str, D.ShapeLike], max_depth: int
 ) -> DataFrame:
     """The results of one table's documents, each by the shape for its kind, in one pass."""
-    table, *columns = EXPRESSION_SOURCES[source]
+    table, id_column, kind_column = EXPRESSION_SOURCES[source]
+    rows = table.read(run.spark, data).where(F.col(kind_column).isin(*shapes))
     # Underscores keep the columns from hiding fields of the documents.
-    bodies = table.read(run.spark, data).select(*columns, "body").toDF("_source_id", "_kind", "body")
+    bodies = rows.selectExpr(f"{id_column} AS _source_id", f"{kind_column} AS _kind", "body")
     by_kind = None
     for kind, shape in shapes.items():
         by_kind = D.choose(field("_kind") == kind, D.schemaless(shape), by_kind)
     items = reshape_items(
-        parse_records(bodies.where(F.col("_kind").isin(*shapes)), "body", accept="ANY", on_error="SKIP"),
+        parse_records(bodies, "body", accept="ANY", on_error="SKIP"),
         by_kind,
         carry=["_source_id", "_kind"],
         position="pos",
@@ -254,5 +255,9 @@ def _reshaped(
         counters=run.counters(source),
     )
     return items.selectExpr(
-        f"'{source}' AS source", "_kind AS kind", "_source_id AS source_id", "pos", "to_json(value) AS result"
+        f"'{source}' AS source",
+        "_kind AS kind",
+        "_source_id AS source_id",
+        "pos",
+        "to_json(value) AS result",
     )

@@ -184,7 +184,9 @@ def product_catalog_upsert(
     return catalog.read()
 
 
-def _backlog(spark: SparkSession, data: str, after: int | None, parts: int) -> list[tuple[int, int]]:
+def _backlog(
+    spark: SparkSession, data: str, after: int | None, parts: int
+) -> list[tuple[int, int]]:
     """Ascending inclusive ranges that cover the ids of the product pages not yet loaded."""
     pages = API_PAGES.read(spark, data).where("endpoint = 'products'")
     if after is not None:

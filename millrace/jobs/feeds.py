@@ -89,7 +89,9 @@ def zip_filter_map_chain(
 
     def payments() -> DataFrame:
         rows = run.step("active", active).read()
-        return map_records(rows, PAYMENT, carry="pos", on_error="SKIP", counters=run.counters("map"))
+        return map_records(
+            rows, PAYMENT, carry="pos", on_error="SKIP", counters=run.counters("map")
+        )
 
     try:
         if fused:

@@ -267,7 +267,9 @@ def object_store_log_parse(spark: SparkSession, data: str) -> DataFrame:
 def firewall_events(spark: SparkSession, data: str, run: Run | None = None) -> DataFrame:
     """Store appliance denials and kernel packet filter lines as one table of network endpoints."""
     run = run or Run(spark)
-    events = FIREWALL.parse(spark, data, pattern_column="pattern_no", counters=run.counters("parse"))
+    events = FIREWALL.parse(
+        spark, data, pattern_column="pattern_no", counters=run.counters("parse")
+    )
     name = F.elt("pattern_no", *map(F.lit, FIREWALL.pattern_names)).alias("pattern_name")
     return run.store("events", events.select("line_id", name, *FIREWALL.columns)).read()
 

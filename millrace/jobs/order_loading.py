@@ -49,7 +49,9 @@ def normalize_api_records(
     run = run or Run(spark)
     key = "file_name" if from_files else "record_id"
     if from_files:
-        orders = read_json_lines(spark, data, file_column=key, text_column="payload", on_error="KEEP")
+        orders = read_json_lines(
+            spark, data, file_column=key, text_column="payload", on_error="KEEP"
+        )
     else:
         orders = raw_orders(spark, data, on_error="KEEP", keep_text=True)
     mapped = map_records(

@@ -67,7 +67,9 @@ def _store_outputs(scratch: Run, data: str) -> dict[str, DataFrame]:
         "select": lambda: select_records(
             [orders, statuses], "row_id", fields=beside, on_length_mismatch="SKIP"
         ),
-        "zip": lambda: zip_records([orders, outputs["map"].result()], "row_id", on_conflict="RIGHT"),
+        "zip": lambda: zip_records(
+            [orders, outputs["map"].result()], "row_id", on_conflict="RIGHT"
+        ),
     }
 
     def store(name: str) -> DataFrame:

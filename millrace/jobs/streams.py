@@ -64,7 +64,7 @@ def stream_error_alerts(
 def stream_order_items(
     spark: SparkSession, data: str, run: Run | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append the typed items of active orders as order files arrive, logging each batch's counts."""
+    """Append the typed items of active orders as files arrive, logging each batch's counts."""
     payloads = ORDER_RECORDS.stream(spark, data, files_per_batch)
     orders = parse_records(payloads, "payload", on_error="SKIP", counters=Counters("parse"))
     active = filter_records(orders, "active", on_error="SKIP", counters=Counters("filter"))

@@ -166,6 +166,10 @@ def _finished_groups(
     groups = scope.frame()
     if counters and not groups.isStreaming:
         counts = verdict.counts()
-        counts = {"groups": counts["passed"], "failed": counts["failed"], "dropped": counts["dropped"]}
+        counts = {
+            "groups": counts["passed"],
+            "failed": counts["failed"],
+            "dropped": counts["dropped"],
+        }
         groups = counters.observe(groups, counts)
     return verdict.apply(groups, {**keys, **{name: value.sql for name, value in typed.items()}})

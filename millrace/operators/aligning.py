@@ -23,9 +23,10 @@ from millrace.functions.sqltext import (
     identifiers,
     named_struct,
     quoted,
+    unchanged,
     when,
 )
-from millrace.functions.values import RAW, Scope
+from millrace.functions.values import RAW, VARIANT, Scope, Value
 from millrace.operators.filtering import filter_verdict
 from millrace.operators.mapping import Fields, first_error, resolve_fields
 from millrace.operators.outcomes import Counters, Verdict, as_names, one_of
@@ -49,7 +50,8 @@ def input_lengths(inputs: Sequence[DataFrame], within: str | Sequence[str] = ())
     equal = " AND ".join(f"length1 = {name}" for name in counts)
     template = ", ".join(f"input{n + 1}=%d" for n in range(len(inputs)))
     message = f"format_string('inputs must have same length: {template}', {', '.join(counts)})"
-    return lengths.selectExpr("*", f"{equal} AS ok", f"{when(f'NOT ({equal})', message)} AS message")
+    verdict = {"ok": equal, "message": when(f"NOT ({equal})", message)}
+    return lengths.selectExpr("*", *aliased(verdict))
 
 
 def _numbered(
@@ -87,6 +89,10 @@ def _numbered(
     return numbering.apply(inputs, position)
 
 
+def _prefixed(number: int, names: Sequence[str]) -> list[str]:
+    return aliased({input_prefix(number) + name: identifier(name) for name in names})
+
+
 @dataclass(frozen=True)
 class _Aligned:
     """Inputs side by side: the key columns, then each input's fields under its own prefix."""
@@ -117,19 +123,20 @@ class _Aligned:
             # The group is joined as a struct, in which nulls are equal.
             columns = {"_group": named_struct(order.group)} if order.within else {}
             columns[position] = identifier(position)
-            columns.update({input_prefix(number) + name: identifier(name) for name in fields[number]})
-            sides.append(df.selectExpr(*aliased(columns)))
+            sides.append(df.selectExpr(*aliased(columns), *_prefixed(number, fields[number])))
         join_on = [position, "_group"] if order.within else [position]
-        frame = reduce(lambda left, right: left.join(right, join_on), sides)
+        # Every side is as long as the result, so none is broadcast, however well it compresses.
+        frame = reduce(lambda left, right: left.join(right.hint("merge"), join_on), sides)
         groups = {name: f"_group.{part}" for name, part in zip(order.within, order.group)}
         return cls(frame.selectExpr("*", *aliased(groups)), keys, fields)
 
-    @property
-    def key_columns(self) -> dict[str, str]:
-        return {name: identifier(name) for name in self.keys}
+    @classmethod
+    def alone(cls, df: DataFrame) -> _Aligned:
+        """A single input, which needs no positions and so no shuffle."""
+        return cls(df.selectExpr(*_prefixed(1, df.columns)), [], {1: df.columns})
 
     def merged(self, precedence: Sequence[int]) -> dict[str, str]:
-        """One record from the given inputs. The first that has a field supplies it, even as null."""
+        """One record from some inputs. The first that has a field supplies it, even as null."""
         scope = Scope(self.frame)
         names = [name for number in sorted(precedence) for name in self.fields[number]]
         columns = {name: self._winner(scope, name, precedence) for name in names if name != RAW}
@@ -147,8 +154,8 @@ class _Aligned:
                     in_both = " AND ".join(f"NOT {absent or 'false'}" for absent in absences)
                     shared.append(when(in_both, quoted(name)))
             if RAW in self.fields[left] and RAW in self.fields[right]:
-                keys = (f"map_keys({variants.entries(self._column(n, RAW))})" for n in (left, right))
-                shared.append(f"array_min(array_intersect({', '.join(keys)}))")
+                ours, theirs = (variants.entries(self._column(n, RAW)) for n in (left, right))
+                shared.append(f"array_min(array_intersect(map_keys({ours}), map_keys({theirs})))")
         name = first_of(*shared)
         return name and f"concat('conflict: two inputs have the field ', {name})"
 
@@ -168,6 +175,17 @@ class _Aligned:
         return first_of(*contenders)
 
 
+class _MergedScope(Scope):
+    """Finds a schemaless field in the inputs, so that their records need not be merged whole."""
+
+    def field(self, name: str, prefix: str = "") -> Value:
+        prefixes = [column.removesuffix(RAW) for column in self.types if column.endswith(f".{RAW}")]
+        if prefix or name in self.types or len(prefixes) < 2:
+            return super().field(name, prefix)
+        latest = self.let(first_of(*(self.field(name, each).sql for each in reversed(prefixes))))
+        return Value(latest, VARIANT, absent=f"({latest} IS NULL)")
+
+
 def zip_records(
     inputs: Sequence[DataFrame],
     order_by: str | Sequence[str],
@@ -198,12 +216,12 @@ def zip_records(
     aligned = _Aligned.of(inputs, order, position, on_length_mismatch, counters)
     merged = aligned.merged(sorted(aligned.fields, reverse=on_conflict == "RIGHT"))
     verdict = Verdict(aligned.conflict() if on_conflict == "FAIL" else None, on_error)
-    return verdict.apply(aligned.frame, {**aligned.key_columns, **merged}, counters)
+    return verdict.apply(aligned.frame, {**unchanged(aligned.keys), **merged}, counters)
 
 
 def select_records(
     inputs: Sequence[DataFrame],
-    order_by: str | Sequence[str],
+    order_by: str | Sequence[str] = (),
     *,
     within: str | Sequence[str] = (),
     position: str = "pos",
@@ -220,6 +238,7 @@ def select_records(
     ``$1``, ``$2`` and so on. See ``zip_records`` for the arguments that align the inputs.
 
     Args:
+        order_by: May be left out for a single input, which then gets no position.
         where: The condition that a row must meet; by default all do.
         fields: The projection; by default the merged record.
         keep_input_fields: The inputs, counted from 1, whose fields the projection starts from.
@@ -233,11 +252,14 @@ def select_records(
         if not 1 <= number <= len(inputs):
             raise DefinitionError(f"keep_input_fields: {number} is not within 1..{len(inputs)}")
     on_error = one_of("on_error", on_error, *SELECT_MODES)
-    order = RowOrder.of(order_by, within)
-    aligned = _Aligned.of(inputs, order, position, on_length_mismatch, counters)
+    if len(inputs) == 1 and not order_by:
+        aligned = _Aligned.alone(inputs[0])
+    else:
+        order = RowOrder.of(order_by, within)
+        aligned = _Aligned.of(inputs, order, position, on_length_mismatch, counters)
     merged = aligned.merged(sorted(aligned.fields, reverse=True))
-    scope = Scope(aligned.frame.selectExpr("*", *aliased(merged)))
-    record = {name: identifier(name) for name in merged}
+    scope = _MergedScope(aligned.frame.selectExpr("*", *aliased(merged)))
+    record = unchanged(merged)
 
     verdict = Verdict(None, on_error) if where is None else filter_verdict(scope, where, on_error)
     columns = record
@@ -253,4 +275,4 @@ def select_records(
             kept = scope.let(verdict.failed)
             projected = {name: when(f"NOT {kept}", sql) for name, sql in columns.items()}
             columns = {"kept": kept, **projected, "raw": when(kept, named_struct(record))}
-    return verdict.apply(scope.frame(), {**aligned.key_columns, **columns}, counters)
+    return verdict.apply(scope.frame(), {**unchanged(aligned.keys), **columns}, counters)

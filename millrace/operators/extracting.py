@@ -15,6 +15,7 @@ from millrace.functions.sqltext import (
     identifier,
     named_struct,
     quoted,
+    unchanged,
     when,
 )
 from millrace.functions.values import STRING, ElementScope, Scope, Value
@@ -27,7 +28,7 @@ _ONE_STRING = quoted(rf"\A[ \t\r\n]*+{variants.JSON_STRING}[ \t\r\n]*+\z")
 
 
 def _columns(df: DataFrame, carry: str | Sequence[str] | None = None) -> dict[str, str]:
-    return {name: identifier(name) for name in (df.columns if carry is None else as_names(carry))}
+    return unchanged(df.columns if carry is None else as_names(carry))
 
 
 def decode_lines(df: DataFrame, column: str, *, quoted_column: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from millrace.functions.casts import as_boolean
 from millrace.functions.records import Operand, expression
-from millrace.functions.sqltext import first_of, identifier, identifiers
+from millrace.functions.sqltext import first_of, identifiers, unchanged
 from millrace.functions.values import RAW, Scope, problem
 from millrace.operators.outcomes import Counters, Verdict, one_of
 
@@ -47,7 +47,7 @@ def filter_records(
         if not scope.needs_helpers(predicate):
             # Nobody needs to see the dropped rows, so the predicate can go down into the scan.
             return scope.frame().where(predicate).selectExpr(*identifiers(df.columns))
-    columns = {name: identifier(name) for name in df.columns}
+    columns = unchanged(df.columns)
     if failed_column:
         columns[failed_column] = verdict.failed
     return verdict.apply(scope.frame(), columns, counters)

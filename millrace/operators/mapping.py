@@ -14,10 +14,10 @@ from millrace.functions.records import Operand, expression
 from millrace.functions.sqltext import (
     case,
     first_of,
-    identifier,
     identifiers,
     named_struct,
     quoted,
+    unchanged,
     when,
 )
 from millrace.functions.values import RAW, Scope, Value, problem
@@ -87,7 +87,8 @@ def _first_message(errors: Sequence[tuple[str, str]]) -> str | None:
 
 def _described(name: str, error: str, **more: str) -> str:
     """An error as a struct, from SQL for the field's name and for the error."""
-    reason, message = f"substring_index({error}, ':', 1)", f"concat('field ', {name}, ': ', {error})"
+    reason = f"substring_index({error}, ':', 1)"
+    message = f"concat('field ', {name}, ': ', {error})"
     return named_struct({"field": name, "reason": reason, "message": message, **more})
 
 
@@ -135,7 +136,7 @@ def map_records(
     values = resolve_fields(scope, fields)
     verdict = map_verdict(scope, fields, on_error)
     kept = df.columns if keep_original else as_names(carry)
-    columns = {name: identifier(name) for name in kept if name not in fields}
+    columns = unchanged(name for name in kept if name not in fields)
     columns.update({name: value.sql for name, value in values.items()})
     if error_column:
         columns[error_column] = _error_summary(scope, values)

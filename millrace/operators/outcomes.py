@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from millrace.errors import DefinitionError
 from millrace.functions.sqltext import aliased, case, when
 
+# The columns that hold an exploded element and its place in the list.
+ITEM = "_item"
+INDEX = "_index"
+
 
 def one_of(option: str, chosen: str, *allowed: str) -> str:
     """Check an option that takes one of a few words, in any case."""
@@ -28,7 +32,9 @@ def as_names(columns: str | Sequence[str] | None) -> list[str]:
 
 def require_batch(df: DataFrame, feature: str) -> None:
     if df.isStreaming:
-        raise DefinitionError(f"{feature} needs a total order of rows, which a stream does not have")
+        raise DefinitionError(
+            f"{feature} needs a total order of rows, which a stream does not have"
+        )
 
 
 class Counters:
@@ -108,29 +114,34 @@ class Verdict:
             counts["emitted"] = f"coalesce(sum({when(self.passes, self.size)}), 0)"
         return counts
 
-    def counted(self, df: DataFrame, counters: Counters | None) -> DataFrame:
-        return counters.observe(df, self.counts()) if counters else df
-
-    def admit(self, items: str) -> str:
-        """An array to explode: ``items`` for a passing row, null for a dropped one.
+    def apply(
+        self, df: DataFrame, columns: Mapping[str, str], counters: Counters | None = None
+    ) -> DataFrame:
+        """The given columns of the passing rows."""
+        if self.passes == "true":
+            return self.counted(df, counters).selectExpr(*aliased(columns))
+        return self.explode(df, "array(true)", columns, counters)
+
+    def explode(
+        self,
+        df: DataFrame,
+        items: str,
+        columns: Mapping[str, str],
+        counters: Counters | None = None,
+    ) -> DataFrame:
+        """One row for each of a passing row's items. The columns can use ``ITEM`` and ``INDEX``.
 
-        Rows are dropped by a generator and not by a filter. Spark pushes a filter beneath the
+        Rows are dropped by this generator and not by a filter. Spark pushes a filter beneath the
         projections that feed it and copies their expressions into it, which would parse every
         record once per mention. A generator stays where it is, and since it decides how many
         rows there are, it raises its error even when no failing column is read.
         """
-        if self.passes == "true":
-            return items
-        stop = self.error and self.on_error == "FAIL"
-        failure = [(self.failed, f"raise_error({self.error})")] if stop else []
-        return case([*failure, (self.passes, items)])
+        if self.passes != "true":
+            stops = self.error and self.on_error == "FAIL"
+            failure = [(self.failed, f"raise_error({self.error})")] if stops else []
+            items = case([*failure, (self.passes, items)])
+        exploded = f"posexplode({items}) AS ({INDEX}, {ITEM})"
+        return self.counted(df, counters).selectExpr("*", exploded).selectExpr(*aliased(columns))
 
-    def apply(
-        self, df: DataFrame, columns: Mapping[str, str], counters: Counters | None = None
-    ) -> DataFrame:
-        """The given columns of the passing rows."""
-        df = self.counted(df, counters)
-        if self.passes == "true":
-            return df.selectExpr(*aliased(columns))
-        gate = f"explode({self.admit('array(true)')}) AS _admitted"
-        return df.selectExpr(*aliased(columns), gate).drop("_admitted")
+    def counted(self, df: DataFrame, counters: Counters | None) -> DataFrame:
+        return counters.observe(df, self.counts()) if counters else df

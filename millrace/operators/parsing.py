@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from millrace.functions import variants
-from millrace.functions.sqltext import aliased, first_of, identifier, identifiers, quoted, when
+from millrace.functions.sqltext import first_of, identifier, quoted, unchanged, when
 from millrace.functions.values import RAW, Scope, problem
-from millrace.operators.outcomes import Counters, Verdict, one_of
+from millrace.operators.outcomes import INDEX, ITEM, Counters, Verdict, one_of
 
 PARSE_MODES = ("FAIL", "SKIP", "EMPTY", "KEEP")
 JSON_KINDS = ("OBJECT", "CONTAINER", "ANY")
@@ -51,8 +51,7 @@ def parse_records(
     if on_error == "EMPTY":
         record = first_of(record, variants.EMPTY_OBJECT)
     kept = [name for name in df.columns if name != RAW and (keep_text or name != column)]
-    columns = {**dict(zip(kept, identifiers(kept))), RAW: record}
-    return verdict.apply(scope.frame(), columns, counters)
+    return verdict.apply(scope.frame(), {**unchanged(kept), RAW: record}, counters)
 
 
 def split_record_files(
@@ -78,14 +77,14 @@ def split_record_files(
     filled = f"filter(split({body}, '\\n'), _line -> btrim(_line, {_JSON_WHITE_SPACE}) != '')"
     lines = scope.let(when(f"{whole} IS NULL", filled))
     sealed = f"transform({lines}, _line -> {variants.parse_sealed('_line')})"
-    by_line = f"zip_with({sealed}, {lines}, (_sealed, _line) -> {variants.unseal('_sealed', '_line')})"
+    unsealed = variants.unseal("_sealed", "_line")
+    by_line = f"zip_with({sealed}, {lines}, (_sealed, _line) -> {unsealed})"
     values = f"IF({whole} IS NULL, {by_line}, array({whole}))"
     records = scope.let(f"flatten(transform({values}, _value -> {variants.spread('_value')}))")
     malformed = f"exists({records}, _value -> NOT {variants.is_object('_value')})"
     error = scope.let(when(malformed, problem("unreadable", "the file holds more than records")))
     verdict = Verdict(error, on_error, size=f"array_size({records})")
-    kept = identifiers(name for name in df.columns if name != column)
-    rows = verdict.admit(f"IF({verdict.failed}, array(NULL), {records})")
-    exploded = verdict.counted(scope.frame(), counters).selectExpr("*", f"posexplode({rows}) AS (_index, _record)")
-    columns = {position: when("_record IS NOT NULL", "_index"), RAW: "_record"}
-    return exploded.selectExpr(*kept, *aliased(columns))
+    rows = f"IF({verdict.failed}, array(NULL), {records})"
+    columns = unchanged(name for name in df.columns if name != column)
+    columns.update({position: when(f"{ITEM} IS NOT NULL", INDEX), RAW: ITEM})
+    return verdict.explode(scope.frame(), rows, columns, counters)

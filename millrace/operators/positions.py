@@ -149,7 +149,9 @@ class Numbering:
         cuts = _Cuts.sample(keys, order, keys.count() if rows is None else rows)
         scope = Scope(keys)
         own = cuts.range_of(scope)
-        ranged = scope.frame().selectExpr("_input", f"{own} AS at", f"{cuts.in_group_of(own)} AS on")
+        ranged = scope.frame().selectExpr(
+            "_input", f"{own} AS at", f"{cuts.in_group_of(own)} AS on"
+        )
         counted = ranged.groupBy(ranged.columns).count().collect()
         going_on = {(n, at): count for n, at, goes_on, count in counted if goes_on}
         offsets = [[0] for _ in frames]

@@ -70,7 +70,9 @@ def audit_tasks(df: DataFrame, by: str | Sequence[str], tasks: Mapping[str, Audi
             partial[f"_emitted{n}"] = f"coalesce(sum({rows}), 0)"
             emitted = f"sum(_emitted{n})"
         else:
-            keys = {key: groupable(value) for key, value in group_keys(scope, task.group_by).items()}
+            keys = {
+                key: groupable(value) for key, value in group_keys(scope, task.group_by).items()
+            }
             groups[f"_group{n}"] = when(readable, f"to_json({named_struct(keys)})")
             emitted = f"count(DISTINCT _group{n})"
         counts = {"processed": "sum(_processed)", "failed": f"sum(_failed{n})"}

@@ -10,9 +10,9 @@ from pyspark.sql import types as T
 
 from millrace.functions import documents, variants
 from millrace.functions.documents import ShapeLike
-from millrace.functions.sqltext import aliased, first_of, identifier, when
+from millrace.functions.sqltext import first_of, identifier, unchanged, when
 from millrace.functions.values import Scope, Value, problem
-from millrace.operators.outcomes import Counters, Verdict, as_names, one_of
+from millrace.operators.outcomes import INDEX, ITEM, Counters, Verdict, as_names, one_of
 from millrace.operators.parsing import unreadable
 
 ITEM_MODES = ("FAIL", "SKIP")
@@ -73,13 +73,11 @@ def reshape_items(
         items = scope.let(variants.spread(result.sql))
     matched = f"{result.sql} IS NOT NULL"
     verdict = Verdict(result.error, on_error, wanted=matched, size=f"array_size({items})")
-    columns = {name: identifier(name) for name in as_names(carry)}
+    columns = unchanged(as_names(carry))
     if position:
-        columns[position] = "_index"
-    columns.update(_spread("_item", item_type, as_))
-    exploded = f"posexplode({verdict.admit(items)}) AS (_index, _item)"
-    rows = verdict.counted(scope.frame(), counters).selectExpr("*", exploded)
-    return rows.selectExpr(*aliased(columns))
+        columns[position] = INDEX
+    columns.update(_spread(ITEM, item_type, as_))
+    return verdict.explode(scope.frame(), items, columns, counters)
 
 
 def reshape_values(
@@ -106,7 +104,7 @@ def reshape_values(
     scope = Scope(df)
     result = _result(scope, shape, max_depth)
     verdict = Verdict(first_of(unreadable(scope), result.error), on_error)
-    columns = {name: identifier(name) for name in as_names(carry)}
+    columns = unchanged(as_names(carry))
     if valid_column:
         columns[valid_column] = f"NOT {verdict.failed}"
     columns.update(_spread(scope.let(when(f"NOT {verdict.failed}", result.sql)), result.dtype, as_))

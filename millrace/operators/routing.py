@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from millrace.functions.sqltext import aliased, identifier, identifiers, quoted, when
+from millrace.functions.sqltext import aliased, identifiers, quoted, unchanged, when
 from millrace.operators.outcomes import Counters, Verdict
 
 ROUTE = "route"
@@ -33,7 +33,7 @@ class Quarantine:
     def route(self, df: DataFrame, counters: Counters | None = None) -> DataFrame:
         """Add the route. Rejected rows count as failed and dropped."""
         verdict = Verdict(when(self.reject_if, quoted(REJECTED)), "SKIP")
-        columns = {name: identifier(name) for name in df.columns}
+        columns = unchanged(df.columns)
         for name in columns.keys() - set(self.keys):
             side = verdict.failed if name in self.evidence else verdict.passes
             columns[name] = when(side, columns[name])

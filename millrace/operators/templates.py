@@ -17,7 +17,16 @@ from millrace.operators.skew import join_keys
 from millrace.session import checkpointed
 
 # The standard patterns that mask a whole word, in the order in which they are tried.
-VALUE_KINDS = ("NUMBER", "IP", "TIMESTAMP_ISO8601", "TIME", "UUID", "EMAILADDRESS", "URI", "URIPATH")
+VALUE_KINDS = (
+    "NUMBER",
+    "IP",
+    "TIMESTAMP_ISO8601",
+    "TIME",
+    "UUID",
+    "EMAILADDRESS",
+    "URI",
+    "URIPATH",
+)
 # No value of those kinds is longer, and on huge words their expressions could overflow the stack.
 LONGEST_VALUE = 512
 
@@ -88,7 +97,7 @@ def _shapes(df: DataFrame, column: str, within: str, line_id: str) -> DataFrame:
 
 
 def _frequent_words(shapes: DataFrame, within: str, min_share: float, min_lines: int) -> DataFrame:
-    """For each number of words, a map from place to the at most ``1 / min_share`` words kept there."""
+    """Per number of words, a map from each place to its at most ``1 / min_share`` kept words."""
     peers = [within, "n_words"]
     totals = shapes.groupBy(*peers).agg(F.sum("n_lines").alias("n_peers"))
     words = join_keys(shapes, totals, "left", spread_by=["words"]).select(

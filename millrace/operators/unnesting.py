@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -11,9 +12,9 @@ from millrace.functions import variants
 from millrace.functions.casts import as_list
 from millrace.functions.paths import EACH, Path
 from millrace.functions.records import Operand, expression
-from millrace.functions.sqltext import aliased, identifier, named_struct, when
+from millrace.functions.sqltext import identifier, named_struct, unchanged, when
 from millrace.functions.values import RAW, Scope, Value
-from millrace.operators.outcomes import Counters, Verdict, as_names, one_of
+from millrace.operators.outcomes import INDEX, ITEM, Counters, Verdict, as_names, one_of
 
 UNNEST_MODES = ("FAIL", "SKIP", "NULL")
 
@@ -21,7 +22,7 @@ UNNEST_MODES = ("FAIL", "SKIP", "NULL")
 def _elements(scope: Scope, path: Operand, on_error: str) -> Value:
     items = scope.settle(as_list(scope, expression(path).resolve(scope), reason="path"))
     if on_error == "NULL" and items.error:
-        return Value(f"IF({items.error} IS NULL, {items.sql}, array(NULL))", items.dtype, items.error)
+        return replace(items, sql=f"IF({items.error} IS NULL, {items.sql}, array(NULL))")
     return items
 
 
@@ -88,15 +89,13 @@ def unnest_records(
     items = _elements(scope, path, verdict.on_error)
     if carry is None:
         fields = {name: Value(identifier(name), dtype) for name, dtype in scope.types.items()}
+        remaining = _without(fields, _source_keys(path))
         # Helper columns, so that the list is removed once per record and not once per element.
-        columns = {name: scope.let(sql) for name, sql in _without(fields, _source_keys(path)).items()}
+        columns = {name: scope.let(sql) for name, sql in remaining.items()}
     else:
-        columns = {name: identifier(name) for name in as_names(carry)}
+        columns = unchanged(as_names(carry))
     columns.pop(as_, None)
     if position:
         errors_pass = verdict.error and verdict.on_error == "NULL"
-        columns[position] = when(f"NOT {verdict.failed}", "_index") if errors_pass else "_index"
-    columns[as_] = "_element"
-    exploded = f"posexplode({verdict.admit(items.sql)}) AS (_index, _element)"
-    rows = verdict.counted(scope.frame(), counters).selectExpr("*", exploded)
-    return rows.selectExpr(*aliased(columns))
+        columns[position] = when(f"NOT {verdict.failed}", INDEX) if errors_pass else INDEX
+    return verdict.explode(scope.frame(), items.sql, {**columns, as_: ITEM}, counters)

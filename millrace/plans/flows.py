@@ -121,7 +121,9 @@ class Flow:
         for task in settings["tasks"]:
             name, earlier = task.get("id"), [*self.inputs, *self.tasks]
             if not isinstance(name, str) or not re.fullmatch(r"[A-Za-z][\w-]*", name):
-                raise DefinitionError(f"a task id is a word that starts with a letter, not {name!r}")
+                raise DefinitionError(
+                    f"a task id is a word that starts with a letter, not {name!r}"
+                )
             if name in earlier:
                 raise DefinitionError(f"the id {name!r} is used twice")
             try:
@@ -165,7 +167,10 @@ class Flow:
             described = [input_folder, vars(self.inputs[name])]
         else:
             task = self.tasks[name]
-            described = [task.definition, *(self._fingerprint(s, input_folder) for s in task.sources)]
+            described = [
+                task.definition,
+                *(self._fingerprint(s, input_folder) for s in task.sources),
+            ]
         return hashlib.sha256(json.dumps(described, default=str).encode()).hexdigest()
 
 

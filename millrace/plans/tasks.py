@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from millrace.errors import DefinitionError
 from millrace.functions.aggregates import Aggregate
-from millrace.functions.paths import Path
 from millrace.grok.matching import Grok
 from millrace.grok.vocabulary import Vocabulary
 from millrace.operators import (
@@ -103,9 +102,10 @@ def _group_keys(definition: Any) -> dict[str, Any]:
     return table_of(record_expression)(definition)
 
 
-def _path(text: Any) -> str:
-    Path.parse(TEXT(text))
-    return text
+def _list_to_unnest(definition: Any) -> Any:
+    """A path stays text, from which the operator can tell the field to remove."""
+    expression = record_expression(definition)
+    return definition if isinstance(definition, str) else expression
 
 
 def _grok(definition: Any) -> Grok:
@@ -139,7 +139,8 @@ class TaskType:
             raise DefinitionError("it takes exactly one input")
         if inputs < (self.fewest_inputs or 1):
             raise DefinitionError(f"it takes at least {self.fewest_inputs} input(s)")
-        arguments = read_settings(settings, self.required, self.optional)
+        ordered = {"order_by": NAMES} if inputs > 1 else {}
+        arguments = read_settings(settings, {**self.required, **ordered}, self.optional)
         return {"as_" if name == "as" else name: value for name, value in arguments.items()}
 
 
@@ -177,7 +178,7 @@ TASK_TYPES = {
     ),
     "unnest": TaskType(
         unnesting.unnest_records,
-        {"path": _path, "as": TEXT},
+        {"path": _list_to_unnest, "as": TEXT},
         {"carry": NAMES, "position": TEXT, "on_error": choice(*unnesting.UNNEST_MODES)},
     ),
     "aggregate": TaskType(
@@ -201,8 +202,9 @@ TASK_TYPES = {
     ),
     "select": TaskType(
         aligning.select_records,
-        {"order_by": NAMES},
+        {},
         {
+            "order_by": NAMES,
             **_ALIGNMENT,
             "where": record_expression,
             "fields": table_of(_field),

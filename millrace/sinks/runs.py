@@ -91,6 +91,10 @@ class Run:
         self._pending.append(Counters(task))
         return self._pending[-1]
 
+    def unreported_counters(self) -> dict[str, dict[str, int]]:
+        """The counts of the tasks that feed no stored output, once their result is computed."""
+        return {counters.task: counters.result() for counters in self._pending}
+
     def store(
         self,
         name: str,

@@ -56,7 +56,7 @@ class MergedTable:
         return True
 
     def read(self) -> DataFrame:
-        """The current table. At least one increment, if only an empty one, must have been merged."""
+        """The current table. An increment, if only an empty one, must have been merged."""
         rows = self._read_layers()
         return (self._fold(rows) if len(self._layers()) > 1 else rows).drop("_increment")
 

@@ -97,7 +97,9 @@ def record_file_layouts(tables):
     for row in tables["event_batches"]:
         found = [v.parse(row["body"])]
         if found[0] is v.MALFORMED:
-            found = [v.parse(line) for line in (row["body"] or "").split("\n") if line.strip(" \t\r")]
+            found = [
+                v.parse(line) for line in (row["body"] or "").split("\n") if line.strip(" \t\r")
+            ]
         events = [e for value in found for e in (value if isinstance(value, list) else [value])]
         if all(isinstance(event, dict) for event in events):
             for pos, event in enumerate(events):

@@ -42,7 +42,9 @@ def _compiled(pattern, more_definitions=""):
     replaced = True
     while replaced:
         pattern, replaced = re.subn(r"%\{([A-Z0-9_]+(?::[^}]+)?)\}", group, pattern)
-    pattern = re.sub(r"\(\?<(\[.*?\])>", lambda m: f"(?<{'_'.join(re.findall(r'\w+', m[1]))}>", pattern)
+    pattern = re.sub(
+        r"\(\?<(\[.*?\])>", lambda m: f"(?<{'_'.join(re.findall(r'\w+', m[1]))}>", pattern
+    )
     return regex.compile(pattern.replace("(?m:", "(?s:"), regex.ASCII | regex.MULTILINE)
 
 
@@ -60,7 +62,9 @@ def lines(tables, *log_types):
 
 def _whole(bits):
     def convert(text):
-        if not re.fullmatch(r"[+-]?\d+", text) or not -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1):
+        if not re.fullmatch(
+            r"[+-]?\d+", text
+        ) or not -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1):
             raise Bad("cast")
         return int(text)
 
@@ -165,7 +169,9 @@ def page_url_pieces(tables):
         pieces = [None] * 5
         with suppress(Bad):
             if match := search(pattern, row["url"]):
-                pieces = [_column(match, c) for c in ("scheme", "host", "port:int", "path", "query")]
+                pieces = [
+                    _column(match, c) for c in ("scheme", "host", "port:int", "path", "query")
+                ]
         yield row["page_id"], *pieces
 
 
@@ -310,7 +316,11 @@ def stream_error_alerts(tables):
 
 def stream_level_counts(tables):
     levels = [
-        (row["sent_at"].replace(minute=0, second=0, microsecond=0), entry and entry["loglevel"], row)
+        (
+            row["sent_at"].replace(minute=0, second=0, microsecond=0),
+            entry and entry["loglevel"],
+            row,
+        )
         for row, entry in _log_messages(tables)
     ]
     return [(hour, level, len(rows)) for hour, level, rows in grouped(levels, 2)]

@@ -81,7 +81,9 @@ def _api_pages():
         ),
         "carts": (
             {
-                **dict(id=1, userId=2, total=9, discountedTotal=8, totalProducts=2, totalQuantity=5),
+                **dict(
+                    id=1, userId=2, total=9, discountedTotal=8, totalProducts=2, totalQuantity=5
+                ),
                 "products": [{"total": "9000"}, {"total": 10000.01}],
             },
             "id total totalQuantity products products.0 products.0.total",
@@ -99,7 +101,9 @@ def _api_pages():
     for endpoint, (element, paths) in elements.items():
         listed = list(_variations(element, paths))
         bodies = [*_variations({endpoint: [element]}, f"{endpoint} {endpoint}.0"), *NOT_RECORDS]
-        bodies += [json.dumps({endpoint: found}) for found in (element, [[element], 4, [[element]]])]
+        bodies += [
+            json.dumps({endpoint: found}) for found in (element, [[element], 4, [[element]]])
+        ]
         bodies += [f'{{"{endpoint}": [{",".join(listed[n : n + 2])}]}}' for n in range(len(listed))]
         rows += [(endpoint, NOON, 200, body) for body in bodies]
     return _numbered([*rows, ("Products", NOON, 500, '{"products": [{"price": 700}]}')])
@@ -137,7 +141,9 @@ def _json_documents():
     search = {"filterTuples": [{"filter": [_chain(3), _chain(1)]}, {"filter": _chain(4)}, {}]}
     node = "filterTuples.0.filter.0"
     searches = [*_variations(search, f"filterTuples {node} {node}.parent {node}.parent.nodeId")]
-    searches.append(json.dumps({"filterTuples": {"filter": [_chain(n) for n in (99, 100, 101, 140)]}}))
+    searches.append(
+        json.dumps({"filterTuples": {"filter": [_chain(n) for n in (99, 100, 101, 140)]}})
+    )
     searches.append(json.dumps({"filterTuples": {"filter": {"parent": [_chain(2)]}}}))
     kinds = {"account": accounts, "checkout": CHECKOUTS, "facets": searches}
     return _numbered((kind, NOON, body) for kind in kinds for body in [*kinds[kind], *NOT_RECORDS])
@@ -236,7 +242,17 @@ LOG_SAMPLES = {
 
 
 def _log_lines():
-    junk = [None, "", " ", '""', ' "a\\u00e9\\ud83d\\ude42\\n"\t', '"a" "b"', '"open', '"\\q"', "12"]
+    junk = [
+        None,
+        "",
+        " ",
+        '""',
+        ' "a\\u00e9\\ud83d\\ude42\\n"\t',
+        '"a" "b"',
+        '"open',
+        '"\\q"',
+        "12",
+    ]
     rows = []
     for log_type, samples in LOG_SAMPLES.items():
         cut = [sample[:end] for sample in samples for end in range(len(sample), 0, -7)]
@@ -262,7 +278,11 @@ def _topic_messages():
 def _pattern_files():
     lines = [
         *["# comment", "", "money .*", "  MONEY .*", "DIGIT [0-9]", "ORDER_REF\to-%{DIGIT}+"],
-        *["PAY_REF PAY-[0-9A-F]{4}-%{DIGIT}{5}", "MONEY %{DIGIT}+", "USER [a-z]+[0-9]*([+][a-z]+)?"],
+        *[
+            "PAY_REF PAY-[0-9A-F]{4}-%{DIGIT}{5}",
+            "MONEY %{DIGIT}+",
+            "USER [a-z]+[0-9]*([+][a-z]+)?",
+        ],
         *["CURRENCY .*", "MONEY   -?%{DIGIT}+[.]%{DIGIT}{2}", "LOOP a%{LOOP}", "LOST %{NOWHERE}"],
     ]
     return _numbered(("common", "shop", n + 1, line) for n, line in enumerate(lines))
@@ -275,11 +295,19 @@ def _feeds(pick):
     exports = [1] * 150 + [2] * 30 + [3] * 30 + [4, 5, 5, 1, 1]
     orders = [(e, pick(numbers), pick(numbers), pick(statuses), pick(flags)) for e in exports]
     customers = [
-        (e, pick([None, "Ada", ""]), pick([None, "FR"]), pick(statuses), pick(flags)) for e in exports
+        (
+            e,
+            pick([None, "Ada", ""]),
+            pick([None, "FR"]),
+            pick(statuses),
+            pick(flags),
+        ) for e in exports
     ]
     extras = ["", "", '"status": null,', '"Status": 1,', '"amount": 500,', '"amount": null,']
     values = ["0.9", "0.9", '"0.95"', "0.8", "null", '"high"']
-    payloads = [f'{{{extra} "score": {value}, "model": "m1"}}' for extra in extras for value in values]
+    payloads = [
+        f'{{{extra} "score": {value}, "model": "m1"}}' for extra in extras for value in values
+    ]
     payloads += ['{"active": true, "pos": 1}', "{}", *NOT_RECORDS[:4]]
     scores = [(e, pick(payloads)) for e in [1] * 152 + [2] * 29 + [3] * 31 + [5, 5, 6]]
     return {
@@ -338,7 +366,9 @@ def _warehouse(pick):
     return {
         "orders": _numbered((pick([*times, NOON, NOON]),) for _ in range(400)),
         "lineitem": [line() for _ in range(600)],
-        "events": [(1, ts, pick([None, -5, 2**63 - 1]), x) for ts, x in product(times, doubles)] * 2,
+        "events": [
+            (1, ts, pick([None, -5, 2**63 - 1]), x) for ts, x in product(times, doubles)
+        ] * 2,
         "pages": _numbered((url,) for url in urls),
     }
 

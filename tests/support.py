@@ -85,7 +85,9 @@ def assert_rows(df, expected):
 def json_lines(folder):
     """The objects in the JSON-lines files directly inside a folder."""
     files = sorted(Path(folder.removeprefix("file:")).glob("part-*"))
-    texts = [gzip.decompress(f.read_bytes()) if f.suffix == ".gz" else f.read_bytes() for f in files]
+    texts = [
+        gzip.decompress(f.read_bytes()) if f.suffix == ".gz" else f.read_bytes() for f in files
+    ]
     return [json.loads(line) for text in texts for line in text.splitlines()]
 
 

@@ -18,7 +18,7 @@ from millrace import (
     with_position,
     zip_records,
 )
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows, plan_of, session_settings
 
 
 @pytest.fixture
@@ -57,7 +57,9 @@ def test_text_files_zip_by_line_however_they_are_split(spark, tmp_path):
             text = "".join(f'{{"{name}": {n}}}{" " * (n % padding)}\n\n' for n in numbers)
             (tmp_path / name / f"{start:04}.jsonl").write_text(text)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
-        sides = [read_json_lines(spark, f"{tmp_path}/{s}", order_column="at") for s in ("left", "right")]
+        sides = [
+            read_json_lines(spark, f"{tmp_path}/{s}", order_column="at") for s in ("left", "right")
+        ]
         assert_rows(zip_records(sides, "at"), [(n, {"left": n, "right": n}) for n in range(1000)])
 
 
@@ -93,6 +95,13 @@ def test_select_sees_the_merged_record_and_each_input(feeds):
     assert_rows(selected, [(0, {"a": 1, "own": "x"}, 5)])
 
 
+def test_a_single_input_needs_no_order_and_no_shuffle(spark):
+    df = spark.range(3)
+    selected = select_records([df], where=field("$1.id") > 0, fields={"next": field("id") + 1})
+    assert "Exchange" not in plan_of(selected)
+    assert_rows(selected, [(2,), (3,)])
+
+
 def test_select_error_modes(feeds):
     inputs, fields = feeds([{"total": "1"}, {"total": "bad"}]), {"total": Field("total", "INT")}
     counters = Counters("select")

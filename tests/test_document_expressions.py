@@ -20,8 +20,14 @@ PRODUCTS = D.reach("Order.Product")
 CASES = {
     "lists are flattened at every step": (D.count(PRODUCTS), 3),
     "values of any kind are gathered": (D.gather("Order.id"), ["a", "b"]),
-    "sums are in doubles": (D.total(D.each(PRODUCTS, D.multiply("Price", "Quantity"))), 34.45 * 2 + 21.67),
-    "folds": ([D.minimum(D.gather("Order.Product.Quantity")), D.maximum([1, 4]), D.average([1, 4])], [1, 4, 2.5]),
+    "sums are in doubles": (
+        D.total(D.each(PRODUCTS, D.multiply("Price", "Quantity"))),
+        34.45 * 2 + 21.67,
+    ),
+    "folds": (
+        [D.minimum(D.gather("Order.Product.Quantity")), D.maximum([1, 4]), D.average([1, 4])],
+        [1, 4, 2.5],
+    ),
     "no match": (D.total(D.gather("Order.nothing")), None),
     "count of no match": (D.count("nothing"), 0),
     "a single value is a list of one": (D.count("name"), 1),
@@ -31,12 +37,18 @@ CASES = {
     "text of a list": (D.text("work"), '["","w1","w2"]'),
     "join": (D.join("work", "|"), "|w1|w2"),
     "indexes": ([D.at("work", 1), D.at("work", -1), D.at("work", 3)], ["w1", "w2", None]),
-    "predicate against the root": (D.where("work", D.all_truthy(D.current(), D.current() != D.root("main"))), ["w2"]),
+    "predicate against the root": (
+        D.where("work", D.all_truthy(D.current(), D.current() != D.root("main"))),
+        ["w2"],
+    ),
     "append": (D.append("name", D.reverse("work"), "nothing"), ["Ada", "w2", "w1", ""]),
     "built lists stay nested": ([[1], [2, 3]], [[1], [2, 3]]),
     "objects nest": ({"who": {"name": "name", "age": "age"}}, ("Ada", None)),
     "falsy values": (D.each("falsy", D.truthy(D.current())), [False] * 7),
-    "truthy values": ([D.truthy("work"), D.any_truthy("falsy", lit("0")), D.falsy("falsy")], [True] * 3),
+    "truthy values": (
+        [D.truthy("work"), D.any_truthy("falsy", lit("0")), D.falsy("falsy")],
+        [True] * 3,
+    ),
     "the other branch cannot fail": (D.choose("name", 1, D.number("name")), 1),
     "first truthy": (D.first_truthy("nothing", "work[0]", "main"), "w1"),
 }

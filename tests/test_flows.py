@@ -37,8 +37,17 @@ def inputs(tmp_path):
 def test_a_flow_with_every_record_operator(run, inputs):
     both = {"from": ["orders", "statuses"], "order_by": "line"}
     tasks = [
-        {"id": "large", "type": "filter", "from": "orders", "where": {"and": ["active", {"ge": ["total", 100]}]}},
-        {"id": "sums", "type": "map", "fields": {"who": "user.id", "sum": {"SUM": "items[].price"}}},
+        {
+            "id": "large",
+            "type": "filter",
+            "from": "orders",
+            "where": {"and": ["active", {"ge": ["total", 100]}]},
+        },
+        {
+            "id": "sums",
+            "type": "map",
+            "fields": {"who": "user.id", "sum": {"SUM": "items[].price"}},
+        },
         {"id": "items", "type": "unnest", "from": "orders", "path": "items[]", "as": "item"},
         {
             "id": "totals",
@@ -47,11 +56,18 @@ def test_a_flow_with_every_record_operator(run, inputs):
             "aggregates": {"n": {"count": []}, "top": {"max": {"toInt": "item.price"}}},
             "store": {"format": "json", "compression": "gzip"},
         },
-        {"id": "selected", "type": "select", **both, "fields": {"who": "$1.user.id", "is": "status"}},
+        {
+            "id": "selected",
+            "type": "select",
+            **both,
+            "fields": {"who": "$1.user.id", "is": "status"},
+        },
         {"id": "zipped", "type": "zip", **both},
     ]
     statuses = {**ORDER_INPUT["orders"], "path": "statuses.jsonl"}
-    outputs = Flow({"inputs": {**ORDER_INPUT, "statuses": statuses}, "tasks": tasks}).run(run, inputs)
+    outputs = Flow(
+        {"inputs": {**ORDER_INPUT, "statuses": statuses}, "tasks": tasks}
+    ).run(run, inputs)
     assert list(outputs) == ["sums", "totals", "selected", "zipped"]
     assert_rows(outputs["sums"].read(), [("u1", 15)])
     assert outputs["sums"].counters["large"] == dict(processed=2, passed=1, failed=0, dropped=1)
@@ -68,7 +84,12 @@ def test_a_flow_from_log_lines_to_reshaped_documents(run, inputs):
         {"id": "entries", "type": "parse_text", "column": "line_text", "grok": grok},
         {"id": "bodies", "type": "parse_json", "column": "body"},
         {"id": "items", "type": "reshape_items", "shape": doubled},
-        {"id": "sums", "type": "reshape_values", "from": "bodies", "shape": {"sum": {"gather": "lines.n"}}},
+        {
+            "id": "sums",
+            "type": "reshape_values",
+            "from": "bodies",
+            "shape": {"sum": {"gather": "lines.n"}},
+        },
     ]
     flow = Flow({"inputs": {"log": {"format": "lines", "path": "app.log"}}, "tasks": tasks})
     outputs = flow.run(run, inputs)

@@ -52,7 +52,8 @@ def test_every_standard_pattern_is_a_valid_expression(spark):
         ),
         (
             "CISCOFW302013_302014_302015_302016",
-            "Teardown TCP connection 7 for out:192.0.2.7/1 to in:192.0.2.8/2 duration 0:00:01 bytes 9",
+            "Teardown TCP connection 7 for out:192.0.2.7/1 to in:192.0.2.8/2 "
+            "duration 0:00:01 bytes 9",
             {"destination.port": 2, "network.bytes": 9},
         ),
     ],
@@ -140,14 +141,22 @@ def test_regex_dialect(parse, pattern, text, expected):
 
 @pytest.mark.parametrize(
     ("regex", "literal"),
-    [(r"\d+ paid (in full)? by\.?", " paid "), ("one|other", ""), ("a(?!bcd)", "a"), ("(?i)ab", "")],
+    [
+        (r"\d+ paid (in full)? by\.?", " paid "),
+        ("one|other", ""),
+        ("a(?!bcd)", "a"),
+        ("(?i)ab", ""),
+    ],
 )
 def test_the_prefilter_is_text_that_every_match_holds(regex, literal):
     assert to_java(regex, ()).literal == literal
 
 
 def test_later_definitions_win(parse, tmp_path):
-    for folder, text in (("common", "WORD [a-z]+\nID \\d\nUNIT kg"), ("site", "# ids\r\nID \\d+\r\n")):
+    for folder, text in (
+        ("common", "WORD [a-z]+\nID \\d\nUNIT kg"),
+        ("site", "# ids\r\nID \\d+\r\n"),
+    ):
         (tmp_path / folder).mkdir()
         (tmp_path / folder / "patterns").write_text(text)
     vocabulary = Vocabulary.standard().with_folders([tmp_path / "common", tmp_path / "site"])

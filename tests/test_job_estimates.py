@@ -53,7 +53,9 @@ def test_latency_quantiles_hold_their_ranks(spark, tmp_path):
 
 
 def test_any_format_gives_every_capture_of_every_matching_line(spark, tables):
-    found = {r.line_id: r for r in log_reports.any_standard_format_parse(spark, tables.folder).collect()}
+    found = {
+        r.line_id: r for r in log_reports.any_standard_format_parse(spark, tables.folder).collect()
+    }
     for row, text in logs.lines(tables, *logs.CONFIGURED):
         if match := logs.search(logs.CONFIGURED[row["log_type"]], text):
             parsed = found.pop(row["line_id"])
@@ -70,7 +72,9 @@ def test_proposed_patterns_cover_exactly_the_unparsed_lines(spark, tables):
     unparsed = [
         (row["log_type"], text)
         for row, text in logs.lines(tables)
-        if logs.search(r"\S", text) and not logs.search(logs.CONFIGURED.get(row["log_type"], "(?!)"), text)
+        if logs.search(r"\S", text) and not logs.search(
+            logs.CONFIGURED.get(row["log_type"], "(?!)"), text
+        )
     ]
     for log_type, texts in v.grouped(unparsed):
         own = [proposal for proposal in proposals if proposal.log_type == log_type]
@@ -96,14 +100,21 @@ def test_proposed_patterns_tell_held_out_lines_apart(spark, tmp_path):
     write_lines(tmp_path, "new", [("h", made_up(layout)) for layout in layouts * 200])
     proposals = log_reports.log_template_mining(spark, str(tmp_path)).collect()
     held_out = [(layout, made_up(layout)) for layout in layouts * 20]
-    hits = Counter((layout, p.pattern) for layout, text in held_out for p in proposals if logs.search(p.pattern, text))
+    hits = Counter(
+        (layout, p.pattern)
+        for layout, text in held_out
+        for p in proposals
+        if logs.search(p.pattern, text)
+    )
     assert len(proposals) == len(layouts)
     assert list(hits.values()) == [20] * len(layouts)
 
 
 def test_the_default_expressions_agree_with_the_dedicated_jobs(spark, tables):
     results = sorted(rows_of(documents.json_expression_run(spark, tables.folder)))
-    by_kind = dict(v.grouped((kind, (id_, pos, json.loads(text))) for _, kind, id_, pos, text in results))
+    by_kind = dict(
+        v.grouped((kind, (id_, pos, json.loads(text))) for _, kind, id_, pos, text in results)
+    )
     assert by_kind.keys() == {"account", "checkout", "facets", "products", "carts", "users"}
     assert by_kind["products"] == [row[:3] for row in product_labels(tables)]
     totals = [(id_, pos, order["total"]) for id_, pos, order in by_kind["account"]]
@@ -117,4 +128,6 @@ def test_user_expressions_obey_their_limits(spark, run, odd):
     with pytest.raises(TimeoutError):
         documents.json_expression_run(spark, odd.folder, seconds=0)
     with pytest.raises(DefinitionError, match="documents: facets: unknown function 'eval'"):
-        documents.json_expression_run(spark, "nowhere", expressions={"documents": {"facets": {"eval": 1}}})
+        documents.json_expression_run(
+            spark, "nowhere", expressions={"documents": {"facets": {"eval": 1}}}
+        )

@@ -70,14 +70,30 @@ def test_strict_jobs_stop_and_say_why(spark, odd, name, message):
 def test_every_order_is_either_normalized_or_quarantined(spark, run, odd):
     order_loading.normalize_api_records(spark, odd.folder, run)
     stored = run.outputs["customers"]
-    accepted, rejected = (json_lines(f"{stored.path}/route={side}") for side in ("accepted", "rejected"))
+    accepted, rejected = (
+        json_lines(f"{stored.path}/route={side}") for side in ("accepted", "rejected")
+    )
     payloads = {row["record_id"]: row["payload"] for row in odd["order_records"]}
     assert sorted(line["record_id"] for line in accepted + rejected) == list(payloads)
     assert all(None not in line.values() and "payload" not in line for line in accepted)
     assert all(line.get("payload") == payloads[line["record_id"]] for line in rejected)
-    assert {line["error"]["reason"] for line in rejected} == {"unreadable", "missing", "path", "cast"}
+    assert {line["error"]["reason"] for line in rejected} == {
+        "unreadable",
+        "missing",
+        "path",
+        "cast",
+    }
     counts = stored.counters["normalize"]
-    assert (counts["processed"], counts["failed"], counts["dropped"]) == (len(payloads), *[len(rejected)] * 2)
+    assert (counts["processed"], counts["failed"], counts["dropped"]) == (
+        len(payloads),
+        *[len(rejected)] * 2,
+    )
+
+
+def test_kept_failures_count_as_failed_and_passed(spark, run, odd):
+    kept = JOBS["filter_keep_on_error"](spark, odd.folder, run).collect()
+    counts = run.unreported_counters()["filter"]
+    assert (counts["passed"], counts["failed"]) == (len(kept), sum(row.failed for row in kept))
 
 
 def test_only_passing_files_are_written(spark, run, odd):
@@ -96,7 +112,10 @@ def test_jobs_read_plain_files_too(spark, run, folder):
     entries = app_logs.app_log_parse(spark, str(folder), from_files=True)
     assert values_of(entries) == ["session moved via gw.example.test"]
     event_files.record_file_layouts(spark, str(folder), run, from_files=True, compression="gzip")
-    events, refused = (json_lines(f"{run.outputs['events'].path}/route={side}") for side in ("accepted", "rejected"))
+    events, refused = (
+        json_lines(f"{run.outputs['events'].path}/route={side}")
+        for side in ("accepted", "rejected")
+    )
     assert [event["event_id"] for event in events] == ["e"]
     assert refused == [{"file_name": f"file:{folder}/app.log"}]
 

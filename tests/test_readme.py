@@ -1,0 +1,9 @@
+import re
+from pathlib import Path
+
+
+def test_the_examples_run(spark):
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    examples = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    assert examples
+    exec("\n".join(examples), {})

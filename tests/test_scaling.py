@@ -46,7 +46,9 @@ def test_each_text_is_read_and_parsed_once_inside_the_jvm(spark, sample, name, c
 
 def test_conditions_and_nested_columns_reach_the_scan(spark, sample):
     wanted = (field("status") == "paid") & (field("total_spent") > 100)
-    plan = plan_of(filter_records(STORED_ORDERS.read(spark, sample.folder), wanted, on_error="SKIP"))
+    plan = plan_of(
+        filter_records(STORED_ORDERS.read(spark, sample.folder), wanted, on_error="SKIP")
+    )
     assert "EqualTo(status,paid)" in plan and "GreaterThan(total_spent,100.00)" in plan
     assert "EqualTo(log_type,dns)" in plan_of(JOBS["dns_query_log_parse"](spark, sample.folder))
     plan = plan_of(JOBS["lineitem_pricing_summary"](spark, sample.folder))
@@ -66,13 +68,17 @@ def test_numbering_spreads_a_large_group_over_the_tasks(spark, skewed, within):
 def test_numbering_plans_quickly_for_a_large_cluster(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": 20_000}):
         started = time.monotonic()
-        numbered = with_position(spark.range(600_000).selectExpr("id % 3 AS key", "id"), "id", within="key")
+        numbered = with_position(
+            spark.range(600_000).selectExpr("id % 3 AS key", "id"), "id", within="key"
+        )
         assert numbered.where("pos != id DIV 3").count() == 0
         assert time.monotonic() - started < 120
 
 
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_keys_are_broadcast_only_up_to_a_size_and_else_salted(spark, skewed, monkeypatch, limit, join):
+def test_keys_are_broadcast_only_up_to_a_size_and_else_salted(
+    spark, skewed, monkeypatch, limit, join
+):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
     keys = spark.sql("SELECT explode(array(0L, 1L, NULL)) AS key")
     with session_settings(spark, AS_ON_A_CLUSTER):

@@ -47,7 +47,9 @@ def test_an_indented_document_is_one_row(spark, tmp_path):
     assert values_of(read_json_documents(spark, str(tmp_path))) == [{"a": [1]}]
 
 
-@pytest.mark.parametrize("text", ['[{"a": 1},\n {"a": 2}]', '{"a": 1}\n{"a": 2}', '[{"a": 1}]\n{"a": 2}'])
+@pytest.mark.parametrize(
+    "text", ['[{"a": 1},\n {"a": 2}]', '{"a": 1}\n{"a": 2}', '[{"a": 1}]\n{"a": 2}']
+)
 def test_every_layout_gives_the_same_records(spark, tmp_path, text):
     (tmp_path / "a.json").write_text(text)
     records = read_record_files(spark, str(tmp_path)).drop("file_name")
@@ -55,7 +57,9 @@ def test_every_layout_gives_the_same_records(spark, tmp_path, text):
 
 
 @pytest.mark.parametrize("schemaless", [False, True])
-@pytest.mark.parametrize(("format", "compression"), [("JSON", None), ("JSON", "gzip"), ("PARQUET", "zstd")])
+@pytest.mark.parametrize(
+    ("format", "compression"), [("JSON", None), ("JSON", "gzip"), ("PARQUET", "zstd")]
+)
 def test_records_survive_storage(spark, run, format, compression, schemaless):
     df = spark.sql(
         r"""SELECT 1.10BD AS `a.b`, 0.1D + 0.2D AS d, TIMESTAMP '1969-12-31 23:59:59.999999Z' AS t,
@@ -103,13 +107,19 @@ def test_scratch_is_purged_after_a_failure_and_nothing_else_is(spark, run):
 
 def test_a_merged_table_folds_increments_and_ignores_replays(spark, run):
     def table():
-        combine = {"n": "sum(n)", "oldest": earliest_value("oldest"), "newest": latest_value("newest")}
+        combine = {
+            "n": "sum(n)",
+            "oldest": earliest_value("oldest"),
+            "newest": latest_value("newest"),
+        }
         return MergedTable(run, "table", "key", combine, max_layers=2)
 
     def changes(key, value):
         return spark.sql(f"SELECT string({key}) key, 1 n, int({value}) oldest, int({value}) newest")
 
-    for number, change in enumerate([("'a'", "NULL"), ("NULL", 5), ("'a'", 6), ("'a'", 7), ("'a'", "NULL")]):
+    for number, change in enumerate(
+        [("'a'", "NULL"), ("NULL", 5), ("'a'", 6), ("'a'", 7), ("'a'", "NULL")]
+    ):
         assert table().merge(changes(*change), number)
         assert not table().merge(changes(*change), number)
     with pytest.raises(PySparkException):

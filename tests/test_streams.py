@@ -44,7 +44,9 @@ def test_a_restart_with_a_replayed_batch_changes_nothing(spark, run, tmp_path, n
 
 
 def test_a_bounded_memory_still_drops_redeliveries_and_keeps_late_messages(spark, odd):
-    counts = streams.stream_level_counts(spark, odd.folder, files_per_batch=1, remember_for="1 hour")
+    counts = streams.stream_level_counts(
+        spark, odd.folder, files_per_batch=1, remember_for="1 hour"
+    )
     assert_rows(counts, logs.stream_level_counts(odd))
 
 
@@ -52,7 +54,9 @@ def test_dead_letters_keep_their_payload(spark, run, odd):
     totals = streams.stream_checkout_totals(spark, odd.folder, run)
     totalled = {row.message_id for row in totals.collect()}
     checkouts = [row for row in odd["topic_messages"] if row["topic"] == "checkouts"]
-    expected = {(m["message_id"], m["payload"]) for m in checkouts if m["message_id"] not in totalled}
+    expected = {
+        (m["message_id"], m["payload"]) for m in checkouts if m["message_id"] not in totalled
+    }
     dead = spark.read.parquet(f"{run.folder.path}/checkouts").where("route = 'rejected'")
     assert_rows(dead.select("message_id", "payload"), expected)
 
@@ -61,7 +65,10 @@ def test_each_batch_logs_its_counters(spark, odd, caplog):
     with caplog.at_level("INFO", "millrace"):
         streams.stream_order_items(spark, odd.folder, files_per_batch=1)
     reports = [message for message in caplog.messages if "'failed'" in message]
-    assert [report.split(":")[0] for report in reports] == ["order_items batch 0", "order_items batch 1"]
+    assert [report.split(":")[0] for report in reports] == [
+        "order_items batch 0",
+        "order_items batch 1",
+    ]
 
 
 def test_operators_that_need_an_order_refuse_a_stream(spark, odd):
@@ -69,7 +76,9 @@ def test_operators_that_need_an_order_refuse_a_stream(spark, odd):
     for attempt in (
         lambda: with_position(stream, "record_id"),
         lambda: zip_records([stream, stream], "record_id"),
-        lambda: aggregate_records(stream, "file_name", {"a": last("payload")}, order_by="record_id"),
+        lambda: aggregate_records(
+            stream, "file_name", {"a": last("payload")}, order_by="record_id"
+        ),
     ):
         with pytest.raises(DefinitionError, match="which a stream does not have"):
             attempt()
