@@ -45,6 +45,9 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="an option of the job; the value is read as JSON, or else as text",
     )
+    job.add_argument(
+        "--no-result", action="store_true", help="keep only the outputs that the job stores itself"
+    )
     job.set_defaults(command=_run_job)
 
     flow = commands.add_parser("flow", help="run a flow from a TOML, JSON or YAML file")
@@ -82,7 +85,9 @@ def _run_job(arguments: argparse.Namespace) -> None:
     run = Run(build_session(), arguments.output, arguments.resume)
     if "run" in parameters:
         options["run"] = run
-    run.store("result", job(run.spark, arguments.input, **options))
+    result = job(run.spark, arguments.input, **options)
+    if not arguments.no_result:
+        run.store("result", result)
     _report(run)
 
 

@@ -142,9 +142,10 @@ def select_scored_orders(spark: SparkSession, data: str, run: Run | None = None)
     """Store the orders above 100 that scored above 0.8, with their customer's name.
 
     Where the scorer restates the amount, its figure decides the selection. Exports whose feeds
-    differ in length are refused, logged and counted.
+    differ in length are refused, and stored with their lengths as ``refused_exports``.
     """
     run = run or Run(spark)
+    run.store("refused_exports", zip_length_check(spark, data).where("NOT ok"))
     score = to_decimal("$3.score")
     selected = select_records(
         [FEED_ORDERS.read(spark, data), FEED_CUSTOMERS.read(spark, data), _scores(spark, data)],

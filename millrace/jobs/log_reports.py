@@ -150,7 +150,7 @@ def log_template_mining(spark: SparkSession, data: str) -> DataFrame:
     """Propose patterns for the lines that no configured pattern parses, with their line counts.
 
     This covers the log types that have no pattern at all. The patterns with the highest counts
-    are the ones worth adding.
+    are the ones worth adding, and a null pattern counts the lines without a recurring shape.
     """
     lines = _flagged(decode_lines(LOG_LINES.read_spread(spark, data), "line_text"))
     unparsed = lines.selectExpr("line_id", "log_type", "IF(matched, NULL, line_text) AS line_text")

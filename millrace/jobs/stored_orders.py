@@ -82,10 +82,12 @@ def unnest_inner_lists(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def aggregate_typed_results(spark: SparkSession, data: str) -> DataFrame:
+def aggregate_typed_results(spark: SparkSession, data: str, *, on_error: str = "NULL") -> DataFrame:
     """Summarize each customer's large and small orders apart, with strictly typed results.
 
-    A total with a fraction is no whole number, so ``total_int`` is then null and not truncated.
+    Args:
+        on_error: A total with a fraction is never truncated to fit ``total_int``. That column is
+            then NULL; or SKIP drops the group, or FAIL stops the job.
     """
     keys = {"customer_id": "customer_id", "big": field("total_spent") > 100}
     figures = {
@@ -97,7 +99,7 @@ def aggregate_typed_results(spark: SparkSession, data: str) -> DataFrame:
         "total_float": total("total_spent").cast("FLOAT"),
         "total_int": total("total_spent").cast("INT"),
     }
-    return aggregate_records(STORED_ORDERS.read(spark, data), keys, figures, on_error="NULL")
+    return aggregate_records(STORED_ORDERS.read(spark, data), keys, figures, on_error=on_error)
 
 
 def declared_flow_run(

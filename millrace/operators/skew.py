@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.sqltext import identifier, identifiers
+from millrace.functions.sqltext import identifiers
+from millrace.session import checkpointed
 
 BROADCAST_BYTES = 16 * 2**20
-SALTS = 256
+# Any key beyond this many of the largest holds less than that fraction of the rows.
+HOT_KEYS = 4096
+SALTS = 1024
 
 
 def row_bytes(columns: Sequence[str]) -> str:
@@ -27,8 +30,8 @@ def join_keys(
 ) -> DataFrame:
     """Join rows to distinct keys on the columns that both have; null is a key like any other.
 
-    Up to ``BROADCAST_BYTES`` the keys are broadcast. Beyond that the join is salted, so that a
-    large group is spread over many tasks.
+    Up to ``BROADCAST_BYTES`` the keys are broadcast. Beyond that both sides are shuffled, and the
+    largest groups of ``df`` are salted, so that each is spread over many tasks.
 
     Args:
         how: 'left_semi', 'left_anti', or 'left' to add the other columns of ``keys``.
@@ -37,12 +40,17 @@ def join_keys(
     """
     if key_bytes is None:
         key_bytes = keys.selectExpr(f"coalesce(sum({row_bytes(keys.columns)}), 0)").collect()[0][0]
-    shared = {name: f"_key{n}" for n, name in enumerate(keys.columns) if name in df.columns}
-    keys = keys.withColumnsRenamed(shared)
-    same = [f"{identifier(name)} <=> {renamed}" for name, renamed in shared.items()]
+    shared = [name for name in keys.columns if name in df.columns]
+    # Nulls are equal inside a struct.
+    key = F.struct(*identifiers(shared))
+    rows, keys = df.withColumn("_key", key), keys.withColumn("_key", key).drop(*shared)
     if key_bytes <= BROADCAST_BYTES:
-        keys = F.broadcast(keys)
-    else:
-        keys = keys.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-        same.append(f"pmod(hash({', '.join(identifiers(spread_by))}), {SALTS}) = _salt")
-    return df.join(keys, F.expr(" AND ".join(same)), how).drop("_salt", *shared.values())
+        return rows.join(F.broadcast(keys), "_key", how).drop("_key")
+
+    largest = rows.groupBy("_key").count().orderBy(F.desc("count")).limit(HOT_KEYS)
+    hot = checkpointed(largest.select("_key", F.least("count", F.lit(SALTS)).alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    rows, keys = (side.join(F.broadcast(hot), "_key", "left") for side in (rows, keys))
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*identifiers(spread_by)), salts))
+    keys = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(keys.hint("merge"), ["_key", "_salt"], how).drop("_key", "_salt", "_salts")

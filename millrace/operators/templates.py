@@ -17,21 +17,15 @@ from millrace.operators.skew import join_keys
 from millrace.session import checkpointed
 
 # The standard patterns that mask a whole word, in the order in which they are tried.
-VALUE_KINDS = (
-    "NUMBER",
-    "IP",
-    "TIMESTAMP_ISO8601",
-    "TIME",
-    "UUID",
-    "EMAILADDRESS",
-    "URI",
-    "URIPATH",
-)
-# No value of those kinds is longer, and on huge words their expressions could overflow the stack.
+VALUE_KINDS = "NUMBER IP TIMESTAMP_ISO8601 TIME UUID EMAILADDRESS URI URIPATH".split()
+# Flags and HTTP methods, which are values although they are frequent.
+VALUE_WORDS = r"\A(?:(?i:true|false)|GET|HEAD|POST|PUT|PATCH|DELETE|OPTIONS)\z"
+# Longer words are not tried as values, since those expressions could overflow the stack on them.
 LONGEST_VALUE = 512
 
 _PARAMETER = "%{NOTSPACE}"
 _PARAMETER_RUN = r"%\{NOTSPACE\}(?: %\{NOTSPACE\})++"
+_FREE_TEXT = "(?m:%{DATA})"
 
 
 def propose_patterns(
@@ -45,43 +39,75 @@ def propose_patterns(
 ) -> DataFrame:
     """One row per proposed pattern: ``within``, pattern, n_lines, first_line_id and example.
 
-    Every line that is not blank is counted under exactly one pattern, which matches it in full.
+    Every line that is not blank is counted in exactly one row, whose pattern matches it in full.
+    The lines without a recurring shape are counted under a null pattern.
 
     Args:
         within: The column whose values are mined apart, such as the log type.
         line_id: The column that identifies a line.
         min_share: The share of the lines with as many words that must have a word in its place,
             for the word to stay in their patterns.
-        min_lines: The least number of lines that must.
+        min_lines: The least number of lines that must, and that make a shape recurring.
     """
     shapes = checkpointed(_shapes(df, column, within, line_id))
-    frequent = checkpointed(_frequent_words(shapes, within, min_share, min_lines))
+    frequent = checkpointed(_frequent_forms(shapes, within, min_share, min_lines))
     known = join_keys(shapes, frequent, "left", spread_by=["words"])
-    template = F.transform(
-        "words",
-        lambda word, place: F.when(
-            F.array_contains(F.try_element_at("frequent", place), word), word
-        ).otherwise(_PARAMETER),
-    )
-    spaced = F.regexp_replace(F.array_join(template, " "), _PARAMETER_RUN, "(?m:%{DATA})")
-    pattern = F.concat(F.lit(r"^\s*"), F.replace(spaced, F.lit(" "), F.lit(r"\s+")), F.lit(r"\s*$"))
-    patterns = known.groupBy(within, pattern.alias("pattern")).agg(
+    words = F.array_join(F.transform("words", _generalized), " ")
+    template = F.regexp_replace(words, _PARAMETER_RUN, _FREE_TEXT)
+    templates = _counted(known, within, template)
+    telling = ~F.col("template").isin(_PARAMETER, _FREE_TEXT) & (F.col("n_lines") >= min_lines)
+    recurring = _counted(templates, within, F.when(telling, F.col("template")))
+    return recurring.select(within, _as_pattern(F.col("template")), "n_lines", "first_line.*")
+
+
+def _counted(df: DataFrame, within: str, template: Column) -> DataFrame:
+    return df.groupBy(within, template.alias("template")).agg(
         F.sum("n_lines").alias("n_lines"), F.min("first_line").alias("first_line")
     )
-    return patterns.select(within, "pattern", "n_lines", "first_line.*")
 
 
 def _masked(word: Column) -> Column:
     """A word as a pattern: the kind of value that it is, or else its text with digits masked."""
     escaped = F.regexp_replace(word, r"[\\^$.|?*+()\[\]{}]", r"\\$0")
     literal = F.regexp_replace(escaped, r"\d+", r"\\d+")
-    masked = F.when(word.rlike(r"\A[A-Za-z]++\z") | (F.length(word) > LONGEST_VALUE), literal)
+    no_value = word.rlike(r"\A[A-Za-z]++\z") | (F.length(word) > LONGEST_VALUE)
+    masked = F.when(word.rlike(VALUE_WORDS), "%{WORD}").when(no_value, literal)
     for reference in (f"%{{{kind}}}" for kind in VALUE_KINDS):
         whole = to_java(Vocabulary.standard().expand(rf"\A{reference}\z").regex, ())
         masked = masked.when(word.rlike(whole.source), reference)
     return masked.otherwise(literal)
 
 
+def _outline(masked: Column) -> Column:
+    """A looser form of a masked word: the key of ``key=value``, or else just its punctuation."""
+    key = F.substring_index(masked, "=", 1)
+    return (
+        F.when(masked.startswith("%{"), masked)
+        .when(masked.rlike(r"\A\w++=\S"), F.concat(key, F.lit(f"={_PARAMETER}")))
+        .otherwise(F.regexp_replace(masked, r"(?:\\d\+|\w)++", "%{WORD}"))
+    )
+
+
+def _generalized(masked: Column, place: Column) -> Column:
+    """The most specific form of a word that is frequent in its place."""
+    kept = F.try_element_at("frequent", place)
+    fitting = F.array_intersect(F.array(masked, _outline(masked)), kept)
+    form = F.coalesce(F.get(fitting, 0), F.lit(_PARAMETER))
+    # A plain word's outline says nothing, and would split free text by its number of words.
+    return F.when((form == "%{WORD}") & (masked != form), _PARAMETER).otherwise(form)
+
+
+def _as_pattern(template: Column) -> Column:
+    """A template as a pattern for whole lines, which captures each value by its place."""
+
+    def captured(word: Column, place: Column) -> Column:
+        name = F.concat(F.lit("$0:field"), (place + 1).cast("string"))
+        return F.regexp_replace(word, F.lit(r"\A(?:\w+=|\(\?m:)?%\{\w+(?=\}\)?\z)"), name)
+
+    words = F.array_join(F.transform(F.split(template, " "), captured), r"\s+")
+    return F.concat(F.lit(r"^\s*"), words, F.lit(r"\s*$")).alias("pattern")
+
+
 def _shapes(df: DataFrame, column: str, within: str, line_id: str) -> DataFrame:
     """The distinct lists of masked words, each with its number of lines and its first line."""
     words = F.transform(F.regexp_extract_all(column, F.lit(r"\S+"), 0), _masked)
@@ -96,19 +122,21 @@ def _shapes(df: DataFrame, column: str, within: str, line_id: str) -> DataFrame:
     )
 
 
-def _frequent_words(shapes: DataFrame, within: str, min_share: float, min_lines: int) -> DataFrame:
-    """Per number of words, a map from each place to its at most ``1 / min_share`` kept words."""
+def _frequent_forms(shapes: DataFrame, within: str, min_share: float, min_lines: int) -> DataFrame:
+    """Per number of words, a map from each place to its at most ``2 / min_share`` kept forms."""
     peers = [within, "n_words"]
     totals = shapes.groupBy(*peers).agg(F.sum("n_lines").alias("n_peers"))
     words = join_keys(shapes, totals, "left", spread_by=["words"]).select(
         *peers, "n_peers", "n_lines", F.posexplode("words").alias("place", "word")
     )
+    forms = F.array_distinct(F.array("word", _outline(F.col("word"))))
     return (
-        words.groupBy(*peers, "n_peers", "place", "word")
+        words.withColumn("form", F.explode(forms))
+        .groupBy(*peers, "n_peers", "place", "form")
         .agg(F.sum("n_lines").alias("n_lines"))
         .where((F.col("n_lines") >= min_lines) & (F.col("n_lines") >= F.col("n_peers") * min_share))
         .groupBy(*peers, "place")
-        .agg(F.collect_list("word").alias("kept"))
+        .agg(F.collect_list("form").alias("kept"))
         .groupBy(*peers)
         .agg(F.map_from_entries(F.collect_list(F.struct("place", "kept"))).alias("frequent"))
     )

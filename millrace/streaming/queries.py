@@ -9,12 +9,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.operators.outcomes import as_names
-from millrace.session import default_settings
+from millrace.session import default_settings, is_local
 from millrace.sinks.runs import Run
 from millrace.sinks.upserts import MergedTable
 
@@ -32,23 +32,33 @@ _STATE_ON_DISK = {
 def once_per_key(stream: DataFrame, key: str, remember_for: str | None = None) -> DataFrame:
     """Drop redeliveries. A first delivery always passes, however late it comes.
 
-    The state holds nothing but the keys, spread evenly by their hash, and is kept on disk.
+    Spark's streaming deduplication does not combine on the map side, so a message that is sent
+    over and over would load one task. The copies are therefore thinned out per input split first.
+    The state holds nothing but keys, spread evenly by their hash, and is kept on disk.
 
     Args:
         remember_for: An interval such as '7 days' after which a key is forgotten, which bounds the
             state if the source never redelivers later than that. It runs from when the key was
             processed, since a watermark on event time would drop late rows. By default, for ever.
     """
-    if remember_for is None:
-        return stream.dropDuplicates([key])
-    stamped = stream.withColumn("_seen_at", F.current_timestamp())
-    watermarked = stamped.withWatermark("_seen_at", remember_for)
-    return watermarked.dropDuplicatesWithinWatermark([key]).drop("_seen_at")
+    distinct = DataFrame.dropDuplicates
+    if remember_for is not None:
+        stamped = stream.withColumn("_seen_at", F.current_timestamp())
+        stream = stamped.withWatermark("_seen_at", remember_for)
+        distinct = DataFrame.dropDuplicatesWithinWatermark
+    thinned = distinct(stream.withColumn("_split", F.spark_partition_id()), [key, "_split"])
+    return distinct(thinned, [key]).drop("_split", "_seen_at")
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State on disk. Each partition opens a store, so a single machine gets one per core."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return {**_STATE_ON_DISK, **per_core} if is_local(spark) else _STATE_ON_DISK
 
 
 def _work_off(run: Run, name: str, writer: DataStreamWriter) -> None:
     writer = writer.option("checkpointLocation", f"{run.folder.path}/checkpoints/{name}")
-    with default_settings(run.spark, _STATE_ON_DISK):
+    with default_settings(run.spark, _state_settings(run.spark)):
         query = writer.trigger(availableNow=True).start()
     reported, finished = -1, False
     try:
@@ -75,6 +85,7 @@ def append_stream(
     path = f"{run.folder.path}/{name}"
     writer = stream.writeStream.format("parquet").option("path", path)
     _work_off(run, name, writer.partitionBy(*as_names(route_by)))
+    log.info("appended to %s", path)
     return run.spark.read.schema(stream.schema).parquet(path)
 
 

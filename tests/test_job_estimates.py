@@ -67,21 +67,21 @@ def test_any_format_gives_every_capture_of_every_matching_line(spark, tables):
     assert not found
 
 
-def test_proposed_patterns_cover_exactly_the_unparsed_lines(spark, tables):
+def test_every_unparsed_line_is_counted_under_a_pattern_that_matches_it(spark, tables):
+    def parses(log_type, text):
+        return log_type in logs.CONFIGURED and logs.search(logs.CONFIGURED[log_type], text)
+
     proposals = log_reports.log_template_mining(spark, tables.folder).collect()
-    unparsed = [
-        (row["log_type"], text)
-        for row, text in logs.lines(tables)
-        if logs.search(r"\S", text) and not logs.search(
-            logs.CONFIGURED.get(row["log_type"], "(?!)"), text
-        )
-    ]
+    lines = [(row["log_type"], text) for row, text in logs.lines(tables)]
+    unparsed = [line for line in lines if logs.search(r"\S", line[1]) and not parses(*line)]
     for log_type, texts in v.grouped(unparsed):
-        own = [proposal for proposal in proposals if proposal.log_type == log_type]
-        matched = [[text for text in texts if logs.search(p.pattern, text)] for p in own]
-        assert sum(proposal.n_lines for proposal in own) == len(texts)
-        assert {text for lines in matched for text in lines} == set(texts)
-        assert all(p.example in lines and p.n_lines <= len(lines) for p, lines in zip(own, matched))
+        own = {row.pattern: row for row in proposals if row.log_type == log_type}
+        assert sum(row.n_lines for row in own.values()) == len(texts)
+        shapeless = own.pop(None).n_lines if None in own else 0
+        assert sum(not any(logs.search(p, text) for p in own) for text in texts) <= shapeless
+        for pattern, row in own.items():
+            matched = [text for text in texts if logs.search(pattern, text)]
+            assert row.example in matched and 3 <= row.n_lines <= len(matched)
 
 
 def test_proposed_patterns_tell_held_out_lines_apart(spark, tmp_path):

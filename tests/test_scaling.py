@@ -9,6 +9,8 @@ from millrace.jobs.catalog import all_jobs
 from millrace.jobs.tables import STORED_ORDERS
 from millrace.operators import skew
 from millrace.session import checkpointed, shared_folder
+from millrace.sources.tables import Table
+from millrace.streaming.queries import once_per_key
 from tests.support import assert_rows, plan_of, session_settings, values_of
 
 JOBS = all_jobs()
@@ -88,6 +90,16 @@ def test_keys_are_broadcast_only_up_to_a_size_and_else_salted(
         assert_rows(joined.groupBy("key").count(), [(0, 20_000), (1, 400), (None, 400)])
 
 
+def test_copies_of_one_message_are_thinned_out_before_they_meet(spark, tmp_path):
+    copies = spark.range(30_000, numPartitions=6).selectExpr("IF(id % 2 = 0, 0, id) AS id")
+    copies.write.parquet(f"{tmp_path}/messages.parquet")
+    stream = Table("messages", "id bigint").stream(spark, str(tmp_path))
+    query = once_per_key(stream, "id").writeStream.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+    kept = sorted(state.numRowsTotal for state in query.lastProgress.stateOperators)
+    assert kept[0] == 15_001 < kept[1] <= 15_006
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert checkpointed(spark.range(3)).count() == 3
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
