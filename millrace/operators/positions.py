@@ -11,21 +11,29 @@ cached, and a task that runs again after a lost executor gives the same position
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import DefinitionError
-from millrace.functions.sqltext import identifier, identifiers, named_struct, options, quoted
+from millrace.functions.sqltext import (
+    aliased,
+    identifier,
+    identifiers,
+    named_struct,
+    options,
+    quoted,
+)
 from millrace.functions.values import Scope
 from millrace.operators.outcomes import as_names, require_batch
 
-# Ranges are dealt to the shuffle partitions by hash, so several for each even out the load.
-RANGES_PER_PARTITION = 4
-MAX_RANGES = 65_536
-SAMPLES_PER_RANGE = 8
+ROWS_PER_RANGE = 100_000
+MAX_RANGES = 32_768
+# This many samples size a range to within about a fifth.
+SAMPLES_PER_RANGE = 24
 
 _LOSSLESS_JSON = options(
     {
@@ -80,6 +88,12 @@ class RowOrder:
         return reduce(DataFrame.union, tagged)
 
 
+def _range_count(spark: SparkSession, rows: int) -> int:
+    """One range per shuffle partition; for a small input, only enough to occupy the cores."""
+    useful = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_RANGE)
+    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """Ascending sort keys. Range n holds the rows that have n cuts at or before them.
@@ -97,14 +111,16 @@ class _Cuts:
 
     @classmethod
     def sample(cls, keys: DataFrame, order: RowOrder, rows: int) -> _Cuts:
-        partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = min(partitions * RANGES_PER_PARTITION, MAX_RANGES) * SAMPLES_PER_RANGE
+        """Cuts from a sample of bounded size. They decide the balance, never the positions."""
+        ranges = _range_count(keys.sparkSession, rows)
+        wanted = ranges * SAMPLES_PER_RANGE
         sampled = keys.sample(min(1.0, wanted / max(rows, 1)), seed=0)
         sampled = sampled.selectExpr(f"{order.sort_key} AS cut")
         group = named_struct({part: f"cut.{part}" for part in order.group})
         as_json = [f"to_json({value}, {_LOSSLESS_JSON})" for value in ("cut", group)]
-        found = sampled.orderBy("cut").limit(2 * wanted).selectExpr(*as_json).collect()
-        chosen = found[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
+        found = sampled.limit(2 * wanted).orderBy("cut").selectExpr(*as_json).collect()
+        step = math.ceil(len(found) / ranges) or 1
+        chosen = found[step::step]
         key_type = sampled.schema["cut"].dataType.simpleString()
         return cls(order, key_type, [key for key, _ in chosen], [group for _, group in chosen])
 
@@ -149,16 +165,14 @@ class Numbering:
         cuts = _Cuts.sample(keys, order, keys.count() if rows is None else rows)
         scope = Scope(keys)
         own = cuts.range_of(scope)
-        ranged = scope.frame().selectExpr(
-            "_input", f"{own} AS at", f"{cuts.in_group_of(own)} AS on"
-        )
-        counted = ranged.groupBy(ranged.columns).count().collect()
-        going_on = {(n, at): count for n, at, goes_on, count in counted if goes_on}
+        places = {"input": "_input", "range": own, "spans_next_cut": cuts.in_group_of(own)}
+        counted = scope.frame().selectExpr(*aliased(places)).groupBy(*places).count().collect()
+        spanning = {(row.input, row.range): row["count"] for row in counted if row.spans_next_cut}
         offsets = [[0] for _ in frames]
         for n, before in enumerate(offsets):
             for at, group in enumerate(cuts.groups):
                 same_group = at > 0 and group == cuts.groups[at - 1]
-                before.append(going_on.get((n, at), 0) + (before[at] if same_group else 0))
+                before.append(spanning.get((n, at), 0) + (before[at] if same_group else 0))
         return cls(cuts, offsets)
 
     def apply(self, frames: Sequence[DataFrame], position: str) -> list[DataFrame]:
@@ -174,6 +188,7 @@ class Numbering:
             before = f"get(from_json('{offsets}', 'array<bigint>'), {own})"
             offset = f"IF({self.cuts.in_group_of(f'{own} - 1')}, {before}, 0L)"
             ranged = scope.frame().selectExpr("*", f"{own} AS _range", f"{offset} AS _offset")
+            ranged = ranged.repartitionById(len(offsets), "_range")
             kept = identifiers(name for name in df.columns if name != position)
             numbered.append(ranged.selectExpr(*kept, f"{place} AS {identifier(position)}"))
         return numbered

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     os.environ["TZ"] = "UTC"
     time.tzset()
     settings = {
+        "spark.default.parallelism": "8",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.maxMetadataStringLength": "1000",

@@ -61,10 +61,10 @@ def lines(tables, *log_types):
 
 
 def _whole(bits):
+    limit = 2 ** (bits - 1)
+
     def convert(text):
-        if not re.fullmatch(
-            r"[+-]?\d+", text
-        ) or not -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1):
+        if not re.fullmatch(r"[+-]?\d+", text) or not -limit <= int(text) < limit:
             raise Bad("cast")
         return int(text)
 

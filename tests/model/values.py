@@ -87,9 +87,8 @@ def reason(read, *arguments):
 
 
 def _number(value):
-    if isinstance(value, str) and re.fullmatch(
-        r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", value, re.A
-    ):
+    layout = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+    if isinstance(value, str) and re.fullmatch(layout, value, re.A):
         return Decimal(value)
     if isinstance(value, (int, Decimal)) and not isinstance(value, bool):
         return Decimal(value)

@@ -294,15 +294,8 @@ def _feeds(pick):
     statuses, flags = [None, "paid", ""], [None, True, False]
     exports = [1] * 150 + [2] * 30 + [3] * 30 + [4, 5, 5, 1, 1]
     orders = [(e, pick(numbers), pick(numbers), pick(statuses), pick(flags)) for e in exports]
-    customers = [
-        (
-            e,
-            pick([None, "Ada", ""]),
-            pick([None, "FR"]),
-            pick(statuses),
-            pick(flags),
-        ) for e in exports
-    ]
+    names, countries = [None, "Ada", ""], [None, "FR"]
+    customers = [(e, pick(names), pick(countries), pick(statuses), pick(flags)) for e in exports]
     extras = ["", "", '"status": null,', '"Status": 1,', '"amount": 500,', '"amount": null,']
     values = ["0.9", "0.9", '"0.95"', "0.8", "null", '"high"']
     payloads = [
@@ -359,6 +352,9 @@ def _warehouse(pick):
         flags = pick(["R", "A", "r", None]), pick(["F", None])
         return 1, quantity, pick([19.99, pick(doubles)]), discount, *flags, pick(times)
 
+    def event(ts, value):
+        return 1, ts, pick([None, -5, 2**63 - 1]), value
+
     urls = [
         *[None, "", "no url", "https://example.test", "HTTP://ada:pw@example.test:8080/a%20b#c"],
         *["see ftp://192.0.2.7/a?b=1#c d", "http://example.test:99999999999/", "http://a.test?"],
@@ -366,9 +362,7 @@ def _warehouse(pick):
     return {
         "orders": _numbered((pick([*times, NOON, NOON]),) for _ in range(400)),
         "lineitem": [line() for _ in range(600)],
-        "events": [
-            (1, ts, pick([None, -5, 2**63 - 1]), x) for ts, x in product(times, doubles)
-        ] * 2,
+        "events": [event(ts, value) for ts, value in product(times, doubles)] * 2,
         "pages": _numbered((url,) for url in urls),
     }
 

@@ -18,6 +18,7 @@ from millrace import (
     with_position,
     zip_records,
 )
+from millrace.operators import positions
 from tests.support import assert_rows, plan_of, session_settings
 
 
@@ -29,7 +30,8 @@ def feeds(spark):
 
 @pytest.mark.parametrize("within", [[], ["shop"]])
 @pytest.mark.parametrize("partitions", [1, 40])
-def test_positions_equal_a_sort(spark, within, partitions):
+def test_positions_equal_a_sort(spark, monkeypatch, within, partitions):
+    monkeypatch.setattr(positions, "ROWS_PER_RANGE", 1)
     chance = random.Random(partitions)
     shops, labels = [None, "hot", "hot", "hot", "a", 'q"\\', "z"], [None, "", "a", "é", "🙂", "${x}"]
     rows = [(n, chance.choice(shops), chance.choice(labels)) for n in range(3000)]

@@ -65,9 +65,8 @@ def test_a_flow_with_every_record_operator(run, inputs):
         {"id": "zipped", "type": "zip", **both},
     ]
     statuses = {**ORDER_INPUT["orders"], "path": "statuses.jsonl"}
-    outputs = Flow(
-        {"inputs": {**ORDER_INPUT, "statuses": statuses}, "tasks": tasks}
-    ).run(run, inputs)
+    flow = Flow({"inputs": {**ORDER_INPUT, "statuses": statuses}, "tasks": tasks})
+    outputs = flow.run(run, inputs)
     assert list(outputs) == ["sums", "totals", "selected", "zipped"]
     assert_rows(outputs["sums"].read(), [("u1", 15)])
     assert outputs["sums"].counters["large"] == dict(processed=2, passed=1, failed=0, dropped=1)

@@ -77,17 +77,11 @@ def test_every_order_is_either_normalized_or_quarantined(spark, run, odd):
     assert sorted(line["record_id"] for line in accepted + rejected) == list(payloads)
     assert all(None not in line.values() and "payload" not in line for line in accepted)
     assert all(line.get("payload") == payloads[line["record_id"]] for line in rejected)
-    assert {line["error"]["reason"] for line in rejected} == {
-        "unreadable",
-        "missing",
-        "path",
-        "cast",
-    }
+    reasons = {line["error"]["reason"] for line in rejected}
+    assert reasons == {"unreadable", "missing", "path", "cast"}
     counts = stored.counters["normalize"]
-    assert (counts["processed"], counts["failed"], counts["dropped"]) == (
-        len(payloads),
-        *[len(rejected)] * 2,
-    )
+    assert counts["processed"] == len(payloads)
+    assert counts["failed"] == counts["dropped"] == len(rejected)
 
 
 def test_kept_failures_count_as_failed_and_passed(spark, run, odd):

@@ -120,9 +120,8 @@ def test_wide_decimals_divide_with_a_single_rounding(spark):
     chance = random.Random(1)
 
     def number():
-        return Decimal(
-            chance.randint(-9, 9) * chance.randrange(10 ** chance.randint(1, 17))
-        ) / 10**4
+        digits = chance.randint(-9, 9) * chance.randrange(10 ** chance.randint(1, 17))
+        return Decimal(digits).scaleb(-4)
 
     # The first quotient lies just below a tie, where rounding twice would round up.
     pairs = [(Decimal("4999.9999"), Decimal("99999998000000.0001"))]

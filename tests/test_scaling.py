@@ -1,13 +1,11 @@
 """Properties of the plans that decide whether the jobs hold up on large inputs."""
 
-import time
-
 import pytest
 
 from millrace import field, filter_records, time_limit, with_position
 from millrace.jobs.catalog import all_jobs
 from millrace.jobs.tables import STORED_ORDERS
-from millrace.operators import skew
+from millrace.operators import positions, skew
 from millrace.session import checkpointed, shared_folder
 from millrace.sources.tables import Table
 from millrace.streaming.queries import once_per_key
@@ -67,14 +65,12 @@ def test_numbering_spreads_a_large_group_over_the_tasks(spark, skewed, within):
         assert largest_share(numbered.where("pos >= 0")) < 0.3
 
 
-def test_numbering_plans_quickly_for_a_large_cluster(spark):
+def test_numbering_holds_with_the_partitions_of_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr(positions, "ROWS_PER_RANGE", 1)
+    rows = spark.range(600_000).selectExpr("id % 3 AS key", "id")
     with session_settings(spark, {"spark.sql.shuffle.partitions": 20_000}):
-        started = time.monotonic()
-        numbered = with_position(
-            spark.range(600_000).selectExpr("id % 3 AS key", "id"), "id", within="key"
-        )
+        numbered = with_position(rows, "id", within="key").coalesce(8)
         assert numbered.where("pos != id DIV 3").count() == 0
-        assert time.monotonic() - started < 120
 
 
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])

@@ -117,9 +117,8 @@ def test_a_merged_table_folds_increments_and_ignores_replays(spark, run):
     def changes(key, value):
         return spark.sql(f"SELECT string({key}) key, 1 n, int({value}) oldest, int({value}) newest")
 
-    for number, change in enumerate(
-        [("'a'", "NULL"), ("NULL", 5), ("'a'", 6), ("'a'", 7), ("'a'", "NULL")]
-    ):
+    increments = [("'a'", "NULL"), ("NULL", 5), ("'a'", 6), ("'a'", 7), ("'a'", "NULL")]
+    for number, change in enumerate(increments):
         assert table().merge(changes(*change), number)
         assert not table().merge(changes(*change), number)
     with pytest.raises(PySparkException):
