@@ -43,7 +43,12 @@ def documents_of(
     )
 
 
+def all_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The log lines of every type, with quoted lines decoded."""
+    return decode_lines(LOG_LINES.read_spread(spark, folder), "line_text")
+
+
 def lines_of(spark: SparkSession, folder: str, *log_types: str) -> DataFrame:
     """The log lines of some types, with quoted lines decoded."""
-    lines = LOG_LINES.read_spread(spark, folder).where(F.col("log_type").isin(*log_types))
+    lines = LOG_LINES.read(spark, folder).where(F.col("log_type").isin(*log_types))
     return decode_lines(lines, "line_text")

@@ -12,10 +12,9 @@ from millrace.functions import times
 from millrace.grok.matching import Grok
 from millrace.grok.vocabulary import Vocabulary
 from millrace.jobs.app_logs import APP_ENTRY
-from millrace.jobs.inputs import lines_of
+from millrace.jobs.inputs import all_lines, lines_of
 from millrace.jobs.log_formats import HTTP_PROXY, WEB_ACCESS
-from millrace.jobs.tables import LOG_LINES
-from millrace.operators.extracting import decode_lines, flag_matches, parse_mixed
+from millrace.operators.extracting import flag_matches, parse_mixed
 from millrace.operators.templates import propose_patterns
 from millrace.sinks.runs import Run
 
@@ -142,7 +141,7 @@ def any_standard_format_parse(
     vocabulary = Vocabulary.standard().with_folders(pattern_folders)
     chosen = (patterns or CONFIGURED_PATTERNS).items()
     groks = {log_type: Grok(pattern, vocabulary) for log_type, pattern in chosen}
-    lines = lines_of(spark, data, *groks)
+    lines = all_lines(spark, data).where(F.col("log_type").isin(*groks))
     return parse_mixed(lines, "line_text", "log_type", groks, carry=["line_id", "log_type"])
 
 
@@ -152,6 +151,6 @@ def log_template_mining(spark: SparkSession, data: str) -> DataFrame:
     This covers the log types that have no pattern at all. The patterns with the highest counts
     are the ones worth adding, and a null pattern counts the lines without a recurring shape.
     """
-    lines = _flagged(decode_lines(LOG_LINES.read_spread(spark, data), "line_text"))
+    lines = _flagged(all_lines(spark, data))
     unparsed = lines.selectExpr("line_id", "log_type", "IF(matched, NULL, line_text) AS line_text")
     return propose_patterns(unparsed, "line_text", within="log_type", line_id="line_id")

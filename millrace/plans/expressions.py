@@ -45,6 +45,7 @@ RECORD_FUNCTIONS: dict[str, Callable[..., Expression]] = {
     "to_string": records.to_string,
     "to_boolean": records.to_boolean,
     "to_timestamp": records.to_timestamp,
+    "parse_timestamp": records.to_timestamp,
     "or_null": records.or_null,
     "outcome": records.outcome,
     "coalesce": records.coalesce,

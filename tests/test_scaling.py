@@ -9,7 +9,7 @@ from millrace.operators import positions, skew
 from millrace.session import checkpointed, shared_folder
 from millrace.sources.tables import Table
 from millrace.streaming.queries import once_per_key
-from tests.support import assert_rows, plan_of, session_settings, values_of
+from tests.support import assert_rows, plan_of, rows_of, session_settings, values_of
 
 JOBS = all_jobs()
 AS_ON_A_CLUSTER = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -73,6 +73,19 @@ def test_numbering_holds_with_the_partitions_of_a_large_cluster(spark, monkeypat
         assert numbered.where("pos != id DIV 3").count() == 0
 
 
+def test_positions_stay_the_same_when_lost_shuffle_output_is_computed_again(spark, skewed):
+    numbered = with_position(skewed, "id", within="key")
+    before = rows_of(numbered)
+    env = spark.sparkContext._jsc.sc().env()
+    outputs, executor = env.mapOutputTracker(), env.blockManager().blockManagerId()
+    shuffle = max(map(int, outputs.shuffleStatuses().keys().mkString(" ").split()))
+    for task in (1, 4, 6):
+        outputs.unregisterMapOutput(shuffle, task, executor)
+    assert outputs.getNumAvailableOutputs(shuffle) == 5
+    assert_rows(numbered, before)
+    assert outputs.getNumAvailableOutputs(shuffle) == 8
+
+
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_keys_are_broadcast_only_up_to_a_size_and_else_salted(
     spark, skewed, monkeypatch, limit, join
