@@ -46,6 +46,7 @@ def _arguments(scope: Scope, aggregates: Mapping[str, Aggregate]) -> dict[str, V
 def aggregate_verdict(
     scope: Scope, aggregates: Mapping[str, Aggregate], on_error: str = "FAIL"
 ) -> Verdict:
+    """What ``aggregate_records`` would do with each row."""
     on_error = one_of("on_error", on_error, *AGGREGATE_MODES)
     return Verdict(first_error(_arguments(scope, aggregates)), on_error)
 
@@ -94,10 +95,10 @@ def aggregate_records(
             aggregate of that group.
         on_key_error: For a record whose key fails: FAIL, or SKIP it before grouping.
     """
+    on_error = one_of("on_error", on_error, *AGGREGATE_MODES)
     on_key_error = one_of("on_key_error", on_key_error, *KEY_MODES)
     scope = Scope(df)
     keys, arguments = group_keys(scope, group_by), _arguments(scope, aggregates)
-    on_error = aggregate_verdict(scope, aggregates, on_error).on_error
     if on_error == "SKIP":
         arguments = _skipping_after_errors(arguments)
 

@@ -6,18 +6,21 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from millrace.functions.casts import as_boolean
-from millrace.functions.records import Operand, expression
+from millrace.functions.records import Operand, to_boolean
 from millrace.functions.sqltext import first_of, identifiers, unchanged
-from millrace.functions.values import RAW, Scope, problem
+from millrace.functions.values import RAW, Scope, Value, problem
 from millrace.operators.outcomes import Counters, Verdict, one_of
 
 FILTER_MODES = ("FAIL", "SKIP", "KEEP")
 
 
 def filter_verdict(scope: Scope, where: Operand, on_error: str = "FAIL") -> Verdict:
+    """What ``filter_records`` would do with each row."""
+    return _verdict(scope, to_boolean(where).resolve(scope), on_error)
+
+
+def _verdict(scope: Scope, condition: Value, on_error: str) -> Verdict:
     on_error = one_of("on_error", on_error, *FILTER_MODES)
-    condition = as_boolean(scope, expression(where).resolve(scope))
     undecided = first_of(condition.error, problem("null", "it is neither true nor false"))
     condition = scope.settle(replace(condition, error=f"concat('condition: ', {undecided})"))
     return Verdict(condition.error, on_error, wanted=condition.sql)
@@ -40,13 +43,12 @@ def filter_records(
         failed_column: Add a boolean column that marks the records kept despite an error.
     """
     scope = Scope(df)
-    verdict = filter_verdict(scope, where, on_error)
-    if verdict.on_error == "SKIP" and not (counters or failed_column or RAW in scope.types):
-        condition = as_boolean(scope, expression(where).resolve(scope))
-        predicate = condition.holds or condition.sql
-        if not scope.needs_helpers(predicate):
-            # Nobody needs to see the dropped rows, so the predicate can go down into the scan.
-            return scope.frame().where(predicate).selectExpr(*identifiers(df.columns))
+    condition = to_boolean(where).resolve(scope)
+    verdict, predicate = _verdict(scope, condition, on_error), condition.holds or condition.sql
+    unwatched = verdict.on_error == "SKIP" and not (counters or failed_column)
+    if unwatched and RAW not in scope.types and not scope.needs_helpers(predicate):
+        # Nobody needs to see the dropped rows, so a cheap predicate can go down into the scan.
+        return scope.frame().where(predicate).selectExpr(*identifiers(df.columns))
     columns = unchanged(df.columns)
     if failed_column:
         columns[failed_column] = verdict.failed

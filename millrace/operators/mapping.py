@@ -107,9 +107,14 @@ def _errors(scope: Scope, values: Mapping[str, Value]) -> list[tuple[str, str]]:
     return [(name, error) for name, error in errors if error]
 
 
-def map_verdict(scope: Scope, fields: Fields, on_error: str = "FAIL") -> Verdict:
+def _verdict(scope: Scope, values: Mapping[str, Value], on_error: str) -> Verdict:
     on_error = one_of("on_error", on_error, *MAP_MODES)
-    return Verdict(_first_message(_errors(scope, resolve_fields(scope, fields))), on_error)
+    return Verdict(_first_message(_errors(scope, values)), on_error)
+
+
+def map_verdict(scope: Scope, fields: Fields, on_error: str = "FAIL") -> Verdict:
+    """What ``map_records`` would do with each row."""
+    return _verdict(scope, resolve_fields(scope, fields), on_error)
 
 
 def map_records(
@@ -134,7 +139,7 @@ def map_records(
     """
     scope = Scope(df)
     values = resolve_fields(scope, fields)
-    verdict = map_verdict(scope, fields, on_error)
+    verdict = _verdict(scope, values, on_error)
     kept = df.columns if keep_original else as_names(carry)
     columns = unchanged(name for name in kept if name not in fields)
     columns.update({name: value.sql for name, value in values.items()})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.errors import DefinitionError
-from millrace.functions.sqltext import aliased, case, when
+from millrace.functions.sqltext import aliased, case, identifiers, when
 
 # The columns that hold an exploded element and its place in the list.
 ITEM = "_item"
@@ -47,15 +48,20 @@ class Counters:
     def __init__(self, task: str):
         self.task = task
         self._known: dict[str, int] = {}
-        self._observations: list[Observation] = []
+        self._observations: dict[str, Observation] = {}
 
     def observe(self, df: DataFrame, counts: Mapping[str, str]) -> DataFrame:
         """Attach aggregate SQL expressions to a DataFrame."""
         columns = [F.expr(count) for count in aliased(counts)]
         if df.isStreaming:
             return df.observe(self.task, *columns)
-        self._observations.append(Observation())
-        return df.observe(self._observations[-1], *columns)
+        name = f"counters-{uuid.uuid4().hex}"
+        self._observations[name] = Observation(name)
+        return df.observe(self._observations[name], *columns)
+
+    def occur_in(self, plan: str) -> bool:
+        """Whether running a plan, given as text, yields these counts."""
+        return bool(self._observations) and all(name in plan for name in self._observations)
 
     def note(self, **counts: int) -> None:
         """Add counts that are known before the output is computed."""
@@ -67,7 +73,7 @@ class Counters:
         A task that Spark cut out of the plan, because it could give no rows, has no counts.
         """
         counts = dict(self._known)
-        for observation in self._observations:
+        for observation in self._observations.values():
             # PySpark cannot convert the empty row that stands for such a task.
             with suppress(Py4JJavaError):
                 for name, count in observation.get.items():
@@ -135,11 +141,17 @@ class Verdict:
         projections that feed it and copies their expressions into it, which would parse every
         record once per mention. A generator stays where it is, and since it decides how many
         rows there are, it raises its error even when no failing column is read.
+
+        Later filters are held above the generator by making columns depend on its output. Only
+        those on carried columns may go on to the scan, and only if no row could stop the job.
         """
         if self.passes != "true":
             stops = self.error and self.on_error == "FAIL"
             failure = [(self.failed, f"raise_error({self.error})")] if stops else []
             items = case([*failure, (self.passes, items)])
+            free = {ITEM, INDEX, *([] if stops else identifiers(df.columns))}
+            held = {name: sql for name, sql in columns.items() if sql not in free}
+            columns = {**columns, **{name: when(f"{INDEX} >= 0", held[name]) for name in held}}
         exploded = f"posexplode({items}) AS ({INDEX}, {ITEM})"
         return self.counted(df, counters).selectExpr("*", exploded).selectExpr(*aliased(columns))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -19,17 +18,19 @@ from millrace.operators.outcomes import INDEX, ITEM, Counters, Verdict, as_names
 UNNEST_MODES = ("FAIL", "SKIP", "NULL")
 
 
-def _elements(scope: Scope, path: Operand, on_error: str) -> Value:
-    items = scope.settle(as_list(scope, expression(path).resolve(scope), reason="path"))
-    if on_error == "NULL" and items.error:
-        return replace(items, sql=f"IF({items.error} IS NULL, {items.sql}, array(NULL))")
-    return items
+def _elements(scope: Scope, path: Operand, on_error: str) -> tuple[str, Verdict]:
+    """SQL for the list to explode, and the verdict on its record."""
+    on_error = one_of("on_error", on_error, *UNNEST_MODES)
+    found = scope.settle(as_list(scope, expression(path).resolve(scope), reason="path"))
+    items = found.sql
+    if on_error == "NULL" and found.error:
+        items = f"IF({found.error} IS NULL, {items}, array(NULL))"
+    return items, Verdict(found.error, on_error, size=f"array_size({items})")
 
 
 def unnest_verdict(scope: Scope, path: Operand, on_error: str = "FAIL") -> Verdict:
-    on_error = one_of("on_error", on_error, *UNNEST_MODES)
-    items = _elements(scope, path, on_error)
-    return Verdict(items.error, on_error, size=f"array_size({items.sql})")
+    """What ``unnest_records`` would do with each row."""
+    return _elements(scope, path, on_error)[1]
 
 
 def _source_keys(path: Operand) -> tuple[str, ...]:
@@ -85,8 +86,7 @@ def unnest_records(
         on_error: For a value that is no list: FAIL, SKIP the record, or give one NULL element.
     """
     scope = Scope(df)
-    verdict = unnest_verdict(scope, path, on_error)
-    items = _elements(scope, path, verdict.on_error)
+    items, verdict = _elements(scope, path, on_error)
     if carry is None:
         fields = {name: Value(identifier(name), dtype) for name, dtype in scope.types.items()}
         remaining = _without(fields, _source_keys(path))
@@ -98,4 +98,4 @@ def unnest_records(
     if position:
         errors_pass = verdict.error and verdict.on_error == "NULL"
         columns[position] = when(f"NOT {verdict.failed}", INDEX) if errors_pass else INDEX
-    return verdict.explode(scope.frame(), items.sql, {**columns, as_: ITEM}, counters)
+    return verdict.explode(scope.frame(), items, {**columns, as_: ITEM}, counters)

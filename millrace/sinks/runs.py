@@ -87,7 +87,7 @@ class Run:
         self._pending: list[Counters] = []
 
     def counters(self, task: str) -> Counters:
-        """Counters for a task that feeds the next stored output, with which they are reported."""
+        """Counters for a task. They are reported with the first stored output that it feeds."""
         self._pending.append(Counters(task))
         return self._pending[-1]
 
@@ -105,7 +105,7 @@ class Run:
         **write_options: Any,
     ) -> Stored:
         """Write a new version of an output; see ``write_records`` for the options."""
-        tasks, self._pending = self._pending, []
+        tasks = self._take_counters(df)
         written, output = Counters(name), self.folder / name
         number = max((number for number, _ in _versions(output)), default=0) + 1
         with output.new_subfolder(f"v{number:06d}", keep=True) as version:
@@ -148,11 +148,7 @@ class Run:
             log.info("resuming from %s", stored.path)
             self.outputs[name] = stored
             return stored
-        earlier, self._pending = self._pending, []
-        try:
-            return self.store(name, build(), format, notes=notes, **write_options)
-        finally:
-            self._pending = earlier
+        return self.store(name, build(), format, notes=notes, **write_options)
 
     @contextmanager
     def scratch(self) -> Iterator[Run]:
@@ -160,6 +156,13 @@ class Run:
         with self.folder.new_subfolder("scratch", keep=False) as folder:
             yield Run(self.spark, folder.path)
 
+    def _take_counters(self, df: DataFrame) -> list[Counters]:
+        """The unreported counters of the tasks that lead to a DataFrame."""
+        plan = df._jdf.queryExecution().analyzed().toString() if self._pending else ""
+        taken = [counters for counters in self._pending if counters.occur_in(plan)]
+        self._pending = [counters for counters in self._pending if counters not in taken]
+        return taken
+
 
 def _versions(output: Folder) -> list[tuple[int, str]]:
     matches = filter(None, map(_VERSION.fullmatch, output.names()))

@@ -44,6 +44,14 @@ def test_each_text_is_read_and_parsed_once_inside_the_jvm(spark, sample, name, c
     assert "Python" not in plan
 
 
+def test_a_later_filter_repeats_no_parsing_and_reaches_the_scan_if_it_can(spark, sample):
+    requests = JOBS["cache_proxy_log_parse"](spark, sample.folder)
+    plan = plan_of(requests.where("status > 400 AND line_id > 5"))
+    assert plan.count("regexp_replace(") == 1 and "GreaterThan(line_id,5)" in plan
+    plan = plan_of(JOBS["map_null_on_error"](spark, sample.folder).where("priority > 3"))
+    assert plan.count("from_json(") == 1
+
+
 def test_conditions_and_nested_columns_reach_the_scan(spark, sample):
     wanted = (field("status") == "paid") & (field("total_spent") > 100)
     plan = plan_of(

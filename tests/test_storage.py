@@ -97,6 +97,12 @@ def test_counters_are_kept_with_the_output_even_if_it_is_empty(spark, run):
     assert stored.counters == {"filter": {"processed": 3, "passed": 0, "failed": 0, "dropped": 3}}
 
 
+def test_counters_wait_for_the_output_that_their_task_feeds(spark, run):
+    counted = filter_records(spark.range(3), True, counters=run.counters("filter"))
+    assert run.store("unrelated", spark.range(1)).counters == {}
+    assert run.store("related", counted).counters["filter"]["passed"] == 3
+
+
 def test_scratch_is_purged_after_a_failure_and_nothing_else_is(spark, run):
     run.store("kept", spark.range(1))
     with pytest.raises(ZeroDivisionError), run.scratch() as scratch:
