@@ -50,7 +50,7 @@ def quotient(dividend: str, divisor: str, dtype: DecimalType) -> str:
     divided out exactly, and the decimal places come from an integer division of the remainder.
     """
     places = QUOTIENT_SCALE + 1
-    remainder = f"({dividend} % {divisor})"
+    remainder = f"try_mod({dividend}, {divisor})"
     digits = min(whole_digits(dtype), MAX_DIGITS - places)
     whole = f"try_cast(try_divide({dividend} - {remainder}, {divisor}) AS DECIMAL({digits}, 0))"
     units = f"CAST(({remainder} * {10**places}BD) DIV {divisor} AS DECIMAL({places}, 0))"

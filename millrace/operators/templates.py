@@ -20,8 +20,6 @@ from millrace.session import checkpointed
 VALUE_KINDS = "NUMBER IP TIMESTAMP_ISO8601 TIME UUID EMAILADDRESS URI URIPATH".split()
 # Flags and HTTP methods, which are values although they are frequent.
 VALUE_WORDS = r"\A(?:(?i:true|false)|GET|HEAD|POST|PUT|PATCH|DELETE|OPTIONS)\z"
-# Longer words are not tried as values, since those expressions could overflow the stack on them.
-LONGEST_VALUE = 512
 
 _PARAMETER = "%{NOTSPACE}"
 _PARAMETER_RUN = r"%\{NOTSPACE\}(?: %\{NOTSPACE\})++"
@@ -70,8 +68,7 @@ def _masked(word: Column) -> Column:
     """A word as a pattern: the kind of value that it is, or else its text with digits masked."""
     escaped = F.regexp_replace(word, r"[\\^$.|?*+()\[\]{}]", r"\\$0")
     literal = F.regexp_replace(escaped, r"\d+", r"\\d+")
-    no_value = word.rlike(r"\A[A-Za-z]++\z") | (F.length(word) > LONGEST_VALUE)
-    masked = F.when(word.rlike(VALUE_WORDS), "%{WORD}").when(no_value, literal)
+    masked = F.when(word.rlike(VALUE_WORDS), "%{WORD}").when(word.rlike(r"\A[A-Za-z]++\z"), literal)
     for reference in (f"%{{{kind}}}" for kind in VALUE_KINDS):
         whole = to_java(Vocabulary.standard().expand(rf"\A{reference}\z").regex, ())
         masked = masked.when(word.rlike(whole.source), reference)

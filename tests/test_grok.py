@@ -1,12 +1,15 @@
 """Grok patterns. The log lines and addresses are made up for the tests."""
 
+import re
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
 
 from millrace import Capture, Grok, PatternError, Vocabulary, parse_text
 from millrace.grok.dialect import to_java
+from tests.support import values_of
 
 
 @pytest.fixture
@@ -62,6 +65,37 @@ def test_standard_formats_give_dotted_typed_fields(parse, name, line, some_field
     assert parse(f"%{{{name}}}", line).items() >= some_fields.items()
 
 
+@pytest.mark.parametrize(
+    ("name", "piece_by_piece", "alphabet"),
+    [
+        ("URIPATH", r"(?:/[a-z.]*)+", "/a. "),
+        ("UNIXPATH", r"(?:/[a-z.]*)+", "/a. "),
+        ("WINPATH", r"(?>[a-z]+:|\\)(?:\\[^\\?*]*)+", "\\a:?"),
+        ("JAVACLASS", r"(?:[a-z$][a-z$0-9]*\.)*[a-z$][a-z$0-9]*", "a1. "),
+        ("QUOTEDSTRING", r'(?<!\\)"(?:\\.|[^\\"])*"', '"\\a.'),
+    ],
+)
+def test_flat_definitions_match_what_repeated_groups_would(spark, name, piece_by_piece, alphabet):
+    texts = ["".join(letters) for letters in product(alphabet, repeat=6)]
+    df = spark.createDataFrame([(text,) for text in texts], "line string")
+    for ending in ("", "a", r"\."):
+        grok = Grok(f"%{{{name}:v}}{ending}")
+        expected = [re.search(f"({piece_by_piece}){ending}", text) for text in texts]
+        found = values_of(parse_text(df, "line", grok, keep_unmatched=True))
+        assert found == [match and match[1] for match in expected]
+
+
+def test_huge_values_do_not_overflow_the_stack(parse):
+    values = {
+        "path": "/a" * 50_000,
+        "name": "a." * 50_000 + "b",
+        "text": '"' + r"a\n" * 50_000 + '"',
+    }
+    line = " ".join(values.values())
+    assert parse("%{URIPATH:path} %{JAVACLASS:name} %{QS:text}", line) == values
+    assert parse("%{HOSTNAME:host}", values["name"]) == {"host": "a." * 127}
+
+
 def test_unnamed_references_can_be_captured_too(parse):
     assert parse("%{EMAILADDRESS}", "ada@example.test") is None
     assert parse(Grok("%{EMAILADDRESS}", named_only=False), "to ada@example.test") == {
