@@ -18,6 +18,18 @@ JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 _STANDARD_JSON = options({"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
+_HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_LONE_SURROGATE = rf"(?<!\\)((?:\\\\)*+)(?:{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW})"
+
+
+def _without_lone_surrogates(text: str) -> str:
+    """JSON text with U+FFFD for each half of a cut character.
+
+    Of two keys that differ only in such halves, Spark builds a value that fails every later read.
+    """
+    mended = f"regexp_replace({text}, {quoted(_LONE_SURROGATE)}, '$1\ufffd')"
+    return f"IF(contains({text}, {quoted(r'\u')}), {mended}, {text})"
+
 
 def parse_sealed(text: str) -> str:
     """Parse a text in a way that lets ``unseal`` tell whether it was exactly one JSON value.
@@ -26,7 +38,8 @@ def parse_sealed(text: str) -> str:
     parsed inside a list that ends in its own hash: trailing content either breaks the list or
     displaces the hash, and a text cannot imitate its own hash.
     """
-    sealed = f"concat('[', {text}, ',', CAST(xxhash64({text}) AS STRING), ']')"
+    content = _without_lone_surrogates(text)
+    sealed = f"concat('[', {content}, ',', CAST(xxhash64({text}) AS STRING), ']')"
     return f"from_json({sealed}, 'array<variant>', {_STANDARD_JSON})"
 
 
