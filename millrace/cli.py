@@ -48,6 +48,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument(
         "--no-result", action="store_true", help="keep only the outputs that the job stores itself"
     )
+    job.add_argument(
+        "--every", help="keep a streaming job running, at intervals such as '1 minute'"
+    )
     job.set_defaults(command=_run_job)
 
     flow = commands.add_parser("flow", help="run a flow from a TOML, JSON or YAML file")
@@ -82,7 +85,7 @@ def _run_job(arguments: argparse.Namespace) -> None:
     known = [name for name, p in parameters.items() if p.kind is inspect.Parameter.KEYWORD_ONLY]
     if unknown := options.keys() - known:
         raise DefinitionError(f"{arguments.job} has no option {min(unknown)!r}; it has {known}")
-    run = Run(build_session(), arguments.output, arguments.resume)
+    run = Run(build_session(), arguments.output, arguments.resume, arguments.every)
     if "run" in parameters:
         options["run"] = run
     result = job(run.spark, arguments.input, **options)

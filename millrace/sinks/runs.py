@@ -74,15 +74,24 @@ class Run:
     Args:
         output: The output folder; by default a new one in the session's shared folder.
         resume: Let ``step`` reuse the outputs that an earlier run completed in that folder.
+        every: An interval such as '1 minute'. Streams then keep running and look for new input
+            that often. By default they stop once they have worked off what has arrived.
 
     Attributes:
         outputs: What this run has stored or resumed from, by name, with location and counters.
     """
 
-    def __init__(self, spark: SparkSession, output: str | None = None, resume: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str | None = None,
+        resume: bool = False,
+        every: str | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, output or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}")
         self.resume = resume
+        self.every = every
         self.outputs: dict[str, Stored] = {}
         self._pending: list[Counters] = []
 

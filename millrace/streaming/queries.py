@@ -1,7 +1,7 @@
 """Run the operators on streams, into stored tables, exactly once.
 
-Every function here works off what has arrived and then stops. Called again with the same output
-folder, it resumes from its checkpoint there, so it can be scheduled as often as needed.
+A query works off what has arrived and then stops, unless its ``Run`` says to keep running. Started
+again with the same output folder, it resumes from its checkpoint there.
 """
 
 from __future__ import annotations
@@ -58,8 +58,9 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 
 def _work_off(run: Run, name: str, writer: DataStreamWriter) -> None:
     writer = writer.option("checkpointLocation", f"{run.folder.path}/checkpoints/{name}")
+    trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
     with default_settings(run.spark, _state_settings(run.spark)):
-        query = writer.trigger(availableNow=True).start()
+        query = writer.trigger(**trigger).start()
     reported, finished = -1, False
     try:
         while not finished:

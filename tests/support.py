@@ -24,7 +24,9 @@ def write_table(folder, name, rows, part="part-0"):
     path = Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path / f"{part}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(records, schema), path / "_draft")
+    (path / "_draft").rename(path / f"{part}.parquet")
 
 
 class Tables(dict):

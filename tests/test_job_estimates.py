@@ -35,6 +35,25 @@ def test_client_estimates_are_close_and_ignore_repeats_and_order(spark, tmp_path
     assert set(twice) == {(host, 2 * requests, clients) for host, requests, clients in once}
 
 
+def test_client_estimates_follow_the_exact_counts(spark, tables):
+    requests = logs.web_requests(tables, "source_address")
+    clients = dict(v.grouped([*requests, *((None, client) for _, client in requests)]))
+    found = rows_of(log_reports.access_distinct_clients(spark, tables.folder))
+    assert {host: n for host, n, _ in found} == {host: len(clients[host]) for host in clients}
+    for host, _, estimate in found:
+        assert estimate == pytest.approx(len(set(clients[host])), rel=0.03)
+
+
+def test_latency_figures_come_from_the_backends_own_times(spark, tables):
+    requests = [(row[4], row[7]) for row in logs.haproxy_http_parse(tables)]
+    times = dict(v.grouped(request for request in requests if request[1] is not None))
+    found = rows_of(log_reports.proxy_latency_quantiles(spark, tables.folder))
+    assert {backend: n for backend, n, *_ in found} == {name: len(times[name]) for name in times}
+    for backend, _, *figures in found:
+        assert figures == sorted(figures) and figures[-1] == max(times[backend])
+        assert set(figures) <= set(times[backend])
+
+
 def test_latency_quantiles_hold_their_ranks(spark, tmp_path):
     chance = random.Random(3)
     times = {"busy": [int(chance.lognormvariate(8, 1)) for _ in range(30_000)], "rare": [5, 9]}

@@ -1,5 +1,7 @@
 """The streaming jobs across restarts, replays and batch boundaries."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -43,6 +45,25 @@ def test_a_restart_with_a_replayed_batch_changes_nothing(spark, run, tmp_path, n
     assert_rows(result, getattr(model, name)(Tables(data)))
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    rows, data = odd_tables()["log_lines"], str(tmp_path / "input")
+    run = Run(spark, str(tmp_path / "output"), every="1 second")
+    write_table(data, "log_lines", rows[::2], "first")
+    with ThreadPoolExecutor() as threads:
+        job = threads.submit(streams.stream_log_ingest, spark, data, run)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_table(data, "log_lines", rows[1::2], "second")
+            while query.lastProgress.batchId < 1:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result(), logs.stream_log_ingest(Tables(data)))
+
+
 def test_a_bounded_memory_still_drops_redeliveries_and_keeps_late_messages(spark, odd):
     counts = streams.stream_level_counts(
         spark, odd.folder, files_per_batch=1, remember_for="1 hour"
