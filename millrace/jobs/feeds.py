@@ -217,7 +217,7 @@ def select_keep_input_fields(spark: SparkSession, data: str) -> DataFrame:
 
 
 def select_keep_on_error(spark: SparkSession, data: str, run: Run | None = None) -> DataFrame:
-    """Type the orders above 100, and pass on untouched the rows that cannot be judged or typed.
+    """Type the orders above 100, and pass on untouched the rows with a bad amount or number.
 
     Those are marked as ``kept``, hold the merged row in ``raw``, and count as failed and passed.
     """

@@ -29,7 +29,7 @@ def active_big_spenders(spark: SparkSession, data: str, run: Run | None = None)
 
 
 def filter_keep_on_error(spark: SparkSession, data: str, run: Run | None = None) -> DataFrame:
-    """Select large active or urgent orders, and keep for review those that cannot be judged.
+    """Select large active or urgent orders, and keep for review those that cannot be decided.
 
     The latter are marked as ``failed``, and count as both failed and passed.
     """

@@ -5,7 +5,7 @@ WITH o AS (
     FROM feed_orders
 ), c AS (
     SELECT *, row_number() OVER (ORDER BY row_id) - 1 AS pos FROM feed_customers
-), judged AS (
+), checked AS (
     SELECT pos, exact_amount, customer_name,
         CASE WHEN regexp_full_match(order_no, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                 AND TRY_CAST(order_no AS DECIMAL(38, 18)) % 1 = 0
@@ -23,4 +23,4 @@ SELECT pos, kept,
     CASE WHEN NOT kept THEN exact_amount END AS amount,
     CASE WHEN NOT kept THEN customer_name END AS customer,
     CASE WHEN kept THEN merged END AS raw
-FROM judged
+FROM checked

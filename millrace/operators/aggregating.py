@@ -102,18 +102,15 @@ def aggregate_records(
     if on_error == "SKIP":
         arguments = _skipping_after_errors(arguments)
 
+    # What is computed on each row before the shuffle, and what is aggregated from that.
     inputs, folds = _Columns("_input"), _Columns("_fold")
-    order = None
-    if any(aggregate.needs_order for aggregate in aggregates.values()):
-        require_batch(df, "first or last")
-        if not order_by:
-            raise DefinitionError("first and last need order_by, since a table has no row order")
-        order = inputs.add(f"struct({', '.join(identifiers(as_names(order_by)))})")
+    ordered = any(aggregate.needs_order for aggregate in aggregates.values())
+    group = Group(folds.add, inputs.add(_row_order(df, order_by)) if ordered else None)
     key_columns = {name: inputs.add(groupable(key)) for name, key in keys.items()}
     results = {}
     for name, argument in arguments.items():
         column = Value(inputs.add(argument.sql), argument.dtype)
-        results[name] = aggregates[name].fold(Group(folds.add, order), column)
+        results[name] = aggregates[name].fold(group, column)
         if on_error == "NULL" and argument.error:
             clean = folds.add(f"bool_and({inputs.add(f'{argument.error} IS NULL')})")
             results[name] = replace(results[name], sql=when(clean, results[name].sql))
@@ -128,6 +125,13 @@ def aggregate_records(
     return _finished_groups(groups, key_columns, aggregates, results, on_error, counters)
 
 
+def _row_order(df: DataFrame, order_by: str | Sequence[str] | None) -> str:
+    require_batch(df, "first or last")
+    if not order_by:
+        raise DefinitionError("first and last need order_by, since a table has no row order")
+    return f"struct({', '.join(identifiers(as_names(order_by)))})"
+
+
 def _admitted_rows(
     rows: DataFrame,
     inputs: Mapping[str, str],

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import combinations
 
@@ -30,6 +30,7 @@ from millrace.functions.values import RAW, VARIANT, Scope, Value
 from millrace.operators.filtering import filter_verdict
 from millrace.operators.mapping import Fields, first_error, resolve_fields
 from millrace.operators.outcomes import Counters, Verdict, as_names, one_of
+from millrace.operators.parsing import unreadable
 from millrace.operators.positions import Numbering, RowOrder
 from millrace.operators.skew import join_keys, row_bytes
 
@@ -144,6 +145,11 @@ class _Aligned:
             columns[RAW] = reduce(variants.merge_objects, raws)
         return columns
 
+    def unreadable(self) -> str | None:
+        """An error where an input's text was kept although it is no record."""
+        scope = Scope(self.frame)
+        return first_of(*(unreadable(scope, input_prefix(number)) for number in self.fields))
+
     def conflict(self) -> str | None:
         """An error that names a field which two inputs both have."""
         scope, shared = Scope(self.frame), []
@@ -199,6 +205,9 @@ def zip_records(
 ) -> DataFrame:
     """Merge the i-th records of two or more inputs into one.
 
+    JSON inputs are best parsed with ``on_error="KEEP"``. A broken line then keeps its position and
+    is an error here, and counting the rows beforehand needs no parsing.
+
     Args:
         order_by: The columns that order each input. They are bookkeeping and not merged.
         within: Columns whose every value is aligned on its own, such as an export id.
@@ -206,7 +215,7 @@ def zip_records(
             the row is an error.
         on_length_mismatch: FAIL before anything is merged, SKIP the rows beyond the shortest
             input, or DROP the whole group.
-        on_error: For a conflicting row: FAIL or SKIP.
+        on_error: For a conflicting or unreadable row: FAIL or SKIP.
     """
     if len(inputs) < 2:
         raise DefinitionError("a zip needs at least two inputs")
@@ -215,7 +224,8 @@ def zip_records(
     order = RowOrder.of(order_by, within)
     aligned = _Aligned.of(inputs, order, position, on_length_mismatch, counters)
     merged = aligned.merged(sorted(aligned.fields, reverse=on_conflict == "RIGHT"))
-    verdict = Verdict(aligned.conflict() if on_conflict == "FAIL" else None, on_error)
+    conflict = aligned.conflict() if on_conflict == "FAIL" else None
+    verdict = Verdict(first_of(aligned.unreadable(), conflict), on_error)
     return verdict.apply(aligned.frame, {**unchanged(aligned.keys), **merged}, counters)
 
 
@@ -262,13 +272,14 @@ def select_records(
     record = unchanged(merged)
 
     verdict = Verdict(None, on_error) if where is None else filter_verdict(scope, where, on_error)
+    verdict = replace(verdict, error=first_of(aligned.unreadable(), verdict.error))
     columns = record
     if fields is not None:
         values = resolve_fields(scope, fields)
         field_error = first_error(values)
         if field_error and verdict.wanted:
             field_error = when(verdict.wanted, field_error)
-        verdict = Verdict(first_of(verdict.error, field_error), on_error, verdict.wanted)
+        verdict = replace(verdict, error=first_of(verdict.error, field_error))
         columns = aligned.merged(list(reversed(keep_input_fields)))
         columns.update({name: value.sql for name, value in values.items()})
         if on_error == "KEEP":

@@ -16,9 +16,11 @@ _UNREADABLE = problem("unreadable", "the text is not exactly one JSON record")
 _JSON_WHITE_SPACE = quoted(" \t\r\n")
 
 
-def unreadable(scope: Scope) -> str | None:
+def unreadable(scope: Scope, prefix: str = "") -> str | None:
     """The error of the rows that ``parse_records`` kept although their text was no record."""
-    return when(f"{RAW} IS NULL", _UNREADABLE) if RAW in scope.types else None
+    if prefix + RAW not in scope.types:
+        return None
+    return when(f"{identifier(prefix + RAW)} IS NULL", _UNREADABLE)
 
 
 def parse_records(

@@ -51,34 +51,33 @@ class Audit:
     verdict: Callable[[Scope], Verdict]
     group_by: GroupKeys | None = None
 
+    def effect(self, scope: Scope) -> str:
+        """SQL for what becomes of a row. It gives ``rows`` of its own, or joins a ``group``."""
+        verdict = self.verdict(scope)
+        rows, group = when(verdict.passes, verdict.size or "1"), "string(NULL)"
+        if self.group_by is not None:
+            keys = {name: groupable(key) for name, key in group_keys(scope, self.group_by).items()}
+            rows, group = "0", f"to_json({named_struct(keys)})"
+        fate = {"failed": verdict.failed, "dropped": f"NOT {verdict.passes}"}
+        return named_struct({**fate, "rows": rows, "group": group})
+
 
 def audit_tasks(df: DataFrame, by: str | Sequence[str], tasks: Mapping[str, Audit]) -> DataFrame:
     """Exact processed, failed, dropped and emitted counts per task and value of ``by``.
 
-    All tasks are judged in one pass. Unreadable rows count nowhere, but their ``by`` value is
+    All tasks are counted in one pass. Unreadable rows count nowhere, but their ``by`` value is
     still reported.
     """
     scope, by = Scope(df), identifiers(as_names(by))
     readable = f"{RAW} IS NOT NULL" if RAW in scope.types else "true"
-    groups, partial, totals = {}, {"_processed": f"count_if({readable})"}, []
-    for n, (name, task) in enumerate(tasks.items()):
-        verdict = task.verdict(scope)
-        partial[f"_failed{n}"] = f"count_if({readable} AND {verdict.failed})"
-        partial[f"_dropped{n}"] = f"count_if({readable} AND NOT {verdict.passes})"
-        if task.group_by is None:
-            rows = when(f"{readable} AND {verdict.passes}", verdict.size or "1")
-            partial[f"_emitted{n}"] = f"coalesce(sum({rows}), 0)"
-            emitted = f"sum(_emitted{n})"
-        else:
-            keys = {
-                key: groupable(value) for key, value in group_keys(scope, task.group_by).items()
-            }
-            groups[f"_group{n}"] = when(readable, f"to_json({named_struct(keys)})")
-            emitted = f"count(DISTINCT _group{n})"
-        counts = {"processed": "sum(_processed)", "failed": f"sum(_failed{n})"}
-        counts.update(dropped=f"sum(_dropped{n})", emitted=emitted)
-        totals.append(named_struct({"task": quoted(name), **counts}))
-    finest = scope.frame().groupBy(*by, *map(F.expr, aliased(groups)))
-    folded = finest.agg(*map(F.expr, aliased(partial))).groupBy(*by)
-    tallied = folded.agg(F.expr(f"array({', '.join(totals)}) AS _tasks"))
-    return tallied.selectExpr(*by, "inline(_tasks)")
+    effects = ", ".join(
+        named_struct({"task": quoted(name), "effect": when(readable, task.effect(scope))})
+        for name, task in tasks.items()
+    )
+    rows = scope.frame().selectExpr(*by, f"inline(array({effects}))")
+    return rows.groupBy(*by, "task").agg(
+        F.count("effect").alias("processed"),
+        F.count_if("effect.failed").alias("failed"),
+        F.count_if("effect.dropped").alias("dropped"),
+        (F.zeroifnull(F.sum("effect.rows")) + F.count_distinct("effect.group")).alias("emitted"),
+    )

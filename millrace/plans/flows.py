@@ -37,7 +37,7 @@ from millrace.sinks.formats import FORMATS
 from millrace.sinks.runs import Run, Stored
 from millrace.sources import files
 
-_JSON_SOURCE = {"file_column": TEXT, "on_error": choice("FAIL", "SKIP")}
+_JSON_SOURCE = {"file_column": TEXT, "on_error": choice("FAIL", "SKIP", "KEEP")}
 
 # Each input format's reader, and the settings that it accepts beside the path.
 INPUT_FORMATS = {

@@ -12,6 +12,7 @@ from millrace import (
     Field,
     LengthMismatchError,
     field,
+    parse_records,
     read_json_lines,
     records_from,
     select_records,
@@ -77,6 +78,15 @@ def test_conflict_modes(feeds):
         zip_records(inputs, "n").count()
 
 
+@pytest.mark.parametrize("operator", [zip_records, select_records])
+def test_a_broken_line_keeps_its_position_and_is_an_error(spark, feeds, operator):
+    lines = spark.createDataFrame([(0, "{"), (1, '{"a": 1}')], "n long, line string")
+    inputs = [parse_records(lines, "line", on_error="KEEP"), *feeds([{"b": 0}, {"b": 1}])]
+    assert_rows(operator(inputs, "n", on_error="SKIP"), [(1, {"a": 1, "b": 1})])
+    with pytest.raises(PySparkException, match="unreadable"):
+        operator(inputs, "n").count()
+
+
 def test_length_modes(feeds):
     inputs = feeds([{"a": 1}], [{"b": 2}, {"b": 3}])
     with pytest.raises(LengthMismatchError, match="input1=1, input2=2"):
