@@ -60,7 +60,7 @@ def zip_feeds_store(spark: SparkSession, data: str, run: Run | None = None) -> D
     """
     run = run or Run(spark)
     try:
-        return run.step("merged", lambda: _merged(run, data)).read()
+        return run.store("merged", _merged(run, data)).read()
     except LengthMismatchError as error:
         return _refused(spark, error, MERGED_SCHEMA)
 

@@ -39,7 +39,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file in such a way that readers see all of it or nothing."""
-        draft = self._at(f"{name}.draft")
+        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode("utf-8"))

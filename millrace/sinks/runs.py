@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,7 +74,7 @@ class Run:
 
     Args:
         output: The output folder; by default a new one in the session's shared folder.
-        resume: Let ``step`` reuse the outputs that an earlier run completed in that folder.
+        resume: Let ``step`` reuse the outputs that the last run in that folder completed.
         every: An interval such as '1 minute'. Streams then keep running and look for new input
             that often. By default they stop once they have worked off what has arrived.
 
@@ -151,9 +152,10 @@ class Run:
         notes: Mapping[str, Any] | None = None,
         **write_options: Any,
     ) -> Stored:
-        """Build and store an output, unless a resumed run finds it complete with the same notes."""
+        """Build and store an output, unless the resumed run completed it with the same notes."""
+        notes = {**(notes or {}), "attempt": self._attempt}
         stored = self.latest(name) if self.resume else None
-        if stored and stored.notes == (notes or {}):
+        if stored and stored.notes == notes:
             log.info("resuming from %s", stored.path)
             self.outputs[name] = stored
             return stored
@@ -165,6 +167,16 @@ class Run:
         with self.folder.new_subfolder("scratch", keep=False) as folder:
             yield Run(self.spark, folder.path)
 
+    @cached_property
+    def _attempt(self) -> int:
+        """The number of this run, which a resumed run takes over, so that it ignores older ones."""
+        attempts = self.folder / "_attempts"
+        latest = max(map(int, filter(str.isdigit, attempts.names())), default=0)
+        if self.resume and latest:
+            return latest
+        attempts.publish_text(str(latest + 1), "")
+        return latest + 1
+
     def _take_counters(self, df: DataFrame) -> list[Counters]:
         """The unreported counters of the tasks that lead to a DataFrame."""
         plan = df._jdf.queryExecution().analyzed().toString() if self._pending else ""

@@ -142,7 +142,8 @@ def test_feeds_of_unequal_length_are_refused(spark, run, odd, folder, caplog, na
     write_table(folder, "feed_orders", odd_tables()["feed_orders"][:2])
     write_table(folder, "feed_customers", odd_tables()["feed_customers"][:3])
     refused = JOBS[name](spark, str(folder), run)
-    assert (refused.count(), run.folder.names()) == (0, [])
+    assert refused.count() == 0
+    assert run.folder.names() == ([] if name == "zip_feeds_store" else ["_attempts"])
     assert refused.dtypes == JOBS[name](spark, odd.folder).dtypes
     assert "input1=2, input2=3" in caplog.text
 

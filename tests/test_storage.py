@@ -88,6 +88,23 @@ def test_a_rerun_replaces_an_output_and_a_failed_one_leaves_it(spark, run):
     assert len((run.folder / "numbers").names()) == 2
 
 
+@pytest.mark.parametrize("stopped_in", ["first", "second"])
+def test_a_resumed_run_reuses_only_what_the_stopped_run_completed(spark, tmp_path, stopped_in):
+    def chain(size, resume=False, stop=None):
+        run = Run(spark, str(tmp_path), resume)
+
+        def step(name, build):
+            check = f"assert_true({name != stop}) IS NULL"
+            return run.step(name, lambda: build().where(check)).read()
+
+        return step("second", lambda: step("first", lambda: spark.range(size))).count()
+
+    assert chain(1) == 1
+    with pytest.raises(PySparkException):
+        chain(2, stop=stopped_in)
+    assert chain(3, resume=True) == {"first": 3, "second": 2}[stopped_in]
+
+
 def test_counters_are_kept_with_the_output_even_if_it_is_empty(spark, run):
     flags = spark.range(3).selectExpr("id < 0 AS flag")
     none = filter_records(flags, "flag", counters=run.counters("filter"))
