@@ -13,14 +13,18 @@ import hashlib
 import json
 import re
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 from importlib.resources.abc import Traversable
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from millrace.errors import DefinitionError
+from millrace.operators.outcomes import Counters
 from millrace.plans.tasks import (
     FLAG,
     NAMES,
@@ -107,6 +111,22 @@ class Task:
         arguments = task_type.arguments(settings, len(sources))
         return cls(definition, task_type, sources, arguments, store)
 
+    def apply(
+        self, records_of: Callable[[str], DataFrame], counters: Counters | None = None
+    ) -> DataFrame:
+        frames = [records_of(source) for source in self.sources]
+        subject = frames if self.type.fewest_inputs else frames[0]
+        return self.type.operator(subject, **self.arguments, counters=counters)
+
+
+@contextmanager
+def _blaming(task: str) -> Iterator[None]:
+    """Name a task in the errors that its definition causes."""
+    try:
+        yield
+    except (DefinitionError, AnalysisException) as error:
+        raise DefinitionError(f"task {task}: {str(error).splitlines()[0]}") from error
+
 
 class Flow:
     """A flow definition, which is checked in full before any data is read."""
@@ -126,10 +146,8 @@ class Flow:
                 )
             if name in earlier:
                 raise DefinitionError(f"the id {name!r} is used twice")
-            try:
+            with _blaming(name):
                 self.tasks[name] = Task.of(task, earlier)
-            except DefinitionError as error:
-                raise type(error)(f"task {name}: {error}") from None
 
     @classmethod
     def load(cls, file: Traversable) -> Flow:
@@ -137,29 +155,35 @@ class Flow:
 
     def run(self, run: Run, input_folder: str) -> dict[str, Stored]:
         """Run the flow, and give the outputs of the tasks that no other task reads, in order."""
-        read = {source for task in self.tasks.values() for source in task.sources}
-        final = [name for name in self.tasks if name not in read]
-        stored: dict[str, Stored] = {}
 
-        def compute(name: str) -> DataFrame:
-            task = self.tasks[name]
-            frames = [records_of(source) for source in task.sources]
-            subject = frames if task.type.fewest_inputs else frames[0]
-            return task.type.operator(subject, **task.arguments, counters=run.counters(name))
+        @cache
+        def input_of(name: str) -> DataFrame:
+            return self.inputs[name].read(run, input_folder)
 
+        @cache
         def output_of(name: str) -> Stored:
-            if name not in stored:
-                notes = {"fingerprint": self._fingerprint(name, input_folder)}
-                options = self.tasks[name].store or {}
-                stored[name] = run.step(name, lambda: compute(name), notes=notes, **options)
-            return stored[name]
+            notes = {"fingerprint": self._fingerprint(name, input_folder)}
+            options = self.tasks[name].store or {}
+            return run.step(name, lambda: compute(name), notes=notes, **options)
+
+        def compute(name: str) -> DataFrame:
+            return self.tasks[name].apply(records_of, run.counters(name))
 
         def records_of(name: str) -> DataFrame:
             if name in self.inputs:
-                return self.inputs[name].read(run, input_folder)
+                return input_of(name)
             return compute(name) if self.tasks[name].store is None else output_of(name).read()
 
-        return {name: output_of(name) for name in final}
+        if not run.resume:
+            self._rehearse({name: input_of(name).limit(0) for name in self.inputs})
+        read = {source for task in self.tasks.values() for source in task.sources}
+        return {name: output_of(name) for name in self.tasks if name not in read}
+
+    def _rehearse(self, frames: dict[str, DataFrame]) -> None:
+        """Apply every task to empty inputs, to find what does not fit their columns."""
+        for name, task in self.tasks.items():
+            with _blaming(name):
+                frames[name] = task.apply(frames.get)
 
     def _fingerprint(self, name: str, input_folder: str) -> str:
         """A digest of all that leads to a task, so that a changed task is not resumed from."""

@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions import variants
-from millrace.functions.sqltext import aliased, identifier, identifiers, named_struct, options, when
+from millrace.functions.sqltext import (
+    aliased,
+    first_of,
+    identifier,
+    identifiers,
+    named_struct,
+    options,
+    when,
+)
 from millrace.functions.values import RAW, Scope
 from millrace.operators.outcomes import as_names, one_of
 
 FORMATS = ("JSON", "PARQUET")
 
+_NO_OBJECT = "raise_error('only objects can be written as JSON records; use PARQUET')"
 _JSON_TIMES = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -65,7 +74,8 @@ def write_records(
     else:
         scope, fields = Scope(df), _typed_fields(df.drop(*folders), drop_nulls)
         typed = scope.let(f"to_json({named_struct(fields)}, {options(settings)})")
-        rest = scope.let(f"to_json({variants.entries_except(RAW, fields, drop_nulls)})")
+        rest = f"to_json({variants.entries_except(RAW, fields, drop_nulls)})"
+        rest = scope.let(first_of(rest, when(f"{RAW} IS NOT NULL", _NO_OBJECT)))
         line = f"concat('{{', concat_ws(',', {_members(typed)}, {_members(rest)}), '}}') AS value"
         writer = scope.frame().selectExpr(line, *identifiers(folders)).write.format("text")
     if compression:

@@ -133,6 +133,21 @@ def test_wrong_flows_are_refused_without_a_session(task, message):
         Flow({"inputs": ORDER_INPUT, "tasks": [{"id": "t", **task}] if task else []})
 
 
+@pytest.mark.parametrize(
+    ("task", "message"),
+    [
+        ({"type": "parse_text", "column": "total", "grok": "[a"}, "no valid expression"),
+        ({"type": "parse_json", "column": "nowhere"}, "`nowhere` cannot be resolved"),
+        ({"type": "select", "keep_input_fields": [2]}, "not within 1..1"),
+    ],
+)
+def test_a_wrong_last_task_is_refused_before_the_first_one_runs(run, inputs, task, message):
+    flow = Flow({"inputs": ORDER_INPUT, "tasks": [TWO_STEPS["tasks"][0], {"id": "last", **task}]})
+    with pytest.raises(DefinitionError, match=f"task last: .*{message}"):
+        flow.run(run, inputs)
+    assert run.folder.names() == []
+
+
 def test_yaml_and_json_define_the_same_flow(tmp_path):
     yaml = pytest.importorskip("yaml")
     (tmp_path / "flow.yaml").write_text(yaml.safe_dump(TWO_STEPS))

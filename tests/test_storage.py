@@ -78,6 +78,11 @@ def test_json_is_one_flat_object_without_top_level_nulls(spark, run):
     assert json_lines(run.store("b", mapped, "JSON", drop_nulls=False).path)[1] == {"n": None}
 
 
+def test_a_document_that_is_no_object_is_not_written_as_an_empty_one(spark, run):
+    with pytest.raises(PySparkException, match="only objects"):
+        run.store("lists", spark.sql("SELECT parse_json('[1]') AS _raw"), "JSON")
+
+
 def test_a_rerun_replaces_an_output_and_a_failed_one_leaves_it(spark, run):
     run.store("numbers", spark.range(3))
     again = Run(spark, run.folder.path)

@@ -64,6 +64,11 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     assert_rows(job.result(), logs.stream_log_ingest(Tables(data)))
 
 
+@pytest.mark.parametrize("name", ["stream_log_ingest", "stream_customer_totals"])
+def test_a_stream_can_start_before_its_first_file_arrives(spark, tmp_path, name):
+    assert getattr(streams, name)(spark, str(tmp_path)).count() == 0
+
+
 def test_a_bounded_memory_still_drops_redeliveries_and_keeps_late_messages(spark, odd):
     counts = streams.stream_level_counts(
         spark, odd.folder, files_per_batch=1, remember_for="1 hour"
