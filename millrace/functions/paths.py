@@ -79,6 +79,11 @@ def _follow(scope: Scope, value: Value, steps: tuple[Step, ...]) -> Value:
     items = as_list(scope, value, reason="path")
     if not rest:
         return items
+    element = items.dtype.elementType
+    if isinstance(element, T.StructType) and rest[0] in element.names:
+        # Taken from the list as a whole and not in a lambda, only this field is read from files.
+        sql, dtype = f"{items.sql}.{identifier(rest[0])}", T.ArrayType(element[rest[0]].dataType)
+        return _follow(scope, Value(sql, dtype, items.error, items.absent), (EACH, *rest[1:]))
     return for_each(scope, items, lambda inner, item: _follow(inner, item, rest))
 
 

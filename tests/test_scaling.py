@@ -63,6 +63,8 @@ def test_conditions_and_nested_columns_reach_the_scan(spark, sample):
     assert "GreaterThan(l_discount,0.05)" in plan and "In(l_returnflag" in plan
     plan = plan_of(JOBS["directory_group_sizes"](spark, sample.folder))
     assert "attrs:struct<member_of:array<string>>" in plan
+    plan = plan_of(JOBS["nested_list_expand"](spark, sample.folder))
+    assert "line_items:array<struct<sku:string>>" in plan
 
 
 @pytest.mark.parametrize("within", [[], ["key"]])
