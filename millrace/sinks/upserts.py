@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.sqltext import identifiers
+from millrace.functions.sqltext import identifier, identifiers
 from millrace.operators.outcomes import as_names
 from millrace.sinks.runs import Run
 
@@ -77,9 +77,11 @@ class MergedTable:
 
 def latest_value(column: str) -> str:
     """Combine by keeping the non-null value of the latest increment."""
-    return f"max_by({column}, _increment) FILTER (WHERE {column} IS NOT NULL)"
+    value = identifier(column)
+    return f"max_by({value}, _increment) FILTER (WHERE {value} IS NOT NULL)"
 
 
 def earliest_value(column: str) -> str:
     """Combine by keeping the non-null value of the earliest increment."""
-    return f"min_by({column}, _increment) FILTER (WHERE {column} IS NOT NULL)"
+    value = identifier(column)
+    return f"min_by({value}, _increment) FILTER (WHERE {value} IS NOT NULL)"

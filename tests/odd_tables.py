@@ -1,7 +1,7 @@
 """Small tables of awkward rows: nulls, wrong kinds, boundary values, repeats and broken text.
 
-Every name, address and log line here is made up for the tests, and much of the text is damaged
-on purpose.
+Every name, address, password and log line here is made up for the tests, and much of the text is
+damaged on purpose.
 """
 
 import json
