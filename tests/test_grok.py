@@ -1,5 +1,6 @@
 """Grok patterns. The log lines and addresses are made up for the tests."""
 
+import random
 import re
 from datetime import timedelta
 from itertools import product
@@ -186,6 +187,31 @@ def test_the_prefilter_is_text_that_every_match_holds(regex, literal):
     assert to_java(regex, ()).literal == literal
 
 
+def test_rewriting_keeps_the_matches_of_random_expressions():
+    chance = random.Random(2)
+
+    def piece(depth):
+        atom = chance.choice(["a", "b", "ab", r"\.", ".", "[ab]", r"\w"])
+        if depth and chance.random() < 0.5:
+            atom = chance.choice(["(", "(?:", "(?>", "(?=", "(?!"]) + expression(depth - 1) + ")"
+        return atom + chance.choice(["", "", "", "", "?", "*", "+?", "{2}", "{,1}", r"\b"])
+
+    def expression(depth):
+        branches = range(chance.choice([1, 1, 2]))
+        return "|".join(
+            "".join(piece(depth) for _ in range(chance.randint(1, 3))) for _ in branches
+        )
+
+    texts = ["".join(letters) for letters in product("ab.", repeat=4)]
+    for original in (expression(2) for _ in range(2000)):
+        rewritten = to_java(original, ())
+        before, after = re.compile(original), re.compile(rewritten.source.removeprefix("(?dm)"))
+        for text in texts:
+            expected, found = before.search(text), after.search(text)
+            assert (found and found.span()) == (expected and expected.span()), original
+            assert not expected or rewritten.literal in text, original
+
+
 def test_later_definitions_win(parse, tmp_path):
     for folder, text in (
         ("common", "WORD [a-z]+\nID \\d\nUNIT kg"),
