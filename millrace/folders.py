@@ -21,9 +21,13 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is a folder at the path, and not a file or nothing."""
+        return self._fs.isDirectory(self._at())
+
     def names(self) -> list[str]:
         """The names of the entries, sorted."""
-        if not self._fs.exists(self._at()):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at()))
 

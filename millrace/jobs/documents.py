@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from millrace.errors import DefinitionError
 from millrace.functions import documents as D
 from millrace.functions.records import field, lit
+from millrace.functions.values import RAW
 from millrace.jobs.inputs import documents_of, pages_of
 from millrace.jobs.tables import API_PAGES, EVENT_BATCHES, JSON_DOCUMENTS
 from millrace.operators.parsing import parse_records
@@ -189,7 +190,7 @@ def facet_root_paths(spark: SparkSession, data: str, *, depth_limit: int = 100)
         D.reach("filterTuples.filter"),
         carry="document_id",
         position="pos",
-        as_="_raw",
+        as_=RAW,
     )
     ids_from_root = D.reverse(D.each(D.ancestors("parent", depth_limit), D.text("nodeId")))
     return reshape_values(nodes, ids_from_root, carry=key, as_="ids").selectExpr(

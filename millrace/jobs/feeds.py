@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import LengthMismatchError
 from millrace.functions.records import cast, concat, field, lit, to_decimal, to_int, to_string
+from millrace.functions.values import RAW
 from millrace.jobs.tables import FEED_CUSTOMERS, FEED_ORDERS, FEED_SCORES
 from millrace.operators.aligning import input_lengths, select_records, zip_records
 from millrace.operators.filtering import filter_records
@@ -111,7 +112,7 @@ def zip_left_wins(spark: SparkSession, data: str) -> DataFrame:
         on_conflict="LEFT",
         on_length_mismatch="DROP",
     )
-    return map_records(merged, {"model": to_string("model")}, keep_original=True).drop("_raw")
+    return map_records(merged, {"model": to_string("model")}, keep_original=True).drop(RAW)
 
 
 def zip_skip_conflicts(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.records import concat, list_sum, lit, to_decimal, to_int, to_string
+from millrace.functions.values import RAW
 from millrace.jobs.inputs import raw_orders
 from millrace.operators.mapping import WHOLE_RECORD, Field, map_records, optional
 from millrace.operators.routing import ROUTE, Quarantine
@@ -146,12 +147,12 @@ def map_keep_original(spark: SparkSession, data: str, run: Run | None = None) ->
         "total_spent": Field("total_spent", "DECIMAL"),
     }
     # Renamed, so that it does not displace a field of that name inside a payload.
-    orders = raw_orders(spark, data).selectExpr("record_id AS _record_id", "_raw")
+    orders = raw_orders(spark, data).selectExpr("record_id AS _record_id", RAW)
     enriched = map_records(
         orders, targets, keep_original=True, on_error="NULL", counters=run.counters("enrich")
     )
     lines = spark.read.text(run.store("orders", enriched, "JSON").path)
-    typed = F.from_json("value", enriched.drop("_raw").schema)
+    typed = F.from_json("value", enriched.drop(RAW).schema)
     names = F.sort_array(F.array_remove(F.json_object_keys("value"), "_record_id"))
     described = lines.select(typed.alias("typed"), names.alias("field_names"))
     return described.select("typed.*", "field_names").withColumnRenamed("_record_id", "record_id")
@@ -179,7 +180,7 @@ def explode_order_items(
     """
     run = run or Run(spark)
     items = unnest_records(
-        raw_orders(spark, data).select("record_id", "_raw"),
+        raw_orders(spark, data).select("record_id", RAW),
         "items[]",
         "item",
         position="pos",

@@ -25,9 +25,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millrace.folders import Folder
 from millrace.operators.outcomes import Counters
 from millrace.session import default_settings, shared_folder
-from millrace.sinks.folders import Folder
 from millrace.sinks.formats import read_written, write_records
 
 log = logging.getLogger(__name__)

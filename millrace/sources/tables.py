@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.folders import Folder
+
 BYTES_PER_BATCH = 64 * 2**30
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 SPREAD_BYTES_PER_TASK = 2**17
@@ -50,5 +52,6 @@ class Table:
             reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # Spark ignores files a week older than the newest, but a late file must still count.
         reader = reader.option("maxFileAge", "36500d")
-        # A glob, since a file stream refuses the plain path of a single file.
-        return reader.parquet(f"{folder}/{{{self.name}.parquet}}")
+        table = Folder(spark, folder) / f"{self.name}.parquet"
+        # A single file, or a table that is yet to come, can only be streamed through a glob.
+        return reader.parquet(table.path if table.exists() else f"{folder}/{{{self.name}.parquet}}")

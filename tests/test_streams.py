@@ -9,7 +9,7 @@ import pytest
 from millrace import DefinitionError, Run, aggregate_records, with_position, zip_records
 from millrace.functions.aggregates import last
 from millrace.jobs import streams
-from millrace.jobs.tables import ORDER_RECORDS
+from millrace.jobs.tables import LOG_LINES, ORDER_RECORDS
 from tests.model import documents, logs, orders
 from tests.odd_tables import odd_tables
 from tests.support import Tables, assert_rows, write_table
@@ -69,6 +69,12 @@ def test_a_stream_can_start_before_its_first_file_arrives(spark, tmp_path, name)
     assert getattr(streams, name)(spark, str(tmp_path)).count() == 0
 
 
+def test_a_stream_reads_columns_that_the_table_is_partitioned_by(spark, odd, tmp_path):
+    lines = LOG_LINES.read(spark, odd.folder)
+    lines.write.partitionBy("log_type").parquet(f"{tmp_path}/log_lines.parquet")
+    assert_rows(streams.stream_log_ingest(spark, str(tmp_path)), logs.stream_log_ingest(odd))
+
+
 def test_a_bounded_memory_still_drops_redeliveries_and_keeps_late_messages(spark, odd):
     counts = streams.stream_level_counts(
         spark, odd.folder, files_per_batch=1, remember_for="1 hour"
