@@ -21,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute, escaped address of the folder, with its scheme."""
+        return self._fs.makeQualified(self._at()).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a folder at the path, and not a file or nothing."""
         return self._fs.isDirectory(self._at())

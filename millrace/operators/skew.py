@@ -21,36 +21,43 @@ def row_bytes(columns: Sequence[str]) -> str:
     return f"octet_length(to_json(struct({', '.join(identifiers(columns))})))"
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    twins = {name: f"_key{index}" for index, name in enumerate(on)}
+    pairs = zip(identifiers(on), twins.values())
+    equal = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in pairs]
+    return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
+
+
 def join_keys(
     df: DataFrame,
     keys: DataFrame,
     how: str,
     spread_by: Sequence[str],
     key_bytes: int | None = None,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join rows to distinct keys on the columns that both have; null is a key like any other.
 
-    Up to ``BROADCAST_BYTES`` the keys are broadcast. Beyond that both sides are shuffled, and the
-    largest groups of ``df`` are salted, so that each is spread over many tasks.
+    Keys that are small enough are broadcast. Beyond that both sides are shuffled, and the largest
+    groups of ``df`` are salted, so that each is spread over many tasks.
 
     Args:
-        how: 'left_semi', 'left_anti', or 'left' to add the other columns of ``keys``.
+        how: 'left_semi', 'left_anti', or 'left' or 'inner' to add the other columns of ``keys``.
         spread_by: Columns of ``df`` that vary within a group, from which the salt is derived.
         key_bytes: The size of the keys if it is known. Otherwise they are read to measure it.
+        broadcast_bytes: The size up to which keys are broadcast; ``BROADCAST_BYTES`` by default.
     """
     if key_bytes is None:
         key_bytes = keys.selectExpr(f"coalesce(sum({row_bytes(keys.columns)}), 0)").collect()[0][0]
     shared = [name for name in keys.columns if name in df.columns]
-    # Nulls are equal inside a struct.
-    key = F.struct(*identifiers(shared))
-    rows, keys = df.withColumn("_key", key), keys.withColumn("_key", key).drop(*shared)
-    if key_bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(keys), "_key", how).drop("_key")
-
-    largest = rows.groupBy("_key").count().orderBy(F.desc("count")).limit(HOT_KEYS)
-    hot = checkpointed(largest.select("_key", F.least("count", F.lit(SALTS)).alias("_salts")))
+    if key_bytes <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
+        return _null_safe_join(df, F.broadcast(keys), shared, how)
+
+    sizes = df.groupBy(*identifiers(shared)).agg(F.count("*").alias("_salts"))
+    largest = sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(HOT_KEYS)
+    hot = F.broadcast(checkpointed(largest.withColumn("_salts", F.least("_salts", F.lit(SALTS)))))
     salts = F.coalesce("_salts", F.lit(1))
-    rows, keys = (side.join(F.broadcast(hot), "_key", "left") for side in (rows, keys))
+    rows, keys = (_null_safe_join(side, hot, shared, "left") for side in (df, keys))
     rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*identifiers(spread_by)), salts))
-    keys = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.join(keys.hint("merge"), ["_key", "_salt"], how).drop("_key", "_salt", "_salts")
+    keys = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return _null_safe_join(rows, keys, [*shared, "_salt"], how).drop("_salt", "_salts")
