@@ -120,9 +120,7 @@ def hamming_links(values: DataFrame, radius: int, tree_size: int = TREE_SIZE) ->
     Args:
         values: Distinct numbers in a column ``value``, stored, since they are read repeatedly.
     """
-    schema = (
-        "shard long, piece long, values array<long>, parents array<int>, edges array<tinyint>"
-    )
+    schema = "shard long, piece long, values array<long>, parents array<int>, edges array<tinyint>"
     trees = checkpointed(_pieces(values, radius, tree_size).mapInArrow(_grow_trees, schema))
     size = trees.agg(F.sum(F.size("values") * NODE_BYTES + TREE_BYTES)).first()[0] or 0
     probes = trees.selectExpr(

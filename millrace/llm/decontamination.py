@@ -141,7 +141,8 @@ class Decontaminator:
         items = items.select("key", F.explode("item_ids").alias("item_id"))
         facts = _newly_covered(found).unionByName(items, allowMissingColumns=True)
         totals = facts.groupBy("key").agg(
-            F.sum("covered").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+            F.sum("covered").alias("n_hit"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
         n_words = F.size(words_between(text_of(self.text_column), SEPARATORS)).cast("long")
         rows = packed(docs, key=self._key(), n_words=n_words)
@@ -177,7 +178,8 @@ class Decontaminator:
             _starts(length), lambda at: F.concat_ws(" ", F.slice("words", at, length))
         )
         items = items.select("item_id", F.explode(passages).alias("passage"))
-        return checkpointed(items.groupBy("passage").agg(F.collect_set("item_id").alias("item_ids")))
+        item_ids = F.collect_set("item_id").alias("item_ids")
+        return checkpointed(items.groupBy("passage").agg(item_ids))
 
     def _occurrences(self, docs: DataFrame, passages: DataFrame) -> DataFrame:
         """``key``, ``start``, ``length`` and ``passage`` of each occurrence, once."""

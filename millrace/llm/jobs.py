@@ -27,6 +27,7 @@ BENCHMARK = Table("benchmark")
 
 NEAR_DUPLICATES = NearDuplicates(shingle_words=4, max_distance=4)
 MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_rate=2)
+LANGUAGE_THRESHOLD = 0.3
 QUALITY_THRESHOLD = 0.3
 PASSAGE_WORDS = 10
 REVISIT_BYTES = 1000
@@ -66,7 +67,8 @@ def near_duplicate_groups(spark: SparkSession, data: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule. Without a rule it is allowed."""
-    judged = judge_urls(PAGES.read(spark, data).select("page_id", "url"), url_rules(spark, URL_RULES))
+    pages = PAGES.read(spark, data).select("page_id", "url")
+    judged = judge_urls(pages, url_rules(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -30,6 +30,8 @@ TEXTS_AT_ONCE = 64
 NGRAMS_AT_ONCE = 2**14
 PREFERRED_LANDMARK_BYTES = 4096
 SHARPNESS_CHOICES = np.geomspace(2, 32, 17)
+# A text in a learned language has a response near 1. Below this it resembles none of them.
+FAINT_RESPONSE = 0.15
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -99,18 +101,21 @@ class LanguageIdentifier:
 
     Attributes:
         coefficients: One row per landmark and one column per language.
+        sharpness: The factor that makes a softmax of the responses fit best.
     """
 
     languages: tuple[str, ...] = ()
     kernel: SpectrumKernel | None = None
     coefficients: np.ndarray | None = None
+    sharpness: float = 1.0
 
     def identify(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``lang_pred`` and its probability ``score``, from the whole text alone.
 
         A text that is null or has no letter gets "und" and 0, as does every text if no language
-        was learned. Of tied languages the first by name wins. Repeated rows are each answered, and
-        the new columns replace any of the same name. Nothing is shuffled.
+        was learned. One in a foreign script scores near 0. Of tied languages the first by name
+        wins. Repeated rows are each answered, and the new columns replace any of the same name.
+        Nothing is shuffled.
         """
         guessed = packed(docs, guess=self._guess(text_column)).select("row", "guess.*")
         return unpacked(guessed, "lang_pred", "score")
@@ -130,7 +135,7 @@ class LanguageIdentifier:
     def _guess(self, text_column: str) -> Column:
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        predict = partial(_predict, self.languages, self.kernel, self.coefficients)
+        predict = partial(_predict, self.languages, self.kernel, self.coefficients, self.sharpness)
         return map_texts(predict, "lang_pred string, score double", text_of(text_column))
 
 
@@ -138,12 +143,16 @@ def _predict(
     languages: Sequence[str],
     kernel: SpectrumKernel,
     coefficients: np.ndarray,
+    sharpness: float,
     texts: Iterable[bytes],
 ) -> Iterator[tuple[str, float]]:
     for batch in batched(texts, TEXTS_AT_ONCE):
-        for text, chances in zip(batch, _softmax(kernel.block(batch) @ coefficients)):
+        responses = kernel.block(batch) @ coefficients
+        familiarity = np.clip(responses.max(axis=1) / FAINT_RESPONSE, 0, 1)
+        scores = _softmax(sharpness * responses).max(axis=1) * familiarity
+        for text, best, score in zip(batch, responses.argmax(axis=1), scores):
             if any(map(str.isalpha, text.decode(errors="replace"))):
-                yield languages[chances.argmax()], chances.max()
+                yield languages[best], score
             else:
                 yield UNDETERMINED, 0.0
 
@@ -179,8 +188,8 @@ def fit_language_identifier(
     kernels = examples["kernels"].combine_chunks().flatten().to_numpy().reshape(len(examples), -1)
     languages, labels = np.unique(examples["label"].to_numpy(), return_inverse=True)
     among_landmarks = np.array(list(kernel.rows(landmark_texts)))
-    coefficients = _solve(kernels, among_landmarks, np.eye(len(languages))[labels], ridge)
-    return LanguageIdentifier(tuple(languages), kernel, coefficients)
+    solution = _solve(kernels, among_landmarks, np.eye(len(languages))[labels], ridge)
+    return LanguageIdentifier(tuple(languages), kernel, *solution)
 
 
 def _balanced_sample(labelled: DataFrame, size: int, seed: int) -> DataFrame:
@@ -209,8 +218,8 @@ def _landmark_texts(sample: DataFrame, count: int) -> list[bytes]:
 
 def _solve(
     kernels: np.ndarray, among_landmarks: np.ndarray, targets: np.ndarray, ridge: float
-) -> np.ndarray:
-    """Ridge coefficients of the landmarks, scaled so that a softmax of the responses fits best."""
+) -> tuple[np.ndarray, float]:
+    """The ridge coefficients of the landmarks, and the sharpness."""
     spectrum, basis = np.linalg.eigh(among_landmarks)
     solid = spectrum > 1e-8 * spectrum.max()
     whitening = basis[:, solid] / np.sqrt(spectrum[solid])
@@ -225,4 +234,4 @@ def _solve(
     def likelihood(sharpness: float) -> float:
         return np.log((_softmax(sharpness * responses) * targets).sum(axis=1)).sum()
 
-    return whitening @ weights * max(SHARPNESS_CHOICES, key=likelihood)
+    return whitening @ weights, max(SHARPNESS_CHOICES, key=likelihood)

@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
-from functools import lru_cache
 from itertools import chain, groupby
 from typing import NamedTuple
 
@@ -25,21 +24,20 @@ from millrace.llm.license_templates import Template, standard_templates
 
 # How the words begin of which a notice has one at least.
 CUES = (
-    "licens", "licenc", "unlicens", "rights", "permission", "redistribut", "unencumbered",
-    "commons", "apache", "bsd", "cc", "gpl", "lgpl", "agpl", "mpl",
+    *("licens", "licenc", "unlicens", "rights", "permission", "redistribut", "unencumbered"),
+    *("commons", "apache", "bsd", "cc", "gpl", "lgpl", "agpl", "mpl"),
 )
 # Words that change what a notice grants if they are added to it, besides numbers.
 NEGATIONS = frozenset({"not", "no", "non", "never", "neither", "nor", "except"})
 QUALIFIERS = frozenset(
-    {"lesser", "library", "affero", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike"}
+    "lesser library affero nc nd sa noncommercial noderivatives sharealike".split()
 )
 SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
-WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
-LINE = re.compile(r"[^\r\n]+")
-# A line continues a notice if the templates know this share of its words.
-FAMILIAR_SHARE = 0.6
+# A number, a run of letters, or the "v" before a number, as in "GPLv2".
+WORD = re.compile(r"\d+(?:\.\d+)*|(?:(?![vV]\d)[^\W\d_])++|[vV]")
+# What disowns a notice by standing before it, within so many characters.
+DENIAL, DENIAL_REACH = re.compile(r"(?i)\b(?:not|never|no longer)\s+(?:\w+\s+)?\Z"), 40
 COMPRESSION_LEVEL = 6
-CACHED_BLOCKS = 1024
 NOTICES = (
     "array<struct<license: string, start: long, end: long, bytes_saved: int, "
     "missing: array<string>, added: array<string>>>"
@@ -82,6 +80,8 @@ class Wording:
 
     def confirm(self, block: Words, bytes_saved: int) -> Notice | None:
         """Where the block has this wording, if it differs in few words and none that matters."""
+        if not self.terms.issubset(block):
+            return None
         anchor = SequenceMatcher(None, self.words, block, autojunk=False).find_longest_match()
         first = max(anchor.b - anchor.a - self.slack, 0)
         stretch = block[first : anchor.b - anchor.a + len(self.words) + self.slack]
@@ -97,14 +97,14 @@ class Wording:
         changed = (
             max(len(missing), len(added)) > self.slack
             or self.terms.intersection(missing)
-            or NEGATIONS.intersection([*missing, *added, *block[max(start - 2, 0) : start]])
+            or NEGATIONS.intersection(missing + added)
             or any(word in QUALIFIERS or word[0].isdigit() for word in added)
         )
         return None if changed else Notice(self.license, start, end, bytes_saved, missing, added)
 
 
 class Scanner:
-    """Finds the notices in one text after another. Blocks that come again are judged once."""
+    """Finds the notices in one text after another."""
 
     def __init__(self, templates: Sequence[Template], cues: Words, winners: int, tolerance: float):
         self.wordings = [Wording(template, tolerance) for template in templates]
@@ -112,21 +112,23 @@ class Scanner:
         self.reach = max(len(wording.words) + wording.slack for wording in self.wordings)
         self.cues, self.winners = cues, winners
         self.plain = zstandard.ZstdCompressor(COMPRESSION_LEVEL)
-        self.best_notice = lru_cache(CACHED_BLOCKS)(self._best_notice)
 
     def scan(self, text: str) -> list[Notice]:
         """The notices of a text in order, with their places in characters."""
-        found = []
-        for matches in self._passages(text):
-            for notice in self._notices(tuple(_normal(match[0]) for match in matches)):
-                start, end = matches[notice.start].start(), matches[notice.end - 1].end()
+        matches, found = list(WORD.finditer(text)), []
+        for notice in self._notices(tuple(_normal(match[0]) for match in matches)):
+            start, end = matches[notice.start].start(), matches[notice.end - 1].end()
+            if not DENIAL.search(text, max(start - DENIAL_REACH, 0), start):
                 found.append(notice._replace(start=start, end=end))
         return sorted(found, key=lambda notice: notice.start)
 
     def ranked(self, block: Words) -> list[tuple[int, Wording]]:
         """The bytes that each template saves in compressing a block, the most first."""
+        # Words that no template has can save nothing, and would only add noise to the sizes.
+        runs = groupby(block, self.vocabulary.__contains__)
+        known = " ".join(" ".join(words) if familiar else "*" for familiar, words in runs)
         # The compressor looks for no match in the last bytes, so the block is padded.
-        data = f" {' '.join(block)} ".encode() + bytes(range(16))
+        data = f" {known} ".encode() + bytes(32)
         alone = len(self.plain.compress(data))
         savings = ((alone - len(w.compressor.compress(data)), w) for w in self.wordings)
         return sorted(savings, key=lambda saving: -saving[0])
@@ -134,25 +136,13 @@ class Scanner:
     def _has_cue(self, words: Iterable[str]) -> bool:
         return any(word.startswith(self.cues) for word in words)
 
-    def _passages(self, text: str) -> Iterator[list[re.Match]]:
-        """The words of each run of lines that have a cue or read like the templates."""
-
-        def is_legal(line: re.Match) -> bool:
-            words = words_of(line[0])
-            familiar = sum(map(self.vocabulary.__contains__, words))
-            return familiar >= FAMILIAR_SHARE * len(words) or self._has_cue(words)
-
-        for legal, lines in groupby(LINE.finditer(text), is_legal):
-            if legal:
-                yield [word for line in lines for word in WORD.finditer(text, *line.span())]
-
     def _notices(self, words: Words) -> Iterator[Notice]:
-        """Search a passage in overlapping blocks, and go on to either side of what is found."""
+        """Search the overlapping blocks that have a cue, and go on to either side of a find."""
         pending = [(0, len(words))]
         while pending:
             start, end = pending.pop()
             block = words[start : min(end, start + 3 * self.reach)]
-            notice = self.best_notice(block) if self._has_cue(block) else None
+            notice = self._best_notice(block) if self._has_cue(block) else None
             is_last = start + len(block) == end
             if notice and (is_last or notice.start < 2 * self.reach):
                 yield notice._replace(start=start + notice.start, end=start + notice.end)

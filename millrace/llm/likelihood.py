@@ -151,7 +151,8 @@ class LanguageModel:
         words = rows.select("row", F.explode("rare").alias("word"))
         seen = join_keys(words, self.counts, "inner", ["row"], key_bytes=self.counts_bytes)
         seen = seen.groupBy("row").agg(
-            F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_shares")
+            F.count("*").alias("rare_known"),
+            F.sum(F.log10(F.col("count") + 1)).alias("rare_shares"),
         )
         rows = rows.withColumn("rare", F.size("rare")).join(seen, "row", "left")
         rows = rows.fillna(0, ["rare_known", "rare_shares"])

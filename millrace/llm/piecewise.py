@@ -105,7 +105,9 @@ def likeness(left: Column, right: Column) -> Column:
     return map_texts(partial(map, compare), "double", left, right)
 
 
-def compare_versions(docs: DataFrame, others: Iterable[str], text_column: str = "text") -> DataFrame:
+def compare_versions(
+    docs: DataFrame, others: Iterable[str], text_column: str = "text"
+) -> DataFrame:
     """Compare each row's text with other versions of it, which stand in other columns.
 
     Adds ``fingerprint``, and for each other column ``<name>_fingerprint`` and ``near_<name>``, the

@@ -97,17 +97,19 @@ def isotonic_curve(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class CalibratedRidge:
-    """A regression around the base rate, and the curve from its responses to chances."""
+    """A regression, and the curve from its responses to chances.
+
+    It has no intercept, so a text that is unlike all examples is not taken for good.
+    """
 
     features: FourierFeatures
     weights: np.ndarray
-    base_rate: float
     curve: tuple[np.ndarray, np.ndarray]
 
     def __call__(self, texts: Iterable[bytes]) -> Iterator[float]:
         for batch in batched(map(statistics, texts), TEXTS_AT_ONCE):
             points = np.array(batch)
-            responses = self.base_rate + self.features(points) @ self.weights
+            responses = self.features(points) @ self.weights
             yield from np.interp(responses, *self.curve).clip(0, 1) * points.any(axis=1)
 
 
@@ -142,7 +144,7 @@ def fit_quality_classifier(
     labels: DataFrame,
     max_examples: int = 200_000,
     waves: int = 256,
-    kernel_width: float = 6.0,
+    kernel_width: float = 8.0,
     ridge: float = 0.05,
     seed: int = 0,
     id_column: str = "doc_id",
@@ -170,19 +172,17 @@ def fit_quality_classifier(
     examples = checkpointed(examples.select("label", point.alias("point")))
 
     deviations = (F.stddev_pop(F.col("point")[index]) for index in range(STATISTICS))
-    base_rate, *spreads = examples.agg(F.avg("label"), *deviations).first()
+    count, *spreads = examples.agg(F.count("*"), *deviations).first()
     # A statistic that hardly varies among the examples must not make all other texts strangers.
     widths = kernel_width * np.array([max(spread or 0, 0.05) for spread in spreads])
     features = FourierFeatures.draw(widths, waves, seed)
-    if base_rate is None:
+    if not count:
         flat = np.zeros(1), np.full(1, 0.5)
-        return QualityClassifier(CalibratedRidge(features, np.zeros(waves), 0.5, flat))
-    return QualityClassifier(_fit(examples, features, base_rate, ridge))
+        return QualityClassifier(CalibratedRidge(features, np.zeros(waves), flat))
+    return QualityClassifier(_fit(examples, features, ridge))
 
 
-def _fit(
-    examples: DataFrame, features: FourierFeatures, base_rate: float, ridge: float
-) -> CalibratedRidge:
+def _fit(examples: DataFrame, features: FourierFeatures, ridge: float) -> CalibratedRidge:
     waves = len(features.phases)
 
     def designs(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -192,7 +192,7 @@ def _fit(
 
     def normal_equations(batches: Batches) -> Iterator[np.ndarray]:
         for design, labels in designs(batches):
-            yield design.T @ np.column_stack([design, labels - base_rate])
+            yield design.T @ np.column_stack([design, labels])
 
     equations = summed(examples, normal_equations, (waves, waves + 1))
     inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(waves))
@@ -202,11 +202,10 @@ def _fit(
         for design, labels in designs(batches):
             # Each example's response as if it had been left out, which the model has not fitted.
             leverage = ((design @ inverse) * design).sum(axis=1)
-            left_out = (design @ weights - leverage * (labels - base_rate)) / (1 - leverage)
-            responses = base_rate + left_out
+            responses = (design @ weights - leverage * labels) / (1 - leverage)
             step = np.searchsorted(RESPONSE_STEPS[:-1], responses)
             sums = (np.bincount(step, x, len(RESPONSE_STEPS)) for x in (None, responses, labels))
             yield np.column_stack(list(sums))
 
     steps = summed(examples, response_steps, (len(RESPONSE_STEPS), 3))
-    return CalibratedRidge(features, weights, base_rate, isotonic_curve(steps))
+    return CalibratedRidge(features, weights, isotonic_curve(steps))

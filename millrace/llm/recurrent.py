@@ -161,8 +161,8 @@ class Network:
 
         gradient.to_class[:] = class_errors @ outputs
         gradient.to_member[:] = [member_errors[:, run] @ grouped[run] for run in runs]
-        errors = np.empty_like(outputs)
-        errors[order] = np.vstack([member_errors[:, r].T @ w for w, r in zip(layers.to_member, runs)])
+        errors, by_class = np.empty_like(outputs), zip(layers.to_member, runs)
+        errors[order] = np.vstack([member_errors[:, run].T @ weights for weights, run in by_class])
         return scores, errors + class_errors.T @ layers.to_class
 
     def _propagate(self, trace: Trace, errors: np.ndarray, gradient: Layers) -> None:

@@ -85,7 +85,7 @@ def _rule_shapes(rules: DataFrame) -> tuple[list[int], list[int]]:
 
 def _expression(labels: Column, length: Column) -> Column:
     """The last labels of the host with the first characters of the path."""
-    suffix = F.call_function("substring_index", F.col("host"), F.lit("."), labels)
+    suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -labels)
     return F.struct(suffix.alias("host"), F.left("path", length).alias("path"))
 
 
