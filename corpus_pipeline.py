@@ -16,12 +16,12 @@ from millrace.session import shared_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents for which no learned language is likelier than all others together.
+    """Drop the documents in which none of the learned languages is recognized.
 
     Null texts and those without a letter go. A null ``lang`` or id does not matter, and repeated
     rows share their fate. If no document has a ``lang`` to learn from, none is recognized.
     """
-    return jobs.language_identifier(docs).keep(docs)
+    return jobs.language_identifier(docs).keep(docs, min_score=jobs.LANGUAGE_THRESHOLD)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
