@@ -89,15 +89,16 @@ def _run_job(arguments: argparse.Namespace) -> None:
     if "run" in parameters:
         options["run"] = run
     result = job(run.spark, arguments.input, **options)
+    if run.refusal:
+        raise run.refusal
     if not arguments.no_result:
         run.store("result", result)
     _report(run)
 
 
 def _run_flow(arguments: argparse.Namespace) -> None:
-    flow = Flow.load(arguments.file)
     run = Run(build_session(), arguments.output, arguments.resume)
-    flow.run(run, arguments.input)
+    Flow.load(arguments.file).run(run, arguments.input)
     _report(run)
 
 

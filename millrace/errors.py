@@ -20,5 +20,9 @@ class LengthMismatchError(MillraceError):
     """Inputs that are merged by position differ in length."""
 
 
+class TiedOrderError(MillraceError):
+    """Rows that need a position agree in all the columns that order them."""
+
+
 class ReconciliationError(MillraceError):
     """Stored outputs that must agree do not."""

@@ -17,6 +17,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_own = False
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -35,6 +36,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at()))
 
+    def texts(self) -> list[str]:
+        """The contents of the files directly inside, which must be small, in order of name."""
+        return [self.read_text(name) for name in self.names() if self._fs.isFile(self._at(name))]
+
     def read_text(self, name: str) -> str | None:
         """The content of a small file; ``None`` if there is no such file."""
         if not self._fs.exists(self._at(name)):
@@ -58,18 +63,21 @@ class Folder:
 
     @contextmanager
     def new_subfolder(self, prefix: str, keep: bool) -> Iterator[Folder]:
-        """A uniquely named subfolder that is removed if the block fails, or unless ``keep``.
-
-        This is the only place where the library removes anything.
-        """
-        name = f"{prefix}-{uuid.uuid4().hex[:12]}"
-        succeeded = False
+        """A uniquely named subfolder that is removed if the block fails, or unless ``keep``."""
+        subfolder, succeeded = self / f"{prefix}-{uuid.uuid4().hex[:12]}", False
+        subfolder._is_own = True
         try:
-            yield self / name
+            yield subfolder
             succeeded = True
         finally:
             if not (succeeded and keep):
-                self._fs.delete(self._at(name), True)
+                subfolder.remove()
+
+    def remove(self) -> None:
+        """Remove a folder that ``new_subfolder`` made. No other can be removed."""
+        if not self._is_own:
+            raise PermissionError(f"{self.path} was not made by this run")
+        self._fs.delete(self._at(), True)
 
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,7 +1,8 @@
 """Aggregate functions for ``aggregate_records``.
 
 All of them skip null and absent values, and all fold partially on each task before the shuffle,
-so a group that holds most of the rows sends one row per task.
+so a group that holds most of the rows sends one row per task. None of them rounds its argument;
+to have it rounded, cast it, as in ``total(to_decimal("price"))``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
-from millrace.functions import casts, decimals
+from millrace.functions import casts, decimals, jsontext
 from millrace.functions.records import Expression, Operand, applied
 from millrace.functions.sqltext import first_of, named_struct, when
 from millrace.functions.values import LONG, NULL, STRING, VARIANT, Scope, Value, problem
@@ -72,21 +73,20 @@ def _sum(group: Group, value: Value) -> Value:
 
 def total(operand: Operand) -> Aggregate:
     """The exact sum, with numeric strings as numbers; 0 without values."""
-    return Aggregate(applied(casts.as_decimal, operand), _sum)
+    return Aggregate(applied(casts.as_exact, operand), _sum)
 
 
 def mean(operand: Operand) -> Aggregate:
     """The mean, rounded half away from zero to ten places; null without values."""
 
     def fold(group: Group, value: Value) -> Value:
-        summed, terms = _sum(group, value), group.aggregate(f"count({value.sql})")
-        dtype = decimals.quotient_type(value.dtype)
-        return Value(decimals.quotient(summed.sql, terms, dtype), dtype, summed.error)
+        terms = group.aggregate(f"count({value.sql})")
+        return decimals.mean(_sum(group, value), terms, value.dtype)
 
-    return Aggregate(applied(casts.as_decimal, operand), fold)
+    return Aggregate(applied(casts.as_exact, operand), fold)
 
 
-_BY_KIND = T.StructType().add("number", decimals.DEFAULT_DECIMAL).add("text", STRING)
+_BY_KIND = T.StructType().add("number", T.StructType()).add("text", STRING)
 
 
 def _orderable(scope: Scope, value: Value) -> Value:
@@ -97,11 +97,12 @@ def _orderable(scope: Scope, value: Value) -> Value:
     error = first_of(value.error, failure)
     if not value.is_variant:
         return replace(NULL, error=error)
-    written = Value(casts.unless_text(value), STRING)
-    number = casts.as_decimal(scope, written, _BY_KIND["number"].dataType).sql
+    key = scope.let(casts.number_key(scope, value))
+    keyed = named_struct({"key": key, "written": casts.unless_text(value)})
+    number = when(f"{key} IS NOT NULL", keyed)
     text = scope.let(casts.if_text(value))
     split = named_struct({"number": number, "text": text})
-    known = when(f"{number} IS NOT NULL OR {text} IS NOT NULL", split)
+    known = when(f"{key} IS NOT NULL OR {text} IS NOT NULL", split)
     return scope.settle(Value(known, _BY_KIND, error))
 
 
@@ -112,7 +113,8 @@ def _extreme(function: str, operand: Operand) -> Aggregate:
         number = group.aggregate(f"{function}({value.sql}.number)")
         text = group.aggregate(f"{function}({value.sql}.text)")
         mixed = f"({number} IS NOT NULL AND {text} IS NOT NULL)"
-        result = f"coalesce(CAST({number} AS VARIANT), CAST({text} AS VARIANT))"
+        written = jsontext.mark_wide_numbers(f"{number}.written")
+        result = f"coalesce(parse_json({written}), CAST({text} AS VARIANT))"
         error = when(mixed, problem("cast", "numbers and strings do not compare"))
         return Value(when(f"NOT {mixed}", result), VARIANT, error)
 

@@ -13,8 +13,14 @@ from functools import partial
 from pyspark.sql import types as T
 
 from millrace.errors import DefinitionError
-from millrace.functions import times
-from millrace.functions.decimals import DEFAULT_DECIMAL, MAX_DIGITS, whole_digits
+from millrace.functions import jsontext, times
+from millrace.functions.decimals import (
+    DEFAULT_DECIMAL,
+    MAX_DIGITS,
+    WIDE_DECIMAL,
+    Digits,
+    whole_digits,
+)
 from millrace.functions.sqltext import first_of, quoted, when
 from millrace.functions.values import (
     BOOLEAN,
@@ -46,7 +52,7 @@ _INTEGER_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType:
 
 def _checked(scope: Scope, source: Value, sql: str, dtype: T.DataType, target: str) -> Value:
     """A conversion that fails wherever it turns a value into null."""
-    failure = problem("cast", f"expected {target}", as_string(scope, source).sql)
+    failure = problem("cast", f"expected {target}", _scalar_text(scope, source))
     return scope.settle(Value(sql, dtype, first_of(source.error, failure), source.absent))
 
 
@@ -62,9 +68,17 @@ def _infallible(source: Value, sql: str, dtype: T.DataType) -> Value:
     return Value(sql, dtype, source.error, source.absent)
 
 
+def _scalar_text(scope: Scope, value: Value) -> str:
+    """The text of a scalar in one expression. That of a list or object serves only for messages."""
+    if value.is_variant:
+        return f"replace({value.read('string')}, '{jsontext.MARK}')"
+    if isinstance(value.dtype, CONTAINERS):
+        return f"to_json({value.sql})"
+    return as_string(scope, value).sql
+
+
 def _text(scope: Scope, value: Value) -> Value:
-    text = as_string(scope, value)
-    return replace(text, sql=scope.let(text.sql))
+    return _infallible(value, scope.let(_scalar_text(scope, value)), STRING)
 
 
 def _parse_decimal(text: str, dtype: T.DecimalType) -> str:
@@ -83,9 +97,9 @@ def as_string(scope: Scope, value: Value) -> Value:
     if isinstance(value.dtype, T.StringType):
         return value
     if value.is_variant:
-        sql = value.read("string")
+        sql = jsontext.as_written(scope.let(value.read("string")))
     elif isinstance(value.dtype, CONTAINERS):
-        sql = f"to_json({value.sql})"
+        sql = jsontext.as_written(scope.let(f"to_json({value.sql})"))
     elif isinstance(value.dtype, TEMPORAL):
         sql = when(value.present, times.iso_text(as_timestamp(scope, value).sql))
     else:
@@ -142,6 +156,26 @@ def as_decimal(scope: Scope, value: Value, dtype: T.DecimalType | None = None) -
     return _checked(scope, value, sql, dtype, "DECIMAL")
 
 
+def as_numeral(scope: Scope, value: Value) -> Value:
+    """The text of a number or numeric text, with every digit."""
+    if not isinstance(value.dtype, (T.NumericType, *_TEXTUAL)):
+        return _refused(scope, value, STRING, "a number")
+    text = _text(scope, value)
+    return _checked(scope, text, when(f"{text.sql} RLIKE {NUMBER}", text.sql), STRING, "a number")
+
+
+def as_exact(scope: Scope, value: Value) -> Value:
+    """A number or numeric text as a decimal, never rounded.
+
+    Decimals and integers keep their own digits, and the rest must fit DECIMAL(38, 18).
+    """
+    if isinstance(value.dtype, (T.DecimalType, T.IntegralType)):
+        return as_decimal(scope, value)
+    numeral = as_numeral(scope, value)
+    sql = Digits.of(scope, numeral.sql).exactly(WIDE_DECIMAL)
+    return _checked(scope, numeral, sql, WIDE_DECIMAL, "at most 20 whole digits and 18 places")
+
+
 def as_float(scope: Scope, value: Value) -> Value:
     """A number or numeric text as a finite double."""
     if isinstance(value.dtype, _TEXTUAL):
@@ -215,12 +249,20 @@ def as_variant(scope: Scope, value: Value) -> Value:
 
 def if_text(value: Value) -> str:
     """The content of a variant that is a JSON string; null for every other kind."""
-    return f"CAST({value.read('binary')} AS STRING)"
+    content = f"CAST({value.read('binary')} AS STRING)"
+    return when(f"NOT startswith({content}, '{jsontext.MARK}')", content)
 
 
 def unless_text(value: Value) -> str:
-    """The JSON text of a variant that is no string, such as ``12.5`` or ``true``."""
-    return when(f"{value.read('binary')} IS NULL", value.read("string"))
+    """The text of a variant that is no string, such as ``12.5`` or ``true``."""
+    marked = f"startswith(CAST({value.read('binary')} AS STRING), '{jsontext.MARK}')"
+    return when(f"{marked} IS NOT FALSE", f"replace({value.read('string')}, '{jsontext.MARK}')")
+
+
+def number_key(scope: Scope, value: Value) -> str:
+    """A key that compares true numbers by their exact values; null for anything else."""
+    written = Value(unless_text(value), STRING) if value.is_variant else value
+    return Digits.of(scope, as_numeral(scope, written).sql).sort_key
 
 
 CASTS: dict[str, Conversion] = {

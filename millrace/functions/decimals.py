@@ -1,18 +1,70 @@
-"""Exact decimal arithmetic within Spark's 38 digits."""
+"""Exact decimal arithmetic within Spark's 38 digits, and exact comparison at any size."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql.types import DecimalType
 
-from millrace.functions.sqltext import when
+from millrace.functions.sqltext import named_struct, when
+from millrace.functions.values import Scope, Value
 
 MAX_DIGITS = 38
 QUOTIENT_SCALE = 10
 
-# Numbers that arrive without a decimal type: four places, below 1e14 in size.
+# What the DECIMAL cast rounds to: four places, below 1e14 in size.
 DEFAULT_DECIMAL = DecimalType(18, 4)
+# What a number without a decimal type must fit, unrounded, to be calculated with.
+WIDE_DECIMAL = DecimalType(38, 18)
+
+# Beyond 38 digits Spark gives up decimal places, down to this many, before whole digits.
+PLACES_ALWAYS_KEPT = 6
 
-_FEWEST_PLACES_KEPT = 6
+
+@dataclass(frozen=True)
+class Digits:
+    """A number of any size as SQL: a sign, times its significant digits, times a power of ten.
+
+    Zero has the sign 0 and no digits. Null has null digits.
+    """
+
+    sign: str
+    digits: str
+    power: str
+
+    @classmethod
+    def of(cls, scope: Scope, number: str) -> Digits:
+        """Take apart a typed number or a valid numeric text."""
+        text = scope.let(f"lower(CAST({number} AS STRING))")
+        mantissa = f"trim(LEADING '+-' FROM substring_index({text}, 'e', 1))"
+        used = scope.let(f"trim(TRAILING '0' FROM replace({mantissa}, '.'))")
+        exponent = f"coalesce(try_cast(split_part({text}, 'e', 2) AS DOUBLE), 0)"
+        power = f"{exponent} + length(substring_index({mantissa}, '.', 1)) - length({used})"
+        return cls(
+            scope.let(f"IF({used} = '', 0, IF(startswith({text}, '-'), -1, 1))"),
+            scope.let(f"trim(LEADING '0' FROM {used})"),
+            scope.let(f"IF({used} = '', 0, {power})"),
+        )
+
+    @property
+    def sort_key(self) -> str:
+        """A value that compares as the number does."""
+        # Among negative numbers, greater digits and further digits both come earlier.
+        inverted = f"concat(translate({self.digits}, '0123456789', '9876543210'), ':')"
+        key = {
+            "sign": self.sign,
+            "size": f"{self.sign} * ({self.power} + length({self.digits})) + 0D",
+            "digits": f"IF({self.sign} < 0, {inverted}, {self.digits})",
+        }
+        return when(f"{self.digits} IS NOT NULL", named_struct(key))
+
+    def exactly(self, dtype: DecimalType, unit: str = "0") -> str:
+        """The number in a decimal type, counted in a power of ten; null if a digit would be lost."""
+        power = f"{self.power} - {unit}"
+        fits = f"{power} BETWEEN -{dtype.scale} AND {whole_digits(dtype)} - length({self.digits})"
+        sign = f"IF({self.sign} < 0, '-0', '0')"
+        text = f"concat({sign}, {self.digits}, 'E', CAST(try_cast({power} AS INT) AS STRING))"
+        return when(fits, f"try_cast({text} AS {dtype.simpleString()})")
 
 
 def whole_digits(dtype: DecimalType) -> int:
@@ -20,10 +72,7 @@ def whole_digits(dtype: DecimalType) -> int:
 
 
 def _bounded(digits: int, scale: int) -> DecimalType:
-    """Beyond 38 digits Spark gives up decimal places, down to six, before whole digits."""
-    if digits + scale <= MAX_DIGITS:
-        return DecimalType(digits + scale, scale)
-    return DecimalType(MAX_DIGITS, max(MAX_DIGITS - digits, min(scale, _FEWEST_PLACES_KEPT)))
+    return DecimalType(min(digits + scale, MAX_DIGITS), scale)
 
 
 def addition_type(left: DecimalType, right: DecimalType) -> DecimalType:
@@ -31,7 +80,35 @@ def addition_type(left: DecimalType, right: DecimalType) -> DecimalType:
 
 
 def product_type(left: DecimalType, right: DecimalType) -> DecimalType:
-    return _bounded(whole_digits(left) + whole_digits(right) + 1, left.scale + right.scale)
+    digits, scale = whole_digits(left) + whole_digits(right) + 1, left.scale + right.scale
+    most_places = max(MAX_DIGITS - digits, WIDE_DECIMAL.scale, left.scale, right.scale)
+    return _bounded(digits, min(scale, most_places))
+
+
+def spark_may_round(result: DecimalType) -> bool:
+    """Whether Spark's own arithmetic could give up places of a result of this type."""
+    return result.precision == MAX_DIGITS and result.scale > PLACES_ALWAYS_KEPT
+
+
+def in_common_units(scope: Scope, left: str, right: str) -> tuple[str, str, str]:
+    """Two numbers as whole multiples of one power of ten, and that power."""
+    first, second = Digits.of(scope, left), Digits.of(scope, right)
+    unit, whole = scope.let(f"least({first.power}, {second.power})"), DecimalType(MAX_DIGITS, 0)
+    return scope.let(first.exactly(whole, unit)), scope.let(second.exactly(whole, unit)), unit
+
+
+def calculate(scope: Scope, function: str, left: Value, right: Value, dtype: DecimalType) -> str:
+    """``try_add``, ``try_subtract`` or ``try_multiply``; null if the type lacks room for a digit."""
+    if not spark_may_round(dtype):
+        return f"try_cast({function}({left.sql}, {right.sql}) AS {dtype.simpleString()})"
+    if function == "try_multiply":
+        factors = [Digits.of(scope, factor.sql) for factor in (left, right)]
+        first, second = (f.exactly(DecimalType(MAX_DIGITS, 0), f.power) for f in factors)
+        unit = " + ".join(factor.power for factor in factors)
+    else:
+        first, second, unit = in_common_units(scope, left.sql, right.sql)
+    units, power = f"{function}({first}, {second})", f"CAST({unit} AS INT)"
+    return Digits.of(scope, f"concat(string({units}), 'E', string({power}))").exactly(dtype)
 
 
 def total_type(term: DecimalType) -> DecimalType:
@@ -53,6 +130,15 @@ def quotient(dividend: str, divisor: str, dtype: DecimalType) -> str:
     remainder = f"try_mod({dividend}, {divisor})"
     digits = min(whole_digits(dtype), MAX_DIGITS - places)
     whole = f"try_cast(try_divide({dividend} - {remainder}, {divisor}) AS DECIMAL({digits}, 0))"
-    units = f"CAST(({remainder} * {10**places}BD) DIV {divisor} AS DECIMAL({places}, 0))"
-    fraction = f"round({units} * 1E-{places}BD, {QUOTIENT_SCALE})"
+    units = f"try_multiply({remainder}, {10**places}BD) DIV {divisor}"
+    fraction = f"round(CAST({units} AS DECIMAL({places}, 0)) * 1E-{places}BD, {QUOTIENT_SCALE})"
     return when(f"{divisor} != 0", f"try_cast({whole} + {fraction} AS {dtype.simpleString()})")
+
+
+def mean(total: Value, count: str, term: DecimalType) -> Value:
+    """A sum divided by its number of terms, rounded once to ten places."""
+    dividend, dtype = total.sql, quotient_type(term)
+    if term.scale > QUOTIENT_SCALE + 1:
+        # Further places cannot change the result, and Spark would round them on the way.
+        dividend = f"({dividend} - {dividend} % 1E-{QUOTIENT_SCALE + 1}BD)"
+    return Value(quotient(dividend, count, dtype), dtype, total.error)

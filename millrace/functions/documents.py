@@ -8,8 +8,10 @@ single value counts as a list of one, and arithmetic is in doubles. Null means "
         {"id": text("OrderID"), "total": total(each(reach("Product"), number("Price") * 1.2))},
     )
 
-Inside ``each`` and ``where``, paths start at the element; ``root`` steps back out to the row.
+Inside ``each`` and ``where``, paths start at the element; ``outer`` and ``root`` step back out.
 Wherever a shape is expected, a string is a path, a dict builds an object and a list builds a list.
+
+The modules ``strings``, ``lists`` and ``objects`` hold further functions.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from dataclasses import replace
 from pyspark.sql import types as T
 
 from millrace.errors import DefinitionError
-from millrace.functions import casts, records, variants
+from millrace.functions import casts, jsontext, records, variants
 from millrace.functions.paths import Path, member
 from millrace.functions.records import Expression, Operand
 from millrace.functions.sqltext import first_of, named_struct, quoted, when
@@ -30,7 +32,6 @@ from millrace.functions.values import (
     INTEGER,
     STRING,
     VARIANT,
-    ElementScope,
     Scope,
     Value,
     for_each,
@@ -59,7 +60,8 @@ def shape(definition: ShapeLike) -> Expression:
     return records.or_null(definition) if isinstance(definition, str) else records.lit(definition)
 
 
-def _applied(function: Callable[..., Value], *operands: ShapeLike) -> Shape:
+def shaped(function: Callable[..., Value], *operands: ShapeLike) -> Shape:
+    """The shape that calls ``function(scope, *values)`` on the values of its operands."""
     return Shape(records.applied(function, *map(shape, operands)).resolve)
 
 
@@ -79,11 +81,17 @@ def root(operand: ShapeLike) -> Shape:
     return Shape(lambda scope: scope.root.settle(inner.resolve(scope.root)))
 
 
-def _unless_empty(items: str) -> str:
+def outer(operand: ShapeLike) -> Shape:
+    """Evaluate against what surrounds the element: the enclosing ``each``'s, or else the row."""
+    inner = shape(operand)
+    return Shape(lambda scope: scope.outer.settle(inner.resolve(scope.outer)))
+
+
+def unless_empty(items: str) -> str:
     return when(f"size({items}) > 0", items)
 
 
-def _sequence(scope: Scope, source: Value) -> Value:
+def as_sequence(scope: Scope, source: Value) -> Value:
     """A list as it is, any other value as a list of one."""
     if isinstance(source.dtype, T.ArrayType):
         return source
@@ -93,9 +101,14 @@ def _sequence(scope: Scope, source: Value) -> Value:
     return Value(sql, T.ArrayType(source.dtype), source.error)
 
 
+def held_list(scope: Scope, source: Value) -> Value:
+    """``as_sequence``, computed once however often it is mentioned."""
+    return replace(scope.settle(as_sequence(scope, source)), mapped=None)
+
+
 def _flattened(scope: Scope, source: Value, objects_only: bool) -> Value:
     """What a value stands for: the values inside it, through lists of any depth."""
-    items = _sequence(scope, source)
+    items = as_sequence(scope, source)
     while isinstance(items.dtype.elementType, T.ArrayType):
         items = Value(f"flatten(array_compact({items.sql}))", items.dtype.elementType)
     element = items.dtype.elementType
@@ -120,7 +133,7 @@ def _walk(path: str | None, objects_only: bool) -> Shape:
 
     def step(scope: Scope, parents: Value, key: str) -> Value:
         def children(inner: Scope, parent: Value) -> Value:
-            return _sequence(inner, replace(member(parent, key), error=None))
+            return as_sequence(inner, replace(member(parent, key), error=None))
 
         return for_each(scope, _flattened(scope, parents, objects_only=True), children)
 
@@ -129,7 +142,7 @@ def _walk(path: str | None, objects_only: bool) -> Shape:
         for key in keys[1:]:
             found = step(scope, found, key)
         found = _flattened(scope, found, objects_only)
-        return Value(_unless_empty(scope.let(found.sql)), found.dtype)
+        return Value(unless_empty(scope.let(found.sql)), found.dtype)
 
     return Shape(resolve)
 
@@ -152,33 +165,38 @@ def each(items: ShapeLike, element: ShapeLike) -> Shape:
     body = shape(element)
 
     def convert(scope: Scope, source: Value) -> Value:
-        return for_each(scope, _sequence(scope, source), lambda inner, _: body.resolve(inner))
+        return for_each(scope, as_sequence(scope, source), lambda inner, _: body.resolve(inner))
 
-    return _applied(convert, items)
+    return shaped(convert, items)
 
 
 def where(items: ShapeLike, condition: ShapeLike) -> Shape:
-    """The elements for which a condition is truthy; null if there are none."""
+    """The elements for which a condition is truthy; null if there are none.
+
+    If the condition fails on any element, so does the list.
+    """
     test = truthy(condition)
 
     def select(scope: Scope, source: Value) -> Value:
-        source = _sequence(scope, source)
-        inner = ElementScope(scope, source)
-        kept = scope.let(f"filter({source.sql}, {inner.function(test.resolve(inner).sql)})")
-        return Value(_unless_empty(kept), source.dtype, source.error)
+        source = held_list(scope, source)
+        verdicts = for_each(scope, source, lambda inner, _: test.resolve(inner))
+        pair = named_struct({"it": "_it", "kept": "_kept"})
+        pairs = f"zip_with({source.sql}, {verdicts.sql}, (_it, _kept) -> {pair})"
+        kept = scope.let(f"filter({pairs}, _pair -> _pair.kept).it")
+        return Value(unless_empty(kept), source.dtype, verdicts.error)
 
-    return _applied(select, items)
+    return shaped(select, items)
 
 
 def at(items: ShapeLike, index: int) -> Shape:
     """The element at an index from 0, or from the end if negative; null if out of range."""
 
     def pick(scope: Scope, source: Value) -> Value:
-        source = _sequence(scope, source)
+        source = as_sequence(scope, source)
         sql = f"try_element_at({source.sql}, {index + 1 if index >= 0 else index})"
         return Value(sql, source.dtype.elementType, source.error)
 
-    return _applied(pick, items)
+    return shaped(pick, items)
 
 
 def record(fields: Mapping[str, ShapeLike]) -> Shape:
@@ -192,7 +210,7 @@ def record(fields: Mapping[str, ShapeLike]) -> Shape:
         sql = named_struct({name: part.sql for name, part in named.items()})
         return guarded(sql, dtype, *named.values())
 
-    return _applied(build, *fields.values())
+    return shaped(build, *fields.values())
 
 
 def listing(*elements: ShapeLike) -> Shape:
@@ -205,20 +223,20 @@ def listing(*elements: ShapeLike) -> Shape:
         sql = f"array({', '.join(part.sql for part in parts)})"
         return guarded(sql, T.ArrayType(parts[0].dtype), *parts)
 
-    return _applied(build, *elements)
+    return shaped(build, *elements)
 
 
 def append(first: ShapeLike, *more: ShapeLike) -> Shape:
     """The elements of several lists in one list, which is empty if none of them matches."""
 
     def build(scope: Scope, *parts: Value) -> Value:
-        lists = [_sequence(scope, part) for part in parts]
+        lists = [as_sequence(scope, part) for part in parts]
         if any(items.dtype.elementType != lists[0].dtype.elementType for items in lists):
             lists = [for_each(scope, items, casts.as_variant) for items in lists]
         sql = f"concat({', '.join(f'coalesce({items.sql}, array())' for items in lists)})"
         return guarded(sql, lists[0].dtype, *lists)
 
-    return _applied(build, first, *more)
+    return shaped(build, first, *more)
 
 
 def or_empty(items: ShapeLike) -> Shape:
@@ -228,10 +246,10 @@ def or_empty(items: ShapeLike) -> Shape:
 
 def reverse(items: ShapeLike) -> Shape:
     def flip(scope: Scope, source: Value) -> Value:
-        source = _sequence(scope, source)
+        source = as_sequence(scope, source)
         return Value(f"reverse({source.sql})", source.dtype, source.error)
 
-    return _applied(flip, items)
+    return shaped(flip, items)
 
 
 def ancestors(key: str, limit: int) -> Shape:
@@ -253,17 +271,17 @@ def ancestors(key: str, limit: int) -> Shape:
         )
         return Value(when(f"size({chain}) <= {limit}", chain), T.ArrayType(VARIANT))
 
-    return _applied(follow, current())
+    return shaped(follow, current())
 
 
 def schemaless(operand: ShapeLike) -> Shape:
     """A value of any type as a variant, so that results of different shapes fit one column."""
-    return _applied(casts.as_variant, operand)
+    return shaped(casts.as_variant, operand)
 
 
 def text(operand: ShapeLike) -> Shape:
     """The text of a value; lists and objects as JSON."""
-    return _applied(casts.as_string, operand)
+    return shaped(casts.as_string, operand)
 
 
 def concat(first: ShapeLike, *more: ShapeLike) -> Shape:
@@ -275,12 +293,12 @@ def join(items: ShapeLike, separator: str = "") -> Shape:
     """The texts of the non-null elements with a separator between them."""
 
     def build(scope: Scope, source: Value) -> Value:
-        texts = _sequence(scope, source)
+        texts = as_sequence(scope, source)
         if texts.dtype.elementType != STRING:
             texts = for_each(scope, texts, casts.as_string)
         return Value(f"array_join({texts.sql}, {quoted(separator)})", STRING, texts.error)
 
-    return _applied(build, items)
+    return shaped(build, items)
 
 
 def _number(scope: Scope, source: Value) -> Value:
@@ -296,12 +314,22 @@ def _number(scope: Scope, source: Value) -> Value:
 
 def number(operand: ShapeLike) -> Shape:
     """A number as a double. Any other non-null value, a numeric string too, is an error."""
-    return _applied(_number, operand)
+    return shaped(_number, operand)
 
 
 def number_or_null(operand: ShapeLike) -> Shape:
     """A number as a double, and null for any other value."""
-    return Shape(records.or_null(number(operand)).resolve)
+    return or_null(number(operand))
+
+
+def to_number(operand: ShapeLike) -> Shape:
+    """A number or numeric string as a finite double. Any other non-null value is an error."""
+    return shaped(casts.as_float, operand)
+
+
+def or_null(operand: ShapeLike) -> Shape:
+    """The value, or null where it fails."""
+    return Shape(records.or_null(shape(operand)).resolve)
 
 
 def _arithmetic(symbol: str, left: ShapeLike, right: ShapeLike) -> Shape:
@@ -309,7 +337,7 @@ def _arithmetic(symbol: str, left: ShapeLike, right: ShapeLike) -> Shape:
         sql = f"try_divide({a.sql}, {b.sql})" if symbol == "/" else f"({a.sql} {symbol} {b.sql})"
         return Value(sql, DOUBLE, first_of(a.error, b.error))
 
-    return _applied(calculate, number(left), number(right))
+    return shaped(calculate, number(left), number(right))
 
 
 def add(left: ShapeLike, right: ShapeLike) -> Shape:
@@ -334,27 +362,27 @@ def round_even(operand: ShapeLike, places: int = 0) -> Shape:
     def rounded(scope: Scope, source: Value) -> Value:
         return Value(f"bround({source.sql}, {places})", DOUBLE, source.error)
 
-    return _applied(rounded, number(operand))
+    return shaped(rounded, number(operand))
 
 
 def count(items: ShapeLike) -> Shape:
     """The number of elements; 0 where nothing matches."""
 
     def size(scope: Scope, source: Value) -> Value:
-        source = _sequence(scope, source)
+        source = as_sequence(scope, source)
         return guarded(f"coalesce(array_size({source.sql}), 0)", INTEGER, source)
 
-    return _applied(size, items)
+    return shaped(size, items)
 
 
 def _fold(items: ShapeLike, fold: Callable[[str], str]) -> Shape:
     def apply(scope: Scope, source: Value) -> Value:
-        numbers = _sequence(scope, source)
+        numbers = as_sequence(scope, source)
         if numbers.dtype.elementType != DOUBLE:
             numbers = for_each(scope, numbers, _number)
         return Value(fold(scope.let(numbers.sql)), DOUBLE, numbers.error)
 
-    return _applied(apply, items)
+    return shaped(apply, items)
 
 
 def _sum(numbers: str) -> str:
@@ -384,8 +412,8 @@ def _truthy(scope: Scope, source: Value) -> Value:
         sql = f"array_contains({for_each(scope, source, _truthy).sql}, true)"
     elif source.is_variant:
         # What is left of the JSON text after taking out every falsy value and list punctuation.
-        falsy = quoted(r'\A(?:[\[\],]|""|\{\}|null|false|-?0(?:\.0)?(?![.\d]))*+\z')
-        sql = f"NOT to_json({source.sql}) RLIKE {falsy}"
+        falsy = quoted(r'\A(?:[\[\],]|""|\{\}|null|false|-?0[.0]*+(?:[eE][+-]?\d++)?)*+\z')
+        sql = f"NOT {jsontext.as_written(scope.let(f'to_json({source.sql})'))} RLIKE {falsy}"
     elif isinstance(source.dtype, T.StringType):
         sql = f"{source.sql} != ''"
     elif isinstance(source.dtype, T.NumericType):
@@ -397,7 +425,7 @@ def _truthy(scope: Scope, source: Value) -> Value:
 
 def truthy(operand: ShapeLike) -> Shape:
     """False for null, false, 0, '', an empty object and a list of only such values."""
-    return _applied(_truthy, operand)
+    return shaped(_truthy, operand)
 
 
 def falsy(operand: ShapeLike) -> Shape:
@@ -423,7 +451,7 @@ def choose(condition: ShapeLike, then: ShapeLike, otherwise: ShapeLike = None) -
         chosen = chosen and f"IF({test.sql}, {yes.error or 'NULL'}, {no.error or 'NULL'})"
         return Value(sql, yes.dtype, first_of(test.error, chosen))
 
-    return _applied(pick, truthy(condition), then, otherwise)
+    return shaped(pick, truthy(condition), then, otherwise)
 
 
 def first_truthy(first: ShapeLike, *more: ShapeLike) -> Shape:

@@ -9,6 +9,9 @@ An ordinary Spark ``Column`` can stand wherever an expression can.
 
 The null rules differ from those of SQL: two nulls are equal, a null on the left of ``&`` or ``|``
 makes the result null whatever stands on the right, and division by zero is null.
+
+No number is rounded unless a cast asks for it. Numbers compare exactly at any size. Arithmetic
+takes an uncast number as DECIMAL(38, 18), and an operand or result that does not fit is an error.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from millrace.functions.values import (
     INTEGER,
     NULL,
     STRING,
+    Conversion,
     Scope,
     Value,
     for_each,
@@ -179,6 +183,11 @@ def to_decimal(operand: Operand) -> Expression:
     return cast(operand, "DECIMAL")
 
 
+def exact(operand: Operand) -> Expression:
+    """A number or numeric text as a decimal with all of its digits, as arithmetic takes it."""
+    return applied(lambda scope, value: replace(casts.as_exact(scope, value), absent=None), operand)
+
+
 def to_boolean(operand: Operand) -> Expression:
     return cast(operand, "BOOLEAN")
 
@@ -243,35 +252,41 @@ def unify(scope: Scope, values: Sequence[Value]) -> list[Value]:
     return [casts.as_decimal(scope, value, dtype) for value in values]
 
 
-def _comparable(scope: Scope, value: Value, kind: object) -> str:
+def _comparable(scope: Scope, value: Value, kind: object, schemaless: bool) -> str:
     """A value in the form in which that kind is tested for equality; null if it is another kind."""
     if kind is T.VariantType:
-        return f"to_json({casts.as_variant(scope, value).sql})"
-    if kind is T.TimestampType and (value.is_variant or _kind(value) is kind):
+        number = value.is_variant and f"concat('#', to_json({casts.number_key(scope, value)}))"
+        return first_of(number, f"to_json({casts.as_variant(scope, value).sql})")
+    if not value.is_variant and _kind(value) is not kind:
+        return "NULL"
+    if kind is T.TimestampType:
         return casts.as_timestamp(scope, value).sql
+    if kind is T.NumericType and schemaless:
+        return casts.number_key(scope, value)
     if not value.is_variant:
-        return value.sql if _kind(value) is kind else "NULL"
+        return value.sql
     if kind is T.StringType:
         return casts.if_text(value)
     written = Value(casts.unless_text(value), STRING)
-    if kind is T.NumericType:
-        return casts.as_decimal(scope, written, T.DecimalType(38, 18)).sql
     return casts.as_boolean(scope, written).sql if kind is T.BooleanType else "NULL"
 
 
 def _is_in(scope: Scope, value: Value, *options: Value) -> Value:
+    schemaless = any(operand.is_variant for operand in (value, *options))
     by_kind: dict[object, list[str]] = {}
     for option in options:
         kind = _kind(value) if option.is_variant else _kind(option)
-        by_kind.setdefault(kind, []).append(_comparable(scope, option, kind))
+        by_kind.setdefault(kind, []).append(_comparable(scope, option, kind, schemaless))
     found = " OR ".join(
-        f"{_comparable(scope, value, kind)} IN ({', '.join(candidates)})"
+        f"{_comparable(scope, value, kind, schemaless)} IN ({', '.join(candidates)})"
         for kind, candidates in by_kind.items()
     )
     if T.VariantType in by_kind:
         found = f"{value.present} AND ({found})"
     result = guarded(f"coalesce({found or 'NULL'}, false)", BOOLEAN, value, *options)
-    return replace(result, holds=f"({found})") if found and not result.error else result
+    if result.error or not found:
+        return result
+    return replace(result, holds=f"({found})", undecided="false")
 
 
 def is_in(operand: Operand, *options: Operand) -> Expression:
@@ -283,7 +298,8 @@ def _equal(scope: Scope, left: Value, right: Value) -> Value:
     same = _is_in(scope, left, right)
     both_null = f"(NOT {right.present} AND NOT {left.present})"
     result = guarded(f"({same.sql} OR {both_null})", BOOLEAN, same)
-    return replace(result, holds=same.holds and f"({same.holds} OR {both_null})")
+    holds = same.holds and f"({same.holds} OR {both_null})"
+    return replace(result, holds=holds, undecided=same.undecided)
 
 
 def eq(left: Operand, right: Operand) -> Expression:
@@ -295,9 +311,11 @@ def ne(left: Operand, right: Operand) -> Expression:
     return not_(eq(left, right))
 
 
-def _numbers(scope: Scope, left: Value, right: Value) -> tuple[Value, Value, str | None]:
-    """Two operands as decimals, and their error. Beside a null, a non-number is no error."""
-    first, second = casts.as_decimal(scope, left), casts.as_decimal(scope, right)
+def _numbers(
+    scope: Scope, left: Value, right: Value, convert: Conversion = casts.as_exact
+) -> tuple[Value, Value, str | None]:
+    """Two operands as numbers, and their error. Beside a null, a non-number is no error."""
+    first, second = convert(scope, left), convert(scope, right)
     pairs = ((first, left), (second, right))
     failure = first_of(*(number.error for number, source in pairs if number.error != source.error))
     failure = failure and when(f"{left.present} AND {right.present}", failure)
@@ -315,11 +333,13 @@ def _comparison(symbol: str, left: Operand, right: Operand) -> Expression:
         if _kind(a) is _kind(b) is T.TimestampType:
             a, b = casts.as_timestamp(scope, a), casts.as_timestamp(scope, b)
         if _kind(a) is _kind(b) and _kind(a) in (T.StringType, T.NumericType, T.TimestampType):
-            return Value(f"({a.sql} {symbol} {b.sql})", BOOLEAN, first_of(a.error, b.error))
-        first, second, error = _numbers(scope, a, b)
+            error, undecided = first_of(a.error, b.error), f"({a.sql} IS NULL OR {b.sql} IS NULL)"
+            return Value(f"({a.sql} {symbol} {b.sql})", BOOLEAN, error, undecided=undecided)
+        *numerals, error = _numbers(scope, a, b, casts.as_numeral)
+        first, second = (decimals.Digits.of(scope, numeral.sql).sort_key for numeral in numerals)
         texts = _text_or_none(a), _text_or_none(b)
         as_text = f"{texts[0]} {symbol} {texts[1]}" if all(texts) else None
-        result = first_of(as_text, f"({first.sql} {symbol} {second.sql})")
+        result = first_of(as_text, f"({first} {symbol} {second})")
         return scope.settle(Value(result, BOOLEAN, error))
 
     return applied(compare, left, right)
@@ -342,18 +362,34 @@ def le(left: Operand, right: Operand) -> Expression:
     return _comparison("<=", left, right)
 
 
+def not_false(condition: Value) -> str:
+    """A predicate, fit for a scan, that keeps every row in which a condition is true or null."""
+    return f"({condition.holds or condition.sql} OR {_undecided(condition)})"
+
+
+def _undecided(*conditions: Value) -> str:
+    return " OR ".join(part.undecided or f"({part.sql} IS NULL)" for part in conditions)
+
+
 def _and(scope: Scope, left: Value, right: Value) -> Value:
     left, right = casts.as_boolean(scope, left), casts.as_boolean(scope, right)
     holds = f"({left.holds or left.sql} AND {right.holds or right.sql})"
+    undecided = f"({_undecided(left)} OR {left.holds or left.sql} AND {_undecided(right)})"
     left = scope.settle(left)
     error = first_of(left.error, right.error and when(left.sql, right.error))
-    return Value(f"IF({left.sql}, {right.sql}, {left.sql})", BOOLEAN, error, holds=holds)
+    result = f"IF({left.sql}, {right.sql}, {left.sql})"
+    return Value(result, BOOLEAN, error, holds=holds, undecided=undecided)
 
 
 def _or(scope: Scope, left: Value, right: Value) -> Value:
-    left, right = scope.settle(casts.as_boolean(scope, left)), casts.as_boolean(scope, right)
+    left, right = casts.as_boolean(scope, left), casts.as_boolean(scope, right)
+    reads_on = "true" if left.undecided == "false" else f"NOT {left.sql}"
+    holds = f"({left.holds or left.sql} OR {reads_on} AND {right.holds or right.sql})"
+    undecided = f"({_undecided(left, right)})"
+    left = scope.settle(left)
     error = first_of(left.error, right.error and when(f"NOT {left.sql}", right.error))
-    return Value(f"IF(NOT {left.sql}, {right.sql}, {left.sql})", BOOLEAN, error)
+    result = f"IF(NOT {left.sql}, {right.sql}, {left.sql})"
+    return Value(result, BOOLEAN, error, holds=holds, undecided=undecided)
 
 
 def and_(first: Operand, second: Operand, *more: Operand) -> Expression:
@@ -376,7 +412,7 @@ def not_(operand: Operand) -> Expression:
 
 def negate(operand: Operand) -> Expression:
     def opposite(scope: Scope, value: Value) -> Value:
-        number = casts.as_decimal(scope, value)
+        number = casts.as_exact(scope, value)
         return Value(f"negative({number.sql})", number.dtype, number.error)
 
     return applied(opposite, operand)
@@ -394,7 +430,7 @@ def _arithmetic(function: str, result_type: Callable, left: Operand, right: Oper
     def calculate(scope: Scope, a: Value, b: Value) -> Value:
         a, b, error = _numbers(scope, a, b)
         dtype = result_type(a.dtype, b.dtype)
-        result = f"try_cast({function}({a.sql}, {b.sql}) AS {dtype.simpleString()})"
+        result = decimals.calculate(scope, function, a, b, dtype)
         return _fitted(scope, Value(result, dtype, error), f"{a.present} AND {b.present}")
 
     return applied(calculate, left, right)
@@ -419,9 +455,12 @@ def divide(left: Operand, right: Operand) -> Expression:
     def calculate(scope: Scope, a: Value, b: Value) -> Value:
         a, b, error = _numbers(scope, a, b)
         dividend, divisor = scope.let(a.sql), scope.let(b.sql)
+        expected = f"{dividend} IS NOT NULL AND {divisor} != 0"
+        if max(a.dtype.scale, b.dtype.scale) > decimals.PLACES_ALWAYS_KEPT:
+            dividend, divisor, _ = decimals.in_common_units(scope, dividend, divisor)
         dtype = decimals.quotient_type(a.dtype, b.dtype.scale)
         result = Value(decimals.quotient(dividend, divisor, dtype), dtype, error)
-        return _fitted(scope, result, f"{dividend} IS NOT NULL AND {divisor} != 0")
+        return _fitted(scope, result, expected)
 
     return applied(calculate, left, right)
 
@@ -448,20 +487,40 @@ def concat(first: Operand, *more: Operand) -> Expression:
     return applied(join, first, *more)
 
 
-def _decimal_list(scope: Scope, value: Value) -> Value:
-    items = casts.as_list(scope, value)
-    if not isinstance(items.dtype.elementType, T.DecimalType):
-        items = for_each(scope, items, casts.as_decimal)
-    return scope.settle(items)
+def _decimal_list(operand: Operand, type: str | None) -> Expression:
+    convert = casts.as_exact if type is None else casts.cast_named(type)
+    if type is not None and not type.upper().startswith("DECIMAL"):
+        raise DefinitionError(f"a list is folded as DECIMAL or DECIMAL(p, s), not as {type}")
+
+    def numbers(scope: Scope, value: Value) -> Value:
+        items = casts.as_list(scope, value)
+        if type or not isinstance(items.dtype.elementType, T.DecimalType):
+            items = for_each(scope, items, convert)
+        return scope.settle(items)
+
+    return applied(numbers, operand)
+
+
+def _summed(numbers: Value, dtype: T.DecimalType) -> str:
+    sql_type = dtype.simpleString()
+    step = f"IF(_term IS NULL, _sum, try_cast(try_add(_sum, _term) AS {sql_type}))"
+    return f"aggregate({numbers.sql}, CAST(0 AS {sql_type}), (_sum, _term) -> {step})"
 
 
 def _list_total(scope: Scope, numbers: Value) -> Value:
     term = numbers.dtype.elementType
     # A list has fewer than 1e10 elements.
     dtype = T.DecimalType(min(term.precision + 10, decimals.MAX_DIGITS), term.scale)
-    sql_type = dtype.simpleString()
-    step = f"IF(_term IS NULL, _sum, try_cast(try_add(_sum, _term) AS {sql_type}))"
-    total = f"aggregate({numbers.sql}, CAST(0 AS {sql_type}), (_sum, _term) -> {step})"
+    total = _summed(numbers, dtype)
+    if decimals.spark_may_round(dtype):
+        whole, unit = T.DecimalType(decimals.MAX_DIGITS, 0), f"(-{term.scale})"
+
+        def in_last_places(inner: Scope, number: Value) -> Value:
+            return Value(decimals.Digits.of(inner, number.sql).exactly(whole, unit), whole)
+
+        units = for_each(scope, Value(numbers.sql, numbers.dtype), in_last_places)
+        written = f"concat(string({_summed(units, whole)}), 'E-{term.scale}')"
+        total = f"try_cast({written} AS {dtype.simpleString()})"
     return _fitted(scope, Value(total, dtype, numbers.error), numbers.present)
 
 
@@ -475,37 +534,37 @@ def list_count(operand: Operand) -> Expression:
     return applied(count, operand)
 
 
-def list_sum(operand: Operand) -> Expression:
-    """The exact sum of the numbers in a list; 0 if it has none, null for a null list."""
-    return applied(lambda scope, value: _list_total(scope, _decimal_list(scope, value)), operand)
+def list_sum(operand: Operand, type: str | None = None) -> Expression:
+    """The exact sum of the numbers in a list; 0 if it has none, null for a null list.
+
+    Like the other folds, it takes the elements unrounded, or cast to a decimal ``type``.
+    """
+    return applied(_list_total, _decimal_list(operand, type))
 
 
-def list_avg(operand: Operand) -> Expression:
+def list_avg(operand: Operand, type: str | None = None) -> Expression:
     """The mean of the numbers in a list, to ten places; null if it has none."""
 
-    def mean(scope: Scope, value: Value) -> Value:
-        numbers = _decimal_list(scope, value)
+    def mean(scope: Scope, numbers: Value) -> Value:
         total = scope.settle(_list_total(scope, numbers))
         count = scope.let(f"array_size(array_compact({numbers.sql}))")
-        dtype = decimals.quotient_type(numbers.dtype.elementType)
-        return Value(decimals.quotient(total.sql, count, dtype), dtype, total.error)
+        return decimals.mean(total, count, numbers.dtype.elementType)
 
-    return applied(mean, operand)
+    return applied(mean, _decimal_list(operand, type))
 
 
-def _list_extreme(function: str, operand: Operand) -> Expression:
-    def extreme(scope: Scope, value: Value) -> Value:
-        numbers = _decimal_list(scope, value)
+def _list_extreme(function: str, operand: Operand, type: str | None) -> Expression:
+    def extreme(scope: Scope, numbers: Value) -> Value:
         return Value(f"{function}({numbers.sql})", numbers.dtype.elementType, numbers.error)
 
-    return applied(extreme, operand)
+    return applied(extreme, _decimal_list(operand, type))
 
 
-def list_min(operand: Operand) -> Expression:
+def list_min(operand: Operand, type: str | None = None) -> Expression:
     """The least number in a list; numeric strings count by value."""
-    return _list_extreme("array_min", operand)
+    return _list_extreme("array_min", operand, type)
 
 
-def list_max(operand: Operand) -> Expression:
+def list_max(operand: Operand, type: str | None = None) -> Expression:
     """The greatest number in a list; numeric strings count by value."""
-    return _list_extreme("array_max", operand)
+    return _list_extreme("array_max", operand, type)

@@ -7,7 +7,8 @@ A record is a DataFrame row. Its typed columns are fields; an optional VARIANT c
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,7 @@ class Value:
             it converts the part in place, without copying it out first.
         holds: For a condition, a simpler predicate that is true exactly where ``sql`` is, and
             that Spark can push into a scan.
+        undecided: For a condition, such a predicate that is true wherever ``sql`` is null.
         mapped: For a list made by ``for_each``, the list and the conversion that it came from, so
             that a further conversion can join the same pass.
     """
@@ -55,6 +57,7 @@ class Value:
     absent: str | None = None
     origin: tuple[str, str] | None = None
     holds: str | None = None
+    undecided: str | None = None
     mapped: tuple[Value, Conversion] | None = None
 
     @property
@@ -104,13 +107,19 @@ class Scope:
 
     Checks mention their operand several times. ``let`` turns the operand into a helper column,
     so that it is computed once per row however often it is mentioned.
+
+    Field names are case-sensitive, but Spark's column names are not. Columns that differ only in
+    case therefore have other names in the scope's frame, which ``column`` knows.
     """
 
     depth = 0
 
     def __init__(self, df: DataFrame):
         self.types = {field.name: field.dataType for field in df.schema}
-        self._df = df
+        spellings = Counter(name.lower() for name in self.types)
+        twins = (name for name in self.types if spellings[name.lower()] > 1)
+        self._twins = {name: f"_twin{number}" for number, name in enumerate(twins)}
+        self._df = df.toDF(*(self._twins.get(n, n) for n in df.columns)) if self._twins else df
         self._names: dict[str, str] = {}
         self._levels: dict[str, int] = {}
 
@@ -119,6 +128,19 @@ class Scope:
         """The scope of the whole row."""
         return self
 
+    @property
+    def outer(self) -> Scope:
+        """The scope around this one; the row has none but itself."""
+        return self
+
+    def column(self, name: str) -> str:
+        """SQL for a column of the row."""
+        return identifier(self._twins.get(name, name))
+
+    def columns(self, names: Iterable[str]) -> dict[str, str]:
+        """Named expressions that pass some columns on as they are."""
+        return {name: self.column(name) for name in names}
+
     def adopt(self, column: Column) -> Value:
         """The value of an ordinary Spark column."""
         name = f"_column{len(self._df.columns)}"
@@ -132,13 +154,13 @@ class Scope:
         """The whole record or document."""
         if RAW in self.types:
             return Value(RAW, VARIANT)
-        columns = {name: identifier(name) for name in self.types}
-        return Value(named_struct(columns), T.StructType([self._df.schema[n] for n in columns]))
+        members = [T.StructField(name, dtype) for name, dtype in self.types.items()]
+        return Value(named_struct(self.columns(self.types)), T.StructType(members))
 
     def field(self, name: str, prefix: str = "") -> Value:
         """A top-level field. The columns of aligned inputs are told apart by a prefix."""
         if prefix + name in self.types:
-            value = Value(identifier(prefix + name), self.types[prefix + name])
+            value = Value(self.column(prefix + name), self.types[prefix + name])
             return replace(value, absent=f"({value.sql} IS NULL)") if value.is_variant else value
         if prefix + RAW in self.types:
             return Value(identifier(prefix + RAW), VARIANT).part(name)
@@ -192,6 +214,10 @@ class ElementScope(Scope):
     def root(self) -> Scope:
         return self._outer.root
 
+    @property
+    def outer(self) -> Scope:
+        return self._outer
+
     def current(self) -> Value:
         return self.element
 

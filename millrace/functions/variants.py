@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from millrace.errors import DefinitionError
-from millrace.functions.sqltext import options, quoted, when
+from millrace.functions.sqltext import quoted
 
 JSON_NULL = "parse_json('null')"
 EMPTY_OBJECT = "parse_json('{}')"
@@ -16,38 +16,6 @@ EMPTY_OBJECT = "parse_json('{}')"
 # A JSON string literal. The possessive loops keep long texts from overflowing the regex stack.
 JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-_STANDARD_JSON = options({"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-
-_HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
-_LONE_SURROGATE = rf"(?<!\\)((?:\\\\)*+)(?:{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW})"
-
-
-def _without_lone_surrogates(text: str) -> str:
-    """JSON text with U+FFFD for each half of a cut character.
-
-    Of two keys that differ only in such halves, Spark builds a value that fails every later read.
-    """
-    mended = f"regexp_replace({text}, {quoted(_LONE_SURROGATE)}, '$1\ufffd')"
-    return f"IF(contains({text}, {quoted(r'\u')}), {mended}, {text})"
-
-
-def parse_sealed(text: str) -> str:
-    """Parse a text in a way that lets ``unseal`` tell whether it was exactly one JSON value.
-
-    Spark's JSON parsers stop after the first value and ignore what follows. The text is therefore
-    parsed inside a list that ends in its own hash: trailing content either breaks the list or
-    displaces the hash, and a text cannot imitate its own hash.
-    """
-    content = _without_lone_surrogates(text)
-    sealed = f"concat('[', {content}, ',', CAST(xxhash64({text}) AS STRING), ']')"
-    return f"from_json({sealed}, 'array<variant>', {_STANDARD_JSON})"
-
-
-def unseal(parsed: str, text: str) -> str:
-    """The value parsed by ``parse_sealed``, or null if the text was not exactly one value."""
-    seal = read(f"get({parsed}, 1)", "bigint")
-    return when(f"size({parsed}) = 2 AND {seal} = xxhash64({text})", f"get({parsed}, 0)")
-
 
 def read(variant: str, sql_type: str = "variant", path: str = "$") -> str:
     """The value at a path as a SQL type; null if it is missing or does not convert."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,6 @@ from millrace.operators.parsing import parse_records
 from millrace.sinks.runs import Run
 from millrace.sources.files import read_lines
 
-log = logging.getLogger(__name__)
-
 APP_ENTRY = "%{TIMESTAMP_ISO8601:logdate} %{LOGLEVEL:loglevel} %{GREEDYDATA:message}"
 AUDIT_ENTRY = "%{TIMESTAMP_ISO8601} %{LOGLEVEL} audit %{GREEDYDATA:body}"
 SESSION_MOVE = (
@@ -129,13 +126,13 @@ def grok_merge_all_matches(spark: SparkSession, data: str) -> DataFrame:
 
 
 def grok_custom_patterns(
-    spark: SparkSession, data: str, *, pattern_folders: Sequence[str] = ()
+    spark: SparkSession, data: str, run: Run | None = None, *, pattern_folders: Sequence[str] = ()
 ) -> DataFrame:
     """Extract payments from application lines, with the definitions that a team keeps itself.
 
     Those override the standard ones, and inline definitions override both. If a name that the
-    pattern needs is unknown, circular or invalid, that is logged, no line is read, and the result
-    is empty.
+    pattern needs is unknown, circular or invalid, the run is refused: no line is read, and the
+    result is empty.
 
     Args:
         pattern_folders: Folders of pattern files to load in place of the pattern table.
@@ -149,9 +146,8 @@ def grok_custom_patterns(
         grok = Grok(PAYMENT, vocabulary.with_definitions(PAYMENT_DEFINITIONS))
         grok.check(spark)
     except PatternError as error:
-        log.error("no payments were extracted: %s", error)
         columns = ", ".join(f"{name} string" for name in PAYMENT_FIELDS)
-        return spark.createDataFrame([], f"line_id bigint, {columns}")
+        return (run or Run(spark)).refuse(error, f"line_id bigint, {columns}")
     lines, fields = lines_of(spark, data, "app"), {name: name for name in PAYMENT_FIELDS}
     return parse_text(lines, "line_text", grok, fields=fields, carry="line_id")
 

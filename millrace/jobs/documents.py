@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 from importlib import resources
 from typing import Any
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.errors import DefinitionError
 from millrace.functions import documents as D
+from millrace.functions.jsontext import as_written
 from millrace.functions.records import field, lit
 from millrace.functions.values import RAW
 from millrace.jobs.inputs import documents_of, pages_of
@@ -214,30 +215,28 @@ def json_expression_run(
     """Reshape documents and pages by user-written expressions, and store the results as JSON text.
 
     A document that matches nothing gives no row, and a list gives one row per element. A document
-    that nests too deeply, or on which its expression fails, is skipped and counted.
+    that is unreadable, or on which its expression fails, is skipped and counted.
 
     Args:
         expressions: Under 'documents' an expression per kind, and under 'pages' one per endpoint,
             as ``millrace.plans.expressions`` describes. By default those of
             ``flows/document_shapes.toml``.
-        max_depth: How deeply a document may nest.
+        max_depth: How deeply an expression may nest. Documents may nest to any depth.
         seconds: The time after which the job is cancelled; ``None`` for no limit.
     """
     run = run or Run(spark)
     if expressions is None:
         expressions = read_definition(resources.files(__package__) / "flows/document_shapes.toml")
-    readers = dict.fromkeys(EXPRESSION_SOURCES, table_of(document_expression))
-    shapes = read_settings(expressions, {}, readers)
+    reader = table_of(partial(document_expression, max_depth=max_depth))
+    shapes = read_settings(expressions, {}, dict.fromkeys(EXPRESSION_SOURCES, reader))
     if not shapes:
         raise DefinitionError("there is no expression to run")
-    results = [_reshaped(run, data, source, shapes[source], max_depth) for source in shapes]
+    results = [_reshaped(run, data, source, shapes[source]) for source in shapes]
     with time_limit(spark, seconds):
         return run.store("results", reduce(DataFrame.union, results)).read()
 
 
-def _reshaped(
-    run: Run, data: str, source: str, shapes: Mapping[str, D.ShapeLike], max_depth: int
-) -> DataFrame:
+def _reshaped(run: Run, data: str, source: str, shapes: Mapping[str, D.ShapeLike]) -> DataFrame:
     """The results of one table's documents, each by the shape for its kind, in one pass."""
     table, id_column, kind_column = EXPRESSION_SOURCES[source]
     rows = table.read(run.spark, data).where(F.col(kind_column).isin(*shapes))
@@ -246,12 +245,12 @@ def _reshaped(
     by_kind = None
     for kind, shape in shapes.items():
         by_kind = D.choose(field("_kind") == kind, D.schemaless(shape), by_kind)
+    parsing = run.counters(f"parse_{source}")
     items = reshape_items(
-        parse_records(bodies, "body", accept="ANY", on_error="SKIP"),
+        parse_records(bodies, "body", accept="ANY", on_error="SKIP", counters=parsing),
         by_kind,
         carry=["_source_id", "_kind"],
         position="pos",
-        max_depth=max_depth,
         on_error="SKIP",
         counters=run.counters(source),
     )
@@ -260,5 +259,5 @@ def _reshaped(
         "_kind AS kind",
         "_source_id AS source_id",
         "pos",
-        "to_json(value) AS result",
+        f"{as_written('to_json(value)')} AS result",
     )

@@ -39,7 +39,7 @@ CART = {
     "total_products": Field("cart.totalProducts", "INT"),
     "total_quantity": Field("cart.totalQuantity", "INT"),
     "products": Field("cart.products", "LIST"),
-    "max_product_total": list_max("cart.products[].total"),
+    "max_product_total": list_max("cart.products[].total", "DECIMAL"),
 }
 USER = {
     "id": Field("person.id", "INT"),
@@ -127,7 +127,7 @@ def large_carts(spark: SparkSession, data: str, run: Run | None = None) -> DataF
 
 
 def senior_us_users(spark: SparkSession, data: str, run: Run | None = None) -> DataFrame:
-    """Store all users as flat typed rows, and select those of 40 or more in the United States."""
+    """Store all users as flat typed rows, and apart those of 40 or more in the United States."""
     run = run or Run(spark)
 
     def type_users() -> DataFrame:
@@ -136,12 +136,13 @@ def senior_us_users(spark: SparkSession, data: str, run: Run | None = None) -> D
             users, USER, carry=ELEMENT_KEY, on_error="SKIP", counters=run.counters("type")
         )
 
-    return filter_records(
+    seniors = filter_records(
         run.step("users", type_users).read(),
         (field("age") >= 40) & (field("country") == "United States"),
         on_error="SKIP",
         counters=run.counters("filter"),
     )
+    return run.store("seniors", seniors).read()
 
 
 def page_first_title(spark: SparkSession, data: str) -> DataFrame:

@@ -19,7 +19,7 @@ def raw_orders(
     spark: SparkSession, folder: str, on_error: str = "SKIP", **parse_options: Any
 ) -> DataFrame:
     """The order payloads as schemaless records."""
-    payloads = ORDER_RECORDS.read_spread(spark, folder)
+    payloads = ORDER_RECORDS.read(spark, folder)
     return parse_records(payloads, "payload", on_error=on_error, **parse_options)
 
 
@@ -45,7 +45,7 @@ def documents_of(
 
 def all_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The log lines of every type, with quoted lines decoded."""
-    return decode_lines(LOG_LINES.read_spread(spark, folder), "line_text")
+    return decode_lines(LOG_LINES.read(spark, folder), "line_text")
 
 
 def lines_of(spark: SparkSession, folder: str, *log_types: str) -> DataFrame:

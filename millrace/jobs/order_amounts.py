@@ -40,12 +40,12 @@ def list_folds(spark: SparkSession, data: str) -> DataFrame:
 
     The lists are folded in place, with no explode and no shuffle. An invalid price drops the order.
     """
-    prices = "items[].price"
+    prices = "items[].price", "DECIMAL"
     fields = {
         "n_prices": list_count("items"),
-        "sum_price": Field(list_sum(prices), "DECIMAL(38, 4)"),
-        "avg_price": Field(list_avg(prices), "DECIMAL(38, 10)"),
-        "min_price": list_min(prices),
-        "max_price": list_max(prices),
+        "sum_price": Field(list_sum(*prices), "DECIMAL(38, 4)"),
+        "avg_price": Field(list_avg(*prices), "DECIMAL(38, 10)"),
+        "min_price": list_min(*prices),
+        "max_price": list_max(*prices),
     }
     return map_records(raw_orders(spark, data), fields, carry="record_id", on_error="SKIP")

@@ -29,7 +29,7 @@ def active_big_spenders(spark: SparkSession, data: str, run: Run | None = None)
 
 
 def filter_keep_on_error(spark: SparkSession, data: str, run: Run | None = None) -> DataFrame:
-    """Select large active or urgent orders, and keep for review those that cannot be decided.
+    """Store large active or urgent orders, and keep for review those that cannot be decided.
 
     The latter are marked as ``failed``, and count as both failed and passed.
     """
@@ -41,7 +41,7 @@ def filter_keep_on_error(spark: SparkSession, data: str, run: Run | None = None)
         failed_column="failed",
         counters=run.counters("filter"),
     )
-    return kept.select("record_id", "failed", "payload")
+    return run.store("orders", kept.select("record_id", "failed", "payload")).read()
 
 
 def filter_mixed_compare(spark: SparkSession, data: str) -> DataFrame:
@@ -51,13 +51,15 @@ def filter_mixed_compare(spark: SparkSession, data: str) -> DataFrame:
     happened, which points to the producers that send their numbers as strings.
     """
     total, first_price = field("total_spent"), field("items[0].price")
+    textual = is_text(total) & is_text(first_price)
+    as_text, as_numbers = (read(total) > read(first_price) for read in (to_string, to_decimal))
     kept = filter_records(
         raw_orders(spark, data),
-        field("country").isin("FR", "DE", "AT") & (total > first_price),
+        field("country").isin("FR", "DE", "AT") & choose(textual, as_text, as_numbers),
         on_error="SKIP",
     )
     fields = {
         "country": to_string("country"),
-        "compared_as": choose(is_text(total) & is_text(first_price), lit("text"), lit("number")),
+        "compared_as": choose(textual, lit("text"), lit("number")),
     }
     return map_records(kept, fields, carry="record_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions import objects
 from millrace.functions.records import concat, list_sum, lit, to_decimal, to_int, to_string
 from millrace.functions.values import RAW
 from millrace.jobs.inputs import raw_orders
@@ -12,12 +13,13 @@ from millrace.operators.mapping import WHOLE_RECORD, Field, map_records, optiona
 from millrace.operators.routing import ROUTE, Quarantine
 from millrace.operators.skew import join_keys
 from millrace.operators.unnesting import unnest_records
+from millrace.sinks.formats import RECORD
 from millrace.sinks.runs import Run
 from millrace.sources.files import read_json_lines
 
 CUSTOMER_ID = Field("user.id", "STRING")
 CREATED_AT = Field("createdAt", "TIMESTAMP")
-ITEM_TOTAL = Field(list_sum("items[].price"), "DECIMAL(38, 4)")
+ITEM_TOTAL = Field(list_sum("items[].price", "DECIMAL"), "DECIMAL(38, 4)")
 IS_ACTIVE = Field("active", "BOOLEAN")
 
 CUSTOMER_ROW = {
@@ -146,16 +148,17 @@ def map_keep_original(spark: SparkSession, data: str, run: Run | None = None) ->
         "created_at": CREATED_AT,
         "total_spent": Field("total_spent", "DECIMAL"),
     }
-    # Renamed, so that it does not displace a field of that name inside a payload.
-    orders = raw_orders(spark, data).selectExpr("record_id AS _record_id", RAW)
+    orders = raw_orders(spark, data).select("record_id", RAW)
     enriched = map_records(
         orders, targets, keep_original=True, on_error="NULL", counters=run.counters("enrich")
     )
-    lines = spark.read.text(run.store("orders", enriched, "JSON").path)
-    typed = F.from_json("value", enriched.drop(RAW).schema)
-    names = F.sort_array(F.array_remove(F.json_object_keys("value"), "_record_id"))
-    described = lines.select(typed.alias("typed"), names.alias("field_names"))
-    return described.select("typed.*", "field_names").withColumnRenamed("_record_id", "record_id")
+    lines = read_json_lines(spark, run.store("orders", enriched, "JSON", beside=["record_id"]).path)
+    described = {
+        "record_id": Field("record_id", "INT"),
+        **{name: optional(f"{RECORD}.{name}", target.type) for name, target in targets.items()},
+        "field_names": objects.keys(RECORD),
+    }
+    return map_records(lines, described)
 
 
 def map_required_optional(spark: SparkSession, data: str) -> DataFrame:
@@ -194,6 +197,6 @@ def explode_order_items(
         "price": to_decimal("item.price"),
         "qty": to_int("item.qty"),
     }
-    stored = run.store("order_items", items, format).read()
+    stored = run.store("order_items", items, format, beside=["record_id", "pos"]).read()
     typed = map_records(stored, fields, carry=["record_id", "pos"], on_error="NULL")
     return typed.withColumn("failed", F.isnull("pos"))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.aggregates import total
-from millrace.functions.records import to_string
+from millrace.functions.records import to_decimal, to_string
 from millrace.jobs.inputs import raw_orders
 from millrace.operators.aggregating import aggregate_verdict
 from millrace.operators.filtering import filter_verdict
@@ -44,7 +44,7 @@ def task_quality_counters(spark: SparkSession, data: str) -> DataFrame:
     This shows what each error mode would cost, and which files are the cause.
     """
     typed = {name: REQUIRED_FIELDS[name] for name in ("created_at", "total_spent")}
-    spent = {"total_spent": total("total_spent")}
+    spent = {"total_spent": total(to_decimal("total_spent"))}
     tasks = {
         "map_null": Audit(partial(map_verdict, fields=typed, on_error="NULL")),
         "filter_skip": Audit(partial(filter_verdict, where="active", on_error="SKIP")),

@@ -90,39 +90,41 @@ def aggregate_min_max_kinds(spark: SparkSession, data: str) -> DataFrame:
         "max_text": to_string("greatest"),
     }
     files = map_records(extremes, readings, carry=["file_name", "n_values"], on_error="NULL")
+    numeric = "NOT textual AND min_number IS NOT NULL AND max_number IS NOT NULL"
     return files.selectExpr(
         "file_name",
-        """CASE WHEN n_values = 0 THEN 'none'
+        f"""CASE WHEN n_values = 0 THEN 'none'
                 WHEN textual THEN 'text'
-                WHEN min_number IS NOT NULL THEN 'number'
+                WHEN {numeric} THEN 'number'
                 ELSE 'error' END AS kind""",
-        "IF(textual, NULL, min_number) AS min_number",
-        "IF(textual, NULL, max_number) AS max_number",
+        f"IF({numeric}, min_number, NULL) AS min_number",
+        f"IF({numeric}, max_number, NULL) AS max_number",
         "IF(textual, min_text, NULL) AS min_text",
         "IF(textual, max_text, NULL) AS max_text",
     )
 
 
 def aggregate_skip_bad_values(spark: SparkSession, data: str, run: Run | None = None) -> DataFrame:
-    """Aggregate orders per country, leaving a bad one out from the aggregate that fails onwards.
+    """Store figures per country, leaving a bad order out from the aggregate that fails onwards.
 
     The count defined first therefore covers all orders, and the one defined last the clean ones.
     """
     run = run or Run(spark)
     figures = {
         "n_seen": count(),
-        "total_spent": total("total_spent"),
+        "total_spent": total(to_decimal("total_spent")),
         "last_order_at": maximum(to_timestamp("createdAt")),
-        "avg_priority": mean("priority").cast(MEAN_TYPE),
+        "avg_priority": mean(to_decimal("priority")).cast(MEAN_TYPE),
         "n_clean": count(),
     }
-    return aggregate_records(
+    countries = aggregate_records(
         raw_orders(spark, data),
         {"country": to_string("country")},
         figures,
         on_error="SKIP",
         counters=run.counters("aggregate"),
     )
+    return run.store("countries", countries).read()
 
 
 def aggregate_null_on_error(spark: SparkSession, data: str, *, strict: bool = False) -> DataFrame:
@@ -135,8 +137,8 @@ def aggregate_null_on_error(spark: SparkSession, data: str, *, strict: bool = Fa
     """
     figures = {
         "n_orders": count(),
-        "total_spent": total("total_spent"),
-        "avg_priority": mean("priority").cast(MEAN_TYPE),
+        "total_spent": total(to_decimal("total_spent")),
+        "avg_priority": mean(to_decimal("priority")).cast(MEAN_TYPE),
         "first_order_at": minimum(to_timestamp("createdAt")),
     }
     return aggregate_records(

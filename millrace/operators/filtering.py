@@ -6,8 +6,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from millrace.functions.records import Operand, to_boolean
-from millrace.functions.sqltext import first_of, identifiers, unchanged
+from millrace.functions.records import Operand, not_false, to_boolean
+from millrace.functions.sqltext import aliased, first_of
 from millrace.functions.values import RAW, Scope, Value, problem
 from millrace.operators.outcomes import Counters, Verdict, one_of
 
@@ -38,18 +38,22 @@ def filter_records(
 
     Unlike in SQL, a condition that is null is an error, as is one that is no boolean.
 
+    Without counters, which must see every row, a condition on typed columns goes down into the
+    scan, where it drops the rows and partitions for which it is false.
+
     Args:
         on_error: For such a record: FAIL, SKIP it as SQL would, or KEEP it.
         failed_column: Add a boolean column that marks the records kept despite an error.
     """
     scope = Scope(df)
     condition = to_boolean(where).resolve(scope)
-    verdict, predicate = _verdict(scope, condition, on_error), condition.holds or condition.sql
-    unwatched = verdict.on_error == "SKIP" and not (counters or failed_column)
-    if unwatched and RAW not in scope.types and not scope.needs_helpers(predicate):
-        # Nobody needs to see the dropped rows, so a cheap predicate can go down into the scan.
-        return scope.frame().where(predicate).selectExpr(*identifiers(df.columns))
-    columns = unchanged(df.columns)
+    verdict, columns = _verdict(scope, condition, on_error), scope.columns(df.columns)
     if failed_column:
         columns[failed_column] = verdict.failed
-    return verdict.apply(scope.frame(), columns, counters)
+    skips, rows = verdict.on_error == "SKIP", scope.frame()
+    predicate = (condition.holds or condition.sql) if skips else not_false(condition)
+    if not counters and RAW not in scope.types and not scope.needs_helpers(predicate):
+        rows = rows.where(predicate)
+        if skips:
+            return rows.selectExpr(*aliased(columns))
+    return verdict.apply(rows, columns, counters)

@@ -11,15 +11,7 @@ from pyspark.sql import types as T
 from millrace.errors import DefinitionError
 from millrace.functions.casts import as_string, cast_named
 from millrace.functions.records import Operand, expression
-from millrace.functions.sqltext import (
-    case,
-    first_of,
-    identifiers,
-    named_struct,
-    quoted,
-    unchanged,
-    when,
-)
+from millrace.functions.sqltext import aliased, case, first_of, named_struct, quoted, when
 from millrace.functions.values import RAW, Scope, Value, problem
 from millrace.operators.outcomes import Counters, Verdict, as_names, one_of
 from millrace.operators.parsing import unreadable
@@ -141,7 +133,7 @@ def map_records(
     values = resolve_fields(scope, fields)
     verdict = _verdict(scope, values, on_error)
     kept = df.columns if keep_original else as_names(carry)
-    columns = unchanged(name for name in kept if name not in fields)
+    columns = scope.columns(name for name in kept if name not in fields)
     columns.update({name: value.sql for name, value in values.items()})
     if error_column:
         columns[error_column] = _error_summary(scope, values)
@@ -161,4 +153,4 @@ def field_errors(df: DataFrame, fields: Fields, *, carry: str | Sequence[str] =
     if RAW in scope.types:
         failing = f"slice({failing}, 1, IF({RAW} IS NULL, 1, {len(errors)}))"
     failing = when(f"{first_of(*(error for _, error in errors))} IS NOT NULL", failing)
-    return scope.frame().selectExpr(*identifiers(as_names(carry)), f"inline({failing})")
+    return scope.frame().selectExpr(*aliased(scope.columns(as_names(carry))), f"inline({failing})")

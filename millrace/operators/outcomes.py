@@ -8,16 +8,18 @@ from contextlib import suppress
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.errors import DefinitionError
+from millrace.errors import DefinitionError, MillraceError
 from millrace.functions.sqltext import aliased, case, identifiers, when
 
 # The columns that hold an exploded element and its place in the list.
 ITEM = "_item"
 INDEX = "_index"
 
+EVENT_QUEUE_MILLISECONDS = 600_000
+
 
 def one_of(option: str, chosen: str, *allowed: str) -> str:
     """Check an option that takes one of a few words, in any case."""
@@ -38,6 +40,14 @@ def require_batch(df: DataFrame, feature: str) -> None:
         )
 
 
+def _has_arrived(observation: Observation) -> bool:
+    """Whether an action has delivered the counts, which follow it through Spark's event queue."""
+    counts, events = observation._jo.future(), SparkSession.active()._jsc.sc().listenerBus()
+    if not counts.isCompleted():
+        events.waitUntilEmpty(EVENT_QUEUE_MILLISECONDS)
+    return counts.isCompleted()
+
+
 class Counters:
     """The row counts of one task, gathered while its output is computed, with no pass of their own.
 
@@ -68,12 +78,17 @@ class Counters:
         self._known.update(counts)
 
     def result(self) -> dict[str, int]:
-        """The counts. Waits for the first action on the task's output to finish.
+        """The counts from the first action on the task's output.
 
         A task that Spark cut out of the plan, because it could give no rows, has no counts.
+
+        Raises:
+            MillraceError: If no such action has finished.
         """
         counts = dict(self._known)
         for observation in self._observations.values():
+            if not _has_arrived(observation):
+                raise MillraceError(f"{self.task} has no counts until its output is computed")
             # PySpark cannot convert the empty row that stands for such a task.
             with suppress(Py4JJavaError):
                 for name, count in observation.get.items():

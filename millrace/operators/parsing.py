@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType
 
-from millrace.functions import variants
-from millrace.functions.sqltext import first_of, identifier, quoted, unchanged, when
-from millrace.functions.values import RAW, Scope, problem
+from millrace.functions import jsontext, variants
+from millrace.functions.sqltext import first_of, identifier, quoted, when
+from millrace.functions.values import RAW, STRING, VARIANT, Scope, Value, for_each, problem
 from millrace.operators.outcomes import INDEX, ITEM, Counters, Verdict, one_of
 
 PARSE_MODES = ("FAIL", "SKIP", "EMPTY", "KEEP")
@@ -42,8 +43,9 @@ def parse_records(
     """
     accept = one_of("accept", accept, *JSON_KINDS)
     on_error = one_of("on_error", on_error, *PARSE_MODES)
-    scope, text = Scope(df), identifier(column)
-    record = scope.let(variants.unseal(scope.let(variants.parse_sealed(text)), text))
+    scope = Scope(df)
+    text = scope.column(column)
+    record = jsontext.parse(scope, text)
     if accept != "ANY":
         # The text is well-formed here, so its first character tells its kind.
         start = f"left(trim(LEADING {_JSON_WHITE_SPACE} FROM {text}), 1)"
@@ -53,7 +55,7 @@ def parse_records(
     if on_error == "EMPTY":
         record = first_of(record, variants.EMPTY_OBJECT)
     kept = [name for name in df.columns if name != RAW and (keep_text or name != column)]
-    return verdict.apply(scope.frame(), {**unchanged(kept), RAW: record}, counters)
+    return verdict.apply(scope.frame(), {**scope.columns(kept), RAW: record}, counters)
 
 
 def split_record_files(
@@ -74,19 +76,18 @@ def split_record_files(
         on_error: For a refused file: FAIL, SKIP it, or KEEP one row with a null position.
     """
     on_error = one_of("on_error", on_error, "FAIL", "SKIP", "KEEP")
-    scope, body = Scope(df), identifier(column)
-    whole = scope.let(variants.unseal(scope.let(variants.parse_sealed(body)), body))
+    scope = Scope(df)
+    body = scope.column(column)
+    whole = jsontext.parse(scope, body)
     filled = f"filter(split({body}, '\\n'), _line -> btrim(_line, {_JSON_WHITE_SPACE}) != '')"
-    lines = scope.let(when(f"{whole} IS NULL", filled))
-    sealed = f"transform({lines}, _line -> {variants.parse_sealed('_line')})"
-    unsealed = variants.unseal("_sealed", "_line")
-    by_line = f"zip_with({sealed}, {lines}, (_sealed, _line) -> {unsealed})"
-    values = f"IF({whole} IS NULL, {by_line}, array({whole}))"
+    lines = Value(when(f"{whole} IS NULL", filled), ArrayType(STRING))
+    by_line = for_each(scope, lines, lambda at, line: Value(jsontext.parse(at, line.sql), VARIANT))
+    values = f"IF({whole} IS NULL, {by_line.sql}, array({whole}))"
     records = scope.let(f"flatten(transform({values}, _value -> {variants.spread('_value')}))")
     malformed = f"exists({records}, _value -> NOT {variants.is_object('_value')})"
     error = scope.let(when(malformed, problem("unreadable", "the file holds more than records")))
     verdict = Verdict(error, on_error, size=f"array_size({records})")
     rows = f"IF({verdict.failed}, array(NULL), {records})"
-    columns = unchanged(name for name in df.columns if name != column)
+    columns = scope.columns(name for name in df.columns if name != column)
     columns.update({position: when(f"{ITEM} IS NOT NULL", INDEX), RAW: ITEM})
     return verdict.explode(scope.frame(), rows, columns, counters)

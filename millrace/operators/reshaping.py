@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from millrace.functions import documents, variants
 from millrace.functions.documents import ShapeLike
-from millrace.functions.sqltext import first_of, identifier, unchanged, when
-from millrace.functions.values import Scope, Value, problem
+from millrace.functions.sqltext import first_of, identifier, when
+from millrace.functions.values import Scope, Value
 from millrace.operators.outcomes import INDEX, ITEM, Counters, Verdict, as_names, one_of
 from millrace.operators.parsing import unreadable
 
@@ -19,19 +19,8 @@ ITEM_MODES = ("FAIL", "SKIP")
 VALUE_MODES = ("FAIL", "SKIP", "NULL")
 
 
-def _result(scope: Scope, shape: ShapeLike, max_depth: int | None) -> Value:
-    result = documents.shape(shape).resolve(scope)
-    if max_depth is not None:
-        text = scope.let(f"to_json({scope.current().sql})")
-        # Only a document with that many brackets has to be measured.
-        brackets = f"regexp_count({text}, '[\\\\[{{]')"
-        too_deep = scope.let(
-            f"{brackets} > {max_depth} AND {variants.nesting_depth(text)} > {max_depth}"
-        )
-        failure = when(too_deep, problem("depth", f"the document nests deeper than {max_depth}"))
-        error = first_of(failure, result.error)
-        result = Value(when(f"NOT {too_deep}", result.sql), result.dtype, error)
-    return scope.settle(replace(result, origin=None))
+def _result(scope: Scope, shape: ShapeLike) -> Value:
+    return scope.settle(replace(documents.shape(shape).resolve(scope), origin=None))
 
 
 def _spread(sql: str, dtype: T.DataType, as_: str) -> dict[str, str]:
@@ -49,7 +38,6 @@ def reshape_items(
     explode: bool = True,
     position: str | None = None,
     as_: str = "value",
-    max_depth: int | None = None,
     on_error: str = "FAIL",
     counters: Counters | None = None,
 ) -> DataFrame:
@@ -60,12 +48,11 @@ def reshape_items(
         explode: Give one row per element of a list, and not the list as one row.
         position: Add the element's index from 0.
         as_: The column for a result that is no built object; those are spread into columns.
-        max_depth: Documents that nest deeper are errors.
         on_error: For a document on which the shape fails: FAIL or SKIP.
     """
     on_error = one_of("on_error", on_error, *ITEM_MODES)
     scope = Scope(df)
-    result = _result(scope, shape, max_depth)
+    result = _result(scope, shape)
     items, item_type = f"array({result.sql})", result.dtype
     if explode and isinstance(result.dtype, T.ArrayType):
         items, item_type = result.sql, result.dtype.elementType
@@ -73,7 +60,7 @@ def reshape_items(
         items = scope.let(variants.spread(result.sql))
     matched = f"{result.sql} IS NOT NULL"
     verdict = Verdict(result.error, on_error, wanted=matched, size=f"array_size({items})")
-    columns = unchanged(as_names(carry))
+    columns = scope.columns(as_names(carry))
     if position:
         columns[position] = INDEX
     columns.update(_spread(ITEM, item_type, as_))
@@ -86,7 +73,6 @@ def reshape_values(
     *,
     carry: str | Sequence[str] = (),
     as_: str = "value",
-    max_depth: int | None = None,
     on_error: str = "FAIL",
     valid_column: str | None = None,
     counters: Counters | None = None,
@@ -102,9 +88,9 @@ def reshape_values(
     """
     on_error = one_of("on_error", on_error, *VALUE_MODES)
     scope = Scope(df)
-    result = _result(scope, shape, max_depth)
+    result = _result(scope, shape)
     verdict = Verdict(first_of(unreadable(scope), result.error), on_error)
-    columns = unchanged(as_names(carry))
+    columns = scope.columns(as_names(carry))
     if valid_column:
         columns[valid_column] = f"NOT {verdict.failed}"
     columns.update(_spread(scope.let(when(f"NOT {verdict.failed}", result.sql)), result.dtype, as_))

@@ -11,7 +11,7 @@ from millrace.functions import variants
 from millrace.functions.casts import as_list
 from millrace.functions.paths import EACH, Path
 from millrace.functions.records import Operand, expression
-from millrace.functions.sqltext import identifier, named_struct, unchanged, when
+from millrace.functions.sqltext import identifier, named_struct, when
 from millrace.functions.values import RAW, Scope, Value
 from millrace.operators.outcomes import INDEX, ITEM, Counters, Verdict, as_names, one_of
 
@@ -88,12 +88,12 @@ def unnest_records(
     scope = Scope(df)
     items, verdict = _elements(scope, path, on_error)
     if carry is None:
-        fields = {name: Value(identifier(name), dtype) for name, dtype in scope.types.items()}
+        fields = {name: Value(scope.column(name), dtype) for name, dtype in scope.types.items()}
         remaining = _without(fields, _source_keys(path))
         # Helper columns, so that the list is removed once per record and not once per element.
         columns = {name: scope.let(sql) for name, sql in remaining.items()}
     else:
-        columns = unchanged(as_names(carry))
+        columns = scope.columns(as_names(carry))
     columns.pop(as_, None)
     if position:
         errors_pass = verdict.error and verdict.on_error == "NULL"

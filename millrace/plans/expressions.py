@@ -13,13 +13,16 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Any
 
 from millrace.errors import DefinitionError
-from millrace.functions import aggregates, documents, records
+from millrace.functions import aggregates, documents, lists, objects, records, strings
 from millrace.functions.aggregates import Aggregate
 from millrace.functions.records import Expression
 
+MAX_DEPTH = 100
+
 RECORD_FUNCTIONS: dict[str, Callable[..., Expression]] = {
     "text": records.lit,
     "sql": records.sql,
@@ -42,6 +45,7 @@ RECORD_FUNCTIONS: dict[str, Callable[..., Expression]] = {
     "divide": records.divide,
     "to_int": records.to_int,
     "to_decimal": records.to_decimal,
+    "exact": records.exact,
     "to_string": records.to_string,
     "to_boolean": records.to_boolean,
     "to_timestamp": records.to_timestamp,
@@ -73,6 +77,7 @@ DOCUMENT_FUNCTIONS: dict[str, Callable[..., Expression]] = {
     **{name: RECORD_FUNCTIONS[name] for name in ("text", "sql", *_CONDITIONS)},
     "current": documents.current,
     "root": documents.root,
+    "outer": documents.outer,
     "reach": documents.reach,
     "gather": documents.gather,
     "ancestors": documents.ancestors,
@@ -87,6 +92,8 @@ DOCUMENT_FUNCTIONS: dict[str, Callable[..., Expression]] = {
     "concat": documents.concat,
     "join": documents.join,
     "number": documents.number,
+    "to_number": documents.to_number,
+    "or_null": documents.or_null,
     "add": documents.add,
     "subtract": documents.subtract,
     "multiply": documents.multiply,
@@ -103,19 +110,52 @@ DOCUMENT_FUNCTIONS: dict[str, Callable[..., Expression]] = {
     "or": documents.any_truthy,
     "if": documents.choose,
     "first_truthy": documents.first_truthy,
+    "string_or_null": strings.string_or_null,
+    "upper": strings.upper,
+    "lower": strings.lower,
+    "length": strings.length,
+    "trim": strings.trim,
+    "substring": strings.substring,
+    "before": strings.before,
+    "after": strings.after,
+    "contains": strings.contains,
+    "matches": strings.matches,
+    "replace": strings.replace,
+    "split": strings.split,
+    "sort": lists.sort,
+    "distinct": lists.distinct,
+    "group": lists.group,
+    "flatten": lists.flatten,
+    "keys": objects.keys,
+    "lookup": objects.lookup,
+    "merge": objects.merge,
+    "without": objects.without,
 }
 
-# The arguments that are plain settings and not expressions: their types, by function and place.
-_SETTINGS: dict[Callable, dict[int, type]] = {
-    records.lit: {0: str},
-    records.sql: {0: str},
-    documents.reach: {0: str},
-    documents.gather: {0: str},
-    documents.ancestors: {0: str, 1: int},
-    documents.at: {1: int},
-    documents.join: {1: str},
-    documents.round_even: {1: int},
-    documents.record: {0: Mapping},
+# The parameters that take plain settings and not expressions, with their types.
+_SETTINGS: dict[Callable, dict[str, type]] = {
+    records.lit: {"constant": str},
+    records.sql: {"text": str},
+    records.list_sum: {"type": str},
+    records.list_avg: {"type": str},
+    records.list_min: {"type": str},
+    records.list_max: {"type": str},
+    documents.reach: {"path": str},
+    documents.gather: {"path": str},
+    documents.ancestors: {"key": str, "limit": int},
+    documents.at: {"index": int},
+    documents.join: {"separator": str},
+    documents.round_even: {"places": int},
+    documents.record: {"fields": Mapping},
+    strings.substring: {"start": int, "count": int},
+    strings.before: {"part": str},
+    strings.after: {"part": str},
+    strings.contains: {"part": str},
+    strings.matches: {"pattern": str},
+    strings.replace: {"old": str, "new": str},
+    strings.split: {"separator": str},
+    lists.sort: {"descending": bool},
+    objects.without: {"names": str},
 }
 
 
@@ -131,10 +171,17 @@ def aggregate_expression(definition: Any) -> Aggregate:
     return _call(definition, AGGREGATE_FUNCTIONS, record_expression)
 
 
-def document_expression(definition: Any) -> Expression:
-    """An expression of ``millrace.functions.documents``. ``{"object": {...}}`` builds an object."""
+def document_expression(definition: Any, max_depth: int = MAX_DEPTH) -> Expression:
+    """An expression of ``millrace.functions.documents``. ``{"object": {...}}`` builds an object.
+
+    Args:
+        max_depth: How deeply its calls may nest. It bounds the expression, and never a document.
+    """
     if isinstance(definition, Mapping):
-        return _call(definition, DOCUMENT_FUNCTIONS, document_expression)
+        if max_depth < 1:
+            raise DefinitionError("the expression nests deeper than its limit")
+        operand = partial(document_expression, max_depth=max_depth - 1)
+        return _call(definition, DOCUMENT_FUNCTIONS, operand)
     if isinstance(definition, list):
         raise DefinitionError(f'write a list as {{"list": [...]}}, not as {definition!r}')
     return documents.shape(definition)
@@ -153,12 +200,12 @@ def _call(definition: Any, functions: Mapping[str, Callable], operand: Callable[
         raise DefinitionError(f"unknown function {name!r}; use one of {', '.join(functions)}")
     given = given if isinstance(given, list) else [given]
     try:
-        inspect.signature(function).bind(*given)
+        parameters = list(inspect.signature(function).bind(*given).arguments)
     except TypeError:
         raise DefinitionError(f"{name} does not take {len(given)} argument(s)") from None
 
     def argument(place: int, value: Any) -> Any:
-        setting = _SETTINGS.get(function, {}).get(place)
+        setting = _SETTINGS.get(function, {}).get(parameters[min(place, len(parameters) - 1)])
         if setting is None:
             return operand(value)
         if not isinstance(value, setting):

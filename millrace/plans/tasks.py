@@ -149,7 +149,7 @@ _ALIGNMENT = {
     "position": TEXT,
     "on_length_mismatch": choice(*aligning.LENGTH_MODES),
 }
-_RESHAPING = {"carry": NAMES, "as": TEXT, "max_depth": NUMBER}
+_RESHAPING = {"carry": NAMES, "as": TEXT}
 
 TASK_TYPES = {
     "parse_json": TaskType(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions import variants
+from millrace.functions import jsontext, variants
 from millrace.functions.sqltext import (
     aliased,
     first_of,
@@ -14,12 +15,15 @@ from millrace.functions.sqltext import (
     identifiers,
     named_struct,
     options,
+    quoted,
     when,
 )
-from millrace.functions.values import RAW, Scope
+from millrace.functions.values import RAW, VARIANT, Scope, Value
 from millrace.operators.outcomes import as_names, one_of
 
 FORMATS = ("JSON", "PARQUET")
+# The key under which a JSON line holds its record, if it has bookkeeping beside it.
+RECORD = "record"
 
 _NO_OBJECT = "raise_error('only objects can be written as JSON records; use PARQUET')"
 _JSON_TIMES = {
@@ -29,20 +33,43 @@ _JSON_TIMES = {
 }
 
 
-def _typed_fields(df: DataFrame, drop_nulls: bool) -> dict[str, str]:
-    scope, fields = Scope(df), {}
-    for name in df.columns:
-        value = scope.field(name)
-        hide_null = drop_nulls and value.is_variant
-        fields[name] = when(value.present, value.sql) if hide_null else value.sql
-    fields.pop(RAW, None)
-    return fields
+def _holds_variant(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.StructType):
+        return any(_holds_variant(member.dataType) for member in dtype)
+    inner = getattr(dtype, "elementType", None) or getattr(dtype, "valueType", None)
+    return dtype == VARIANT if inner is None else _holds_variant(inner)
+
 
+def _json_settings(drop_nulls: bool) -> dict[str, str]:
+    return {**_JSON_TIMES, "ignoreNullFields": str(drop_nulls).lower()}
 
-def _members(json_object: str) -> str:
+
+def _members(scope: Scope, json_object: str) -> str:
     """The text between the braces of a JSON object; null if there is none."""
+    json_object = scope.let(json_object)
     inner = f"substr({json_object}, 2, length({json_object}) - 2)"
-    return when(f"{json_object} != '{{}}'", inner)
+    return scope.let(when(f"{json_object} != '{{}}'", inner))
+
+
+def _json_object(scope: Scope, names: Sequence[str], drop_nulls: bool, *more: str) -> str:
+    """The JSON of some columns, the schemaless fields among them, and further members."""
+    plain, schemaless = {}, {}
+    for name in names:
+        value = scope.field(name)
+        sql = when(value.present, value.sql) if drop_nulls and value.is_variant else value.sql
+        (schemaless if _holds_variant(value.dtype) else plain)[name] = sql
+
+    def as_json(fields: Mapping[str, str]) -> list[str]:
+        settings = options(_json_settings(drop_nulls))
+        return [f"to_json({named_struct(fields)}, {settings})"] if fields else []
+
+    has_raw, marked = schemaless.pop(RAW, None), as_json(schemaless)
+    if has_raw:
+        rest = f"to_json({variants.entries_except(RAW, [*plain, *schemaless], drop_nulls)})"
+        marked.append(first_of(rest, when(f"{RAW} IS NOT NULL", _NO_OBJECT)))
+    members = [_members(scope, text) for text in as_json(plain)]
+    members += [jsontext.as_written(_members(scope, text)) for text in marked]
+    return f"concat('{{', concat_ws({', '.join([quoted(','), *members, *more])}), '}}')"
 
 
 def write_records(
@@ -53,6 +80,7 @@ def write_records(
     compression: str | None = None,
     drop_nulls: bool = True,
     partition_by: str | None = None,
+    beside: Sequence[str] = (),
 ) -> None:
     """Write records to a new folder, as JSON lines (text) or Parquet (binary).
 
@@ -62,22 +90,23 @@ def write_records(
         compression: A codec that Spark knows for the format, such as 'gzip' or 'zstd'.
         drop_nulls: Leave null fields out of JSON. Nulls inside schemaless values always stay.
         partition_by: A column whose values each get a subfolder.
+        beside: Columns, such as a row id, that are bookkeeping and no fields of the record. A JSON
+            line then holds those and, under ``record``, the record, so that they hide none of it.
     """
     format = one_of("format", format, *FORMATS)
     folders = as_names(partition_by)
-    settings = {**_JSON_TIMES, "ignoreNullFields": str(drop_nulls).lower()}
     if format == "PARQUET":
         writer = df.write.format("parquet")
-    elif RAW not in df.columns:
-        typed = df.selectExpr(*aliased(_typed_fields(df, drop_nulls)))
-        writer = typed.write.format("json").options(**settings)
+    elif not (beside or _holds_variant(df.schema)):
+        writer = df.write.format("json").options(**_json_settings(drop_nulls))
     else:
-        scope, fields = Scope(df), _typed_fields(df.drop(*folders), drop_nulls)
-        typed = scope.let(f"to_json({named_struct(fields)}, {options(settings)})")
-        rest = f"to_json({variants.entries_except(RAW, fields, drop_nulls)})"
-        rest = scope.let(first_of(rest, when(f"{RAW} IS NOT NULL", _NO_OBJECT)))
-        line = f"concat('{{', concat_ws(',', {_members(typed)}, {_members(rest)}), '}}') AS value"
-        writer = scope.frame().selectExpr(line, *identifiers(folders)).write.format("text")
+        scope = Scope(df)
+        fields = [name for name in df.columns if name not in (*folders, *beside)]
+        line = _json_object(scope, fields, drop_nulls)
+        if beside:
+            line = _json_object(scope, beside, drop_nulls, f"""concat('"{RECORD}":', {line})""")
+        lines = scope.frame().selectExpr(f"{line} AS value", *identifiers(folders))
+        writer = lines.write.format("text")
     if compression:
         writer = writer.option("compression", compression)
     writer.partitionBy(*folders).save(path)
@@ -89,15 +118,32 @@ def read_written(
     format: str,
     schema: T.StructType,
     partition_by: str | None = None,
+    beside: Sequence[str] = (),
 ) -> DataFrame:
     """Read back what ``write_records`` wrote from a DataFrame of the given schema."""
-    if one_of("format", format, *FORMATS) == "PARQUET" or RAW not in schema.names:
+    format = one_of("format", format, *FORMATS)
+    if format == "PARQUET" or not (beside or _holds_variant(schema)):
         return spark.read.schema(schema).option("mode", "FAILFAST").load(path, format.lower())
     folders = as_names(partition_by)
-    typed = T.StructType([field for field in schema if field.name not in (RAW, *folders)])
     lines = T.StructType([T.StructField("value", T.StringType()), *(schema[n] for n in folders)])
-    parsed = spark.read.load(path, "text", lines).withColumn("_typed", F.from_json("value", typed))
-    columns = {name: f"_typed.{identifier(name)}" for name in schema.names}
-    columns.update({name: identifier(name) for name in folders})
-    columns[RAW] = f"to_variant_object({variants.entries_except('parse_json(value)', typed.names)})"
-    return parsed.selectExpr(*aliased(columns))
+    scope = Scope(spark.read.load(path, "text", lines))
+    fields = T.StructType([field for field in schema if field.name not in (RAW, *folders, *beside)])
+    layout = T.StructType([schema[n] for n in beside]).add(RECORD, fields) if beside else fields
+    line = scope.let(f"from_json({jsontext.shallow(scope, 'value')}, {quoted(layout.json())})")
+    typed, record = line, Value(jsontext.parse(scope, "value"), VARIANT)
+    if beside:
+        typed, record = f"{line}.{RECORD}", record.part(RECORD)
+
+    def column(name: str, dtype: T.DataType) -> str:
+        if name in folders:
+            return identifier(name)
+        if name in beside:
+            return f"{line}.{identifier(name)}"
+        if name == RAW:
+            return f"to_variant_object({variants.entries_except(record.sql, fields.names)})"
+        if dtype in (VARIANT, T.ArrayType(VARIANT)):
+            return record.part(name).read(dtype.simpleString())
+        return f"{typed}.{identifier(name)}"
+
+    columns = {field.name: column(field.name, field.dataType) for field in schema}
+    return scope.frame().selectExpr(*aliased(columns))

@@ -7,7 +7,7 @@ Each output has a folder of its own, and every write goes to a new version insid
 
 The manifest is written last and makes the version current. So a rerun replaces an output without
 doubling its rows, a run that stops halfway leaves the previous version readable, and a resumed run
-can tell which outputs are complete. Earlier versions are left for the owner's retention policy.
+can tell which outputs are complete. The versions of earlier runs are left for their owner to expire.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -25,6 +25,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millrace.errors import MillraceError
 from millrace.folders import Folder
 from millrace.operators.outcomes import Counters
 from millrace.session import default_settings, shared_folder
@@ -52,6 +53,7 @@ class Stored:
         rows: How many records were written.
         counters: The counts of the tasks that produced it, by task.
         notes: Whatever the writer asked to have kept with it.
+        beside: The bookkeeping columns; see ``write_records``.
     """
 
     spark: SparkSession
@@ -62,11 +64,12 @@ class Stored:
     rows: int
     counters: Mapping[str, Mapping[str, int]]
     notes: Mapping[str, Any]
+    beside: Sequence[str] = ()
 
     def read(self, paths: list[str] | None = None) -> DataFrame:
         """The records of this version, or of several folders that were written like it."""
-        schema = StructType.fromJson(self.schema)
-        return read_written(self.spark, paths or self.path, self.format, schema, self.partition_by)
+        layout = StructType.fromJson(self.schema), self.partition_by, self.beside
+        return read_written(self.spark, paths or self.path, self.format, *layout)
 
 
 class Run:
@@ -80,6 +83,7 @@ class Run:
 
     Attributes:
         outputs: What this run has stored or resumed from, by name, with location and counters.
+        refusal: Why the job refused its input as a whole; ``None`` if it did not.
     """
 
     def __init__(
@@ -94,7 +98,16 @@ class Run:
         self.resume = resume
         self.every = every
         self.outputs: dict[str, Stored] = {}
+        self.refusal: MillraceError | None = None
         self._pending: list[Counters] = []
+        self._last_numbers: dict[str, int] = {}
+        self._own_versions: dict[str, Folder] = {}
+
+    def refuse(self, reason: MillraceError, schema: str) -> DataFrame:
+        """Note that the job refuses its input, and give the empty result that stands for that."""
+        log.error("the run was refused, and nothing was stored: %s", reason)
+        self.refusal = reason
+        return self.spark.createDataFrame([], schema)
 
     def counters(self, task: str) -> Counters:
         """Counters for a task. They are reported with the first stored output that it feeds."""
@@ -117,7 +130,8 @@ class Run:
         """Write a new version of an output; see ``write_records`` for the options."""
         tasks = self._take_counters(df)
         written, output = Counters(name), self.folder / name
-        number = max((number for number, _ in _versions(output)), default=0) + 1
+        last = self._last_numbers.get(name) or max(_versions(output), default=(0, ""))[0]
+        number = self._last_numbers[name] = last + 1
         with output.new_subfolder(f"v{number:06d}", keep=True) as version:
             counted = written.observe(df, {"rows": "count(1)"})
             with default_settings(self.spark, _KEEP_EMPTY_STAGES if tasks else {}):
@@ -125,16 +139,28 @@ class Run:
             manifest = {
                 "format": format,
                 "partition_by": write_options.get("partition_by"),
+                "beside": list(write_options.get("beside", ())),
                 "rows": written.result()["rows"],
                 "counters": {counters.task: counters.result() for counters in tasks},
                 "notes": dict(notes or {}),
                 "schema": df.schema.jsonValue(),
             }
             version.publish_text(MANIFEST, json.dumps(manifest, indent=1))
+        self._own_versions[version.path] = version
         stored = self.outputs[name] = Stored(self.spark, version.path, **manifest)
         log.info("wrote %d records to %s; counters: %s", stored.rows, stored.path, stored.counters)
         return stored
 
+    def versions(self, name: str) -> list[str]:
+        """The folders of all versions of an output, complete or not, oldest first."""
+        output = self.folder / name
+        return [f"{output.path}/{version}" for _, version in sorted(_versions(output))]
+
+    def discard(self, path: str) -> None:
+        """Remove a version if this run wrote it. One from another run is left alone."""
+        if version := self._own_versions.pop(path, None):
+            version.remove()
+
     def latest(self, name: str) -> Stored | None:
         """The current version of an output; ``None`` if none is complete."""
         output = self.folder / name

@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.folders import Folder
 
 BYTES_PER_BATCH = 64 * 2**30
-SMALLEST_SPLIT_BYTES = 4 * 2**20
-SPREAD_BYTES_PER_TASK = 2**17
 
 
 @dataclass(frozen=True)
@@ -27,20 +25,6 @@ class Table:
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.load(f"{folder}/{self.name}.parquet", "parquet", self.schema)
 
-    def read_spread(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The rows, for work such as parsing that costs far more than reading them.
-
-        Spark reads a few megabytes of compressed text in a single task, which then parses for
-        seconds while the other cores idle. Such a table is dealt out by its first column. One
-        that is large enough to give every core a split is not shuffled.
-        """
-        df = self.read(spark, folder)
-        size = df._jdf.queryExecution().analyzed().stats().sizeInBytes()
-        cores = spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // SPREAD_BYTES_PER_TASK)
-        fills_cores = size >= cores * SMALLEST_SPLIT_BYTES
-        return df if fills_cores or tasks < 2 else df.repartition(tasks, df.columns[0])
-
     def stream(
         self, spark: SparkSession, folder: str, files_per_batch: int | None = None
     ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The jobs that reshape JSON documents."""
 
 from contextlib import suppress
-from decimal import Decimal
+from decimal import ROUND_HALF_EVEN, Decimal
 from functools import reduce
 from operator import add, mul
 
@@ -10,12 +10,12 @@ from tests.model.downloads import pages
 from tests.model.values import Bad, lenient
 
 
-def _reach(value, *keys):
+def reach(value, *keys):
     if isinstance(value, list):
-        return [found for element in value for found in _reach(element, *keys)]
+        return [found for element in value for found in reach(element, *keys)]
     if not isinstance(value, dict):
         return []
-    return _reach(value.get(keys[0]), *keys[1:]) if keys else [value]
+    return reach(value.get(keys[0]), *keys[1:]) if keys else [value]
 
 
 def _number(value):
@@ -38,7 +38,7 @@ def _joined(separator, value, *paths):
     return separator.join(_text(value, path) or "" for path in paths)
 
 
-def _documents(tables, kind):
+def documents_of(tables, kind):
     rows = [row for row in tables["json_documents"] if row["kind"] == kind]
     return [(row["document_id"], document) for row, document in v.records(rows, "body")]
 
@@ -46,19 +46,19 @@ def _documents(tables, kind):
 def _checkout_total(checkout):
     if checkout is None:
         raise Bad("unreadable")
-    return _total(_reach(checkout, "items"), ("quantity", "price_per_unit"))
+    return _total(reach(checkout, "items"), ("quantity", "price_per_unit"))
 
 
 def product_labels(tables):
     for download_id, page in pages(tables, "products"):
-        for pos, product in enumerate(_reach(page, "products")):
+        for pos, product in enumerate(reach(page, "products")):
             label = _joined(" by ", product, "title", "brand")
             yield download_id, pos, label, lenient(product, "price", _number)
 
 
 def page_price_summary(tables):
     for download_id, page in pages(tables, "products"):
-        products = _reach(page, "products")
+        products = reach(page, "products")
         with suppress(Bad):
             net = _total(products, ("price", "discountPercentage"), lambda p, d: p - p * d / 100)
             yield download_id, len(products), _total(products, ("price",), float), net
@@ -66,27 +66,28 @@ def page_price_summary(tables):
 
 def account_order_totals(tables):
     def rounded(total):
-        return None if total is None else float(round(Decimal(repr(total)), 2))
+        cent = Decimal("0.01")
+        return total and float(Decimal(repr(total)).quantize(cent, ROUND_HALF_EVEN, v.EXACT))
 
-    for document_id, account in _documents(tables, "account"):
-        orders = _reach(account, "Account", "Order")
+    for document_id, account in documents_of(tables, "account"):
+        orders = reach(account, "Account", "Order")
         with suppress(Bad):
-            totals = [_total(_reach(order, "Product"), ("Price", "Quantity")) for order in orders]
+            totals = [_total(reach(order, "Product"), ("Price", "Quantity")) for order in orders]
             for pos, order in enumerate(orders):
                 yield document_id, pos, _text(order, "OrderID"), rounded(totals[pos])
 
 
 def account_products_explode(tables):
-    for document_id, account in _documents(tables, "account"):
-        for pos, product in enumerate(_reach(account, "Account", "Order", "Product")):
+    for document_id, account in documents_of(tables, "account"):
+        for pos, product in enumerate(reach(account, "Account", "Order", "Product")):
             texts = _text(product, "SKU"), _text(product, "Description.Colour")
             numbers = lenient(product, "Price", _number), lenient(product, "Quantity", _number)
             yield document_id, pos, *texts, *numbers
 
 
 def account_products_as_list(tables):
-    for document_id, account in _documents(tables, "account"):
-        if products := _reach(account, "Account", "Order", "Product"):
+    for document_id, account in documents_of(tables, "account"):
+        if products := reach(account, "Account", "Order", "Product"):
             total = None
             with suppress(Bad):
                 total = _total(products, ("Price", "Quantity"))
@@ -110,7 +111,7 @@ def stream_checkout_totals(tables):
     for row in (row for row in messages.values() if row["topic"] == "checkouts"):
         checkout = v.record(row["payload"])
         with suppress(Bad):
-            figures = len(_reach(checkout, "items")), _checkout_total(checkout)
+            figures = len(reach(checkout, "items")), _checkout_total(checkout)
             yield row["message_id"], _text(checkout, "order_id"), *figures
 
 
@@ -119,21 +120,21 @@ def event_batch_fold(tables):
         if isinstance(batch := v.parse(row["body"]), (list, dict)):
             entries = [
                 (_text(e, "eventId"), [(lenient(e, "value", _number), _text(e, "currency"))])
-                for e in _reach(batch)
+                for e in reach(batch)
             ]
             yield row["batch_id"], len(entries), entries
 
 
 def facet_paths_nested(tables):
     levels = ("parent.parent.nodeId", "parent.nodeId", "nodeId")
-    for document_id, search in _documents(tables, "facets"):
-        tuples = [_reach(found, "filter") for found in _reach(search, "filterTuples")]
+    for document_id, search in documents_of(tables, "facets"):
+        tuples = [reach(found, "filter") for found in reach(search, "filterTuples")]
         yield document_id, [[_joined("/", node, *levels) for node in nodes] for nodes in tuples]
 
 
 def facet_root_paths(tables):
-    for document_id, search in _documents(tables, "facets"):
-        for pos, node in enumerate(_reach(search, "filterTuples", "filter")):
+    for document_id, search in documents_of(tables, "facets"):
+        for pos, node in enumerate(reach(search, "filterTuples", "filter")):
             ids = []
             while isinstance(node, dict):
                 ids.insert(0, _text(node, "nodeId"))

@@ -18,7 +18,10 @@ class Bad(Exception):
 
 
 class Scientific(Decimal):
-    """A JSON number with an exponent. As a STRING it reads like a double: 1e1 gives '10.0'."""
+    """A JSON number with an exponent. As a STRING it reads as it was written."""
+
+    def __init__(self, written):
+        self.written = written
 
 
 def parse(text):
@@ -97,7 +100,7 @@ def _number(value):
 
 def string(value):
     if isinstance(value, Scientific):
-        return repr(float(value))
+        return value.written
     if isinstance(value, Decimal):
         return format(value.normalize(EXACT), "f")
     if isinstance(value, list):
@@ -125,6 +128,13 @@ def decimal(value):
     return number.quantize(Decimal("0.0001"), context=EXACT)
 
 
+def exact(value):
+    number = _number(value)
+    if number.copy_abs() >= 10**20 or number != number.quantize(Decimal("1e-18"), context=EXACT):
+        raise Bad("cast")
+    return number
+
+
 def floating(value):
     number = float(_number(value))
     if not math.isfinite(number):

@@ -3,6 +3,8 @@ from pyspark.errors import PySparkException
 
 from millrace import Counters, DefinitionError, lit, records_from, reshape_items, reshape_values
 from millrace.functions import documents as D
+from millrace.functions import lists, objects, strings
+from millrace.plans.expressions import document_expression
 from tests.support import rows_of, values_of
 
 DOCUMENT = {
@@ -13,8 +15,12 @@ DOCUMENT = {
         {"id": "a", "Product": [{"Price": 34.45, "Quantity": 2}, {"Price": 21.67, "Quantity": 1}]},
         [[{"id": "b", "Product": {"Price": None, "Quantity": 4}}], 5],
     ],
+    "title": " Straße \t🙂\nÉté ",
+    "mixed": [10, "b", 9, "a", 10.0, None, "b"],
+    "person": {"b": None, "a": 1, "name": "Oak"},
     "falsy": [0, "", None, False, [], {}, [[0]]],
 }
+ITSELF = {"current": []}
 PRODUCTS = D.reach("Order.Product")
 
 CASES = {
@@ -51,6 +57,41 @@ CASES = {
     ),
     "the other branch cannot fail": (D.choose("name", 1, D.number("name")), 1),
     "first truthy": (D.first_truthy("nothing", "work[0]", "main"), "w1"),
+    "case": ([strings.upper("title"), strings.lower("name")], [" STRASSE \t🙂\nÉTÉ ", "ada"]),
+    "trim": (strings.trim("title"), "Straße 🙂 Été"),
+    "length in code points": (strings.length("title"), 15),
+    "substrings": ([strings.substring("name", 1), strings.substring("name", -9, 2)], ["da", "Ad"]),
+    "before and after": (
+        [strings.before("name", "d"), strings.after("name", "A"), strings.after("name", "x")],
+        ["A", "da", "Ada"],
+    ),
+    "search": ([strings.contains("name", "."), strings.matches("name", "^A.a")], [False, True]),
+    "replace and split": (strings.split(strings.replace("name", "d", ".."), "."), ["A", "", "a"]),
+    "text of no match": (strings.upper("nothing"), None),
+    "a number is no string": (D.or_null(strings.upper("person.a")), None),
+    "numeric text": (D.to_number(lit("1e1")), 10.0),
+    "sort": (lists.sort("mixed"), [None, "a", "b", "b", 9, 10, 10]),
+    "sort keeps ties in order": (
+        lists.sort("work", strings.length(D.current()), descending=True),
+        ["w1", "w2", ""],
+    ),
+    "distinct": (lists.distinct("mixed"), [10, "b", 9, "a", None]),
+    "group": (lists.group("work", strings.length(D.current())), [[""], ["w1", "w2"]]),
+    "flatten": (lists.flatten([[1], [2, 3]]), [1, 2, 3]),
+    "the enclosing element": (
+        D.each(D.reach("Order"), D.each(D.reach("Product"), D.outer("id"))),
+        [["a", "a"], ["b"]],
+    ),
+    "keys": (objects.keys("person"), ["a", "b", "name"]),
+    "lookup": (objects.lookup("person", strings.substring("name", -1)), 1),
+    "merge": (
+        objects.without(objects.merge({"b": 1, "c": 2}, "name", "person"), "name"),
+        {"a": 1, "b": None, "c": 2},
+    ),
+    "settings in configuration": (
+        document_expression({"sort": [{"keys": {"without": ["person", "b", "x"]}}, ITSELF, True]}),
+        ["name", "a"],
+    ),
 }
 
 
@@ -77,16 +118,6 @@ def test_a_numeric_string_is_an_error_in_arithmetic(spark):
         reshape_items(df, doubled).count()
 
 
-def test_the_depth_limit_counts_nesting_and_not_size(spark):
-    documents = [
-        {"id": "wide", "a": [[n] for n in range(500)]},
-        {"id": "brackets in text", "a": '[[[[{{{{\\"[[[['},
-        {"id": "deep", "a": [[], [[]], []]},
-    ]
-    shallow = reshape_items(records_from(spark, documents), "id", max_depth=3, on_error="SKIP")
-    assert values_of(shallow) == ["wide", "brackets in text"]
-
-
 def test_indexes_in_document_paths_and_empty_objects_are_refused():
     with pytest.raises(DefinitionError, match="only keys"):
         D.reach("a[0]")

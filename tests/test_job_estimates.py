@@ -142,8 +142,13 @@ def test_the_default_expressions_agree_with_the_dedicated_jobs(spark, tables):
 
 def test_user_expressions_obey_their_limits(spark, run, odd):
     expressions = {"documents": {"facets": {"count": {"reach": "filterTuples.filter"}}}}
-    documents.json_expression_run(spark, odd.folder, run, expressions=expressions, max_depth=50)
-    assert run.outputs["results"].counters["documents"]["failed"] == 1
+    documents.json_expression_run(spark, odd.folder, run, expressions=expressions, max_depth=2)
+    bodies = [v.parse(row["body"]) for row in odd["json_documents"] if row["kind"] == "facets"]
+    unreadable, stored = bodies.count(v.MALFORMED), run.outputs["results"]
+    assert stored.rows == len(bodies) - unreadable
+    assert stored.counters["parse_documents"]["dropped"] == unreadable
+    with pytest.raises(DefinitionError, match="nests deeper"):
+        documents.json_expression_run(spark, "nowhere", expressions=expressions, max_depth=1)
     with pytest.raises(TimeoutError):
         documents.json_expression_run(spark, odd.folder, seconds=0)
     with pytest.raises(DefinitionError, match="documents: facets: unknown function 'eval'"):
