@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 
 from millrace.errors import PatternError
+from millrace.grok.guards import Token, guarded, precondition
 from millrace.grok.vocabulary import dotted
 
 # Only a line feed ends a line, and ^ and $ match at every line.
@@ -41,7 +42,6 @@ _TOKEN = re.compile(
 )
 _SET_TOKEN = re.compile(r"\[:(?P<negated>\^?)(?P<posix>[a-z]+):\]|\\.|.", re.DOTALL)
 
-Token = tuple[str, str]
 _END = ("end", "")
 
 
@@ -54,11 +54,16 @@ class JavaRegex:
         groups: The numbers of the groups that capture each field, in pattern order.
         literal: Text that every match contains, possibly empty. Looking for it first rejects
             most other lines far more cheaply than the expression could.
+        precondition: An expression that a text must match to have a match at all.
+        guarded: The same search with guards; see ``millrace.grok.guards``. For long texts these two
+            are worth their cost.
     """
 
     source: str
     groups: dict[str, list[int]]
     literal: str
+    precondition: str
+    guarded: str
 
 
 def _tokens(regex: str) -> Iterator[Token]:
@@ -99,7 +104,7 @@ def to_java(regex: str, wanted: Collection[str]) -> JavaRegex:
         raise PatternError(r"refer back to a group by its name, as in \k<name>, not by number")
     tokens = _without_idle_groups(tokens, {*wanted, *map(_field_of, references)})
     groups: dict[str, list[int]] = {}
-    source = []
+    java: list[Token] = []
     for kind, text in tokens:
         if kind == "named":
             number = 1 + sum(map(len, groups.values()))
@@ -113,8 +118,13 @@ def to_java(regex: str, wanted: Collection[str]) -> JavaRegex:
             text = text.replace("{,", "{0,")
         elif kind == "literal" and text == "{":
             text = r"\{"
-        source.append(_ESCAPES.get(text, text))
-    return JavaRegex(_LINE_FLAGS + "".join(source), groups, _required_literal(tokens))
+        java.append((kind, _ESCAPES.get(text, text)))
+    source, literal = _LINE_FLAGS + "".join(text for _, text in java), _required_literal(tokens)
+    if any(kind in ("flags", "backreference") for kind, _ in java):
+        # With these, a piece of the expression means something else on its own.
+        return JavaRegex(source, groups, literal, "", source)
+    guards = _LINE_FLAGS + precondition(java), _LINE_FLAGS + guarded(java)
+    return JavaRegex(source, groups, literal, *guards)
 
 
 def _without_idle_groups(tokens: list[Token], captured: Collection[str]) -> list[Token]:

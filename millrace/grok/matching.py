@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 from millrace.errors import PatternError
-from millrace.functions.sqltext import case, first_of, quoted, when
+from millrace.functions.sqltext import case, first_of, identifier, quoted, when
 from millrace.functions.values import Scope
 from millrace.grok.conversions import CONVERSIONS
 from millrace.grok.dialect import JavaRegex, field_names, to_java
 from millrace.grok.vocabulary import Vocabulary
 
 _SEPARATOR = "\x1f"
+# Beyond this many bytes a text gets the guarded search, which finds the same at a steadier cost.
+LONG_TEXT = 1000
 
 
 class Capture:
@@ -90,6 +92,13 @@ class Grok:
                 types.setdefault(name, declared if declared in CONVERSIONS else "string")
         return types
 
+    @property
+    def schema(self) -> str:
+        """Those fields as columns, in DDL."""
+        types = {"duration": "interval day to second"}
+        columns = ((identifier(name), types.get(kind, kind)) for name, kind in self.fields.items())
+        return ", ".join(map(" ".join, columns))
+
     def check(self, spark: SparkSession) -> None:
         """Refuse an invalid regular expression now, and not in the first task that meets it."""
         for pattern, expansion in zip(self.patterns, self._expansions):
@@ -103,7 +112,7 @@ class Grok:
         """SQL for whether any pattern matches a text. Nothing is captured or converted."""
         tests = []
         for regex in (to_java(expansion.regex, ()) for expansion in self._expansions):
-            tests.append(f"({_may_match(regex, text)} AND {text} RLIKE {quoted(regex.source)})")
+            tests.append(_searched(regex, text, lambda source: f"{text} RLIKE {quoted(source)}"))
         return f"coalesce({' OR '.join(tests)}, false)"
 
     def match(self, scope: Scope, text: str, fields: Captures | None = None) -> Match:
@@ -157,8 +166,15 @@ def _unless_empty(text: str) -> str:
     return when(f"{text} != ''", text)
 
 
-def _may_match(regex: JavaRegex, text: str) -> str:
-    return f"contains({text}, {quoted(regex.literal)})"
+def _searched(regex: JavaRegex, text: str, search: Callable[[str], str]) -> str:
+    """The result of a search in the form that suits the text; null if it cannot match."""
+    return case(
+        [
+            (f"NOT contains({text}, {quoted(regex.literal)})", "NULL"),
+            (f"octet_length({text}) <= {LONG_TEXT}", search(regex.source)),
+            (f"{text} RLIKE {quoted(regex.precondition)}", search(regex.guarded)),
+        ]
+    )
 
 
 def _search(scope: Scope, regex: JavaRegex, text: str, conditions: Sequence[str]) -> str:
@@ -173,6 +189,9 @@ def _search(scope: Scope, regex: JavaRegex, text: str, conditions: Sequence[str]
     count = sum(map(len, regex.groups.values()))
     groups = quoted(_SEPARATOR.join(["", *(f"${n}" for n in range(1, count + 1)), ""]))
     groups = f"IF({separator} = {plain}, {groups}, replace({groups}, {plain}, {separator}))"
-    replaced = f"regexp_replace({text}, {quoted(f'(?:{regex.source})(?s:.*)')}, {groups})"
-    wanted = " AND ".join([*conditions, _may_match(regex, text)])
-    return scope.let(when(wanted, f"split({replaced}, {separator})"))
+
+    def replaced(source: str) -> str:
+        return f"regexp_replace({text}, {quoted(f'(?:{source})(?s:.*)')}, {groups})"
+
+    pieces = f"split({_searched(regex, text, replaced)}, {separator})"
+    return scope.let(when(" AND ".join(conditions), pieces) if conditions else pieces)

@@ -6,12 +6,13 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cache
+from graphlib import CycleError, TopologicalSorter
 from importlib import resources
-from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import PatternError
+from millrace.folders import Folder
 
 MAX_DEFINITIONS = 100_000
 MAX_EXPANDED_LENGTH = 2_000_000
@@ -56,13 +57,16 @@ class Vocabulary:
         return self.with_definitions(dict(match.groups() for match in matches))
 
     def with_folders(self, folders: Iterable[str]) -> Vocabulary:
-        """Add every pattern file in some local folders, in folder order and then by file name."""
+        """Add every pattern file in some folders, in folder order and then by file name.
+
+        They are read through the active session, so they can lie wherever its input can.
+        """
         vocabulary = self
-        for folder in map(Path, folders):
-            if not folder.is_dir():
-                raise PatternError(f"not a pattern folder: {folder}")
-            for file in sorted(filter(Path.is_file, folder.iterdir())):
-                vocabulary = vocabulary.with_lines(file.read_text("utf-8").split("\n"))
+        for folder in (Folder(SparkSession.active(), path) for path in folders):
+            if not folder.exists():
+                raise PatternError(f"not a pattern folder: {folder.path}")
+            for text in folder.texts():
+                vocabulary = vocabulary.with_lines(re.split(r"\r\n?|\n", text))
         return vocabulary
 
     def with_table(self, lines: DataFrame, column: str, order_by: str) -> Vocabulary:
@@ -73,6 +77,23 @@ class Vocabulary:
             raise PatternError(f"a pattern table may hold at most {MAX_DEFINITIONS} definitions")
         return self.with_lines(line for (line,) in found)
 
+    def fault_of(self, name: str) -> str | None:
+        """'unknown' if a name leads to an undefined one, else 'circular' if it leads to a cycle."""
+        reached, pending = {}, [name]
+        while pending:
+            current = pending.pop()
+            if current not in self.definitions:
+                return "unknown"
+            if current not in reached:
+                references = _REFERENCE.finditer(self.definitions[current])
+                reached[current] = {reference["name"] for reference in references}
+                pending += reached[current]
+        try:
+            TopologicalSorter(reached).prepare()
+        except CycleError:
+            return "circular"
+        return None
+
     def expand(self, pattern: str, named_only: bool = True) -> Expansion:
         """Replace references by their definitions, to any depth.
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions import variants
@@ -19,10 +22,11 @@ from millrace.functions.sqltext import (
     when,
 )
 from millrace.functions.values import STRING, ElementScope, Scope, Value
-from millrace.grok.matching import Captures, Grok
+from millrace.grok.matching import Capture, Captures, Grok
 from millrace.operators.outcomes import Counters, Verdict, as_names, one_of
 
 CAPTURE_MODES = ("FAIL", "SKIP", "NULL")
+PATTERNS_PER_SCAN = 128
 
 _ONE_STRING = quoted(rf"\A[ \t\r\n]*+{variants.JSON_STRING}[ \t\r\n]*+\z")
 
@@ -99,6 +103,34 @@ def flag_matches(
     return df.selectExpr(*aliased({**_columns(df), as_: case(branches)}))
 
 
+def first_matching(
+    df: DataFrame, column: str, patterns: Mapping[str, Grok], *, as_: str = "first_match"
+) -> DataFrame:
+    """Add the name of the first pattern that each text matches; null if there is none."""
+    return df.selectExpr(*aliased({**_columns(df), as_: case(_tests(df, column, patterns))}))
+
+
+def count_matches(
+    df: DataFrame, column: str, patterns: Mapping[str, Grok], line_id: str
+) -> DataFrame:
+    """``name``, ``n_matched`` and ``first_line_id`` of each pattern that matches any text."""
+    names = [when(*test) for test in _tests(df, column, patterns)] or ["string(NULL)"]
+    scans = (
+        df.selectExpr(f"explode(array({', '.join(some)})) AS name", identifier(line_id))
+        for some in batched(names, PATTERNS_PER_SCAN)
+    )
+    matches = reduce(DataFrame.union, scans).where("name IS NOT NULL")
+    first = F.min(identifier(line_id)).alias("first_line_id")
+    return matches.groupBy("name").agg(F.count("*").alias("n_matched"), first)
+
+
+def _tests(df: DataFrame, column: str, patterns: Mapping[str, Grok]) -> list[tuple[str, str]]:
+    """For each pattern, SQL for whether it matches and for its name."""
+    for grok in patterns.values():
+        grok.check(df.sparkSession)
+    return [(grok.found_in(identifier(column)), quoted(name)) for name, grok in patterns.items()]
+
+
 def parse_mixed(
     df: DataFrame,
     column: str,
@@ -106,6 +138,8 @@ def parse_mixed(
     patterns: Mapping[str, Grok],
     *,
     carry: str | Sequence[str] | None = None,
+    types: Mapping[str, str] | None = None,
+    keep_unmatched: bool = False,
     counters: Counters | None = None,
 ) -> DataFrame:
     """Parse texts of many kinds in one pass, each with the patterns for its kind.
@@ -113,23 +147,32 @@ def parse_mixed(
     Since every kind has fields of its own, a matching text gives ``pattern``, the pattern that
     matched; ``fields``, a JSON object of all non-empty captures in their declared types; and
     ``bad_field``, the first capture that was left out because it did not convert.
+
+    Args:
+        types: Other types than the declared ones for some captures, which are then checked first.
+        keep_unmatched: Keep the texts without a match, with a null ``pattern``.
     """
     scope, branches = Scope(df), []
     text = Value(f"array({identifier(column)})", T.ArrayType(STRING))
-    for name, grok in patterns.items():
+    for grok in dict.fromkeys(patterns.values()):
         grok.check(df.sparkSession)
+        kinds = ", ".join(quoted(name) for name in patterns if patterns[name] is grok)
+        declared = grok.fields
+        typed = {name: types[name] for name in types or () if name in declared}
+        captures = {name: Capture(name, type=typed.get(name)) for name in [*typed, *declared]}
         # Inside a lambda, a row pays for its own kind's patterns only, and the generated code stays
         # small enough to be compiled by the JVM however many kinds there are.
         inner = ElementScope(scope, text)
-        match = grok.match(inner, inner.element.sql)
+        match = grok.match(inner, inner.element.sql, captures)
         parsed = {
             "pattern": f"elt({match.pattern_no}, {', '.join(map(quoted, grok.patterns))})",
             "fields": f"to_json({named_struct(match.values)})",
             "bad_field": match.bad_field or "string(NULL)",
         }
         result = f"transform({text.sql}, {inner.function(named_struct(parsed))})[0]"
-        branches.append((f"{identifier(kind)} = {quoted(name)}", result))
+        branches.append((f"{identifier(kind)} IN ({kinds})", result))
     parsed = scope.let(case(branches))
     results = {name: f"{parsed}.{name}" for name in ("pattern", "fields", "bad_field")}
-    verdict = Verdict(results["bad_field"], "NULL", wanted=f"{results['pattern']} IS NOT NULL")
+    matched = None if keep_unmatched else f"{results['pattern']} IS NOT NULL"
+    verdict = Verdict(results["bad_field"], "NULL", matched)
     return verdict.apply(scope.frame(), {**_columns(df, carry), **results}, counters)

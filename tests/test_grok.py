@@ -60,6 +60,31 @@ def test_every_standard_pattern_is_a_valid_expression(spark):
             "duration 0:00:01 bytes 9",
             {"destination.port": 2, "network.bytes": 9},
         ),
+        (
+            "CISCOFW305011",
+            "Built dynamic TCP translation from in:192.0.2.7/1 to out:192.0.2.8/2",
+            {"observer.egress.interface.name": "out", "source.port": 1},
+        ),
+        (
+            "CLOUDFRONT_ACCESS_LOG",
+            "2025-03-01 10:00:00 FRA2 9 192.0.2.7 GET a.test /p 200 - A - - Hit r a.test https 5 "
+            "0.5 - - - Hit".replace(" ", "\t"),
+            {"destination.bytes": 9, "aws.cloudfront.time_taken": 0.5},
+        ),
+        (
+            "ZEEK_DNS",
+            "1.5 C1 192.0.2.7 1 192.0.2.8 53 udp 7 - a.test 1 IN 1 A 0 OK F F T T 0 - - F".replace(
+                " ", "\t"
+            ),
+            {"dns.id": 7, "dns.question.name": "a.test"},
+        ),
+        (
+            "ZEEK_HTTP",
+            f"1.5 C1 192.0.2.7 1 192.0.2.8 80 1 GET a.test /p - 1.1 A - 0 9 200{' -' * 13}".replace(
+                " ", "\t"
+            ),
+            {"http.response.status_code": 200, "url.original": "/p"},
+        ),
     ],
 )
 def test_standard_formats_give_dotted_typed_fields(parse, name, line, some_fields):
@@ -73,6 +98,11 @@ def test_standard_formats_give_dotted_typed_fields(parse, name, line, some_field
         ("UNIXPATH", r"(?:/[a-z.]*)+", "/a. "),
         ("WINPATH", r"(?>[a-z]+:|\\)(?:\\[^\\?*]*)+", "\\a:?"),
         ("JAVACLASS", r"(?:[a-z$][a-z$0-9]*\.)*[a-z$][a-z$0-9]*", "a1. "),
+        ("HOSTNAME", r"\ba[a-]{0,62}(?:\.a[a-]{0,62})*(?:\.?|\b)", "a-. "),
+        ("CISCO_REASON", r"(?:\b\w+\b\s*)*", "a_. "),
+        ("IPTABLES_TCP_FLAGS", r"(?:SYN |ACK )*", ["SYN", "ACK ", " ", "a"]),
+        ("IPTABLES4_FRAG", r"(?:(?<= )(?:DF|MF))*", ["DF", "MF", " ", "a"]),
+        ("URN", r"urn:a:(?:%[a0-9]{2}|[a-z:.])+", ["urn:a:", "%", "a", "."]),
         ("QUOTEDSTRING", r'(?<!\\)"(?:\\.|[^\\"])*"', '"\\a.'),
     ],
 )
@@ -80,7 +110,7 @@ def test_flat_definitions_match_what_repeated_groups_would(spark, name, piece_by
     texts = ["".join(letters) for letters in product(alphabet, repeat=6)]
     df = spark.createDataFrame([(text,) for text in texts], "line string")
     for ending in ("", "a", r"\."):
-        grok = Grok(f"%{{{name}:v}}{ending}")
+        grok = Grok(f"%{{{name}:v}}{ending}", keep_empty=True)
         expected = [re.search(f"({piece_by_piece}){ending}", text) for text in texts]
         found = values_of(parse_text(df, "line", grok, keep_unmatched=True))
         assert found == [match and match[1] for match in expected]
@@ -94,7 +124,14 @@ def test_huge_values_do_not_overflow_the_stack(parse):
     }
     line = " ".join(values.values())
     assert parse("%{URIPATH:path} %{JAVACLASS:name} %{QS:text}", line) == values
-    assert parse("%{HOSTNAME:host}", values["name"]) == {"host": "a." * 127}
+    assert parse("%{HOSTNAME:host}", values["name"]) == {"host": values["name"]}
+
+
+def test_a_host_name_has_any_number_of_labels_of_up_to_63_characters(parse):
+    host, label = "a." * 129 + "test", "x" * 63
+    url = "//%{HOSTNAME:host}(?::%{INT:port})?(?:%{URIPATH:path})?"
+    assert parse(url, f"http://{host}:80/p") == {"host": host, "port": "80", "path": "/p"}
+    assert parse(url, f"http://a.{label}.{label}x.b/p") == {"host": f"a.{label}.{label}"}
 
 
 def test_unnamed_references_can_be_captured_too(parse):
@@ -191,6 +228,8 @@ def test_rewriting_keeps_the_matches_of_random_expressions():
     chance = random.Random(2)
 
     def piece(depth):
+        if chance.random() < 0.2:
+            return chance.choice([".*", ".*?"])
         atom = chance.choice(["a", "b", "ab", r"\.", ".", "[ab]", r"\w"])
         if depth and chance.random() < 0.5:
             atom = chance.choice(["(", "(?:", "(?>", "(?=", "(?!"]) + expression(depth - 1) + ")"
@@ -205,13 +244,27 @@ def test_rewriting_keeps_the_matches_of_random_expressions():
     texts = ["".join(letters) for letters in product("ab.", repeat=4)]
     for original in (expression(2) for _ in range(2000)):
         rewritten = to_java(original, ())
-        before, after = re.compile(original), re.compile(rewritten.source.removeprefix("(?dm)"))
+        forms = rewritten.source, rewritten.guarded, rewritten.precondition
+        *searches, precondition = (re.compile(form.removeprefix("(?dm)")) for form in forms)
         for text in texts:
-            expected, found = before.search(text), after.search(text)
-            assert (found and found.span()) == (expected and expected.span()), original
+            expected = re.search(original, text)
+            for found in (regex.search(text) for regex in searches):
+                assert (found and found.span()) == (expected and expected.span()), original
+            assert not expected or precondition.search(text), original
             assert not expected or rewritten.literal in text, original
 
 
+def test_pattern_files_can_use_every_syntax_of_the_standard_collection(parse, tmp_path):
+    definitions = [
+        r"TRACE (?<[trace][id]>\h{4})\t(?:-|%{INT:[@meta][try]:int})(:?%{WORD:[user][name]?})?",
+        r"REQUEST (?m)%{TRACE} Parameters: {%{DATA:[request][params]}}(?<rest>(?:%{DATA}\n)*)",
+    ]
+    (tmp_path / "web").write_text("\n".join(definitions))
+    grok = Grok("%{REQUEST}", Vocabulary.standard().with_folders([tmp_path]))
+    expected = {"trace.id": "0aF9", "@meta.try": 2, "request.params": "a\nb", "rest": " c\n"}
+    assert parse(grok, "0aF9\t2 Parameters: {a\nb} c\n") == expected
+
+
 def test_later_definitions_win(parse, tmp_path):
     for folder, text in (
         ("common", "WORD [a-z]+\nID \\d\nUNIT kg"),
@@ -219,7 +272,7 @@ def test_later_definitions_win(parse, tmp_path):
     ):
         (tmp_path / folder).mkdir()
         (tmp_path / folder / "patterns").write_text(text)
-    vocabulary = Vocabulary.standard().with_folders([tmp_path / "common", tmp_path / "site"])
+    vocabulary = Vocabulary.standard().with_folders([tmp_path / "common", f"file:{tmp_path}/site"])
     grok = Grok("%{WORD:w}%{ID:id}%{UNIT:unit}", vocabulary.with_definitions({"UNIT": "lb"}))
     assert parse(grok, "ab12lb") == {"w": "ab", "id": "12", "unit": "lb"}
 
