@@ -5,23 +5,20 @@ The row id orders each feed. Some jobs align the whole feeds, others each export
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import LengthMismatchError
 from millrace.functions.records import cast, concat, field, lit, to_decimal, to_int, to_string
 from millrace.functions.values import RAW
 from millrace.jobs.tables import FEED_CUSTOMERS, FEED_ORDERS, FEED_SCORES
-from millrace.operators.aligning import input_lengths, select_records, zip_records
+from millrace.operators.aligning import align_records, input_lengths, select_records, zip_records
 from millrace.operators.filtering import filter_records
 from millrace.operators.mapping import map_records
 from millrace.operators.parsing import parse_records
 from millrace.sinks.runs import Run
 
-log = logging.getLogger(__name__)
-
 EXPORT_KEY = ["export_id", "pos"]
+FEED_LENGTHS = {"length1": "n_orders", "length2": "n_customers", "length3": "n_scores"}
 MERGED_SCHEMA = """pos bigint, order_no string, amount string, status string, active boolean,
     customer_name string, country string"""
 PAYMENT = {"customer": "customer_name", "amount": to_decimal("amount")}
@@ -38,20 +35,13 @@ def _scores(spark: SparkSession, data: str) -> DataFrame:
     return parse_records(FEED_SCORES.read(spark, data), "payload", on_error="EMPTY")
 
 
-def _refused(spark: SparkSession, error: LengthMismatchError, schema: str) -> DataFrame:
-    log.error("the feeds were not merged, and nothing was stored: %s", error)
-    return spark.createDataFrame([], schema)
-
-
 def zip_length_check(spark: SparkSession, data: str) -> DataFrame:
     """Report for each export whether its three feeds are equally long, as merging them requires.
 
     Only the export ids are read, so this is cheap enough to run before every merge.
     """
     feeds = [feed.read(spark, data) for feed in (FEED_ORDERS, FEED_CUSTOMERS, FEED_SCORES)]
-    return input_lengths(feeds, "export_id").withColumnsRenamed(
-        {"length1": "n_orders", "length2": "n_customers", "length3": "n_scores"}
-    )
+    return input_lengths(feeds, "export_id").withColumnsRenamed(FEED_LENGTHS)
 
 
 def zip_feeds_store(spark: SparkSession, data: str, run: Run | None = None) -> DataFrame:
@@ -63,7 +53,7 @@ def zip_feeds_store(spark: SparkSession, data: str, run: Run | None = None) -> D
     try:
         return run.store("merged", _merged(run, data)).read()
     except LengthMismatchError as error:
-        return _refused(spark, error, MERGED_SCHEMA)
+        return run.refuse(error, MERGED_SCHEMA)
 
 
 def _merged(run: Run, data: str) -> DataFrame:
@@ -100,7 +90,7 @@ def zip_filter_map_chain(
             return select_records(feeds, "row_id", where="active", fields=PAYMENT, on_error="SKIP")
         return run.step("payments", payments).read()
     except LengthMismatchError as error:
-        return _refused(spark, error, PAYMENT_SCHEMA)
+        return run.refuse(error, PAYMENT_SCHEMA)
 
 
 def zip_left_wins(spark: SparkSession, data: str) -> DataFrame:
@@ -118,7 +108,7 @@ def zip_left_wins(spark: SparkSession, data: str) -> DataFrame:
 def zip_skip_conflicts(
     spark: SparkSession, data: str, run: Run | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Add scores to the orders of each complete export, except where both have the same field.
+    """Store the orders of each complete export with their scores, unless both have the same field.
 
     A score record that brings a status or amount of its own could overwrite the order's, so the
     pair is dropped and counted as failed.
@@ -136,7 +126,8 @@ def zip_skip_conflicts(
         counters=run.counters("zip"),
     )
     carried = [*EXPORT_KEY, "order_no", "amount", "status"]
-    return map_records(merged, {"score": to_decimal("score")}, carry=carried, on_error="NULL")
+    scored = map_records(merged, {"score": to_decimal("score")}, carry=carried, on_error="NULL")
+    return run.store("orders", scored).read()
 
 
 def select_scored_orders(spark: SparkSession, data: str, run: Run | None = None) -> DataFrame:
@@ -146,12 +137,15 @@ def select_scored_orders(spark: SparkSession, data: str, run: Run | None = None)
     differ in length are refused, and stored with their lengths as ``refused_exports``.
     """
     run = run or Run(spark)
-    run.store("refused_exports", zip_length_check(spark, data).where("NOT ok"))
-    score = to_decimal("$3.score")
-    selected = select_records(
+    aligned = align_records(
         [FEED_ORDERS.read(spark, data), FEED_CUSTOMERS.read(spark, data), _scores(spark, data)],
         "row_id",
         within="export_id",
+        on_length_mismatch="DROP",
+    )
+    run.store("refused_exports", aligned.refused.withColumnsRenamed(FEED_LENGTHS))
+    score = to_decimal("$3.score")
+    selected = aligned.select(
         where=(to_decimal("amount") > 100) & (score > 0.8),
         fields={
             "order_no": to_int("$1.order_no"),
@@ -159,7 +153,6 @@ def select_scored_orders(spark: SparkSession, data: str, run: Run | None = None)
             "amount": to_decimal("$1.amount"),
             "score": score,
         },
-        on_length_mismatch="DROP",
         on_error="SKIP",
         counters=run.counters("select"),
     )
@@ -189,7 +182,7 @@ def select_store_read_back(
         within="export_id",
         on_length_mismatch="SKIP",
     )
-    stored = run.store("merged", merged, format, compression=compression)
+    stored = run.store("merged", merged, format, compression=compression, beside=EXPORT_KEY)
     types = {
         "order_no": "STRING",
         "amount": "DECIMAL",
@@ -218,12 +211,12 @@ def select_keep_input_fields(spark: SparkSession, data: str) -> DataFrame:
 
 
 def select_keep_on_error(spark: SparkSession, data: str, run: Run | None = None) -> DataFrame:
-    """Type the orders above 100, and pass on untouched the rows with a bad amount or number.
+    """Store the orders above 100 typed, and untouched the rows with a bad amount or number.
 
     Those are marked as ``kept``, hold the merged row in ``raw``, and count as failed and passed.
     """
     run = run or Run(spark)
-    return select_records(
+    selected = select_records(
         _whole_feeds(spark, data),
         "row_id",
         where=to_decimal("amount") > 100,
@@ -236,3 +229,4 @@ def select_keep_on_error(spark: SparkSession, data: str, run: Run | None = None)
         on_error="KEEP",
         counters=run.counters("select"),
     )
+    return run.store("orders", selected).read()

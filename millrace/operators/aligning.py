@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import combinations
@@ -16,30 +16,23 @@ from millrace.functions import variants
 from millrace.functions.casts import as_variant
 from millrace.functions.paths import input_prefix
 from millrace.functions.records import Operand
-from millrace.functions.sqltext import (
-    aliased,
-    first_of,
-    identifier,
-    identifiers,
-    named_struct,
-    quoted,
-    unchanged,
-    when,
-)
+from millrace.functions.sqltext import aliased, first_of, identifiers, named_struct, quoted, when
 from millrace.functions.values import RAW, VARIANT, Scope, Value
 from millrace.operators.filtering import filter_verdict
 from millrace.operators.mapping import Fields, first_error, resolve_fields
 from millrace.operators.outcomes import Counters, Verdict, as_names, one_of
 from millrace.operators.parsing import unreadable
-from millrace.operators.positions import Numbering, RowOrder
+from millrace.operators.positions import RANGE, Numbering, RowOrder
 from millrace.operators.skew import join_keys, row_bytes
+from millrace.session import checkpointed
 
 log = logging.getLogger(__name__)
 
-ZIP_MODES = ("FAIL", "SKIP")
+ZIP_MODES = ("FAIL", "SKIP", "KEEP")
 SELECT_MODES = ("FAIL", "SKIP", "KEEP")
 CONFLICT_MODES = ("FAIL", "LEFT", "RIGHT")
 LENGTH_MODES = ("FAIL", "SKIP", "DROP")
+ERROR = "_error"
 
 
 def input_lengths(inputs: Sequence[DataFrame], within: str | Sequence[str] = ()) -> DataFrame:
@@ -55,104 +48,142 @@ def input_lengths(inputs: Sequence[DataFrame], within: str | Sequence[str] = ())
     return lengths.selectExpr("*", *aliased(verdict))
 
 
-def _numbered(
-    inputs: Sequence[DataFrame],
-    order: RowOrder,
-    position: str,
-    on_mismatch: str,
-    counters: Counters | None,
-) -> list[DataFrame]:
-    """The inputs with their positions, after their lengths have been checked."""
-    if on_mismatch == "SKIP":
-        return Numbering.of(inputs, order).apply(inputs, position)
-    lengths = input_lengths(inputs, order.within)
-    all_lengths = " + ".join(f"length{n + 1}" for n in range(len(inputs)))
-    rows, refused, refused_bytes, example = lengths.selectExpr(
-        f"coalesce(sum({all_lengths}), 0)",
-        "count_if(NOT ok)",
-        f"sum({when('NOT ok', row_bytes(order.within))})",
-        "min(message)",
-    ).collect()[0]
-    if refused and on_mismatch == "FAIL":
-        raise LengthMismatchError(example)
-    if counters and on_mismatch == "DROP":
-        counters.note(refused_groups=refused)
-    numbering = Numbering.of(inputs, order, rows)
-    if refused:
-        log.warning("refused %d group(s) of unequal lengths; in one, %s", refused, example)
-        unequal = lengths.where("NOT ok").select(*identifiers(order.within))
-        inputs = [
-            join_keys(df, unequal, "left_anti", order.order_by, refused_bytes)
-            if order.within
-            else df.limit(0)
-            for df in inputs
-        ]
-    return numbering.apply(inputs, position)
-
-
-def _prefixed(number: int, names: Sequence[str]) -> list[str]:
-    return aliased({input_prefix(number) + name: identifier(name) for name in names})
+@dataclass(frozen=True)
+class _Lengths:
+    """What counting the inputs showed.
+
+    Attributes:
+        unequal: The rows of ``input_lengths`` for the groups whose inputs differ in length.
+        example: The message of one of those.
+    """
+
+    unequal: DataFrame
+    rows: int
+    unequal_groups: int
+    unequal_bytes: int | None
+    example: str | None
+
+    @classmethod
+    def of(cls, inputs: Sequence[DataFrame], order: RowOrder) -> _Lengths:
+        lengths = input_lengths(inputs, order.within)
+        if order.within:
+            lengths = checkpointed(lengths)
+        figures = lengths.selectExpr(
+            f"coalesce(sum({' + '.join(f'length{n + 1}' for n in range(len(inputs)))}), 0)",
+            "count_if(NOT ok)",
+            f"sum({when('NOT ok', row_bytes(order.within))})",
+            "min(message)",
+        )
+        return cls(lengths.where("NOT ok"), *figures.collect()[0])
+
+    def equal_groups(self, df: DataFrame, order: RowOrder) -> DataFrame:
+        """An input without the unequal groups."""
+        if not order.within:
+            return df.where("false")
+        keys = self.unequal.select(*identifiers(order.within))
+        return join_keys(df, keys, "left_anti", order.order_by, self.unequal_bytes)
+
+
+def _prefixed(number: int, df: DataFrame, names: Sequence[str], **keys: str) -> DataFrame:
+    """Some key expressions, then an input's fields under its prefix."""
+    scope = Scope(df)
+    fields = {input_prefix(number) + name: sql for name, sql in scope.columns(names).items()}
+    return scope.frame().selectExpr(*aliased({**keys, **fields}))
 
 
 @dataclass(frozen=True)
-class _Aligned:
-    """Inputs side by side: the key columns, then each input's fields under its own prefix."""
+class Alignment:
+    """Inputs side by side: the key columns, then each input's fields under its own prefix.
+
+    Attributes:
+        refused: The rows of ``input_lengths`` for the groups that were dropped for their lengths;
+            ``None`` if the lengths were not compared.
+        counts: What is known for the counters before any row is merged.
+    """
 
     frame: DataFrame
     keys: list[str]
     fields: dict[int, list[str]]
-
-    @classmethod
-    def of(
-        cls,
-        inputs: Sequence[DataFrame],
-        order: RowOrder,
-        position: str,
-        on_mismatch: str,
-        counters: Counters | None,
-    ) -> _Aligned:
-        on_mismatch = one_of("on_length_mismatch", on_mismatch, *LENGTH_MODES)
-        keys = [*order.within, position]
-        fields = {
-            number: [name for name in df.columns if name not in order.columns]
-            for number, df in enumerate(inputs, start=1)
-        }
-        if any(position in names for names in fields.values()):
-            raise DefinitionError(f"an input has a field {position!r}; name the position otherwise")
-        sides = []
-        for number, df in zip(fields, _numbered(inputs, order, position, on_mismatch, counters)):
-            # The group is joined as a struct, in which nulls are equal.
-            columns = {"_group": named_struct(order.group)} if order.within else {}
-            columns[position] = identifier(position)
-            sides.append(df.selectExpr(*aliased(columns), *_prefixed(number, fields[number])))
-        join_on = [position, "_group"] if order.within else [position]
-        # Every side is as long as the result, so none is broadcast, however well it compresses.
-        frame = reduce(lambda left, right: left.join(right.hint("merge"), join_on), sides)
-        groups = {name: f"_group.{part}" for name, part in zip(order.within, order.group)}
-        return cls(frame.selectExpr("*", *aliased(groups)), keys, fields)
-
-    @classmethod
-    def alone(cls, df: DataFrame) -> _Aligned:
-        """A single input, which needs no positions and so no shuffle."""
-        return cls(df.selectExpr(*_prefixed(1, df.columns)), [], {1: df.columns})
-
-    def merged(self, precedence: Sequence[int]) -> dict[str, str]:
-        """One record from some inputs. The first that has a field supplies it, even as null."""
+    refused: DataFrame | None = None
+    counts: Mapping[str, int] | None = None
+
+    def stored(self) -> Alignment:
+        """The same rows, computed once, for merging them in several ways."""
+        return replace(self, frame=checkpointed(self.frame))
+
+    def zip(
+        self, on_conflict: str = "FAIL", on_error: str = "FAIL", counters: Counters | None = None
+    ) -> DataFrame:
+        """Merge the records of each position; see ``zip_records``."""
+        on_conflict = one_of("on_conflict", on_conflict, *CONFLICT_MODES)
+        on_error = one_of("on_error", on_error, *ZIP_MODES)
         scope = Scope(self.frame)
+        columns = self._merged(scope, sorted(self.fields, reverse=on_conflict == "RIGHT"))
+        conflict = self._conflict(scope) if on_conflict == "FAIL" else None
+        error = first_of(self._unreadable(scope), conflict)
+        verdict = Verdict(error and scope.let(error), on_error)
+        if on_error == "KEEP":
+            columns[ERROR] = verdict.error or "string(NULL)"
+        return self._finish(scope, verdict, columns, counters)
+
+    def select(
+        self,
+        where: Operand = None,
+        fields: Fields | None = None,
+        keep_input_fields: Sequence[int] = (),
+        on_error: str = "FAIL",
+        counters: Counters | None = None,
+    ) -> DataFrame:
+        """Filter and project the records of each position; see ``select_records``."""
+        on_error = one_of("on_error", on_error, *SELECT_MODES)
+        if wrong := set(keep_input_fields) - self.fields.keys():
+            raise DefinitionError(f"keep_input_fields: {wrong} is not within 1..{len(self.fields)}")
+        sides = Scope(self.frame)
+        merged = self._merged(sides, sorted(self.fields, reverse=True))
+        beside_inputs = aliased({**sides.columns(sides.types), **merged})
+        scope = _MergedScope(sides.frame().selectExpr(*beside_inputs))
+        columns = record = scope.columns(merged)
+
+        verdict = Verdict(None, on_error)
+        if where is not None:
+            verdict = filter_verdict(scope, where, on_error)
+        verdict = replace(verdict, error=first_of(self._unreadable(scope), verdict.error))
+        if fields is not None:
+            values = resolve_fields(scope, fields)
+            field_error = first_error(values)
+            if field_error and verdict.wanted:
+                field_error = when(verdict.wanted, field_error)
+            verdict = replace(verdict, error=first_of(verdict.error, field_error))
+            columns = self._merged(scope, list(reversed(keep_input_fields)))
+            columns.update({name: value.sql for name, value in values.items()})
+            if on_error == "KEEP":
+                kept = scope.let(verdict.failed)
+                projected = {name: when(f"NOT {kept}", sql) for name, sql in columns.items()}
+                columns = {"kept": kept, **projected, "raw": when(kept, named_struct(record))}
+        return self._finish(scope, verdict, columns, counters)
+
+    def _finish(
+        self, scope: Scope, verdict: Verdict, columns: Mapping[str, str], counters: Counters | None
+    ) -> DataFrame:
+        if counters and self.counts:
+            counters.note(**self.counts)
+        return verdict.apply(scope.frame(), {**scope.columns(self.keys), **columns}, counters)
+
+    def _merged(self, scope: Scope, precedence: Sequence[int]) -> dict[str, str]:
+        """One record from some inputs. The first that has a field supplies it, even as null."""
         names = [name for number in sorted(precedence) for name in self.fields[number]]
         columns = {name: self._winner(scope, name, precedence) for name in names if name != RAW}
-        if raws := [self._column(n, RAW) for n in precedence if RAW in self.fields[n]]:
+        if raws := [self._raw(scope, n) for n in precedence if RAW in self.fields[n]]:
             columns[RAW] = reduce(variants.merge_objects, raws)
         return columns
 
-    def unreadable(self) -> str | None:
+    def _unreadable(self, scope: Scope) -> str | None:
         """An error where an input's text was kept although it is no record."""
-        scope = Scope(self.frame)
         return first_of(*(unreadable(scope, input_prefix(number)) for number in self.fields))
 
-    def conflict(self) -> str | None:
+    def _conflict(self, scope: Scope) -> str | None:
         """An error that names a field which two inputs both have."""
-        scope, shared = Scope(self.frame), []
+        shared = []
         for left, right in combinations(self.fields, 2):
             for name in dict.fromkeys(self.fields[left] + self.fields[right]):
                 absences = [scope.field(name, input_prefix(n)).absent for n in (left, right)]
@@ -160,13 +191,13 @@ class _Aligned:
                     in_both = " AND ".join(f"NOT {absent or 'false'}" for absent in absences)
                     shared.append(when(in_both, quoted(name)))
             if RAW in self.fields[left] and RAW in self.fields[right]:
-                ours, theirs = (variants.entries(self._column(n, RAW)) for n in (left, right))
+                ours, theirs = (variants.entries(self._raw(scope, n)) for n in (left, right))
                 shared.append(f"array_min(array_intersect(map_keys({ours}), map_keys({theirs})))")
         name = first_of(*shared)
         return name and f"concat('conflict: two inputs have the field ', {name})"
 
-    def _column(self, number: int, name: str) -> str:
-        return identifier(input_prefix(number) + name)
+    def _raw(self, scope: Scope, number: int) -> str:
+        return scope.column(input_prefix(number) + RAW)
 
     def _winner(self, scope: Scope, name: str, precedence: Sequence[int]) -> str:
         """A typed field stays typed unless a schemaless input may override it."""
@@ -192,6 +223,53 @@ class _MergedScope(Scope):
         return Value(latest, VARIANT, absent=f"({latest} IS NULL)")
 
 
+def align_records(
+    inputs: Sequence[DataFrame],
+    order_by: str | Sequence[str],
+    *,
+    within: str | Sequence[str] = (),
+    position: str = "pos",
+    on_length_mismatch: str = "FAIL",
+) -> Alignment:
+    """Put the i-th records of some inputs side by side; see ``zip_records`` for the arguments.
+
+    The fields of each input are shuffled once. All else is worked out from the key columns.
+    """
+    on_mismatch = one_of("on_length_mismatch", on_length_mismatch, *LENGTH_MODES)
+    order = RowOrder.of(order_by, within)
+    fields = {
+        number: [name for name in df.columns if name not in order.columns]
+        for number, df in enumerate(inputs, start=1)
+    }
+    if any(position in names for names in fields.values()):
+        raise DefinitionError(f"an input has a field {position!r}; name the position otherwise")
+    lengths = None if on_mismatch == "SKIP" else _Lengths.of(inputs, order)
+    unequal = lengths.unequal_groups if lengths else 0
+    if unequal and on_mismatch == "FAIL":
+        raise LengthMismatchError(lengths.example)
+    numberings = Numbering.by_positions(inputs, order, lengths and lengths.rows)
+    if unequal:
+        log.warning("refused %d group(s) of unequal lengths; in one, %s", unequal, lengths.example)
+        inputs = [lengths.equal_groups(df, order) for df in inputs]
+
+    on = {"_position": "_position", RANGE: RANGE}
+    if order.within:
+        # The group is joined as a struct, in which nulls are equal.
+        on["_group"] = named_struct(order.group)
+    sides = [
+        _prefixed(number, numbering.apply(df, "_position"), fields[number], **on)
+        for number, df, numbering in zip(fields, inputs, numberings)
+    ]
+    # Every side is as long as the result, so none is broadcast, however well it compresses.
+    scope = Scope(reduce(lambda left, right: left.join(right.hint("merge"), list(on)), sides))
+    keys = {name: f"_group.{part}" for name, part in zip(order.within, order.group)}
+    keys[position] = "_position"
+    columns = {**keys, **scope.columns(name for name in scope.types if name not in on)}
+    frame = scope.frame().selectExpr(*aliased(columns))
+    counts = {"refused_groups": unequal} if on_mismatch == "DROP" else None
+    return Alignment(frame, list(keys), fields, lengths and lengths.unequal, counts)
+
+
 def zip_records(
     inputs: Sequence[DataFrame],
     order_by: str | Sequence[str],
@@ -215,18 +293,15 @@ def zip_records(
             the row is an error.
         on_length_mismatch: FAIL before anything is merged, SKIP the rows beyond the shortest
             input, or DROP the whole group.
-        on_error: For a conflicting or unreadable row: FAIL or SKIP.
+        on_error: For a conflicting or unreadable row: FAIL, SKIP, or KEEP it, with the first
+            input's fields winning and the message in a further column ``_error``.
     """
     if len(inputs) < 2:
         raise DefinitionError("a zip needs at least two inputs")
-    on_conflict = one_of("on_conflict", on_conflict, *CONFLICT_MODES)
-    on_error = one_of("on_error", on_error, *ZIP_MODES)
-    order = RowOrder.of(order_by, within)
-    aligned = _Aligned.of(inputs, order, position, on_length_mismatch, counters)
-    merged = aligned.merged(sorted(aligned.fields, reverse=on_conflict == "RIGHT"))
-    conflict = aligned.conflict() if on_conflict == "FAIL" else None
-    verdict = Verdict(first_of(aligned.unreadable(), conflict), on_error)
-    return verdict.apply(aligned.frame, {**unchanged(aligned.keys), **merged}, counters)
+    aligned = align_records(
+        inputs, order_by, within=within, position=position, on_length_mismatch=on_length_mismatch
+    )
+    return aligned.zip(on_conflict, on_error, counters)
 
 
 def select_records(
@@ -258,32 +333,9 @@ def select_records(
     """
     if not inputs:
         raise DefinitionError("a select needs at least one input")
-    for number in keep_input_fields:
-        if not 1 <= number <= len(inputs):
-            raise DefinitionError(f"keep_input_fields: {number} is not within 1..{len(inputs)}")
-    on_error = one_of("on_error", on_error, *SELECT_MODES)
     if len(inputs) == 1 and not order_by:
-        aligned = _Aligned.alone(inputs[0])
+        aligned = Alignment(_prefixed(1, inputs[0], inputs[0].columns), [], {1: inputs[0].columns})
     else:
-        order = RowOrder.of(order_by, within)
-        aligned = _Aligned.of(inputs, order, position, on_length_mismatch, counters)
-    merged = aligned.merged(sorted(aligned.fields, reverse=True))
-    scope = _MergedScope(aligned.frame.selectExpr("*", *aliased(merged)))
-    record = unchanged(merged)
-
-    verdict = Verdict(None, on_error) if where is None else filter_verdict(scope, where, on_error)
-    verdict = replace(verdict, error=first_of(aligned.unreadable(), verdict.error))
-    columns = record
-    if fields is not None:
-        values = resolve_fields(scope, fields)
-        field_error = first_error(values)
-        if field_error and verdict.wanted:
-            field_error = when(verdict.wanted, field_error)
-        verdict = replace(verdict, error=first_of(verdict.error, field_error))
-        columns = aligned.merged(list(reversed(keep_input_fields)))
-        columns.update({name: value.sql for name, value in values.items()})
-        if on_error == "KEEP":
-            kept = scope.let(verdict.failed)
-            projected = {name: when(f"NOT {kept}", sql) for name, sql in columns.items()}
-            columns = {"kept": kept, **projected, "raw": when(kept, named_struct(record))}
-    return verdict.apply(scope.frame(), {**unchanged(aligned.keys), **columns}, counters)
+        options = {"within": within, "position": position, "on_length_mismatch": on_length_mismatch}
+        aligned = align_records(inputs, order_by, **options)
+    return aligned.select(where, fields, keep_input_fields, on_error, counters)

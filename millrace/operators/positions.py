@@ -5,20 +5,24 @@ cut into ranges at sampled keys, the rows are numbered inside each range in para
 adds the number of rows that precede it. Only key columns are read to find the ranges, and the rows
 themselves are shuffled once. A large group simply spans many ranges.
 
+Inputs that are to be paired are each cut at the keys that they have at the same positions. A range
+then holds the same positions of every input, so pairing them needs no further shuffle.
+
 The cuts are constants in the plan, so a row's position depends on the data alone. Nothing is
 cached, and a task that runs again after a lost executor gives the same positions.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.errors import DefinitionError
+from millrace.errors import DefinitionError, TiedOrderError
 from millrace.functions.sqltext import (
     aliased,
     identifier,
@@ -26,10 +30,13 @@ from millrace.functions.sqltext import (
     named_struct,
     options,
     quoted,
+    when,
 )
 from millrace.functions.values import Scope
 from millrace.operators.outcomes import as_names, require_batch
+from millrace.operators.skew import join_keys
 
+RANGE = "_range"
 ROWS_PER_RANGE = 100_000
 MAX_RANGES = 32_768
 # This many samples size a range to within about a fifth.
@@ -76,9 +83,13 @@ class RowOrder:
         """One comparable value per row. Structs put nulls first, hence the flags."""
         parts = self.group
         for n, name in enumerate(identifiers(self.order_by)):
-            parts.update({f"null{n}": f"{name} IS NULL", f"key{n}": name})
+            parts.update({f"null{n}": f"int({name} IS NULL)", f"key{n}": name})
         return named_struct(parts)
 
+    @property
+    def tie_message(self) -> str:
+        return f"rows are tied in {list(self.order_by)}; order by columns that tell them apart"
+
     def keys_of(self, frames: Sequence[DataFrame]) -> DataFrame:
         """The key columns of all inputs in one DataFrame, with the input's index as ``_input``."""
         for df in frames:
@@ -88,6 +99,10 @@ class RowOrder:
         return reduce(DataFrame.union, tagged)
 
 
+def _numbers(values: Sequence[int | None]) -> str:
+    return f"from_json('{json.dumps(values)}', 'array<bigint>')"
+
+
 def _range_count(spark: SparkSession, rows: int) -> int:
     """One range per shuffle partition; for a small input, only enough to occupy the cores."""
     useful = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_RANGE)
@@ -101,7 +116,8 @@ class _Cuts:
     Attributes:
         key_type: The SQL type of a sort key.
         keys: The keys as JSON.
-        groups: The group of each key as JSON. Only that group can have rows on both its sides.
+        groups: The group of each key, as the JSON of a key behind all of its rows. Only that group
+            can have rows on both sides of the cut.
     """
 
     order: RowOrder
@@ -115,14 +131,17 @@ class _Cuts:
         ranges = _range_count(keys.sparkSession, rows)
         wanted = ranges * SAMPLES_PER_RANGE
         sampled = keys.sample(min(1.0, wanted / max(rows, 1)), seed=0)
-        sampled = sampled.selectExpr(f"{order.sort_key} AS cut")
-        group = named_struct({part: f"cut.{part}" for part in order.group})
+        sampled = sampled.selectExpr(f"{order.sort_key} AS cut", "_input")
+        group = named_struct({**{part: f"cut.{part}" for part in order.group}, "null0": "2"})
         as_json = [f"to_json({value}, {_LOSSLESS_JSON})" for value in ("cut", group)]
-        found = sampled.limit(2 * wanted).orderBy("cut").selectExpr(*as_json).collect()
+        found = sampled.limit(2 * wanted).orderBy("cut").selectExpr(*as_json, "_input").collect()
+        # A tie that is large enough to overload a task shows here, before anything is shuffled.
+        if len(set(found)) < len(found):
+            raise TiedOrderError(order.tie_message)
         step = math.ceil(len(found) / ranges) or 1
         chosen = found[step::step]
         key_type = sampled.schema["cut"].dataType.simpleString()
-        return cls(order, key_type, [key for key, _ in chosen], [group for _, group in chosen])
+        return cls(order, key_type, [cut[0] for cut in chosen], [cut[1] for cut in chosen])
 
     def range_of(self, scope: Scope) -> str:
         """SQL for a row's range, by a binary search in which each step adds one bit."""
@@ -138,6 +157,13 @@ class _Cuts:
         same = [f"{group}.{part} <=> {column}" for part, column in self.order.group.items()]
         return " AND ".join(same) or "true"
 
+    def places(self, spark: SparkSession, positions: list[int]) -> DataFrame:
+        """For each cut its index ``_cut``, its group's columns, and a ``_position`` in it."""
+        listed = f"posexplode({self._constant(self.groups)}) AS (_cut, _group)"
+        groups = {name: f"_group.{part}" for name, part in zip(self.order.within, self.order.group)}
+        columns = {"_cut": "_cut", "_position": f"get({_numbers(positions)}, _cut)", **groups}
+        return spark.range(1, numPartitions=1).selectExpr(listed).selectExpr(*aliased(columns))
+
     def _constant(self, keys: list[str]) -> str:
         listed, list_type = f"[{','.join(keys)}]", f"array<{self.key_type}>"
         return f"from_json({quoted(listed)}, {quoted(list_type)}, {_LOSSLESS_JSON})"
@@ -145,18 +171,21 @@ class _Cuts:
 
 @dataclass(frozen=True)
 class Numbering:
-    """The ranges that some inputs share.
+    """The ranges of one input.
 
     Attributes:
-        offsets: For each input and range, how many rows of the range's first group precede it.
+        offsets: For each range, how many rows of its first group precede it. ``None`` drops that
+            group's rows from the range.
     """
 
     cuts: _Cuts
-    offsets: list[list[int]]
+    offsets: list[int | None]
 
     @classmethod
-    def of(cls, frames: Sequence[DataFrame], order: RowOrder, rows: int | None = None) -> Numbering:
-        """Find them from the key columns, with one sampling and one counting job for all inputs.
+    def by_keys(
+        cls, frames: Sequence[DataFrame], order: RowOrder, rows: int | None = None
+    ) -> list[Numbering]:
+        """Cut all inputs at the same keys, with one sampling and one counting job.
 
         Args:
             rows: How many rows the inputs hold together, if that is known already.
@@ -173,25 +202,57 @@ class Numbering:
             for at, group in enumerate(cuts.groups):
                 same_group = at > 0 and group == cuts.groups[at - 1]
                 before.append(spanning.get((n, at), 0) + (before[at] if same_group else 0))
-        return cls(cuts, offsets)
+        return [cls(cuts, before) for before in offsets]
 
-    def apply(self, frames: Sequence[DataFrame], position: str) -> list[DataFrame]:
-        """Add a position from 0 to each input. Whole groups may have been removed from them."""
-        order = self.cuts.order
-        partition = ", ".join(["_range", *identifiers(order.within)])
+    @classmethod
+    def by_positions(
+        cls, frames: Sequence[DataFrame], order: RowOrder, rows: int | None = None
+    ) -> list[Numbering]:
+        """Cut all inputs at the same positions, whose keys are found by numbering the keys alone.
+
+        Where an input's group ends before a cut, the others' rows from there on have no partners,
+        and are dropped before they are shuffled.
+        """
+        drafts = cls.by_keys(frames, order, rows)
+        cuts = drafts[0].cuts
+        positions = [sum(at) // len(at) for at in zip(*(draft.offsets[1:] for draft in drafts))]
+        if not positions:
+            return drafts
+        keys = order.keys_of(frames)
+        numbered = (d.apply(keys.where(f"_input = {n}"), "_position") for n, d in enumerate(drafts))
+        places = cuts.places(keys.sparkSession, positions)
+        size = sum(map(len, cuts.groups))
+        found = join_keys(reduce(DataFrame.union, numbered), places, "inner", ["_input"], size)
+        found = found.selectExpr("_input", "_cut", f"to_json({order.sort_key}, {_LOSSLESS_JSON})")
+        own_keys, holders = [list(cuts.groups) for _ in frames], [0] * len(positions)
+        for n, at, key in found.collect():
+            own_keys[n][at] = key
+            holders[at] += 1
+        offsets = [at if held == len(frames) else None for at, held in zip(positions, holders)]
+        return [cls(replace(cuts, keys=own), [0, *offsets]) for own in own_keys]
+
+    def apply(self, df: DataFrame, position: str) -> DataFrame:
+        """Add ``RANGE``, which is each row's partition, and a position from 0.
+
+        Whole groups may have been removed from the input.
+        """
+        order, scope = self.cuts.order, Scope(df)
+        own = self.cuts.range_of(scope)
+        before = f"get({_numbers(self.offsets)}, {own})"
+        offset = scope.let(f"IF({self.cuts.in_group_of(f'{own} - 1')}, {before}, 0L)")
+        if None in self.offsets:
+            # A filter would be pushed below the binary search, and repeat it many times over.
+            offset = f"explode({when(f'{offset} IS NOT NULL', f'array({offset})')})"
+        ranged = scope.frame().selectExpr("*", f"{own} AS {RANGE}", f"{offset} AS _offset")
+
+        partition = ", ".join([RANGE, *identifiers(order.within)])
         ordering = ", ".join(f"{name} NULLS LAST" for name in identifiers(order.order_by))
-        place = f"_offset + row_number() OVER (PARTITION BY {partition} ORDER BY {ordering}) - 1"
-        numbered = []
-        for df, offsets in zip(frames, self.offsets):
-            scope = Scope(df)
-            own = self.cuts.range_of(scope)
-            before = f"get(from_json('{offsets}', 'array<bigint>'), {own})"
-            offset = f"IF({self.cuts.in_group_of(f'{own} - 1')}, {before}, 0L)"
-            ranged = scope.frame().selectExpr("*", f"{own} AS _range", f"{offset} AS _offset")
-            ranged = ranged.repartitionById(len(offsets), "_range")
-            kept = identifiers(name for name in df.columns if name != position)
-            numbered.append(ranged.selectExpr(*kept, f"{place} AS {identifier(position)}"))
-        return numbered
+        over = f"OVER (PARTITION BY {partition} ORDER BY {ordering})"
+        refusal = f"raise_error({quoted(order.tie_message)})"
+        place = f"IF(rank() {over} = row_number() {over}, _offset + rank() {over} - 1, {refusal})"
+        kept = scope.columns(name for name in df.columns if name != position)
+        ranged = ranged.repartitionById(len(self.offsets), RANGE)
+        return ranged.selectExpr(*aliased({**kept, position: place}), RANGE)
 
 
 def with_position(
@@ -207,7 +268,9 @@ def with_position(
     rows every time, and a costly input is best stored first.
 
     Args:
-        order_by: The columns that order the rows. They must identify a row within its group.
+        order_by: The columns that order the rows. They must identify a row within its group, or
+            the job is refused: tied rows could change places from one attempt to the next.
         within: Columns whose every value starts a numbering of its own.
     """
-    return Numbering.of([df], RowOrder.of(order_by, within)).apply([df], position)[0]
+    (numbering,) = Numbering.by_keys([df], RowOrder.of(order_by, within))
+    return numbering.apply(df, position).drop(RANGE)
