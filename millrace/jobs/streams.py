@@ -5,7 +5,8 @@ the same output folder, the next call goes on where the last one ended or was st
 loses nor repeats a row. No job has a watermark, so nothing is ever too late to count.
 
 ``files_per_batch`` bounds a batch by files; by default it is bounded by bytes. ``remember_for``
-bounds how long the jobs on topics remember a message id; see ``once_per_key``.
+bounds how long the jobs on topics remember a message id; see ``once_per_key``. ``keep_versions``
+bounds how many versions of a merged table stay; see ``MergedTable``.
 """
 
 from __future__ import annotations
@@ -125,6 +126,7 @@ def stream_level_counts(
     *,
     files_per_batch: int | None = None,
     remember_for: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep a stored count of log messages per hour and level, counting each message once.
 
@@ -141,16 +143,21 @@ def stream_level_counts(
     levels = entries.selectExpr(
         "message_id", f"{times.hour_start('sent_at')} AS hour_start", "loglevel"
     )
-    keys = ["hour_start", "loglevel"]
+    keys, combine = ["hour_start", "loglevel"], {"n_messages": "sum(n_messages)"}
     return merge_stream(
         once_per_key(levels, "message_id", remember_for),
         lambda batch: aggregate_records(batch, keys, {"n_messages": count()}),
-        MergedTable(run, "level_counts", keys, {"n_messages": "sum(n_messages)"}),
+        MergedTable(run, "level_counts", keys, combine, keep_versions=keep_versions),
     )
 
 
 def stream_customer_totals(
-    spark: SparkSession, data: str, run: Run | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data: str,
+    run: Run | None = None,
+    *,
+    files_per_batch: int | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep a stored table of each customer's order count, spending, and first and last order.
 
@@ -170,7 +177,7 @@ def stream_customer_totals(
         "first_order_at": minimum("created_at"),
         "last_order_at": maximum("created_at"),
     }
-    across_batches = {
+    combine = {
         "order_count": "sum(order_count)",
         "total_spent": "sum(total_spent)",
         "first_order_at": "min(first_order_at)",
@@ -179,7 +186,7 @@ def stream_customer_totals(
     return merge_stream(
         map_records(orders, fields, on_error="SKIP", counters=Counters("validate")),
         lambda batch: aggregate_records(batch, "customer_id", per_batch),
-        MergedTable(run, "customer_totals", "customer_id", across_batches),
+        MergedTable(run, "customer_totals", "customer_id", combine, keep_versions=keep_versions),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,15 +16,19 @@ from millrace.sinks.runs import Run
 class MergedTable:
     """One row per key, built from numbered increments.
 
-    An increment is stored as a layer of just the keys it changes, and reading folds the layers.
-    Once there are ``max_layers``, the next increment is folded with them into a single new layer.
-    So most merges cost as much as the increment and not as much as the table. Every merge is a new
-    version of the output: one that stops halfway leaves the previous table readable.
+    An increment is stored as a layer of just the keys it changes, and reading folds the layers. A
+    layer is rewritten only once those above it have as many rows as itself, and then together with
+    them. So the rows written follow the changes and not the table's size, and the number of layers
+    grows only with its logarithm. Every merge is a new version of the output: one that stops
+    halfway leaves the previous table readable.
 
     Args:
         keys: The columns that identify a row.
         combine: For each other column, the aggregate SQL that folds the rows of one key. It may
             use ``_increment``, the number of the increment that a row came from.
+        max_layers: How many layers of similar size may pile up before they are folded.
+        keep_versions: How many of the latest versions stay readable. The run removes its own layers
+            that none of them needs. By default all stay; see also ``obsolete``.
     """
 
     def __init__(
@@ -33,10 +38,12 @@ class MergedTable:
         keys: str | Sequence[str],
         combine: Mapping[str, str],
         max_layers: int = 8,
+        keep_versions: int | None = None,
     ):
         self.run, self.name = run, name
         self._keys, self._combine, self._max_layers = as_names(keys), combine, max_layers
         self._current = run.latest(name)
+        self._keep_versions, self._readable = keep_versions, deque([self._layers()])
 
     @property
     def last_increment(self) -> int | None:
@@ -48,26 +55,40 @@ class MergedTable:
         if self._current and increment <= self.last_increment:
             return False
         layer = changes.selectExpr("*", f"{increment}L AS _increment")
-        beneath = self._layers()
-        if len(beneath) >= self._max_layers:
-            layer, beneath = self._fold(self._read_layers().unionByName(layer)), []
+        earlier = self._layers()
+        due = _due_for_folding(earlier, self._max_layers)
+        if due:
+            layer = self._fold(self._current.read(due).unionByName(layer))
+        beneath = {path.rpartition("/")[2]: n for path, n in earlier.items() if path not in due}
         notes = {"increment": increment, "beneath": beneath}
         self._current = self.run.store(self.name, layer, notes=notes)
+        self._expire()
         return True
 
     def read(self) -> DataFrame:
         """The current table. An increment, if only an empty one, must have been merged."""
-        rows = self._read_layers()
+        rows = self._current.read(list(self._layers()))
         return (self._fold(rows) if len(self._layers()) > 1 else rows).drop("_increment")
 
-    def _layers(self) -> list[str]:
-        if not self._current:
-            return []
-        return [*self._current.notes["beneath"], self._current.path.rpartition("/")[2]]
+    def obsolete(self) -> list[str]:
+        """The folders, of any run, that the current table does not need any more."""
+        return [path for path in self.run.versions(self.name) if path not in self._layers()]
 
-    def _read_layers(self) -> DataFrame:
+    def _layers(self) -> dict[str, int]:
+        """The number of rows of each layer by its folder, oldest first."""
+        if not self._current:
+            return {}
         folder = self._current.path.rpartition("/")[0]
-        return self._current.read([f"{folder}/{layer}" for layer in self._layers()])
+        beneath = {f"{folder}/{name}": n for name, n in self._current.notes["beneath"].items()}
+        return {**beneath, self._current.path: self._current.rows}
+
+    def _expire(self) -> None:
+        if self._keep_versions is None:
+            return
+        self._readable.append(self._layers())
+        while len(self._readable) > max(self._keep_versions, 1):
+            for path in self._readable.popleft().keys() - self._readable[0].keys():
+                self.run.discard(path)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         folds = {**self._combine, "_increment": "max(_increment)"}
@@ -75,6 +96,13 @@ class MergedTable:
         return rows.groupBy(*identifiers(self._keys)).agg(*typed)
 
 
+def _due_for_folding(layers: Mapping[str, int], fewest: int) -> list[str]:
+    """The layers from the lowest one that those above it have caught up with, if enough."""
+    paths, sizes = list(layers), list(layers.values())
+    outgrown = (at for at in range(len(paths) - fewest + 1) if sizes[at] <= sum(sizes[at + 1 :]))
+    return paths[next(outgrown, len(paths)) :]
+
+
 def latest_value(column: str) -> str:
     """Combine by keeping the non-null value of the latest increment."""
     value = identifier(column)

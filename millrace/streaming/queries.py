@@ -9,12 +9,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.operators.outcomes import as_names
-from millrace.session import default_settings, is_local
+from millrace.session import default_settings
 from millrace.sinks.runs import Run
 from millrace.sinks.upserts import MergedTable
 
@@ -32,34 +34,37 @@ _STATE_ON_DISK = {
 def once_per_key(stream: DataFrame, key: str, remember_for: str | None = None) -> DataFrame:
     """Drop redeliveries. A first delivery always passes, however late it comes.
 
-    Spark's streaming deduplication does not combine on the map side, so a message that is sent
-    over and over would load one task. The copies are therefore thinned out per input split first.
-    The state holds nothing but keys, spread evenly by their hash, and is kept on disk.
+    The one state store holds nothing but keys, spread evenly by their hash, and is kept on disk.
+    Spark does not combine copies before it shuffles them there, so a message that is sent over and
+    over would load one task. The copies are therefore thinned out first, without state.
 
     Args:
         remember_for: An interval such as '7 days' after which a key is forgotten, which bounds the
             state if the source never redelivers later than that. It runs from when the key was
             processed, since a watermark on event time would drop late rows. By default, for ever.
     """
-    distinct = DataFrame.dropDuplicates
-    if remember_for is not None:
-        stamped = stream.withColumn("_seen_at", F.current_timestamp())
-        stream = stamped.withWatermark("_seen_at", remember_for)
-        distinct = DataFrame.dropDuplicatesWithinWatermark
-    thinned = distinct(stream.withColumn("_split", F.spark_partition_id()), [key, "_split"])
-    return distinct(thinned, [key]).drop("_split", "_seen_at")
+    stream = stream.where(_first_of_neighbours(key))
+    if remember_for is None:
+        return stream.dropDuplicates([key])
+    stamped = stream.withColumn("_seen_at", F.current_timestamp())
+    distinct = stamped.withWatermark("_seen_at", remember_for).dropDuplicatesWithinWatermark([key])
+    return distinct.drop("_seen_at")
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State on disk. Each partition opens a store, so a single machine gets one per core."""
-    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return {**_STATE_ON_DISK, **per_core} if is_local(spark) else _STATE_ON_DISK
+def _first_of_neighbours(key: str) -> Column:
+    """Whether a row is the first with its key among a few thousand. Only keys leave the JVM."""
+
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, keys), pa.array(range(len(keys)), pa.int32()))
+
+    return is_first.asNondeterministic()(key)
 
 
 def _work_off(run: Run, name: str, writer: DataStreamWriter) -> None:
     writer = writer.option("checkpointLocation", f"{run.folder.path}/checkpoints/{name}")
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
-    with default_settings(run.spark, _state_settings(run.spark)):
+    with default_settings(run.spark, _STATE_ON_DISK):
         query = writer.trigger(**trigger).start()
     reported, finished = -1, False
     try:
