@@ -6,12 +6,13 @@ from millrace.errors import (
     MillraceError,
     PatternError,
     ReconciliationError,
+    TiedOrderError,
 )
 from millrace.functions.records import field, lit
 from millrace.grok.matching import Capture, Grok
 from millrace.grok.vocabulary import Vocabulary
 from millrace.operators.aggregating import aggregate_records
-from millrace.operators.aligning import input_lengths, select_records, zip_records
+from millrace.operators.aligning import align_records, input_lengths, select_records, zip_records
 from millrace.operators.extracting import decode_lines, flag_matches, parse_mixed, parse_text
 from millrace.operators.filtering import filter_records
 from millrace.operators.mapping import Field, field_errors, map_records, optional
@@ -27,13 +28,8 @@ from millrace.plans.flows import Flow
 from millrace.session import build_session, time_limit
 from millrace.sinks.formats import write_records
 from millrace.sinks.runs import Run
-from millrace.sources.files import (
-    read_json_documents,
-    read_json_lines,
-    read_lines,
-    read_record_files,
-    records_from,
-)
+from millrace.sources.files import read_json_documents, read_json_lines, read_lines, records_from
+from millrace.sources.record_files import read_record_files
 
 __all__ = [
     "Capture",
@@ -48,8 +44,10 @@ __all__ = [
     "Quarantine",
     "ReconciliationError",
     "Run",
+    "TiedOrderError",
     "Vocabulary",
     "aggregate_records",
+    "align_records",
     "build_session",
     "decode_lines",
     "field",

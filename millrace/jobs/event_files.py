@@ -1,22 +1,29 @@
-"""Read uploaded event files of any layout as one flat table."""
+"""Read uploaded files of events or orders, in any layout, as one flat table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.functions.records import to_decimal, to_string
+from millrace.functions.records import list_count, to_decimal, to_string
 from millrace.jobs.tables import EVENT_BATCHES
 from millrace.operators.mapping import map_records
 from millrace.operators.parsing import split_record_files
 from millrace.operators.routing import ROUTE, Quarantine
 from millrace.sinks.runs import Run
-from millrace.sources.files import read_record_files
+from millrace.sources.record_files import read_record_files
 
 EVENT = {
     "event_id": to_string("eventId"),
     "value": to_decimal("value"),
     "currency": to_string("currency"),
 }
+ORDER = {
+    "order_id": to_string("order_id"),
+    "note": to_string("note"),
+    "total_spent": to_decimal("total_spent"),
+    "n_items": list_count("items"),
+}
 
 
 def record_file_layouts(
@@ -34,7 +41,7 @@ def record_file_layouts(
 
     Args:
         from_files: ``data`` is a folder of event files and not of tables. Rows then carry their
-            file's name in place of a batch id.
+            file's name in place of a batch id. Files can be of any size, and need no line breaks.
         compression: A codec for the lines, such as 'gzip'.
     """
     run = run or Run(spark)
@@ -50,3 +57,20 @@ def record_file_layouts(
         "events", refusals.route(events), "JSON", compression=compression, partition_by=ROUTE
     )
     return refusals.accepted(stored.read())
+
+
+def load_order_files(spark: SparkSession, data: str, run: Run | None = None) -> DataFrame:
+    """Store as JSON lines the orders in a folder of files of any size and layout, and type them.
+
+    ``data`` is that folder. Each order keeps its file and its place in it. The output ``files``
+    has each file's number of orders, and marks those that were refused whole as malformed.
+    """
+    run, key = run or Run(spark), ["file_name", "pos"]
+    records = read_record_files(
+        spark, data, position="pos", on_error="KEEP", counters=run.counters("files")
+    )
+    figures = F.count("pos").alias("processed"), F.bool_or(F.isnull("pos")).alias("refused")
+    run.store("files", records.groupBy("file_name").agg(*figures))
+    orders = records.where("pos IS NOT NULL")
+    stored = run.store("orders", orders, "JSON", drop_nulls=False, beside=key)
+    return map_records(stored.read(), ORDER, carry=key, on_error="NULL")

@@ -66,6 +66,7 @@ FEED_CUSTOMERS = Table(
     customer_name string, country string, status string, active boolean""",
 )
 FEED_SCORES = Table("feed_scores", "row_id bigint, export_id bigint, payload string")
+FEED_REVIEWS = Table("feed_reviews", "row_id bigint, export_id bigint, payload string")
 
 STORED_ORDERS = Table(
     "stored_orders",

@@ -4,7 +4,7 @@ A flow names its ``inputs`` and lists its ``tasks``. A task has an ``id``, a ``t
 ``millrace.plans.tasks`` and that operator's settings. It reads ``from`` one or more inputs or
 earlier tasks, by default the one before it. It passes its records on inside the same Spark job,
 unless it has ``store`` or no other task reads it; then they are stored, and a resumed run starts
-from there.
+from there. With ``counters = false`` a task counts nothing, which lets a filter prune the scan.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ from millrace.plans.tasks import (
 from millrace.sinks.formats import FORMATS
 from millrace.sinks.runs import Run, Stored
 from millrace.sources import files
+from millrace.sources.record_files import read_record_files
 
 _JSON_SOURCE = {"file_column": TEXT, "on_error": choice("FAIL", "SKIP", "KEEP")}
 
@@ -49,7 +50,7 @@ INPUT_FORMATS = {
     "LINES": (files.read_lines, {"file_column": TEXT, "order_column": TEXT}),
     "JSON_LINES": (files.read_json_lines, {**_JSON_SOURCE, "order_column": TEXT}),
     "JSON_DOCUMENTS": (files.read_json_documents, _JSON_SOURCE),
-    "RECORD_FILES": (files.read_record_files, {**_JSON_SOURCE, "position": TEXT}),
+    "RECORD_FILES": (read_record_files, {**_JSON_SOURCE, "position": TEXT}),
 }
 _STORE_SETTINGS = {
     "format": choice(*FORMATS),
@@ -85,6 +86,7 @@ class Task:
     Attributes:
         sources: The ids of the inputs and tasks that it reads.
         store: The options with which its records are stored; ``None`` to pass them on.
+        counts: Whether its rows are counted.
     """
 
     definition: Mapping[str, Any]
@@ -92,6 +94,7 @@ class Task:
     sources: list[str]
     arguments: Mapping[str, Any]
     store: Mapping[str, Any] | None
+    counts: bool
 
     @classmethod
     def of(cls, definition: Mapping[str, Any], earlier: list[str]) -> Task:
@@ -108,8 +111,9 @@ class Task:
             store = {} if store else None
         else:
             store = read_settings(store, {}, _STORE_SETTINGS)
+        counts = FLAG(settings.pop("counters", True))
         arguments = task_type.arguments(settings, len(sources))
-        return cls(definition, task_type, sources, arguments, store)
+        return cls(definition, task_type, sources, arguments, store, counts)
 
     def apply(
         self, records_of: Callable[[str], DataFrame], counters: Counters | None = None
@@ -167,7 +171,8 @@ class Flow:
             return run.step(name, lambda: compute(name), notes=notes, **options)
 
         def compute(name: str) -> DataFrame:
-            return self.tasks[name].apply(records_of, run.counters(name))
+            task = self.tasks[name]
+            return task.apply(records_of, run.counters(name) if task.counts else None)
 
         def records_of(name: str) -> DataFrame:
             if name in self.inputs:

@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import Counter
 from contextlib import suppress
 from datetime import UTC, datetime
 from functools import cache
@@ -331,3 +332,43 @@ def stream_log_ingest(tables):
     for name, entries in grouped(parsed):
         levels = [entry["loglevel"] for entry in v.present(entries)]
         yield name, len(levels), len(entries) - len(levels), levels.count("ERROR")
+
+
+FIREWALL_MESSAGES = {
+    "106015": ["CISCOFW106015"],
+    "106023": ["CISCOFW106023"],
+    "106100": ["CISCOFW106100_2_3", "CISCOFW106100"],
+    "106102": ["CISCOFW106100_2_3"],
+    "302014": ["CISCOFW302013_302014_302015_302016"],
+}
+
+
+def firewall_traffic_report(tables):
+    specs = "cisco_asa_outcome cisco_asa_network_transport destination_port:int source_ip"
+    messages = []
+    for _, text in lines(tables, "asa"):
+        if header := search("%{CISCO_TAGGED_SYSLOG}", text):
+            number, captures = header["cisco_asa_tag"].rpartition("-")[2], None
+            matches = (search(f"%{{{name}}}", text) for name in FIREWALL_MESSAGES.get(number, ()))
+            if match := next(filter(None, matches), None):
+                with suppress(Bad):
+                    captures = [_column(match, s) for s in (*specs.split(), "network_bytes:long")]
+            messages.append((number, bool(captures), *(captures or [None] * 5)))
+    for *key, sources, sizes in grouped(messages, 5):
+        yield *key, len(sources), len(set(v.present(sources))), sum(v.present(sizes))
+
+
+def log_files_detect_and_load(tables):
+    names = """HAPROXYHTTP HAPROXYTCP CISCO_TAGGED_SYSLOG SYSLOG5424LINE ELB_ACCESS_LOG
+        S3_ACCESS_LOG CLOUDFRONT_ACCESS_LOG HTTPD_COMBINEDLOG HTTPD_COMMONLOG HTTPD_ERRORLOG
+        ZEEK_HTTP ZEEK_DNS ZEEK_CONN BIND9_QUERYLOG SQUID3 RUBY_LOGGER APP SYSLOGLINE""".split()
+
+    def fits(name, text):
+        return bool(search(APP_ENTRY if name == "APP" else f"%{{{name}}}", text))
+
+    for file_name, texts in grouped((row["file_name"], text) for row, text in lines(tables)):
+        votes = Counter(next((name for name in names if fits(name, text)), None) for text in texts)
+        winner = max(filter(votes.get, names), key=votes.get, default=None)
+        parsed = sum(fits(winner, text) for text in texts if winner)
+        n_votes = votes[winner] if winner else 0
+        yield file_name, winner, len(texts), n_votes, parsed, len(texts) - parsed

@@ -16,6 +16,7 @@ NOON = datetime(2025, 3, 9, 12, 0, 0, 123456)
 ODD_VALUES = [
     *"null true false 0 -7 2.0 1.7 1e1 100 100.00005 100.00004 -0.00005 12000.5 [] {} [1]".split(),
     *"9223372036854775807 9223372036854775808 99999999999999.9999 99999999999999.99995".split(),
+    *["9007199254740993e0", "1234567890" * 4, "4E-5"],
     '{"id": 3}',
     '[null, {"price": 4}]',
     *map(json.dumps, ["", " ", "TRUE", "fAlse", "yes", "1", "1e1", "1e-9999", "1e400", "+5."]),
@@ -68,7 +69,8 @@ def _order_records():
     }
     paths = """order_id user user.id user.name user.name.last country createdAt active status
         total_spent priority items items.0 items.0.sku items.0.price items.0.qty coupon"""
-    idle = {**order, "active": "false", "record_id": 7, "Status": "new", "": 1, "a.b": {"c": None}}
+    idle = {**order, "active": "false", "Status": "new", "": 1, "a.b": {"c": None}}
+    idle |= dict.fromkeys(["record_id", "_record_id", "pos", "record"], 7)
     payloads = [*_variations(order, paths), *_variations(idle, "priority"), "{}", *NOT_RECORDS]
     return _numbered((f"f{n // 2}.jsonl", n % 2 + 1, NOON, text) for n, text in enumerate(payloads))
 
@@ -76,7 +78,8 @@ def _order_records():
 def _api_pages():
     elements = {
         "products": (
-            dict(id=1, title="Kettle", brand="Oak", price=600.5, discountPercentage=12.5, stock=3),
+            dict(id=1, title=" Kettle\t ÉDITION", brand="Straße", price=600.5, stock=3)
+            | dict(discountPercentage=12.5, description="🙂 A kettle  that boils\nand boils"),
             "id title brand price discountPercentage stock",
         ),
         "carts": (
@@ -92,9 +95,9 @@ def _api_pages():
             {
                 **dict(id=1, firstName="Ada", lastName="Oak", age=40, email="ada@example.test"),
                 "address": {"country": "United States"},
-                "company": {"name": "Oakworks"},
+                "company": {"name": "Oakworks", "city": None, "email": "x@oak.test"},
             },
-            "age lastName address address.country company",
+            "age lastName email address address.country company",
         ),
     }
     rows = []
@@ -230,6 +233,13 @@ LOG_SAMPLES = {
     "asa": [
         f'{_ASA} Deny udp src out:192.0.2.7/53 dst in:192.0.2.8 by access-group "lab" [0x0, 0x0]',
         f"{_ASA} Deny TCP (no link) from 192.0.2.7/1 to 192.0.2.8/2 flags RST on interface out",
+        f"{_ASA[:-7]}302014: Teardown TCP connection 7 for out:192.0.2.7/1 to in:192.0.2.8/2 "
+        "duration 0:00:01 bytes 5000000000",
+        f"{_ASA[:-7]}106100: access-list a permitted tcp in/192.0.2.7(1) -> out/192.0.2.8(2) "
+        "hit-cnt 1 first hit [0x0, 0x0]",
+        f"{_ASA[:-7]}106102: access-list a denied udp for user 'ada' in/192.0.2.7(1) -> "
+        "out/192.0.2.8(99999999999) hit-cnt 1 first hit [0x0, 0x0]",
+        f"{_ASA[:-7]}999999: no pattern knows this",
     ],
     "gateway": [
         "192.0.2.7 GET /a 1.5 4096 TRUE +3 P1DT2H3M0.5S",
@@ -303,7 +313,13 @@ def _feeds(pick):
     ]
     payloads += ['{"active": true, "pos": 1}', "{}", *NOT_RECORDS[:4]]
     scores = [(e, pick(payloads)) for e in [1] * 152 + [2] * 29 + [3] * 31 + [5, 5, 6]]
+    review = {"account": 7, "units": 3, "unit_fee": 0.00004, "checked_us": 1740000000000000}
+    reviews = [*_variations(review, " ".join(review)), *NOT_RECORDS]
+    reviews += [json.dumps({"account": "rich", "units": 9 * 10**19, "unit_fee": 1})] * 2
+    shared = ['{"score": null, "Status": 2.0, "mode": "x", "export_id": 1, "": false}', "{}"]
+    reviews = [*zip([1] * 152 + [9] * 999, shared * 9 + reviews), (5, shared[1]), (5, None)]
     return {
+        "feed_reviews": _numbered(reviews),
         "feed_orders": _numbered(orders),
         "feed_customers": [(7 * n, *row) for n, row in enumerate(customers)],
         "feed_scores": [(n * n, *row) for n, row in enumerate(scores)],

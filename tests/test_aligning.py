@@ -11,7 +11,11 @@ from millrace import (
     DefinitionError,
     Field,
     LengthMismatchError,
+    TiedOrderError,
     field,
+    filter_records,
+    lit,
+    map_records,
     parse_records,
     read_json_lines,
     records_from,
@@ -48,6 +52,46 @@ def test_positions_equal_a_sort(spark, monkeypatch, within, partitions):
         assert_rows(with_position(df, ["label", "n"], within=within), expected)
 
 
+@pytest.mark.parametrize("within", [[], ["shop"]])
+def test_inputs_with_unlike_keys_and_lengths_pair_by_position(spark, monkeypatch, within):
+    monkeypatch.setattr(positions, "ROWS_PER_RANGE", 1)
+    sizes = [{None: 900, "a": 40, "b": 700, "c": 5}, {None: 100, "a": 800, "b": 700, "d": 300}]
+    inputs, groups = [], []
+    for number, own in enumerate(sizes):
+        shops = random.Random(number).sample(list(own), sum(own.values()), counts=own.values())
+        rows = [(n ** (number + 1), shop, n) for n, shop in enumerate(shops)]
+        df = spark.createDataFrame(rows, f"n long, shop string, value{number} int")
+        inputs.append(df if within else df.drop("shop"))
+        groups.append({s: [n for _, shop, n in rows if shop == s or not within] for s in own})
+    shared = [(shop,) for shop in (None, "a", "b")] if within else [()]
+    expected = [
+        (*key, pos, *pair)
+        for key in shared
+        for pos, pair in enumerate(zip(*(group[(*key, None)[0]] for group in groups)))
+    ]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 20}):
+        assert_rows(zip_records(inputs, "n", within=within, on_length_mismatch="SKIP"), expected)
+
+
+def test_tied_rows_are_refused(spark):
+    rows = spark.range(40_000)
+    with pytest.raises(TiedOrderError, match="tied"):
+        with_position(rows.selectExpr("IF(id % 10 = 0, id, 0) AS n"), "n")
+    with pytest.raises(PySparkException, match="tied"):
+        with_position(rows.selectExpr("greatest(id, 1) AS n"), "n").where("pos < 0").count()
+
+
+def test_fields_that_differ_only_in_case_stay_apart(spark):
+    lower, upper = spark.sql("SELECT 1 n, 'a' status"), spark.sql("SELECT 1 n, 'b' Status")
+    both = (field("status") == "a") & (field("Status") == "b")
+    selected = select_records([lower, upper], "n", where=both)
+    assert selected.columns == ["pos", "status", "Status"]
+    assert_rows(selected, [(0, "a", "b")])
+    mapped = map_records(upper, {"status": lit("a")}, keep_original=True)
+    assert_rows(filter_records(mapped, both), [(1, "b", "a")])
+    assert_rows(zip_records([mapped, lower], "n", on_conflict="LEFT"), [(0, "b", "a")])
+
+
 def test_no_rows_get_no_positions(spark):
     assert with_position(spark.range(0), "id").count() == 0
 

@@ -1,18 +1,20 @@
 """Every job with an exact result, against its SQL or against a brute-force model."""
 
+import tomllib
 from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql.types import StructType
 
 from millrace.jobs.catalog import all_jobs, equivalent_sql
-from tests.model import documents, downloads, feeds, logs, orders
+from tests.model import documents, downloads, feeds, logs, orders, publishing, reviews
 from tests.support import TABLES, assert_rows
 
 JOBS = all_jobs()
 MODELS = {
     name: model
-    for module in (documents, downloads, feeds, logs, orders)
+    for module in (documents, downloads, feeds, logs, orders, publishing, reviews)
     for name, model in vars(module).items()
     if name in JOBS
 }
@@ -25,6 +27,16 @@ INEXACT = {
     "log_template_mining",
     "json_expression_run",
 }
+# These read folders of files, which test_record_files.py and test_job_steps.py give them.
+ON_FILES = {"load_order_files", "check_pattern_folders"}
+COLUMNS = tomllib.loads(Path(__file__).with_name("job_columns.toml").read_text("utf-8"))
+
+
+def result_of(spark, tables, name):
+    """A job's result, after checking the names and types of its columns."""
+    result = JOBS[name](spark, tables.folder)
+    assert result.schema.simpleString() == StructType.fromDDL(COLUMNS[name]).simpleString()
+    return result
 
 
 def with_tuples(value):
@@ -35,12 +47,12 @@ def with_tuples(value):
 
 
 def test_every_job_is_checked():
-    assert {*MODELS, *STATED_IN_SQL, *INEXACT} == set(JOBS)
+    assert {*MODELS, *STATED_IN_SQL, *INEXACT, *ON_FILES} == set(JOBS)
 
 
 @pytest.mark.parametrize("name", MODELS)
 def test_job_equals_its_model(spark, tables, name):
-    result = JOBS[name](spark, tables.folder)
+    result = result_of(spark, tables, name)
     if name == "map_field_errors":
         result = result.where("contains(message, field)").drop("message")
     assert_rows(result, MODELS[name](tables))
@@ -54,4 +66,4 @@ def test_job_equals_its_sql(spark, tables, name):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
         expected = database.sql(equivalent_sql(name)).fetchall()
-    assert_rows(JOBS[name](spark, tables.folder), with_tuples(expected))
+    assert_rows(result_of(spark, tables, name), with_tuples(expected))

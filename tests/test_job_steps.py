@@ -7,12 +7,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Row
 
 from millrace import PatternError, ReconciliationError, Run
+from millrace.cli import main
 from millrace.jobs import app_logs, directory, downloads, event_files, feeds, order_loading
 from millrace.jobs.catalog import all_jobs
 from millrace.jobs.reconciliation import all_operators_fanout, reconcile
 from tests.model import downloads as download_model
 from tests.model import feeds as feed_model
-from tests.odd_tables import LOG_SAMPLES, odd_tables
+from tests.odd_tables import LOG_SAMPLES, NOON, odd_tables
 from tests.support import TABLES, Tables, assert_rows, json_lines, rows_of, values_of, write_table
 
 JOBS = all_jobs()
@@ -36,7 +37,9 @@ def empty_tables(spark, tmp_path_factory):
     "name",
     [
         "access_distinct_clients",
+        "account_statements",
         "field_cast_profile",
+        "log_files_detect_and_load",
         "log_template_mining",
         "normalize_api_records",
         "normalize_files_fail_fast",
@@ -46,6 +49,7 @@ def empty_tables(spark, tmp_path_factory):
         "stream_customer_totals",
         "stream_log_ingest",
         "zip_filter_map_chain",
+        "zip_schemaless_feeds",
     ],
 )
 def test_empty_tables_give_an_empty_result(spark, empty_tables, name):
@@ -86,7 +90,7 @@ def test_every_order_is_either_normalized_or_quarantined(spark, run, odd):
 
 def test_kept_failures_count_as_failed_and_passed(spark, run, odd):
     kept = JOBS["filter_keep_on_error"](spark, odd.folder, run).collect()
-    counts = run.unreported_counters()["filter"]
+    counts = run.outputs["orders"].counters["filter"]
     assert (counts["passed"], counts["failed"]) == (len(kept), sum(row.failed for row in kept))
 
 
@@ -148,6 +152,72 @@ def test_feeds_of_unequal_length_are_refused(spark, run, odd, folder, caplog, na
     assert "input1=2, input2=3" in caplog.text
 
 
+def test_a_refused_run_fails_the_command_and_leaves_the_last_result(spark, run, folder, capsys):
+    command = ["run", "zip_feeds_store", "--input", str(folder), "--output", run.folder.path]
+    for feed in ("feed_orders", "feed_customers"):
+        write_table(folder, feed, odd_tables()[feed][:2])
+    assert main(command) == 0
+    write_table(folder, "feed_orders", odd_tables()["feed_orders"][2:3], "more")
+    assert main(command) == 1
+    assert "input1=3, input2=2" in capsys.readouterr().err
+    assert run.latest("result").rows == 2
+
+
+def test_bookkeeping_hides_no_field_of_a_stored_record(spark, run, folder):
+    own = {"pos": "a", "record_id": "b", "_record_id": "c", "record": "d"}
+    write_table(folder, "order_records", [(7, "f", 1, NOON, json.dumps({**own, "items": [1]}))])
+    order_loading.explode_order_items(spark, str(folder), run, format="JSON")
+    order_loading.map_keep_original(spark, str(folder), run)
+    items, orders = (json_lines(run.outputs[name].path) for name in ("order_items", "orders"))
+    assert items == [{"record_id": 7, "pos": 0, "record": {**own, "item": 1}}]
+    assert orders == [{"record_id": 7, "record": {**own, "items": [1]}}]
+
+
+def test_merging_schemaless_feeds_reports_what_it_refuses(spark, run, odd):
+    JOBS["zip_schemaless_feeds"](spark, odd.folder, run)
+    assert (2, 29, 0) in rows_of(run.outputs["refused_exports"].read().drop("ok", "message"))
+    ((export_id, conflict),) = rows_of(run.outputs["conflicting_exports"].read())
+    assert export_id == 1 and conflict.endswith(("field Status", "field score"))
+    skip, fail = (run.outputs[mode].counters[mode] for mode in ("skip", "fail"))
+    assert 0 < skip["dropped"] == skip["failed"] == fail["failed"] < fail["dropped"] == 152
+
+
+def test_every_definition_of_a_team_is_checked_and_counted(spark, folder, caplog):
+    files = {
+        "common": "WORD x\nNONE zzz\nANY\nA %{B}\nB %{A}\nUSES_A %{A}\nBAD [a\nUSES_BAD %{BAD}",
+        "site": "# note\nWORD [a-z]{4}\nLOST %{A}%{NOWHERE}\nVIA_STANDARD %{MONGO3_COMPONENT}",
+    }
+    for name, text in files.items():
+        (folder / name).mkdir()
+        (folder / name / "patterns").write_text(text)
+    texts = [None, "abc", "abcd", '"wxyz"']
+    write_table(folder, "log_lines", [(n, "f", n, "h", "app", NOON, texts[n]) for n in range(4)])
+    folders = [f"file:{folder}/{name}" for name in files]
+    report = JOBS["check_pattern_folders"](spark, str(folder), pattern_folders=folders)
+    assert "'LOST': 'unknown'" in caplog.text
+    assert ("WORD", folders[1], "[a-z]{4}", "ok", 2, 2) in rows_of(report)
+    broken = {"unknown": "LOST", "circular": "A B USES_A", "invalid": "BAD USES_BAD"}
+    expected = [(name, status, None, None) for status in broken for name in broken[status].split()]
+    counts = {"WORD": (2, 2), "VIA_STANDARD": (2, 2), "NONE": (0, None), "ANY": (3, 1)}
+    expected += [(name, "ok", *counts[name]) for name in counts]
+    assert_rows(report.drop("folder", "definition"), expected)
+
+
+def test_each_log_line_is_stored_once_by_its_files_format(spark, run, folder):
+    def load(name, texts):
+        rows = [(n, "a.log", n, "h", "?", NOON, text) for n, text in enumerate(texts)]
+        write_table(folder / name, "log_lines", rows)
+        job = JOBS["log_files_detect_and_load"]
+        job(spark, str(folder / name), run, candidates=["SQUID3", "APP"])
+        return [run.outputs[table].rows for table in ("squid3", "rejected")]
+
+    assert load("first", [LOG_SAMPLES["app"][0], LOG_SAMPLES["squid"][0], None]) == [1, 2]
+    assert run.outputs["squid3"].read().first()["squid.request.duration"] == 434
+    assert load("second", LOG_SAMPLES["app"][:1]) == [0, 0]
+    with pytest.raises(PatternError, match="NOWHERE"):
+        JOBS["log_files_detect_and_load"](spark, "no such folder", candidates=["NOWHERE"])
+
+
 def test_the_catalog_is_the_same_however_it_is_loaded(spark, run, folder):
     pages = sorted(odd_tables()["api_pages"])
     write_table(folder, "api_pages", pages[:250], "early")
@@ -168,7 +238,7 @@ def test_a_broken_definition_refuses_the_run_before_any_line_is_read(spark, fold
     (folder / "shop").write_text(f"PAY_REF a\nORDER_REF b\nMONEY {money}")
     payments = app_logs.grok_custom_patterns(spark, "no such folder", pattern_folders=[folder])
     assert (payments.count(), len(payments.columns)) == (0, 6)
-    assert "no payments were extracted" in caplog.text
+    assert "the run was refused" in caplog.text
 
 
 def test_the_fanout_purges_its_outputs_also_after_a_failure(spark, run, folder):

@@ -1,8 +1,9 @@
 """Properties of the plans that decide whether the jobs hold up on large inputs."""
 
 import pytest
+from pyspark.errors import PySparkException
 
-from millrace import field, filter_records, time_limit, with_position
+from millrace import Flow, field, filter_records, time_limit, with_position, zip_records
 from millrace.jobs.catalog import all_jobs
 from millrace.jobs.tables import STORED_ORDERS
 from millrace.operators import positions, skew
@@ -34,8 +35,8 @@ def skewed(spark):
         ("filter_mixed_compare", "from_json(", 0),
         ("facet_root_paths", "from_json(", 0),
         ("aggregate_null_on_error", "from_json(", 1),
-        ("load_balancer_log_parse", "regexp_replace(", 0),
-        ("java_stack_frames", "regexp_replace(", 1),
+        ("load_balancer_log_parse", "split(", 0),
+        ("java_stack_frames", "split(", 1),
     ],
 )
 def test_each_text_is_read_and_parsed_once_inside_the_jvm(spark, sample, name, costly, shuffles):
@@ -47,7 +48,7 @@ def test_each_text_is_read_and_parsed_once_inside_the_jvm(spark, sample, name, c
 def test_a_later_filter_repeats_no_parsing_and_reaches_the_scan_if_it_can(spark, sample):
     requests = JOBS["cache_proxy_log_parse"](spark, sample.folder)
     plan = plan_of(requests.where("status > 400 AND line_id > 5"))
-    assert plan.count("regexp_replace(") == 1 and "GreaterThan(line_id,5)" in plan
+    assert plan.count("split(") == 1 and "GreaterThan(line_id,5)" in plan
     plan = plan_of(JOBS["map_null_on_error"](spark, sample.folder).where("priority > 3"))
     assert plan.count("from_json(") == 1
 
@@ -67,6 +68,45 @@ def test_conditions_and_nested_columns_reach_the_scan(spark, sample):
     assert "line_items:array<struct<sku:string>>" in plan
 
 
+def test_a_failing_filter_reaches_the_scan_and_still_stops_at_a_null(spark, odd):
+    orders, paid = STORED_ORDERS.read(spark, odd.folder), field("status") == "paid"
+    assert "EqualTo(status,paid)" in plan_of(filter_records(orders, paid))
+    large = filter_records(orders, paid & (field("total_spent") > 100))
+    assert "Or(GreaterThan(total_spent,100.00),IsNull(total_spent))" in plan_of(large)
+    with pytest.raises(PySparkException, match="neither true nor false"):
+        large.count()
+
+
+def test_a_pushed_condition_keeps_the_rows_that_an_unpushed_one_does(spark, run, odd):
+    orders = STORED_ORDERS.read(spark, odd.folder)
+    active, large, paid = field("active"), field("total_spent") > 100, field("status") == "paid"
+    for wanted in (active & large | paid, (paid | large) & active, large | active & ~paid):
+        for mode in ("SKIP", "KEEP"):
+            pushed, counted = (
+                filter_records(orders, wanted, on_error=mode, counters=counters).select("row_id")
+                for counters in (None, run.counters("filter"))
+            )
+            assert_rows(pushed, rows_of(counted))
+
+
+def test_a_flow_filter_without_counters_prunes_partitions(spark, run, tmp_path):
+    days = spark.range(4).selectExpr("id", "id % 2 AS day")
+    days.write.parquet(f"{tmp_path}/t", partitionBy="day")
+    (tmp_path / "t/day=1/z.parquet").write_text("made up for the test: reading this would fail")
+    task = {"id": "even", "type": "filter", "where": {"eq": ["day", 0]}, "counters": False}
+    flow = Flow({"inputs": {"t": {"path": "t"}}, "tasks": [task]})
+    assert flow.run(run, str(tmp_path))["even"].rows == 2
+
+
+@pytest.mark.parametrize("within", [[], ["key"]])
+def test_a_zip_shuffles_each_input_once(spark, skewed, within):
+    inputs = [skewed.selectExpr("id * id AS n", *within, f"id AS value{n}") for n in range(3)]
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        zipped = zip_records(inputs, "n", within=within)
+        assert plan_of(zipped).count("Exchange") - plan_of(zipped).count("ReusedExchange") == 3
+        assert largest_share(zipped) < 0.3
+
+
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_numbering_spreads_a_large_group_over_the_tasks(spark, skewed, within):
     with session_settings(spark, AS_ON_A_CLUSTER):
@@ -115,8 +155,8 @@ def test_copies_of_one_message_are_thinned_out_before_they_meet(spark, tmp_path)
     stream = Table("messages", "id bigint").stream(spark, str(tmp_path))
     query = once_per_key(stream, "id").writeStream.format("noop").trigger(availableNow=True).start()
     query.awaitTermination()
-    kept = sorted(state.numRowsTotal for state in query.lastProgress.stateOperators)
-    assert kept[0] == 15_001 < kept[1] <= 15_006
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 15_001 and state.customMetrics["numDroppedDuplicateRows"] < 20
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):

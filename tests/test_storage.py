@@ -11,13 +11,13 @@ from pyspark.errors import PySparkException
 from millrace import (
     DefinitionError,
     Field,
+    MillraceError,
     Run,
     filter_records,
     map_records,
     read_json_documents,
     read_json_lines,
     read_lines,
-    read_record_files,
     records_from,
 )
 from millrace.sinks.upserts import MergedTable, earliest_value, latest_value
@@ -47,15 +47,6 @@ def test_an_indented_document_is_one_row(spark, tmp_path):
     assert values_of(read_json_documents(spark, str(tmp_path))) == [{"a": [1]}]
 
 
-@pytest.mark.parametrize(
-    "text", ['[{"a": 1},\n {"a": 2}]', '{"a": 1}\n{"a": 2}', '[{"a": 1}]\n{"a": 2}']
-)
-def test_every_layout_gives_the_same_records(spark, tmp_path, text):
-    (tmp_path / "a.json").write_text(text)
-    records = read_record_files(spark, str(tmp_path)).drop("file_name")
-    assert rows_of(records) == [(0, {"a": 1}), (1, {"a": 2})]
-
-
 @pytest.mark.parametrize("schemaless", [False, True])
 @pytest.mark.parametrize(
     ("format", "compression"), [("JSON", None), ("JSON", "gzip"), ("PARQUET", "zstd")]
@@ -125,6 +116,13 @@ def test_counters_wait_for_the_output_that_their_task_feeds(spark, run):
     assert run.store("related", counted).counters["filter"]["passed"] == 3
 
 
+def test_asking_for_counts_before_any_action_fails_and_does_not_hang(spark, run):
+    counted = filter_records(spark.range(3), True, counters=run.counters("filter"))
+    with pytest.raises(MillraceError, match="filter has no counts"):
+        run.unreported_counters()
+    assert counted.count() == run.unreported_counters()["filter"]["passed"]
+
+
 def test_scratch_is_purged_after_a_failure_and_nothing_else_is(spark, run):
     run.store("kept", spark.range(1))
     with pytest.raises(ZeroDivisionError), run.scratch() as scratch:
@@ -152,3 +150,25 @@ def test_a_merged_table_folds_increments_and_ignores_replays(spark, run):
     with pytest.raises(PySparkException):
         table().merge(changes("'a'", "raise_error('stopped')"), 9)
     assert_rows(table().read(), [("a", 4, 6, 7), (None, 1, 5, 5)])
+
+
+def test_small_increments_do_not_rewrite_a_large_table_and_old_versions_expire(spark, run):
+    def changes(start, end):
+        return spark.range(start, end, numPartitions=1).selectExpr("id", "1L AS n")
+
+    earlier = Run(spark, run.folder.path)
+    MergedTable(earlier, "table", "id", {"n": "sum(n)"}).merge(changes(0, 10_000), 0)
+    MergedTable(earlier, "table", "id", {"n": "sum(n)"}).merge(changes(0, 5), 1)
+    table, written = MergedTable(run, "table", "id", {"n": "sum(n)"}, keep_versions=1), 0
+    for number in range(1, 31):
+        table.merge(changes(5 * number, 5 * number + 5), number + 1)
+        written += run.outputs["table"].rows
+    assert written < 5 * 150
+    assert_rows(table.read().groupBy("n").count(), [(1, 9845), (2, 155)])
+    assert len(run.versions("table")) < 12
+    assert table.obsolete() == [earlier.outputs["table"].path]
+
+
+def test_a_folder_that_the_run_did_not_make_is_not_removed(run):
+    with pytest.raises(PermissionError):
+        run.folder.remove()
