@@ -85,9 +85,12 @@ def product_type(left: DecimalType, right: DecimalType) -> DecimalType:
     return _bounded(digits, min(scale, most_places))
 
 
-def spark_may_round(result: DecimalType) -> bool:
-    """Whether Spark's own arithmetic could give up places of a result of this type."""
-    return result.precision == MAX_DIGITS and result.scale > PLACES_ALWAYS_KEPT
+def spark_may_round(function: str, left: DecimalType, right: DecimalType) -> bool:
+    """Whether Spark's own sum, difference or product of two types would give up places."""
+    combined = sum if function == "try_multiply" else max
+    scale = combined((left.scale, right.scale))
+    precision = combined((whole_digits(left), whole_digits(right))) + 1 + scale
+    return precision > MAX_DIGITS and scale > PLACES_ALWAYS_KEPT
 
 
 def in_common_units(scope: Scope, left: str, right: str) -> tuple[str, str, str]:
@@ -99,7 +102,7 @@ def in_common_units(scope: Scope, left: str, right: str) -> tuple[str, str, str]
 
 def calculate(scope: Scope, function: str, left: Value, right: Value, dtype: DecimalType) -> str:
     """``try_add``, ``try_subtract`` or ``try_multiply``; null if the type lacks room for a digit."""
-    if not spark_may_round(dtype):
+    if not spark_may_round(function, left.dtype, right.dtype):
         return f"try_cast({function}({left.sql}, {right.sql}) AS {dtype.simpleString()})"
     if function == "try_multiply":
         factors = [Digits.of(scope, factor.sql) for factor in (left, right)]

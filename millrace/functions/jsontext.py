@@ -10,6 +10,8 @@ The marks are noncharacters, which Unicode sets aside for internal use. In input
 
 from __future__ import annotations
 
+from string import digits
+
 from pyspark.sql import types as T
 
 from millrace.functions import variants
@@ -32,7 +34,8 @@ _WIDE_NUMBER = quoted(
     rf'\G((?:{variants.JSON_STRING}|[^"\d-]++|(?!{_IS_WIDE})[\d.-]++)*+)'
     r"(-?+(?>0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 )
-_UNUSUAL = quoted(rf"[\d\\{MARK}-{_BACKSLASH}](?:(?<=\d)(?:[eE]|[\d.]{{38}})|(?<=\\)u|(?<![\d\\]))")
+# Java tests a list of characters faster than a class such as \d.
+_MAY_BE_WIDE = quoted(f"[{digits}][{digits}.]{{0,37}}+[{digits}.eE]")
 _TOKEN = quoted(rf'[\[\]{{}}]|(?:{variants.JSON_STRING}|[^"\[\]{{}}]++)++|(?s:.+)')
 
 
@@ -45,7 +48,7 @@ def parse(scope: Scope, text: str) -> str:
     """
     mended = f"regexp_replace({text}, {_BAD_CHARACTER}, '$1\ufffd')"
     prepared = mark_wide_numbers(shallow(scope, mended))
-    content = f"IF({text} RLIKE {_UNUSUAL} OR {_may_be_deep(text)}, {prepared}, {text})"
+    content = f"IF({_may_need_marks(text)}, {prepared}, {text})"
     sealed = f"concat('[', {content}, ',', CAST(xxhash64({text}) AS STRING), ']')"
     parsed = scope.let(f"from_json({sealed}, 'array<variant>', {_STANDARD_JSON})")
     seal = variants.read(f"get({parsed}, 1)", "bigint")
@@ -64,10 +67,17 @@ def as_written(text: str) -> str:
     return f"IF(contains({text}, '{MARK}'), {restored}, {text})"
 
 
+def _may_need_marks(text: str) -> str:
+    """A quick test that spares ordinary texts all rewriting."""
+    escapes = f"contains({text}, {quoted(r'\u')})"
+    marks = f"contains(binary({text}), X'{MARK.encode()[:2].hex()}')"
+    return f"{escapes} OR {marks} OR {_may_be_deep(text)} OR {text} RLIKE {_MAY_BE_WIDE}"
+
+
 def _may_be_deep(text: str) -> str:
     size = f"octet_length({text})"
     openers = f"{size} - octet_length(replace(replace({text}, '['), '{{'))"
-    return f"({size} > {DEEPEST} AND {openers} > {DEEPEST})"
+    return f"({size} > {2 * DEEPEST} AND {openers} > {DEEPEST})"
 
 
 def shallow(scope: Scope, text: str) -> str:

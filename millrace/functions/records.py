@@ -512,7 +512,7 @@ def _list_total(scope: Scope, numbers: Value) -> Value:
     # A list has fewer than 1e10 elements.
     dtype = T.DecimalType(min(term.precision + 10, decimals.MAX_DIGITS), term.scale)
     total = _summed(numbers, dtype)
-    if decimals.spark_may_round(dtype):
+    if decimals.spark_may_round("try_add", dtype, term):
         whole, unit = T.DecimalType(decimals.MAX_DIGITS, 0), f"(-{term.scale})"
 
         def in_last_places(inner: Scope, number: Value) -> Value:

@@ -26,6 +26,12 @@ def _verdict(scope: Scope, condition: Value, on_error: str) -> Verdict:
     return Verdict(condition.error, on_error, wanted=condition.sql)
 
 
+def _tests_stored_columns(filtered: DataFrame) -> bool:
+    """Whether a filter can reach the scan. On computed columns it would only compute them again."""
+    plan = filtered._jdf.queryExecution().analyzed()
+    return plan.references().subsetOf(plan.collectLeaves().head().outputSet())
+
+
 def filter_records(
     df: DataFrame,
     where: Operand,
@@ -53,7 +59,9 @@ def filter_records(
     skips, rows = verdict.on_error == "SKIP", scope.frame()
     predicate = (condition.holds or condition.sql) if skips else not_false(condition)
     if not counters and RAW not in scope.types and not scope.needs_helpers(predicate):
-        rows = rows.where(predicate)
+        filtered = rows.where(predicate)
         if skips:
-            return rows.selectExpr(*aliased(columns))
+            return filtered.selectExpr(*aliased(columns))
+        if _tests_stored_columns(filtered):
+            rows = filtered
     return verdict.apply(rows, columns, counters)

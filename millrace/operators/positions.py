@@ -34,7 +34,6 @@ from millrace.functions.sqltext import (
 )
 from millrace.functions.values import Scope
 from millrace.operators.outcomes import as_names, require_batch
-from millrace.operators.skew import join_keys
 
 RANGE = "_range"
 ROWS_PER_RANGE = 100_000
@@ -86,6 +85,12 @@ class RowOrder:
             parts.update({f"null{n}": f"int({name} IS NULL)", f"key{n}": name})
         return named_struct(parts)
 
+    @property
+    def as_json(self) -> list[str]:
+        """A row's sort key, and a sort key behind all the rows of its group, both as JSON."""
+        behind = named_struct({**self.group, "null0": "2"})
+        return [f"to_json({key}, {_LOSSLESS_JSON})" for key in (self.sort_key, behind)]
+
     @property
     def tie_message(self) -> str:
         return f"rows are tied in {list(self.order_by)}; order by columns that tell them apart"
@@ -130,17 +135,15 @@ class _Cuts:
         """Cuts from a sample of bounded size. They decide the balance, never the positions."""
         ranges = _range_count(keys.sparkSession, rows)
         wanted = ranges * SAMPLES_PER_RANGE
-        sampled = keys.sample(min(1.0, wanted / max(rows, 1)), seed=0)
-        sampled = sampled.selectExpr(f"{order.sort_key} AS cut", "_input")
-        group = named_struct({**{part: f"cut.{part}" for part in order.group}, "null0": "2"})
-        as_json = [f"to_json({value}, {_LOSSLESS_JSON})" for value in ("cut", group)]
-        found = sampled.limit(2 * wanted).orderBy("cut").selectExpr(*as_json, "_input").collect()
+        sampled = keys.sample(min(1.0, wanted / max(rows, 1)), seed=0).limit(2 * wanted)
+        sampled = sampled.selectExpr("*", f"{order.sort_key} AS _cut")
+        found = sampled.orderBy("_cut").selectExpr(*order.as_json, "_input").collect()
         # A tie that is large enough to overload a task shows here, before anything is shuffled.
         if len(set(found)) < len(found):
             raise TiedOrderError(order.tie_message)
         step = math.ceil(len(found) / ranges) or 1
         chosen = found[step::step]
-        key_type = sampled.schema["cut"].dataType.simpleString()
+        key_type = sampled.schema["_cut"].dataType.simpleString()
         return cls(order, key_type, [cut[0] for cut in chosen], [cut[1] for cut in chosen])
 
     def range_of(self, scope: Scope) -> str:
@@ -157,13 +160,6 @@ class _Cuts:
         same = [f"{group}.{part} <=> {column}" for part, column in self.order.group.items()]
         return " AND ".join(same) or "true"
 
-    def places(self, spark: SparkSession, positions: list[int]) -> DataFrame:
-        """For each cut its index ``_cut``, its group's columns, and a ``_position`` in it."""
-        listed = f"posexplode({self._constant(self.groups)}) AS (_cut, _group)"
-        groups = {name: f"_group.{part}" for name, part in zip(self.order.within, self.order.group)}
-        columns = {"_cut": "_cut", "_position": f"get({_numbers(positions)}, _cut)", **groups}
-        return spark.range(1, numPartitions=1).selectExpr(listed).selectExpr(*aliased(columns))
-
     def _constant(self, keys: list[str]) -> str:
         listed, list_type = f"[{','.join(keys)}]", f"array<{self.key_type}>"
         return f"from_json({quoted(listed)}, {quoted(list_type)}, {_LOSSLESS_JSON})"
@@ -220,16 +216,20 @@ class Numbering:
             return drafts
         keys = order.keys_of(frames)
         numbered = (d.apply(keys.where(f"_input = {n}"), "_position") for n, d in enumerate(drafts))
-        places = cuts.places(keys.sparkSession, positions)
-        size = sum(map(len, cuts.groups))
-        found = join_keys(reduce(DataFrame.union, numbered), places, "inner", ["_input"], size)
-        found = found.selectExpr("_input", "_cut", f"to_json({order.sort_key}, {_LOSSLESS_JSON})")
-        own_keys, holders = [list(cuts.groups) for _ in frames], [0] * len(positions)
-        for n, at, key in found.collect():
-            own_keys[n][at] = key
-            holders[at] += 1
-        offsets = [at if held == len(frames) else None for at, held in zip(positions, holders)]
-        return [cls(replace(cuts, keys=own), [0, *offsets]) for own in own_keys]
+        key, group = order.as_json
+        places = [f"{position}{own}" for position, own in zip(positions, cuts.groups)]
+        place = f"concat(string(_position), {group})"
+        at_cuts = reduce(DataFrame.union, numbered).where(
+            f"_position IN ({', '.join(map(str, positions))})"
+            f" AND {place} IN ({', '.join(map(quoted, places))})"
+        )
+        found = {(n, at): cut for n, at, cut in at_cuts.selectExpr("_input", place, key).collect()}
+        inputs = range(len(frames))
+        held = [all((n, at) in found for n in inputs) for at in places]
+        offsets = [0, *(position if by_all else None for position, by_all in zip(positions, held))]
+        ends = list(zip(places, cuts.groups))
+        own_keys = ([found.get((n, at), end) for at, end in ends] for n in inputs)
+        return [cls(replace(cuts, keys=own), offsets) for own in own_keys]
 
     def apply(self, df: DataFrame, position: str) -> DataFrame:
         """Add ``RANGE``, which is each row's partition, and a position from 0.

@@ -23,6 +23,9 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM interprets longer methods, which is slower than giving up whole-stage code for them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With a class loader per session, every class that generated code names is sought remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -167,7 +167,7 @@ def test_the_command_line_runs_a_flow(spark, inputs, tmp_path, capsys):
 def test_the_command_line_runs_a_job_and_reports_its_counters(spark, sample, tmp_path, capsys):
     folders = ["--input", sample.folder, "--output", str(tmp_path)]
     assert main(["run", "zip_skip_conflicts", *folders, "--set", "strict=false"]) == 0
-    result = json.loads(capsys.readouterr().out)["result"]
+    result = json.loads(capsys.readouterr().out)["orders"]
     assert spark.read.parquet(result["path"]).count() == result["counters"]["zip"]["passed"]
     assert main(["run", "zip_skip_conflicts", *folders, "--set", "colour=red"]) == 1
     assert "no option 'colour'" in capsys.readouterr().err
