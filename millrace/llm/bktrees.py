@@ -127,7 +127,9 @@ def hamming_links(values: DataFrame, radius: int, tree_size: int = TREE_SIZE) ->
         "shard", "piece AS home", "values AS probes", "explode(sequence(0L, piece)) AS piece"
     )
     visits = join_keys(probes, trees, "inner", ["home"], key_bytes=size)
-    return visits.mapInArrow(partial(_spanning_links, radius=radius), "high long, low long")
+    links = visits.mapInArrow(partial(_spanning_links, radius=radius), "high long, low long")
+    # A repeated task may find another forest, and a shuffle must never mix parts of the two.
+    return checkpointed(links)
 
 
 def _pieces(values: DataFrame, radius: int, tree_size: int) -> DataFrame:

@@ -25,12 +25,11 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every linked node.
 
-    ``links`` has the columns ``high`` and ``low``, with ``high > low``. Large-star and small-star
+    ``links`` is stored and has the columns ``high > low``, maybe repeated. Large- and small-star
     steps (Kiveris et al., 2014) alternate until every component is a star, which takes a number of
     passes logarithmic in its size. No step adds links or gathers a node's neighbours: minima are
     folded on the map side, and joined back from storage so that Spark can split a hub's links.
     """
-    links = checkpointed(links.distinct())
     while True:
         ends = links.selectExpr("explode(array(high, low)) AS node", "low")
         nodes = ends.groupBy("node").agg(F.min("low").alias("root"), F.count("*").alias("degree"))

@@ -112,7 +112,7 @@ class Decontaminator:
     are runs of ASCII letters and digits and of characters beyond ASCII, with A to Z lower-cased.
     Null and wordless texts have no passages and no hits. Items that share an id are one item, and a
     null id counts as the empty string. Each row of the documents is judged by its own text, also
-    where ids repeat or are null.
+    where ids repeat or are null, and at any length. No rows give none, and no items give no hits.
 
     Attributes:
         benchmark: The items, with the columns ``item_id`` and ``text``.

@@ -114,8 +114,8 @@ class LanguageIdentifier:
 
         A text that is null or has no letter gets "und" and 0, as does every text if no language
         was learned. One in a foreign script scores near 0. Of tied languages the first by name
-        wins. Repeated rows are each answered, and the new columns replace any of the same name.
-        Nothing is shuffled.
+        wins. Texts can be of any length. Repeated rows are each answered, no rows give none, and
+        the new columns replace any of the same name. Nothing is shuffled.
         """
         guessed = packed(docs, guess=self._guess(text_column)).select("row", "guess.*")
         return unpacked(guessed, "lang_pred", "score")

@@ -179,8 +179,9 @@ def scan_licenses(
     A notice has its ``license``, its ``start`` and ``end`` in characters from 0, the
     ``bytes_saved`` by its template, and the words that are ``missing`` from it or ``added``. One
     that is negated, or differs in a term or number, is not reported. A null or empty text has empty
-    lists. Repeated rows are each answered, and the new columns replace any of the same name.
-    Nothing is shuffled, and only texts with a cue leave the JVM.
+    lists, and a long one is searched to its end. Repeated rows are each answered, no rows give
+    none, and the new columns replace any of the same name. Nothing is shuffled, and only texts with
+    a cue leave the JVM.
 
     Args:
         templates: The wordings to look for; by default those of ``standard_templates``.

@@ -137,7 +137,8 @@ class LanguageModel:
         ``score`` is the log10 probability of the whole text, with the state carried from its first
         token to its last. ``base_score`` is that under the counts alone, each plus one, and
         ``n_known`` counts the tokens that training saw. A null text is empty and has one token, its
-        end. Rows with null or repeated ids are each scored by their own text.
+        end. Rows with null or repeated ids are each scored by their own text, of any length. Other
+        columns are ignored, and no rows give none.
 
         Frequent words are looked up in the tasks. Only the others are joined to the counts.
         """

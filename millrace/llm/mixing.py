@@ -30,8 +30,9 @@ class Mixture:
     hash of the seed and the document, so reruns and retried tasks agree.
 
     Null is a source of its own. A null size is 0, and a source of size 0 is not taken. Repeated
-    rows each count, with the same draw. New columns replace any of the same name. The documents
-    are read twice and not shuffled, unless there are too many sources to broadcast their rates.
+    rows each count, with the same draw, and no rows give none. A document of any length is taken
+    whole or not at all. New columns replace any of the same name. The documents are read twice and
+    not shuffled, unless there are too many sources to broadcast their rates.
 
     Attributes:
         weights: By source, with 0 for those not named; or a sequence that is dealt out again and

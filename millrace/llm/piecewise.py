@@ -111,8 +111,9 @@ def compare_versions(
     """Compare each row's text with other versions of it, which stand in other columns.
 
     Adds ``fingerprint``, and for each other column ``<name>_fingerprint`` and ``near_<name>``, the
-    likeness of the two. Null counts as the empty text. Repeated rows are each answered, and the new
-    columns replace any of the same name. Nothing is shuffled.
+    likeness of the two. Null counts as the empty text. Texts of any length are hashed whole.
+    Repeated rows are each answered, no rows give none, and the new columns replace any of the same
+    name. Nothing is shuffled.
     """
     others = list(others)
     results = {"fingerprint": "string"}

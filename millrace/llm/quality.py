@@ -124,8 +124,9 @@ class QualityClassifier:
     ) -> DataFrame:
         """Add ``score``, the chance of label 1, and ``predicted``, 1 from the threshold on, else 0.
 
-        Only the whole text is read. One that is null or has no words scores 0. Repeated rows are
-        each scored, and the new columns replace any of the same name. Nothing is shuffled.
+        Only the text is read, whole at any length. One that is null or has no words scores 0.
+        Repeated rows are each scored, no rows give none, and the new columns replace any of the
+        same name. Nothing is shuffled.
         """
         scored = packed(docs, score=self._score(text_column))
         predicted = (F.col("score") >= threshold).cast("int")
@@ -144,7 +145,7 @@ def fit_quality_classifier(
     labels: DataFrame,
     max_examples: int = 200_000,
     waves: int = 256,
-    kernel_width: float = 8.0,
+    kernel_width: float = 10.0,
     ridge: float = 0.05,
     seed: int = 0,
     id_column: str = "doc_id",

@@ -44,6 +44,7 @@ class NearDuplicates:
     Words are separated by ASCII white space, with A to Z lower-cased. A text shorter than a shingle
     is one shingle. A null or wordless text has the fingerprint zero, and is linked like any other.
     Copies are folded into one fingerprint before the search, so their number does not slow it.
+    Texts of any length are read whole, other columns play no part, and no rows give none.
 
     Attributes:
         max_distance: The number of bits in which linked fingerprints may differ.

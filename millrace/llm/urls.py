@@ -40,8 +40,8 @@ def judge_urls(
 
     A URL is expanded into the host suffixes and path prefixes that a rule could equal. These are
     joined to the rules on the first bytes of their SHA-256 and confirmed by the whole digest, so
-    the cost does not grow with the number of rules. Repeated rows are each judged, and the new
-    columns replace any of the same name.
+    the cost does not grow with the number of rules. A URL can be of any length. Repeated rows are
+    each judged, no rows give none, and the new columns replace any of the same name.
 
     Args:
         rules: Any number of rows with ``verdict``, ``host`` and ``path``. A null path fits every

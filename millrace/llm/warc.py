@@ -86,7 +86,9 @@ class Archive:
         The payload is the content in UTF-8, and empty for null. Of the rows that share a payload of
         ``revisit_bytes`` or more, that with the largest integer id is a response and the others are
         revisits of it. Rows that repeat that id are responses too. A null id is the smallest. The
-        index has each URL as it was given; the record has it escaped, or ``about:blank``.
+        index has each URL as it was given; the record has it escaped, or ``about:blank``. A
+        payload of any length is one record. Other columns are ignored, and no rows give an empty
+        archive.
 
         Only digests are shuffled to find the copies, unless those are too many to broadcast.
         """
