@@ -7,7 +7,6 @@ is a timestamp), so every conversion from text is guarded by the grammar it must
 from __future__ import annotations
 
 import re
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import types as T

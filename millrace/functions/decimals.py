@@ -59,7 +59,7 @@ class Digits:
         return when(f"{self.digits} IS NOT NULL", named_struct(key))
 
     def exactly(self, dtype: DecimalType, unit: str = "0") -> str:
-        """The number in a decimal type, counted in a power of ten; null if a digit would be lost."""
+        """The number in a decimal type, counted in a power of ten; null if it does not fit."""
         power = f"{self.power} - {unit}"
         fits = f"{power} BETWEEN -{dtype.scale} AND {whole_digits(dtype)} - length({self.digits})"
         sign = f"IF({self.sign} < 0, '-0', '0')"
@@ -101,7 +101,7 @@ def in_common_units(scope: Scope, left: str, right: str) -> tuple[str, str, str]
 
 
 def calculate(scope: Scope, function: str, left: Value, right: Value, dtype: DecimalType) -> str:
-    """``try_add``, ``try_subtract`` or ``try_multiply``; null if the type lacks room for a digit."""
+    """``try_add``, ``try_subtract`` or ``try_multiply``; null if a digit would be lost."""
     if not spark_may_round(function, left.dtype, right.dtype):
         return f"try_cast({function}({left.sql}, {right.sql}) AS {dtype.simpleString()})"
     if function == "try_multiply":

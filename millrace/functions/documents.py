@@ -41,7 +41,11 @@ from millrace.functions.values import (
 
 
 class Shape(Expression):
-    """A document expression. Its arithmetic is in doubles and accepts only true numbers."""
+    """A document expression. It compares in doubles, and calculates so with true numbers only."""
+
+    @staticmethod
+    def _compare(symbol: str, left: Expression, right: Expression) -> Shape:
+        return compare(symbol, left, right)
 
     @staticmethod
     def _calculate(symbol: str, left: Expression, right: Expression) -> Shape:
@@ -332,6 +336,11 @@ def or_null(operand: ShapeLike) -> Shape:
     return Shape(records.or_null(shape(operand)).resolve)
 
 
+def compare(symbol: str, left: ShapeLike, right: ShapeLike) -> Shape:
+    """Whether ``>``, ``>=``, ``<`` or ``<=`` holds between two strings or two doubles."""
+    return Shape(records.comparison(symbol, shape(left), shape(right), doubles=True).resolve)
+
+
 def _arithmetic(symbol: str, left: ShapeLike, right: ShapeLike) -> Shape:
     def calculate(scope: Scope, a: Value, b: Value) -> Value:
         sql = f"try_divide({a.sql}, {b.sql})" if symbol == "/" else f"({a.sql} {symbol} {b.sql})"

@@ -63,16 +63,16 @@ class Expression:
         return ne(self, lit(other))
 
     def __gt__(self, other) -> Expression:
-        return gt(self, lit(other))
+        return self._compare(">", self, lit(other))
 
     def __ge__(self, other) -> Expression:
-        return ge(self, lit(other))
+        return self._compare(">=", self, lit(other))
 
     def __lt__(self, other) -> Expression:
-        return lt(self, lit(other))
+        return self._compare("<", self, lit(other))
 
     def __le__(self, other) -> Expression:
-        return le(self, lit(other))
+        return self._compare("<=", self, lit(other))
 
     def __and__(self, other) -> Expression:
         return and_(self, lit(other))
@@ -113,6 +113,10 @@ class Expression:
     def __bool__(self) -> bool:
         raise DefinitionError("combine conditions with &, | and ~, not with and, or and not")
 
+    @staticmethod
+    def _compare(symbol: str, left: Expression, right: Expression) -> Expression:
+        return comparison(symbol, left, right)
+
     @staticmethod
     def _calculate(symbol: str, left: Expression, right: Expression) -> Expression:
         return {"+": add, "-": subtract, "*": multiply, "/": divide}[symbol](left, right)
@@ -328,15 +332,20 @@ def _text_or_none(value: Value) -> str | None:
     return value.sql if isinstance(value.dtype, T.StringType) else None
 
 
-def _comparison(symbol: str, left: Operand, right: Operand) -> Expression:
+def comparison(symbol: str, left: Operand, right: Operand, doubles: bool = False) -> Expression:
+    """An order between two values. Numbers are taken exactly, or as doubles."""
+
     def compare(scope: Scope, a: Value, b: Value) -> Value:
         if _kind(a) is _kind(b) is T.TimestampType:
             a, b = casts.as_timestamp(scope, a), casts.as_timestamp(scope, b)
         if _kind(a) is _kind(b) and _kind(a) in (T.StringType, T.NumericType, T.TimestampType):
             error, undecided = first_of(a.error, b.error), f"({a.sql} IS NULL OR {b.sql} IS NULL)"
             return Value(f"({a.sql} {symbol} {b.sql})", BOOLEAN, error, undecided=undecided)
-        *numerals, error = _numbers(scope, a, b, casts.as_numeral)
-        first, second = (decimals.Digits.of(scope, numeral.sql).sort_key for numeral in numerals)
+        *numbers, error = _numbers(scope, a, b, casts.as_float if doubles else casts.as_numeral)
+        first, second = (
+            number.sql if doubles else decimals.Digits.of(scope, number.sql).sort_key
+            for number in numbers
+        )
         texts = _text_or_none(a), _text_or_none(b)
         as_text = f"{texts[0]} {symbol} {texts[1]}" if all(texts) else None
         result = first_of(as_text, f"({first} {symbol} {second})")
@@ -347,19 +356,19 @@ def _comparison(symbol: str, left: Operand, right: Operand) -> Expression:
 
 def gt(left: Operand, right: Operand) -> Expression:
     """Two strings compare as text, two instants by time, and anything else as numbers."""
-    return _comparison(">", left, right)
+    return comparison(">", left, right)
 
 
 def ge(left: Operand, right: Operand) -> Expression:
-    return _comparison(">=", left, right)
+    return comparison(">=", left, right)
 
 
 def lt(left: Operand, right: Operand) -> Expression:
-    return _comparison("<", left, right)
+    return comparison("<", left, right)
 
 
 def le(left: Operand, right: Operand) -> Expression:
-    return _comparison("<=", left, right)
+    return comparison("<=", left, right)
 
 
 def not_false(condition: Value) -> str:

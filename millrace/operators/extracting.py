@@ -18,7 +18,6 @@ from millrace.functions.sqltext import (
     identifier,
     named_struct,
     quoted,
-    unchanged,
     when,
 )
 from millrace.functions.values import STRING, ElementScope, Scope, Value
@@ -31,8 +30,8 @@ PATTERNS_PER_SCAN = 128
 _ONE_STRING = quoted(rf"\A[ \t\r\n]*+{variants.JSON_STRING}[ \t\r\n]*+\z")
 
 
-def _columns(df: DataFrame, carry: str | Sequence[str] | None = None) -> dict[str, str]:
-    return unchanged(df.columns if carry is None else as_names(carry))
+def _columns(scope: Scope, carry: str | Sequence[str] | None = None) -> dict[str, str]:
+    return scope.columns(scope.types if carry is None else as_names(carry))
 
 
 def decode_lines(df: DataFrame, column: str, *, quoted_column: str | None = None) -> DataFrame:
@@ -44,7 +43,7 @@ def decode_lines(df: DataFrame, column: str, *, quoted_column: str | None = None
     scope, line = Scope(df), identifier(column)
     content = variants.read(f"try_parse_json({line})", "string")
     content = scope.let(when(f"{line} RLIKE {_ONE_STRING}", content))
-    columns = {**_columns(df), column: first_of(content, line)}
+    columns = {**_columns(scope), column: first_of(content, line)}
     if quoted_column:
         columns[quoted_column] = f"{content} IS NOT NULL"
     return scope.frame().selectExpr(*aliased(columns))
@@ -89,7 +88,7 @@ def parse_text(
     if bad_field_column:
         results[bad_field_column] = match.bad_field or "string(NULL)"
     verdict = Verdict(match.error, on_error, None if keep_unmatched else f"{found} IS NOT NULL")
-    return verdict.apply(scope.frame(), {**_columns(df, carry), **results}, counters)
+    return verdict.apply(scope.frame(), {**_columns(scope, carry), **results}, counters)
 
 
 def flag_matches(
@@ -100,14 +99,14 @@ def flag_matches(
     for name, grok in patterns.items():
         grok.check(df.sparkSession)
         branches.append((f"{identifier(kind)} = {quoted(name)}", grok.found_in(identifier(column))))
-    return df.selectExpr(*aliased({**_columns(df), as_: case(branches)}))
+    return df.withColumn(as_, F.expr(case(branches)))
 
 
 def first_matching(
     df: DataFrame, column: str, patterns: Mapping[str, Grok], *, as_: str = "first_match"
 ) -> DataFrame:
     """Add the name of the first pattern that each text matches; null if there is none."""
-    return df.selectExpr(*aliased({**_columns(df), as_: case(_tests(df, column, patterns))}))
+    return df.withColumn(as_, F.expr(case(_tests(df, column, patterns))))
 
 
 def count_matches(
@@ -175,4 +174,4 @@ def parse_mixed(
     results = {name: f"{parsed}.{name}" for name in ("pattern", "fields", "bad_field")}
     matched = None if keep_unmatched else f"{results['pattern']} IS NOT NULL"
     verdict = Verdict(results["bad_field"], "NULL", matched)
-    return verdict.apply(scope.frame(), {**_columns(df, carry), **results}, counters)
+    return verdict.apply(scope.frame(), {**_columns(scope, carry), **results}, counters)

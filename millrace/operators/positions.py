@@ -23,15 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import DefinitionError, TiedOrderError
-from millrace.functions.sqltext import (
-    aliased,
-    identifier,
-    identifiers,
-    named_struct,
-    options,
-    quoted,
-    when,
-)
+from millrace.functions.sqltext import aliased, identifiers, named_struct, options, quoted, when
 from millrace.functions.values import Scope
 from millrace.operators.outcomes import as_names, require_batch
 

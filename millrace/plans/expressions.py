@@ -71,10 +71,12 @@ AGGREGATE_FUNCTIONS: dict[str, Callable[..., Aggregate]] = {
     "last": aggregates.last,
 }
 
-_CONDITIONS = ("eq", "ne", "gt", "ge", "lt", "le", "in", "is_present", "is_text")
+_CONDITIONS = ("eq", "ne", "in", "is_present", "is_text")
+_ORDERS = {"gt": ">", "ge": ">=", "lt": "<", "le": "<="}
 
 DOCUMENT_FUNCTIONS: dict[str, Callable[..., Expression]] = {
     **{name: RECORD_FUNCTIONS[name] for name in ("text", "sql", *_CONDITIONS)},
+    **{name: partial(documents.compare, symbol) for name, symbol in _ORDERS.items()},
     "current": documents.current,
     "root": documents.root,
     "outer": documents.outer,

@@ -7,7 +7,7 @@ Each output has a folder of its own, and every write goes to a new version insid
 
 The manifest is written last and makes the version current. So a rerun replaces an output without
 doubling its rows, a run that stops halfway leaves the previous version readable, and a resumed run
-can tell which outputs are complete. The versions of earlier runs are left for their owner to expire.
+can tell which outputs are complete. The versions of earlier runs are left to their owner.
 """
 
 from __future__ import annotations

@@ -1,5 +1,6 @@
 """Long log lines that are made to be as costly as possible. All of them are made up."""
 
+import re
 import time
 
 import pytest
@@ -51,6 +52,7 @@ def test_guards_change_no_capture(spark, monkeypatch, log_type, pattern):
         ("dns", "BIND9_QUERYLOG", "): query: A.test IN AAAA +E(0) ("),
         ("haproxy", "HAPROXYHTTP", "- "),
         ("haproxy", "HAPROXYHTTP", "---- 2/1/4/2/0 "),
+        ("haproxy", "HAPROXYHTTP", "e/"),
         ("access", "HTTPD_COMBINEDLOG", '" 503 5000000000 "'),
         ("s3", "S3_ACCESS_LOG", '" "'),
         ("httpd_error", "HTTPD_ERRORLOG", "AH1:"),
@@ -72,7 +74,8 @@ def test_no_standard_definition_repeats_a_group_by_recursion(spark):
     units = ["a.", "a ", "/a", "\\a", "%20a", "SYN ", " DF", "a+", "1"]
     texts = [f"{start}{unit * 20_000}" for unit in units for start in ("", '"', "urn:a:")]
     standard, compile = Vocabulary.standard(), spark._jvm.java.util.regex.Pattern.compile
-    repeating = [name for name, text in standard.definitions.items() if ")*" in text or ")+" in text]
+    definitions = standard.definitions.items()
+    repeating = [name for name, text in definitions if re.search(r"\)[*+]", text)]
     assert {"HOSTNAME", "URN", "IPTABLES_TCP_FLAGS"} < set(repeating)
     for name in [*repeating, "CISCO_REASON"]:
         pattern = compile(to_java(standard.expand(f"%{{{name}}}").regex, ()).source)

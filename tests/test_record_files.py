@@ -10,10 +10,8 @@ from millrace import Counters, read_record_files
 from millrace.jobs.event_files import load_order_files
 from tests.support import assert_rows, json_lines, session_settings
 
-RECORDS = [
-    {"n": n, "text": ['}{"', "\\", "{{{", "],[", "é🙂"][n % 5] * (n % 7), "in": [{"a": {}}] * (n % 3)}
-    for n in range(150)
-]
+AWKWARD = ['}{"', "\\", "{{{", "],[", "é🙂"]
+RECORDS = [{"n": n, "s": AWKWARD[n % 5] * (n % 7), "in": [{"a": {}}] * (n % 3)} for n in range(150)]
 TEXTS = [json.dumps(record, ensure_ascii=False) for record in RECORDS]
 LAYOUTS = {
     "list": f"[{','.join(TEXTS)}]",
@@ -32,7 +30,8 @@ MALFORMED = [
 
 @pytest.mark.parametrize("split_bytes", [1500, 10**8])
 def test_every_layout_gives_the_same_records_and_malformed_files_none(spark, tmp_path, split_bytes):
-    for name, text in {**LAYOUTS, **dict(enumerate(MALFORMED)), "none": " [] ", "empty": ""}.items():
+    files = {**LAYOUTS, **dict(enumerate(MALFORMED)), "none": " [] ", "empty": ""}
+    for name, text in files.items():
         (tmp_path / str(name)).write_bytes(text.encode())
     (tmp_path / "lines.gz").write_bytes(gzip.compress(LAYOUTS["lines"].encode()))
     counters = Counters("files")
