@@ -44,6 +44,11 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def spread(df: DataFrame, *by: Column | str) -> DataFrame:
+    """Deal rows that are small but stand for much work into partitions that Spark cannot merge."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def summed(
     df: DataFrame, terms: Callable[[Batches], Iterable[np.ndarray]], shape: tuple[int, ...]
 ) -> np.ndarray:

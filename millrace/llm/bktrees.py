@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import Batches, bounded_slices
-from millrace.llm.components import unite
+from millrace.llm.batches import Batches, bounded_slices, spread
+from millrace.llm.components import connected_components, unite
 from millrace.operators.skew import join_keys
 from millrace.session import checkpointed
 
 TREE_SIZE = 2048
+TREES = """shard long, pieces long, piece long,
+    values array<long>, parents array<int>, edges array<tinyint>"""
 NODE_BYTES, TREE_BYTES = 13, 80
 # Shuffling a value into one more shard costs about as much as visiting this many nodes.
 VISITS_PER_SHUFFLE = 64
@@ -109,29 +111,56 @@ def shard_masks(count: int, radius: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def hamming_links(values: DataFrame, radius: int, tree_size: int = TREE_SIZE) -> DataFrame:
-    """Links ``high``, ``low`` that connect exactly what the pairs within the radius connect.
+def hamming_components(values: DataFrame, radius: int, tree_size: int = TREE_SIZE) -> DataFrame:
+    """``node`` and ``root`` of the values that are linked by steps within the radius.
 
-    A crowded shard is dealt into pieces of about ``tree_size`` values. Each piece becomes a tree,
-    and probes its own tree and those of the pieces before it. The trees are broadcast to the
-    probes while their measured size allows, and are joined to them by shard beyond that. A task
-    returns a spanning forest of what it found, never the pairs themselves.
+    Each shard becomes a tree, or if it is crowded several of about ``tree_size`` values, and every
+    value probes its own. A crowd is mostly one component by then. Only the values outside its
+    largest go on to probe all trees of the shard, since a link to them is found from their side.
+
+    The trees are broadcast to the probes while their measured size allows, and are joined to them
+    by shard beyond that. A task returns a spanning forest of what it found, never the pairs.
 
     Args:
         values: Distinct numbers in a column ``value``, stored, since they are read repeatedly.
     """
-    schema = "shard long, piece long, values array<long>, parents array<int>, edges array<tinyint>"
-    trees = checkpointed(_pieces(values, radius, tree_size).mapInArrow(_grow_trees, schema))
+    trees = checkpointed(_pieces(values, radius, tree_size).mapInArrow(_grow_trees, TREES))
+    own_trees = trees.selectExpr("shard", "piece", "values AS probes")
+    roots = connected_components(_links(own_trees, trees, radius))
+    crowded = trees.where("pieces > 1")
+    if not crowded.count():
+        return roots
+    further = _links(_stray_probes(crowded, roots, tree_size), crowded, radius)
+    return connected_components(further.union(roots.where("node > root")))
+
+
+def _links(probes: DataFrame, trees: DataFrame, radius: int) -> DataFrame:
+    """What lists of ``probes`` find, each in the tree of its ``shard`` and ``piece``."""
     size = trees.agg(F.sum(F.size("values") * NODE_BYTES + TREE_BYTES)).first()[0] or 0
-    probes = trees.selectExpr(
-        "shard", "piece AS home", "values AS probes", "explode(sequence(0L, piece)) AS piece"
-    )
-    visits = join_keys(probes, trees, "inner", ["home"], key_bytes=size)
+    visits = join_keys(probes, trees, "inner", ["probes"], key_bytes=size)
     links = visits.mapInArrow(partial(_spanning_links, radius=radius), "high long, low long")
     # A repeated task may find another forest, and a shuffle must never mix parts of the two.
     return checkpointed(links)
 
 
+def _stray_probes(crowded: DataFrame, roots: DataFrame, tree_size: int) -> DataFrame:
+    """The values outside their shard's largest component, in lists, for each tree of the shard."""
+    members = crowded.selectExpr("shard", "pieces", "explode(values) AS node")
+    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = checkpointed(members)
+    sizes = members.groupBy("shard", "root").count()
+    shards = sizes.groupBy("shard").agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / tree_size).alias("lists"),
+    )
+    members = join_keys(members, checkpointed(shards.where("lists > 0")), "inner", ["node"])
+    strays = members.where("root != largest")
+    strays = strays.groupBy("shard", "pieces", F.pmod(F.xxhash64("node"), "lists"))
+    strays = strays.agg(F.sort_array(F.collect_list("node")).alias("probes"))
+    probes = strays.selectExpr("shard", "probes", "explode(sequence(0L, pieces - 1)) AS piece")
+    return spread(probes, "shard", "piece", "probes")
+
+
 def _pieces(values: DataFrame, radius: int, tree_size: int) -> DataFrame:
     """The values of each piece of each shard that holds more than one."""
     masks = [F.lit(mask).cast("long") for mask in shard_masks(values.count(), radius)]
@@ -139,9 +168,11 @@ def _pieces(values: DataFrame, radius: int, tree_size: int) -> DataFrame:
     members = members.selectExpr("value", "xxhash64(mask, value & mask) AS shard")
     pieces = members.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("pieces"))
     members = join_keys(members, checkpointed(pieces.where("pieces > 1")), "left", ["value"])
-    piece = F.pmod(F.xxhash64("value"), F.coalesce("pieces", F.lit(1))).alias("piece")
-    lists = members.groupBy("shard", "pieces", piece).agg(F.collect_list("value").alias("values"))
-    return lists.where("pieces > 1 OR size(values) > 1").drop("pieces")
+    piece = F.pmod(F.xxhash64("shard", "value"), F.coalesce("pieces", F.lit(1))).alias("piece")
+    members = spread(members.select("*", piece), "shard", "piece")
+    listed = F.sort_array(F.collect_list("value"))
+    lists = members.groupBy("shard", "pieces", "piece").agg(listed.alias("values"))
+    return lists.where("pieces > 1 OR size(values) > 1")
 
 
 def _flat(lists: pa.ListArray) -> np.ndarray:

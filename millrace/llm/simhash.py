@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from millrace.errors import DefinitionError
 from millrace.llm.batches import map_texts
-from millrace.llm.bktrees import TREE_SIZE, hamming_links
+from millrace.llm.bktrees import TREE_SIZE, hamming_components
 from millrace.llm.columns import document_key, packed, text_of, unpacked
-from millrace.llm.components import connected_components
 from millrace.operators.skew import join_keys
 from millrace.session import checkpointed
 
@@ -98,8 +97,8 @@ class NearDuplicates:
         rows = checkpointed(rows)
         values = rows.groupBy("value").agg(F.min("key").alias("first"), F.count("*").alias("rows"))
         values = checkpointed(values)
-        links = hamming_links(values.select("value"), self.max_distance, self.tree_size)
-        roots = connected_components(links).withColumnRenamed("node", "value")
+        roots = hamming_components(values.select("value"), self.max_distance, self.tree_size)
+        roots = roots.withColumnRenamed("node", "value")
 
         shared = values.join(roots, "value", "left").where("rows > 1 OR root IS NOT NULL")
         shared = checkpointed(shared.selectExpr("value", "first", "coalesce(root, value) AS root"))

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from millrace.errors import MillraceError
 from millrace.folders import Folder
-from millrace.llm.batches import Batches, bounded_slices
+from millrace.llm.batches import Batches, bounded_slices, spread
 from millrace.llm.columns import named, text_of
 from millrace.operators.skew import join_keys
 from millrace.session import checkpointed
@@ -136,9 +136,7 @@ class Archive:
         that neighbouring records are fetched in one request.
         """
         stretch = F.floor(F.col("offset") / READ_BYTES)
-        # The rows are small but stand for much work, so Spark must not merge their partitions.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        selected = self.index().where(where).repartition(tasks, "file", stretch)
+        selected = spread(self.index().where(where), "file", stretch)
         read = partial(_read_records, self._records_uri(), _arrow(RECORDS))
         return selected.sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS)
 

@@ -92,9 +92,9 @@ def test_close_values_share_a_shard_however_many_there_are(count):
 def test_crowded_shards_lose_no_link_when_nothing_is_broadcast(table, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     values = cloud(2, 400).tolist()
-    links = rows_of(bktrees.hamming_links(table(list(zip(values)), "value long"), 4, tree_size=16))
-    pairs = {frozenset(link) for link in links}
-    assert components(values, lambda *ends: set(ends) in pairs) == components(values, within(4))
+    roots = bktrees.hamming_components(table(list(zip(values)), "value long"), 4, tree_size=16)
+    expected = components(values, within(4)).items()
+    assert_rows(roots, [(value, min(group)) for value, group in expected if len(group) > 1])
 
 
 def test_components_of_a_chain_and_of_a_hub(table):
