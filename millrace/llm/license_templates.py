@@ -29,13 +29,13 @@ NAMES = {
     "CC0-1.0": ["CC0 1.0"],
     "Unlicense": ["Unlicense"],
 }
-# The GNU licenses: abbreviation, name and version.
+# The GNU licenses: abbreviation, name, version and date.
 GNU_LICENSES = [
-    ("GPL", "GNU General Public License", "2.0"),
-    ("GPL", "GNU General Public License", "3.0"),
-    ("LGPL", "GNU Lesser General Public License", "2.1"),
-    ("LGPL", "GNU Lesser General Public License", "3.0"),
-    ("AGPL", "GNU Affero General Public License", "3.0"),
+    ("GPL", "GNU General Public License", "2.0", "June 1991"),
+    ("GPL", "GNU General Public License", "3.0", "29 June 2007"),
+    ("LGPL", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL", "GNU Lesser General Public License", "3.0", "29 June 2007"),
+    ("AGPL", "GNU Affero General Public License", "3.0", "19 November 2007"),
 ]
 # The Creative Commons conditions, and the licenses and versions that they make.
 CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
@@ -72,23 +72,26 @@ your option) any later version."""
 
 
 def standard_templates() -> list[Template]:
-    """Granting paragraphs, one-line notices and SPDX tags of the common licenses."""
+    """Titles, granting paragraphs, one-line notices and SPDX tags of the common licenses."""
     names = dict(NAMES)
     templates = [
         Template("MIT", MIT_GRANT, "free without restriction modify distribute sell"),
         Template("ISC", ISC_GRANT, "modify distribute any purpose provided"),
         Template("Apache-2.0", APACHE_GRANT, "Apache 2.0"),
+        Template("Apache-2.0", "Apache License Version 2.0, January 2004", "Apache 2.0 2004"),
         Template("BSD-2-Clause", BSD_GRANT, "permitted retain reproduce"),
         Template("BSD-3-Clause", f"{BSD_GRANT} {BSD_THIRD_CLAUSE}", "permitted retain endorse"),
         Template("MPL-2.0", MOZILLA_GRANT, "Mozilla 2.0"),
         Template("Unlicense", UNLICENSE_GRANT, "unencumbered public domain"),
         Template("LicenseRef-All-Rights-Reserved", "All rights reserved.", "all rights reserved"),
     ]
-    for short, name, version in GNU_LICENSES:
+    for short, name, version, date in GNU_LICENSES:
         identifier = f"{short}-{version}"
         names[identifier] = [f"{name}, version {version}", f"{short} v{version}", identifier]
         grant = GNU_GRANT.format(name=name, version=version)
+        title = f"{name} Version {version}, {date}"
         templates.append(Template(identifier, grant, f"{name} {version}"))
+        templates.append(Template(identifier, title, title))
     for short in COMMONS_LICENSES:
         name = "-".join(CONDITIONS[condition] for condition in short.split("-"))
         for version in COMMONS_VERSIONS:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
-from itertools import chain, groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import zstandard
@@ -37,6 +37,7 @@ SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
 WORD = re.compile(r"\d+(?:\.\d+)*|(?:(?![vV]\d)[^\W\d_])++|[vV]")
 # What disowns a notice by standing before it, within so many characters.
 DENIAL, DENIAL_REACH = re.compile(r"(?i)\b(?:not|never|no longer)\s+(?:\w+\s+)?\Z"), 40
+PHRASE_WORDS = 4
 COMPRESSION_LEVEL = 6
 NOTICES = (
     "array<struct<license: string, start: long, end: long, bytes_saved: int, "
@@ -75,6 +76,7 @@ class Wording:
         self.terms = frozenset(words_of(template.terms))
         self.slack = max(2, int(tolerance * len(self.words)))
         content = f" {' '.join(self.words)} ".encode()
+        self.size = len(content)
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary)
 
@@ -108,7 +110,7 @@ class Scanner:
 
     def __init__(self, templates: Sequence[Template], cues: Words, winners: int, tolerance: float):
         self.wordings = [Wording(template, tolerance) for template in templates]
-        self.vocabulary = frozenset(chain.from_iterable(w.words for w in self.wordings))
+        self.pairs = frozenset(pair for w in self.wordings for pair in pairwise(w.words))
         self.reach = max(len(wording.words) + wording.slack for wording in self.wordings)
         self.cues, self.winners = cues, winners
         self.plain = zstandard.ZstdCompressor(COMPRESSION_LEVEL)
@@ -123,15 +125,26 @@ class Scanner:
         return sorted(found, key=lambda notice: notice.start)
 
     def ranked(self, block: Words) -> list[tuple[int, Wording]]:
-        """The bytes that each template saves in compressing a block, the most first."""
-        # Words that no template has can save nothing, and would only add noise to the sizes.
-        runs = groupby(block, self.vocabulary.__contains__)
-        known = " ".join(" ".join(words) if familiar else "*" for familiar, words in runs)
+        """The bytes that each template saves in compressing a block, the most for its size first.
+
+        Common words alone let a long template save more than all that a short one has.
+        """
         # The compressor looks for no match in the last bytes, so the block is padded.
-        data = f" {known} ".encode() + bytes(32)
+        data = f" {' * '.join(self._phrases(block))} ".encode() + bytes(32)
         alone = len(self.plain.compress(data))
         savings = ((alone - len(w.compressor.compress(data)), w) for w in self.wordings)
-        return sorted(savings, key=lambda saving: -saving[0])
+        return sorted(savings, key=lambda saving: -saving[0] / saving[1].size)
+
+    def _phrases(self, block: Words) -> Iterator[str]:
+        """The runs of word pairs that templates have, if they are long or have a cue.
+
+        The rest of a block can save next to nothing, and its noise would drown a short notice.
+        """
+        for familiar, pairs in groupby(pairwise(block), self.pairs.__contains__):
+            firsts, seconds = zip(*pairs)
+            words = (*firsts, seconds[-1])
+            if familiar and (len(words) >= PHRASE_WORDS or self._has_cue(words)):
+                yield " ".join(words)
 
     def _has_cue(self, words: Iterable[str]) -> bool:
         return any(word.startswith(self.cues) for word in words)
@@ -156,9 +169,8 @@ class Scanner:
 
     def _best_notice(self, block: Words) -> Notice | None:
         """Of the templates that save most, the confirmed one that agrees in the most words."""
-        ranked = self.ranked(block)
-        least = max(ranked[: self.winners][-1][0], 1)
-        notices = (wording.confirm(block, saved) for saved, wording in ranked if saved >= least)
+        winners = self.ranked(block)[: self.winners]
+        notices = (wording.confirm(block, saved) for saved, wording in winners if saved > 0)
 
         def agreement(notice: Notice) -> int:
             return notice.end - notice.start - 2 * len(notice.added) - len(notice.missing)
@@ -186,8 +198,8 @@ def scan_licenses(
     Args:
         templates: The wordings to look for; by default those of ``standard_templates``.
         cues: Lower-case beginnings of words. Every template must have such a word.
-        winners: How many of the best templates for a block, and those tied with them, are compared
-            word by word. Of equally good ones the earlier wins.
+        winners: How many of the best templates for a block are compared word by word. Of equally
+            good ones the earlier wins.
         tolerance: The share of a template's words that may be missing or added; two always may.
     """
     templates, cues = list(standard_templates() if templates is None else templates), tuple(cues)

@@ -102,3 +102,19 @@ def test_the_language_model_beats_its_counts_on_held_out_documents(sample, resul
     assert {row.doc_id: row.n_tokens for row in rows} == sizes
     assert {row.train_tokens for row in rows} == {trained}
     assert sum(row.base_score for row in held_out) < sum(row.score for row in held_out)
+
+
+def test_the_license_lines_of_the_sample_are_found_and_nothing_else(sample, results):
+    lines = {
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+        "GPL-3.0": "licensed under the GNU General Public License, version 3.",
+        "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+        "MIT": "Released under the MIT License.",
+    }
+    expected = [
+        (doc["doc_id"], [name for name, line in lines.items() if line in doc["text"]])
+        for doc in sample["documents"]
+    ]
+    assert any(names for _, names in expected)
+    assert_rows(results[jobs.document_licenses].drop("notices"), expected)

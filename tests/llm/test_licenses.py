@@ -1,5 +1,6 @@
 """License notices. The texts around them, the holders and the Oak license are made up."""
 
+import random
 import textwrap
 
 import pytest
@@ -61,6 +62,13 @@ def test_the_own_template_saves_the_most_bytes(scanner):
     assert best.license == "MIT" and saved > 3 * runner_up
 
 
+def test_common_words_do_not_hide_a_short_notice(scanner):
+    common = "the of and to in is that this with for or as by a be are from".split()
+    for seed in range(200):
+        text = " ".join(random.Random(seed).choices([*common, *["other"] * 30], k=300))
+        assert licenses(scanner, f"{text}. All rights reserved.") == [RESERVED]
+
+
 def test_the_differing_words_are_reported(scanner):
     (notice,) = scanner.scan(known.MIT_GRANT.replace("any person", "any friendly robot"))
     assert (notice.missing, notice.added) == (["person"], ["friendly", "robot"])
