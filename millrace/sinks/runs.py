@@ -100,7 +100,6 @@ class Run:
         self.outputs: dict[str, Stored] = {}
         self.refusal: MillraceError | None = None
         self._pending: list[Counters] = []
-        self._last_numbers: dict[str, int] = {}
         self._own_versions: dict[str, Folder] = {}
 
     def refuse(self, reason: MillraceError, schema: str) -> DataFrame:
@@ -125,13 +124,18 @@ class Run:
         format: str = "PARQUET",
         *,
         notes: Mapping[str, Any] | None = None,
+        after: Stored | None = None,
         **write_options: Any,
     ) -> Stored:
-        """Write a new version of an output; see ``write_records`` for the options."""
+        """Write a new version of an output; see ``write_records`` for the options.
+
+        Args:
+            after: The current version, if the caller knows it. That spares listing all versions.
+        """
         tasks = self._take_counters(df)
         written, output = Counters(name), self.folder / name
-        last = self._last_numbers.get(name) or max(_versions(output), default=(0, ""))[0]
-        number = self._last_numbers[name] = last + 1
+        known = [after.path.rpartition("/")[2]] if after else output.names()
+        number = max((number for number, _ in _versions(known)), default=0) + 1
         with output.new_subfolder(f"v{number:06d}", keep=True) as version:
             counted = written.observe(df, {"rows": "count(1)"})
             with default_settings(self.spark, _KEEP_EMPTY_STAGES if tasks else {}):
@@ -154,7 +158,7 @@ class Run:
     def versions(self, name: str) -> list[str]:
         """The folders of all versions of an output, complete or not, oldest first."""
         output = self.folder / name
-        return [f"{output.path}/{version}" for _, version in sorted(_versions(output))]
+        return [f"{output.path}/{version}" for _, version in sorted(_versions(output.names()))]
 
     def discard(self, path: str) -> None:
         """Remove a version if this run wrote it. One from another run is left alone."""
@@ -164,7 +168,7 @@ class Run:
     def latest(self, name: str) -> Stored | None:
         """The current version of an output; ``None`` if none is complete."""
         output = self.folder / name
-        for _, version in sorted(_versions(output), reverse=True):
+        for _, version in sorted(_versions(output.names()), reverse=True):
             if manifest := output.read_text(f"{version}/{MANIFEST}"):
                 return Stored(self.spark, f"{output.path}/{version}", **json.loads(manifest))
         return None
@@ -211,6 +215,6 @@ class Run:
         return taken
 
 
-def _versions(output: Folder) -> list[tuple[int, str]]:
-    matches = filter(None, map(_VERSION.fullmatch, output.names()))
+def _versions(names: Sequence[str]) -> list[tuple[int, str]]:
+    matches = filter(None, map(_VERSION.fullmatch, names))
     return [(int(match.group(1)), match.group()) for match in matches]

@@ -61,7 +61,7 @@ class MergedTable:
             layer = self._fold(self._current.read(due).unionByName(layer))
         beneath = {path.rpartition("/")[2]: n for path, n in earlier.items() if path not in due}
         notes = {"increment": increment, "beneath": beneath}
-        self._current = self.run.store(self.name, layer, notes=notes)
+        self._current = self.run.store(self.name, layer, notes=notes, after=self._current)
         self._expire()
         return True
 
