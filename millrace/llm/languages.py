@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from millrace.errors import DefinitionError
 from millrace.llm.batches import map_texts
 from millrace.llm.columns import named, packed, text_of, uniform, unpacked
+from millrace.llm.ridge import ridge_inverse
 from millrace.session import checkpointed
 
 UNDETERMINED = "und"
@@ -224,7 +225,7 @@ def _solve(
     solid = spectrum > 1e-8 * spectrum.max()
     whitening = basis[:, solid] / np.sqrt(spectrum[solid])
     features = kernels @ whitening
-    inverse = np.linalg.inv(features.T @ features + ridge * np.eye(features.shape[1]))
+    inverse = ridge_inverse(features.T @ features, ridge)
     weights = inverse @ features.T @ targets
 
     # Each example's responses as if it had been left out, which the model has not fitted.

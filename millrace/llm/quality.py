@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.batches import Batches, map_texts, summed
 from millrace.llm.columns import named, packed, text_of, uniform, unpacked
+from millrace.llm.ridge import ridge_inverse
 from millrace.session import checkpointed
 
 # The kinds of bytes whose shares of a text are measured.
@@ -36,30 +37,36 @@ BYTE_KINDS = (
     b" \t",
 )
 KIND_OF_BYTE = np.array([[byte in kind for byte in range(256)] for kind in BYTE_KINDS], float)
-STATISTICS = len(BYTE_KINDS) + 8
+STATISTICS = len(BYTE_KINDS) + 7
 SHORT_WORD_BYTES = 3
+STRETCH_WORDS = 100
 TEXTS_AT_ONCE = 1024
 # Responses are calibrated in steps of 1/512. The outermost steps take all that lie beyond.
 RESPONSE_STEPS = np.linspace(-0.5, 1.5, 1025)
 
 
 def statistics(text: bytes) -> np.ndarray:
-    """Measures of a whole text that do not depend on its language; zeros if it has no words."""
+    """Measures of a whole text, in any language; zeros if it has no words.
+
+    None keeps changing as a text grows, so one that is longer than all examples is no stranger.
+    """
     words = text.lower().split()
     if not words:
         return np.zeros(STATISTICS)
     counts = Counter(words)
     lines = [line for line in map(bytes.strip, text.splitlines()) if line]
+    stretches = (words[at : at + STRETCH_WORDS] for at in range(0, len(words), STRETCH_WORDS))
     shares = [
         *KIND_OF_BYTE @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / len(text),
-        len(counts) / len(words),
+        1 / len(words),
+        sum(len(set(stretch)) for stretch in stretches) / len(words),
         (max(counts.values()) - 1) / len(words),
         sum(map(operator.eq, words, words[1:])) / len(words),
         sum(n for word, n in counts.items() if len(word) <= SHORT_WORD_BYTES) / len(words),
         1 - len(set(lines)) / len(lines),
         sum(line.endswith((b".", b"?", b'"')) for line in lines) / len(lines),
     ]
-    return np.array([*np.sqrt(shares), math.log(len(words)), math.log(len(words) / len(lines))])
+    return np.sqrt(shares)
 
 
 @dataclass(frozen=True)
@@ -196,7 +203,7 @@ def _fit(examples: DataFrame, features: FourierFeatures, ridge: float) -> Calibr
             yield design.T @ np.column_stack([design, labels])
 
     equations = summed(examples, normal_equations, (waves, waves + 1))
-    inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(waves))
+    inverse = ridge_inverse(equations[:, :-1], ridge)
     weights = inverse @ equations[:, -1]
 
     def response_steps(batches: Batches) -> Iterator[np.ndarray]:
