@@ -6,11 +6,12 @@ import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import DefinitionError
 from millrace.llm.columns import named, packed, text_of, uniform, unpacked, words_between
+from millrace.operators.positions import with_position
 from millrace.operators.skew import join_keys
 from millrace.session import checkpointed
 
@@ -32,7 +33,8 @@ class Mixture:
     Null is a source of its own. A null size is 0, and a source of size 0 is not taken. Repeated
     rows each count, with the same draw, and no rows give none. A document of any length is taken
     whole or not at all. New columns replace any of the same name. The documents are read twice and
-    not shuffled, unless there are too many sources to broadcast their rates.
+    not shuffled, unless there are too many sources to broadcast their rates. There may be as many
+    sources as documents: no step gathers them in one place.
 
     Attributes:
         weights: By source, with 0 for those not named; or a sequence that is dealt out again and
@@ -68,39 +70,38 @@ class Mixture:
             source=named(self.source_column).cast("string"),
             size=F.coalesce(size.cast("long"), F.lit(0)),
         )
-        sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-        rows = join_keys(rows, checkpointed(self._with_targets(sources)), "left", ["id"])
+        sources = checkpointed(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
+        rows = join_keys(rows, self._with_targets(self._with_weights(sources)), "left", ["id"])
         rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
         lucky = uniform(self.seed, F.col("id"), F.col("source"), F.col("size")) < rate % 1
         return rows.withColumn("copies", F.floor(rate).cast("int") + lucky.cast("int"))
 
-    def _weight(self) -> Column:
+    def _with_weights(self, sources: DataFrame) -> DataFrame:
         if isinstance(self.weights, Mapping):
             listed = {name: float(w) for name, w in self.weights.items() if name is not None}
             names = F.lit(list(listed)).cast("array<string>")
             by_name = F.map_from_arrays(names, F.lit(list(listed.values())).cast("array<double>"))
             of_null = F.when(F.col("source").isNull(), float(self.weights.get(None, 0)))
-            return F.coalesce(F.try_element_at(by_name, "source"), of_null, F.lit(0.0))
-        turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return F.lit([float(weight) for weight in self.weights])[turn % len(self.weights)]
+            weight = F.coalesce(F.try_element_at(by_name, "source"), of_null, F.lit(0.0))
+            return sources.withColumn("weight", weight)
+        weight = F.lit([float(w) for w in self.weights])[F.col("turn") % len(self.weights)]
+        ranked = with_position(sources, "source", position="turn")
+        return checkpointed(ranked.withColumn("weight", weight))
 
     def _with_targets(self, sources: DataFrame) -> DataFrame:
-        """Share the budget in one pass over one row per source.
+        """Raise the tokens per weight, sharing out what full sources leave, until none is left.
 
-        Sources fill up in the order of their limit per weight. Supposing that all before a source
-        are full gives a number of tokens per weight for the rest, and the true one is the greatest.
+        Each pass adds up three numbers. It halves either the tokens that are still to be placed or
+        the weight of the sources with room, so few passes are needed however many sources fill up.
         """
-        limit, weight = F.col("source_size") * float(self.max_rate), F.col("weight")
-        order = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")
-        first, last = Window.unboundedPreceding, Window.unboundedFollowing
-        before, everyone = order.rowsBetween(first, -1), order.rowsBetween(first, last)
-
-        def sum_before(column: Column) -> Column:
-            return F.coalesce(F.sum(column).over(before), F.lit(0.0))
-
-        tokens_left = F.sum("source_size").over(everyone) * float(self.budget) - sum_before(limit)
-        weight_left = F.sum(weight).over(everyone) - sum_before(weight)
-        level = F.when(weight > 0, F.try_divide(tokens_left, weight_left)).otherwise(0.0)
-        sources = sources.withColumn("weight", self._weight()).withColumn("level", level)
-        target = F.least(limit, weight * F.max("level").over(everyone))
-        return sources.select("source", "source_size", target.alias("target"))
+        size, weight = F.col("source_size"), F.col("weight")
+        limit, level = size * float(self.max_rate), 0.0
+        while True:
+            full = limit <= weight * level
+            sums = sources.agg(F.sum(size), F.sum(F.when(full, size)), F.sum(F.when(~full, weight)))
+            all_sizes, full_sizes, open_weight = (total or 0 for total in sums.first())
+            tokens_left = all_sizes * self.budget - full_sizes * self.max_rate
+            if not open_weight or tokens_left / open_weight <= level:
+                break
+            level = tokens_left / open_weight
+        return sources.select("source", size, F.least(limit, weight * level).alias("target"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from millrace import DefinitionError
 from millrace.llm.mixing import Mixture, word_count
+from millrace.operators import skew
 from tests.llm.support import ODD_DOCUMENTS, blank_words, keeps_clashes, prose, with_clashes
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -63,6 +64,16 @@ def test_sources_come_near_their_targets(docs, mixture):
     assert taken == pytest.approx(targets, rel=0.1)
 
 
+def test_thousands_of_sources_get_their_targets_without_a_broadcast(table, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    sizes = {f"{'aZé🙂'[n % 4]}{n}": 100_000 // n for n in range(1, 3000)} | {None: 40}
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    targets = reshared(sizes, dict(zip(names, (3, 1, 2) * 1000)), 1.5, 2)
+    docs = table([(n, *source) for n, source in enumerate(sizes.items())], SIZED)
+    planned = Mixture((3, 1, 2), budget=1.5, max_rate=2).plan(docs, F.col("words"))
+    assert dict(rows_of(planned.select("source", "target"))) == pytest.approx(targets)
+
+
 def test_the_mix_repeats_rows_as_planned_however_they_are_split(docs):
     mixture = Mixture((3, 1, 2), budget=1.5)
     planned = mixture.plan(docs, F.col("words")).collect()
