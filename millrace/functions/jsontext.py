@@ -25,9 +25,11 @@ _OPENING, _CLOSING = quoted(f'"{MARK}'), quoted(f'{MARK}"')
 _STANDARD_JSON = options({"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 # Of two keys that differ only in halves of cut characters, Spark builds an unreadable value.
-_HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
-_BAD_ESCAPE = rf"{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW}|\\u(?i:fdd[0-2])"
-_BAD_CHARACTER = quoted(rf"(?<!\\)((?:\\\\)*+)(?:{_BAD_ESCAPE})|[{MARK}-{_BACKSLASH}]")
+_HIGH, _LOW = r"[dD][89abAB]\p{XDigit}{2}", r"[dD][c-fC-F]\p{XDigit}{2}"
+_MARKS, _MARK_CODE = f"{MARK}-{_BACKSLASH}", "(?i:fdd[0-2])"
+_SOUND = rf"[^\\{_MARKS}]++|\\u{_HIGH}\\u{_LOW}|\\(?!u(?:{_HIGH}|{_LOW}|{_MARK_CODE}))."
+_BAD_CHARACTER = quoted(rf"\G((?:{_SOUND})*+)(?:\\u\p{{XDigit}}{{4}}|[{_MARKS}])")
+_MAY_BE_BAD = quoted(rf"\\u(?:{_HIGH}(?!\\u{_LOW})|(?<![^\\]\\u{_HIGH}\\u){_LOW}|{_MARK_CODE})")
 
 _IS_WIDE = r"-?(?:[\d.]*+[eE]|[\d.]{39})"
 _WIDE_NUMBER = quoted(
@@ -35,7 +37,7 @@ _WIDE_NUMBER = quoted(
     r"(-?+(?>0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 )
 # Java tests a list of characters faster than a class such as \d.
-_MAY_BE_WIDE = quoted(f"[{digits}][{digits}.]{{0,37}}+[{digits}.eE]")
+_MAY_BE_WIDE = quoted(rf'[{digits}](?:[{digits}.]{{38}}|[eE][+-]?\d++(?![\w"-]))')
 _TOKEN = quoted(rf'[\[\]{{}}]|(?:{variants.JSON_STRING}|[^"\[\]{{}}]++)++|(?s:.+)')
 
 
@@ -68,8 +70,8 @@ def as_written(text: str) -> str:
 
 
 def _may_need_marks(text: str) -> str:
-    """A quick test that spares ordinary texts all rewriting."""
-    escapes = f"contains({text}, {quoted(r'\u')})"
+    """A quick test that spares ordinary texts all rewriting, also with escapes or hex ids."""
+    escapes = f"(contains({text}, {quoted(r'\u')}) AND {text} RLIKE {_MAY_BE_BAD})"
     marks = f"contains(binary({text}), X'{MARK.encode()[:2].hex()}')"
     return f"{escapes} OR {marks} OR {_may_be_deep(text)} OR {text} RLIKE {_MAY_BE_WIDE}"
 
