@@ -43,7 +43,8 @@ def join_keys(
 
     Args:
         how: 'left_semi', 'left_anti', or 'left' or 'inner' to add the other columns of ``keys``.
-        spread_by: Columns of ``df`` that vary within a group, from which the salt is derived.
+        spread_by: Columns of ``df`` that vary within a group. The salt is derived from them and
+            from the row's partition, which spreads equal rows too and is the same in a retry.
         key_bytes: The size of the keys if it is known. Otherwise they are read to measure it.
         broadcast_bytes: The size up to which keys are broadcast; ``BROADCAST_BYTES`` by default.
     """
@@ -58,6 +59,7 @@ def join_keys(
     hot = F.broadcast(checkpointed(largest.withColumn("_salts", F.least("_salts", F.lit(SALTS)))))
     salts = F.coalesce("_salts", F.lit(1))
     rows, keys = (_null_safe_join(side, hot, shared, "left") for side in (df, keys))
-    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*identifiers(spread_by)), salts))
+    spread = F.xxhash64(*identifiers(spread_by), F.spark_partition_id())
+    rows = rows.withColumn("_salt", F.pmod(spread, salts))
     keys = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
     return _null_safe_join(rows, keys, [*shared, "_salt"], how).drop("_salt", "_salts")

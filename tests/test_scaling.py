@@ -149,6 +149,14 @@ def test_keys_are_broadcast_only_up_to_a_size_and_else_salted(
         assert_rows(joined.groupBy("key").count(), [(0, 20_000), (1, 400), (None, 400)])
 
 
+def test_a_salted_join_spreads_even_rows_that_are_all_alike(spark, skewed):
+    keys = spark.range(2).toDF("key")
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        joined = skew.join_keys(skewed.select("key"), keys, "inner", ["key"], broadcast_bytes=0)
+        assert largest_share(joined) < 0.6
+        assert_rows(joined.groupBy("key").count(), [(0, 20_000), (1, 400)])
+
+
 def test_copies_of_one_message_are_thinned_out_before_they_meet(spark, tmp_path):
     copies = spark.range(30_000, numPartitions=6).selectExpr("IF(id % 2 = 0, 0, id) AS id")
     copies.write.parquet(f"{tmp_path}/messages.parquet")
