@@ -6,10 +6,10 @@ resets the state of its lane. Arrays are indexed by step, unit and lane, in that
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,8 @@ END = 0
 MAX_LANES = 256
 # With few symbols, fewer lanes give more updates.
 SYMBOLS_PER_LANE = 1024
+# States that differ by no more than so many roundings are the same.
+ROUNDINGS = 4
 
 
 @dataclass(frozen=True)
@@ -216,20 +218,28 @@ class Network:
         return seen
 
     def log_likelihoods(self, stream: np.ndarray) -> np.ndarray:
-        """The natural log probability of each whole document in a stream of symbols."""
-        lengths = np.diff(np.flatnonzero(stream == END), prepend=-1)
-        count = int(np.clip(len(stream) // lengths.max(), 1, MAX_LANES))
-        places = _pack(lengths.tolist(), count)
-        lanes = np.full((max(rows.stop for rows, _ in places) + 1, count), END, stream.dtype)
-        for place, document in zip(places, np.split(stream, np.cumsum(lengths))):
-            lanes[1:][place] = document
-
-        state, scores = self.start(count), []
-        for window in self._windows(lanes):
-            window_scores, state = self.read(window, state)
-            scores.append(window_scores)
-        scores = np.vstack(scores)
-        return np.array([scores[place].sum(dtype=float) for place in places])
+        """The natural log probability of each whole document in a stream of symbols.
+
+        A long document spans many lanes, which are first read side by side from blank states. Each
+        lane is then read again from the state in which the one before it ended, as far as that
+        changes its own states. So every symbol is scored from all that precedes it in its document.
+        """
+        lanes = _cut_into_lanes(stream)
+        windows, count = list(self._windows(lanes)), lanes.shape[1]
+        scores = [np.empty(window[1:].shape, self.weights.dtype) for window in windows]
+        states = [self.start(count), *(self.start(count) + np.inf for _ in windows)]
+        tolerance, stale = ROUNDINGS * np.finfo(self.weights.dtype).eps, np.arange(count)
+        while len(stale):
+            for window, scored, (before, after) in zip(windows, scores, pairwise(states)):
+                scored[:, stale], state = self.read(window.take(stale, 1), before.take(stale, 1))
+                changed = np.abs(state - after[:, stale]).max(axis=0) > tolerance
+                after[:, stale], stale = state, stale[changed]
+                if not len(stale):
+                    break
+            stale = stale[stale < count - 1] + 1
+            states[0][:, stale] = states[-1][:, stale - 1]
+        starts = np.append(0, np.flatnonzero(stream == END)[:-1] + 1)
+        return np.add.reduceat(np.vstack(scores).T.ravel()[: len(stream)], starts, dtype=float)
 
 
 def _cut_into_lanes(stream: np.ndarray) -> np.ndarray:
@@ -238,13 +248,3 @@ def _cut_into_lanes(stream: np.ndarray) -> np.ndarray:
     stretches = np.resize(stream, (count, math.ceil(len(stream) / count)))
     before = np.insert(stretches[:-1, -1], 0, END)
     return np.ascontiguousarray(np.vstack([before, stretches.T]))
-
-
-def _pack(lengths: list[int], lanes: int) -> list[tuple[slice, int]]:
-    """Rows and a lane for each document: the longest first, each into the emptiest lane."""
-    filled, places = [(0, lane) for lane in range(lanes)], {}
-    for index in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):
-        start, lane = filled[0]
-        places[index] = slice(start, start + lengths[index]), lane
-        heapq.heapreplace(filled, (start + lengths[index], lane))
-    return [places[index] for index in range(len(lengths))]
