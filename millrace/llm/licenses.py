@@ -2,7 +2,8 @@
 
 A block of text that repeats a template compresses better with that template as a dictionary. The
 bytes saved rank the templates cheaply, but they cannot tell version 2 from version 3, or "may"
-from "may not". So the best are confirmed by the exact words that the block lacks or adds.
+from "may not". So a template is confirmed by the exact words that the block lacks or adds. The
+best are tried first, and then every other that could still agree better: rank alone excludes none.
 """
 
 from __future__ import annotations
@@ -58,6 +59,15 @@ class Notice(NamedTuple):
     added: list[str]
 
 
+def _agreement(notice: Notice) -> int:
+    """The words shared with the template less those that differ, so its length at most."""
+    return notice.end - notice.start - 2 * len(notice.added) - len(notice.missing)
+
+
+def _best(notices: Iterable[Notice | None]) -> Notice | None:
+    return max(filter(None, notices), key=_agreement, default=None)
+
+
 def _normal(word: str) -> str:
     word = word.lower().removesuffix(".0")
     return SPELLINGS.get(word, word)
@@ -168,14 +178,17 @@ class Scanner:
                 pending.append((start + 2 * self.reach, end))
 
     def _best_notice(self, block: Words) -> Notice | None:
-        """Of the templates that save most, the confirmed one that agrees in the most words."""
-        winners = self.ranked(block)[: self.winners]
-        notices = (wording.confirm(block, saved) for saved, wording in winners if saved > 0)
-
-        def agreement(notice: Notice) -> int:
-            return notice.end - notice.start - 2 * len(notice.added) - len(notice.missing)
-
-        return max(filter(None, notices), key=agreement, default=None)
+        """Of all templates, the confirmed one that agrees in the most words."""
+        ranked = self.ranked(block)
+        winners, rest = ranked[: self.winners], ranked[self.winners :]
+        best = _best(wording.confirm(block, saved) for saved, wording in winners)
+        present = frozenset(block)
+        rivals = (
+            wording.confirm(block, saved)
+            for saved, wording in rest
+            if wording.terms <= present and (not best or len(wording.words) > _agreement(best))
+        )
+        return _best([best, *rivals])
 
 
 def scan_licenses(
@@ -198,8 +211,9 @@ def scan_licenses(
     Args:
         templates: The wordings to look for; by default those of ``standard_templates``.
         cues: Lower-case beginnings of words. Every template must have such a word.
-        winners: How many of the best templates for a block are compared word by word. Of equally
-            good ones the earlier wins.
+        winners: How many of the best templates for a block are compared word by word first. The
+            others follow if they could agree better, even those that save no bytes, so this
+            changes the work and not the result. Of equally good ones the earlier wins.
         tolerance: The share of a template's words that may be missing or added; two always may.
     """
     templates, cues = list(standard_templates() if templates is None else templates), tuple(cues)

@@ -69,6 +69,19 @@ def test_common_words_do_not_hide_a_short_notice(scanner):
         assert licenses(scanner, f"{text}. All rights reserved.") == [RESERVED]
 
 
+@pytest.mark.parametrize("conditions", ["", "-ShareAlike", "-NonCommercial"])
+def test_a_version_without_a_template_does_not_hide_a_notice(scanner, conditions):
+    credit = f"Photo licensed under the Creative Commons Attribution{conditions} 2.0 license."
+    assert licenses(scanner, credit) == []
+    assert licenses(scanner, f"{credit} Ada Oak. All rights reserved.") == [RESERVED]
+
+
+def test_a_template_is_found_however_few_the_winners():
+    hasty = Scanner(standard_templates(), CUES, winners=1, tolerance=0.1)
+    for template in standard_templates():
+        assert licenses(hasty, template.text) == [template.license]
+
+
 def test_the_differing_words_are_reported(scanner):
     (notice,) = scanner.scan(known.MIT_GRANT.replace("any person", "any friendly robot"))
     assert (notice.missing, notice.added) == (["person"], ["friendly", "robot"])
