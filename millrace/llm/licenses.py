@@ -95,24 +95,49 @@ class Wording:
         if not self.terms.issubset(block):
             return None
         anchor = SequenceMatcher(None, self.words, block, autojunk=False).find_longest_match()
-        first = max(anchor.b - anchor.a - self.slack, 0)
-        stretch = block[first : anchor.b - anchor.a + len(self.words) + self.slack]
-        matcher = SequenceMatcher(None, self.words, stretch, autojunk=False)
-        runs = matcher.get_matching_blocks()[:-1]
-        if 2 * sum(run.size for run in runs) < len(self.words):
-            return None
-        ours = {run.a + step for run in runs for step in range(run.size)}
-        theirs = {first + run.b + step for run in runs for step in range(run.size)}
-        start, end = min(theirs), max(theirs) + 1
-        missing = [word for at, word in enumerate(self.words) if at not in ours]
-        added = [block[at] for at in range(start, end) if at not in theirs]
-        changed = (
-            max(len(missing), len(added)) > self.slack
-            or self.terms.intersection(missing)
-            or NEGATIONS.intersection(missing + added)
-            or any(word in QUALIFIERS or word[0].isdigit() for word in added)
-        )
-        return None if changed else Notice(self.license, start, end, bytes_saved, missing, added)
+        likeliest = anchor.b - anchor.a
+        if notice := self._confirm_at(block, likeliest, bytes_saved):
+            return notice
+        others = sorted(self._origins(block) - {likeliest})
+        return _best(self._confirm_at(block, origin, bytes_saved) for origin in others)
+
+    def _origins(self, block: Words) -> set[int]:
+        """Every place where the wording could begin, to within its slack.
+
+        A notice has every term, and one at least of any words that outnumber the slack. So the
+        places of the rarest term will do, or without terms those of so many of the rarest words.
+        """
+        places: dict[str, list[int]] = {word: [] for word in self.words}
+        for place, word in enumerate(block):
+            if word in places:
+                places[word].append(place)
+        rarest = sorted(enumerate(self.words), key=lambda own: len(places[own[1]]))
+        needed = [own for own in rarest if own[1] in self.terms][:1] or rarest[: self.slack + 1]
+        return {place - at for at, word in needed for place in places[word]}
+
+    def _confirm_at(self, block: Words, origin: int, bytes_saved: int) -> Notice | None:
+        """Compare with the stretch at one place, narrowed if the match strays into a margin."""
+        for margin in range(self.slack, -1, -1):
+            first = max(origin - margin, 0)
+            stretch = block[first : origin + len(self.words) + margin]
+            matcher = SequenceMatcher(None, self.words, stretch, autojunk=False)
+            runs = matcher.get_matching_blocks()[:-1]
+            if 2 * sum(run.size for run in runs) < len(self.words):
+                return None
+            ours = {run.a + step for run in runs for step in range(run.size)}
+            theirs = {first + run.b + step for run in runs for step in range(run.size)}
+            start, end = min(theirs), max(theirs) + 1
+            missing = [word for at, word in enumerate(self.words) if at not in ours]
+            added = [block[at] for at in range(start, end) if at not in theirs]
+            # A negation ends the search, since a narrower stretch could leave it out.
+            if len(missing) > self.slack or NEGATIONS.intersection(missing + added):
+                return None
+            if len(added) <= self.slack:
+                qualified = any(word in QUALIFIERS or word[0].isdigit() for word in added)
+                if qualified or self.terms.intersection(missing):
+                    return None
+                return Notice(self.license, start, end, bytes_saved, missing, added)
+        return None
 
 
 class Scanner:

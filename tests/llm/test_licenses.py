@@ -82,6 +82,28 @@ def test_a_template_is_found_however_few_the_winners():
         assert licenses(hasty, template.text) == [template.license]
 
 
+@pytest.mark.parametrize("gap", [0, 1, 2, 30])
+@pytest.mark.parametrize("name", ["Oak", "Oak terms", "GPL version 1"])
+def test_a_near_miss_does_not_hide_a_loose_notice(scanner, name, gap):
+    parts = [f"Photos are licensed under the {name}.", prose(0, gap), "Distributed under GPLv2."]
+    for text in (" ".join(parts), " ".join(reversed(parts))):
+        (notice,) = scanner.scan(text)
+        assert (notice.license, text[notice.start : notice.end]) == ("GPL-2.0", "under GPLv2")
+
+
+def test_a_template_without_terms_is_tried_at_every_place():
+    own = Scanner([Template("Oak", "shared under the Oak Garden license")], CUES, 12, 0.1)
+    near_miss = f"Shared under the Oak, not Garden, license. {prose(0, 4)}"
+    assert licenses(own, near_miss) == []
+    assert licenses(own, f"{near_miss} Under Oak Garden license.") == ["Oak"]
+
+
+@pytest.mark.parametrize("denial", ["in no case", "not in any way at all"])
+def test_no_other_place_gets_round_a_negation(scanner, denial):
+    denied = known.MIT_GRANT.replace("hereby", denial)
+    assert licenses(scanner, f"Free to modify and sell. {denied} Sell it free.") == []
+
+
 def test_the_differing_words_are_reported(scanner):
     (notice,) = scanner.scan(known.MIT_GRANT.replace("any person", "any friendly robot"))
     assert (notice.missing, notice.added) == (["person"], ["friendly", "robot"])
