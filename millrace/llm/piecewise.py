@@ -4,6 +4,10 @@ As in Kornblum (2006), a text is cut wherever a rolling hash of its last seven b
 happens once per block size on average, and each piece gives one letter of a signature. An edit
 changes only the letters of the pieces that it touches.
 
+A word or line that repeats has so few hashes that it would be cut at every repeat or never. So a
+context does not trigger within a block size of its last occurrence, and a long stretch without a
+trigger is cut at its locally smallest hashes. Repeats thus get their share of the letters.
+
 A fingerprint reads ``size:first:second:third``. The size is the least power of two that cuts the
 whole text into 64 pieces at most, and the signatures are those at one, two and four times that.
 """
@@ -13,6 +17,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import xxhash
@@ -25,6 +30,8 @@ LETTERS = (string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/
 MAX_PIECES = 64
 SIGNATURES = 3
 CONTEXT_BYTES = 7
+# In varied text about one piece in three thousand would be longer than this many block sizes.
+LONGEST_PIECE = 8
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # Unrelated signatures share a run of this many letters about once in ten thousand pairs.
 TELLING_RUN = 4
@@ -38,22 +45,65 @@ def rolling_hashes(text: bytes) -> np.ndarray:
     return (hashes ^ hashes >> np.uint64(32)) * GOLDEN_RATIO
 
 
+def _triggers(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places that may trigger at a block size, and the largest size at which each does."""
+    places = np.flatnonzero(hashes < 2**64 // size)
+    values = hashes[places]
+    largest = np.uint64(2**64 - 1) // np.maximum(values, 1)
+    order = values.argsort(kind="stable")
+    repeats = np.flatnonzero(values[order[1:]] == values[order[:-1]])
+    earlier, later = order[repeats], order[repeats + 1]
+    largest[later] = np.minimum(largest[later], (places[later] - places[earlier]).astype(np.uint64))
+    return places, largest
+
+
+def _cuts(hashes: np.ndarray, triggers: np.ndarray, size: int) -> list[int]:
+    """The bounds of the pieces: after each trigger, and within the stretches that are too long."""
+    cuts = [0]
+    for end in [*(triggers + 1).tolist(), len(hashes)]:
+        if end - cuts[-1] > LONGEST_PIECE * size:
+            while end - cuts[-1] > 2 * size:
+                first = cuts[-1] + size - 1
+                cuts.append(first + int(hashes[first : first + size].argmin()) + 1)
+        cuts.append(end)
+    return cuts
+
+
+def _signature(text: bytes, cuts: list[int]) -> bytes:
+    """A letter for each piece.
+
+    The repeats of a piece are hashed with their number. As runs of one letter, unrelated repeats
+    would look the same once in 64 pairs. The count goes on after an edit interrupts the run, unless
+    the piece is so short that it recurs by chance.
+    """
+    letters, repeats, previous = bytearray(), {}, None
+    for start, end in pairwise(cuts):
+        piece, number = text[start:end], 0
+        if piece == previous or (repeats and len(piece) > CONTEXT_BYTES and piece in repeats):
+            number = repeats[piece] = repeats.get(piece, 0) + 1
+        if piece:
+            letters.append(LETTERS[xxhash.xxh32_intdigest(piece, number) % 64])
+        previous = piece
+    return bytes(letters)
+
+
 def piecewise_hash(text: bytes) -> bytes:
     """The fingerprint of a text."""
+    hashes, size = rolling_hashes(text), 1
+    while MAX_PIECES * LONGEST_PIECE * size < len(text):
+        size *= 2
     # The last byte ends a piece whatever its hash is.
-    hashes, level = rolling_hashes(text)[:-1], 0
-    if len(hashes) >= MAX_PIECES:
-        level = 65 - int(np.partition(hashes, MAX_PIECES - 1)[MAX_PIECES - 1]).bit_length()
-    places = np.flatnonzero(hashes < 2**64 >> level)
-    triggers = list(zip(places.tolist(), hashes[places].tolist()))
-
-    def signature(limit: int) -> bytes:
-        cuts = [place + 1 for place, value in triggers if value < limit]
-        pieces = (text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)]))
-        return bytes([LETTERS[xxhash.xxh32_intdigest(piece) % 64] for piece in pieces if piece])
-
-    signatures = (signature(2**64 >> level + step) for step in range(SIGNATURES))
-    return b":".join([b"%d" % 2**level, *signatures])
+    places, largest = _triggers(hashes[:-1], size)
+
+    def cuts(size: int) -> list[int]:
+        return _cuts(hashes, places[largest >= size], size)
+
+    while np.count_nonzero(largest >= size) >= MAX_PIECES:
+        size *= 2
+    while len(finest := cuts(size)) - 1 > MAX_PIECES:
+        size *= 2
+    coarser = (cuts(size << step) for step in range(1, SIGNATURES))
+    return b":".join([b"%d" % size, *(_signature(text, own) for own in (finest, *coarser))])
 
 
 def edit_distance(left: bytes, right: bytes) -> int:

@@ -57,6 +57,18 @@ def test_likeness_follows_the_share_of_common_text():
         assert likeness(text, other) == 0
 
 
+@pytest.mark.parametrize(("words", "times"), [(1, 700), (1, 20_000), (9, 64), (9, 300)])
+def test_likeness_follows_the_share_of_common_text_among_repeats(words, times):
+    for seed in range(20):
+        text, other = (f"{prose(n, words)}{n} " * times for n in (seed, seed + 20))
+        half = len(text) // 2
+        assert 16 <= len(piecewise_hash(text.encode()).split(b":")[1]) <= 64
+        assert 0.8 < likeness(text, f"{text[:half]} inserted {text[half:]}") < 1
+        assert 0.15 < likeness(text, text[:half] + prose(99, half // 4)[:half]) < 0.85
+        assert 0.15 < likeness(text, text[:half]) < 0.85
+        assert likeness(text, other) == 0
+
+
 def test_texts_without_a_common_block_size_are_unlike():
     text = prose(0, 20_000)
     assert likeness(text, text[:500]) == likeness(text, "") == likeness("a", "") == 0
