@@ -2,12 +2,17 @@
 
 The text is cut at every opening brace, which Spark can do anywhere in a file. A brace begins a
 record if it stands outside strings and other objects. Each piece knows what it does to that state,
-whichever state it starts in, so running sums find the records: first within each split of a file,
-then over its splits.
+whichever state it starts in, so running sums find the records: first within blocks of neighbouring
+pieces, then over the totals of a file's blocks. Each block is then cut into records where it lies,
+and only those at its two ends are shuffled, to meet their other parts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +23,16 @@ from millrace.operators.parsing import parse_records
 from millrace.operators.skew import join_keys
 from millrace.session import checkpointed
 
+# A block holds at most this much text after its first piece, and never more than an Arrow batch.
+BLOCK_BYTES = 2**20
+
+_BLOCK = (
+    "file string, file_size long, split long, place long,"
+    " bytes long, quotes long, step0 long, step1 long, texts array<string>, begins_in array<long>"
+)
+_BLOCK_KEY = ("file", "split", "place")
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_EARLIER_PIECES = f"OVER (PARTITION BY file, split ORDER BY place {_BEFORE})"
-_EARLIER_SPLITS = f"OVER (PARTITION BY file ORDER BY split {_BEFORE})"
+_EARLIER_BLOCKS = f"OVER (PARTITION BY file ORDER BY split, place {_BEFORE})"
 _NEITHER_QUOTE_NOR_BRACE = quoted(r'(?s)\\.?|[^"}\\]++')
 _COMPRESSED = quoted(r"\.(?:gz|bz2|zst|zstd|deflate|lz4|snappy)\z")
 # What may stand between records: a comma, or the end of a list, empty lists and the start of one.
@@ -41,17 +53,17 @@ def read_record_files(
 
     ``file_column`` and ``position`` together give the input order. A file that is malformed or
     holds anything else is refused whole. Only single records must fit in memory. The text is
-    stored and shuffled twice on the way, so ``read_json_lines`` is cheaper where it will do.
+    stored twice on the way, so ``read_json_lines`` is cheaper where it will do.
 
     Args:
         on_error: For a refused file: FAIL, SKIP it, or KEEP one row with a null position.
         counters: They count files, and the records that those give.
     """
     on_error = one_of("on_error", on_error, "FAIL", "SKIP", "KEEP")
-    pieces = checkpointed(_pieces(spark, path))
-    splits = checkpointed(_splits(pieces))
-    records = checkpointed(_records(pieces, splits.where("balanced")))
-    files = checkpointed(_files(splits, records))
+    blocks = checkpointed(_blocks(_pieces(spark, path)))
+    states = checkpointed(_states(blocks))
+    records = checkpointed(_records(_parts(blocks, states.where("balanced"))))
+    files = checkpointed(_files(states, records))
 
     verdict = Verdict(when("NOT sound", _MALFORMED), on_error, size="IF(sound, records, 0)")
     stand_in = {file_column: "file", position: "bigint(NULL)", RAW: ITEM}
@@ -82,59 +94,95 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     outside = """length(regexp_replace(marks, '"}*"?', ''))"""
     return pieces.selectExpr(
         "* EXCEPT (marks)",
+        "octet_length(text) + 1 AS bytes",
         f"length(marks) - {closes} AS quotes",
         f"1 - {outside} AS step0",
         f"{outside} - {closes} AS step1",
     )
 
 
-def _scanned(pieces: DataFrame) -> DataFrame:
-    """Add ``flipped``: whether an odd number of quotes precede a piece in its split."""
-    return pieces.selectExpr("*", f"zeroifnull(sum(quotes) {_EARLIER_PIECES}) % 2 = 1 AS flipped")
+def _blocks(pieces: DataFrame) -> DataFrame:
+    """Pack neighbouring pieces into one row in the task that reads them, and total their figures.
+
+    ``begins_in`` has, for each of the ``texts``, the state in which the block must start for that
+    piece to begin a record. A state is twice the depth, plus one inside a string.
+    """
+
+    def packed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        split, size, quotes, step0, step1 = (
+            batch[name].to_numpy().astype(np.int64)
+            for name in ("split", "bytes", "quotes", "step0", "step1")
+        )
+        file = batch["file"].dictionary_encode().indices.to_numpy()
+        is_first = np.r_[True, np.diff([file, split, size.cumsum() // BLOCK_BYTES]).any(axis=0)]
+        firsts = np.flatnonzero(is_first)
+        own_first = firsts[is_first.cumsum() - 1]
+
+        def earlier(values: np.ndarray) -> np.ndarray:
+            sums = values.cumsum() - values
+            return sums - sums[own_first]
+
+        flipped = earlier(quotes) % 2
+        step0, step1 = np.where(flipped, step1, step0), np.where(flipped, step0, step1)
+        begins_in = flipped - 2 * np.where(flipped, earlier(step1), earlier(step0))
 
+        bounds = pa.array(np.r_[firsts, len(batch)], pa.int32())
+        keys = {name: batch[name].take(firsts) for name in ("file", "file_size", "split", "place")}
+        figures = {"bytes": size, "quotes": quotes, "step0": step0, "step1": step1}
+        totals = {name: np.add.reduceat(values, firsts) for name, values in figures.items()}
+        each = {"texts": batch["text"], "begins_in": pa.array(begins_in)}
+        lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in each.items()}
+        return pa.record_batch(keys | totals | lists)
 
-def _splits(pieces: DataFrame) -> DataFrame:
-    """The state at the start of each split, and whether its file ends in the state it began in.
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (packed(batch) for batch in batches if len(batch))
+
+    return pieces.mapInArrow(pack, _BLOCK)
+
+
+def _states(blocks: DataFrame) -> DataFrame:
+    """The state at the start of each block, and whether its file ends in the state it began in.
 
     A file's first piece follows no brace but is counted as if it did, so depth starts at -1.
     """
-    totals = {
-        "quotes": "sum(quotes)",
-        "step0": "sum(IF(flipped, step1, step0))",
-        "step1": "sum(IF(flipped, step0, step1))",
-        "bytes": "sum(bytes)",
-    }
-    narrow = _scanned(pieces.selectExpr("* EXCEPT (text)", "octet_length(text) + 1 AS bytes"))
-    splits = narrow.groupBy("file", "split", "file_size").agg(*map(F.expr, aliased(totals)))
-    splits = splits.selectExpr("*", f"zeroifnull(sum(quotes) {_EARLIER_SPLITS}) % 2 = 1 AS quoted")
+    in_string = f"zeroifnull(sum(quotes) {_EARLIER_BLOCKS}) % 2 = 1 AS quoted"
+    totals = blocks.selectExpr("* EXCEPT (texts, begins_in)", in_string)
     step, whole = "IF(quoted, step1, step0)", "OVER (PARTITION BY file)"
     # The reader gives no piece for a brace at the very end, so only the size tells of it.
     cut = f"sum(bytes) {whole} = file_size AND NOT file RLIKE {_COMPRESSED}"
-    return splits.selectExpr(
-        "file",
-        "split",
-        "quoted",
-        f"zeroifnull(sum({step}) {_EARLIER_SPLITS}) - 1 AS depth",
+    return totals.selectExpr(
+        *_BLOCK_KEY,
+        f"2 * (zeroifnull(sum({step}) {_EARLIER_BLOCKS}) - 1) + int(quoted) AS state",
         f"sum({step}) {whole} = 1 AND sum(quotes) {whole} % 2 = 0 AND NOT ({cut}) AS balanced",
     )
 
 
-def _records(pieces: DataFrame, splits: DataFrame) -> DataFrame:
-    """Each record at its ``pos``, with the ``glue`` after it. Position -1 has the first glue."""
-    pieces = _scanned(join_keys(pieces, splits, "inner", ["place"]))
-    pieces = pieces.selectExpr("*", "IF(quoted = flipped, step0, step1) AS step")
-    depth = f"depth + zeroifnull(sum(step) {_EARLIER_PIECES})"
-    pieces = pieces.selectExpr("*", f"int(quoted = flipped AND {depth} = 0) AS begins")
+def _parts(blocks: DataFrame, states: DataFrame) -> DataFrame:
+    """The text that each block has of the record at ``pos``. An ``inner`` part is all of it."""
+    begins = "size(filter(begins_in, wanted -> wanted = state)) AS begins"
+    counts = join_keys(blocks, states, "inner", ["place"]).selectExpr(*_BLOCK_KEY, "state", begins)
+    earlier = f"zeroifnull(sum(begins) {_EARLIER_BLOCKS}) AS earlier"
+    blocks = join_keys(blocks, checkpointed(counts.selectExpr("*", earlier)), "inner", ["place"])
+
+    # No piece holds an opening brace, so a brace with a sign cannot be mistaken for content.
+    signed = "(text, wanted) -> concat(IF(wanted = state, '{+', '{-'), text)"
+    parts = f"split(array_join(zip_with(texts, begins_in, {signed}), ''), '[{{][+]')"
+    return blocks.selectExpr("*", f"posexplode({parts}) AS (part, text)").selectExpr(
+        *_BLOCK_KEY,
+        "earlier + part - 1 AS pos",
+        "replace(text, '{-', '{') AS text",
+        "part > 0 AND part < begins AS inner",
+    )
 
-    begun = pieces.groupBy("file", "split").agg(F.sum("begins").alias("begins"))
-    earlier = f"zeroifnull(sum(begins) {_EARLIER_SPLITS}) AS earlier"
-    begun = checkpointed(begun.selectExpr("file", "split", earlier))
-    pos = f"earlier + zeroifnull(sum(begins) {_EARLIER_PIECES}) + begins - 1 AS pos"
-    pieces = join_keys(pieces, begun, "inner", ["place"]).selectExpr("*", pos)
 
+def _records(parts: DataFrame) -> DataFrame:
+    """Each record at its ``pos``, with the ``glue`` after it. Position -1 has the first glue."""
+    inner = F.col("inner")
     in_order = F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"]
-    texts = pieces.groupBy("file", "pos").agg(F.array_join(in_order, "{").alias("text"))
-    glue = "IF(pos < 0, text, substring_index(text, '}', -1))"
+    joined = parts.where(~inner).groupBy("file", "pos").agg(F.array_join(in_order, ""))
+    texts = parts.where(inner).select("file", "pos", "text").union(joined)
+    # The first glue starts with the brace that a file's first piece is only counted as following.
+    glue = "IF(pos < 0, substr(text, 2), substring_index(text, '}', -1))"
     texts = texts.selectExpr(
         "file",
         "pos",
@@ -144,7 +192,7 @@ def _records(pieces: DataFrame, splits: DataFrame) -> DataFrame:
     return parse_records(texts, "text", on_error="KEEP")
 
 
-def _files(splits: DataFrame, records: DataFrame) -> DataFrame:
+def _files(states: DataFrame, records: DataFrame) -> DataFrame:
     """For each file its number of ``records``, and whether it is ``sound``."""
 
     def in_a_list(bracket: str, pos: str) -> str:
@@ -155,5 +203,5 @@ def _files(splits: DataFrame, records: DataFrame) -> DataFrame:
     readable = f"bool_and((pos < 0 OR {RAW} IS NOT NULL) AND glue RLIKE {_BETWEEN_RECORDS})"
     figures = {"sound": f"{readable} AND {agreed}", "records": "max(pos) + 1"}
     read = records.groupBy("file").agg(*map(F.expr, aliased(figures)))
-    unbalanced = splits.where("NOT balanced").select("file").distinct()
+    unbalanced = states.where("NOT balanced").select("file").distinct()
     return read.union(unbalanced.selectExpr("file", "false", "0L"))

@@ -6,6 +6,7 @@ import math
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -98,6 +99,21 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark, action):
+    """The size of the shuffle files behind the checkpoints that an action makes."""
+    disk = spark._jsc.sc().env().blockManager().diskBlockManager()
+    folders, frame = [Path(name) for name in disk.localDirsString()], type(spark.range(0))
+
+    def files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    before = files()
+    # The mock holds on to every checkpointed DataFrame, so Spark leaves their files in place.
+    with patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint):
+        action()
+        return sum(file.stat().st_size for file in files() - before)
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change some settings of the session for the length of a block."""

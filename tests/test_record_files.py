@@ -2,13 +2,16 @@
 
 import gzip
 import json
+import random
 
 import pytest
 from pyspark.errors import PySparkException
 
 from millrace import Counters, read_record_files
 from millrace.jobs.event_files import load_order_files
-from tests.support import assert_rows, json_lines, session_settings
+from millrace.operators import skew
+from millrace.sources import record_files
+from tests.support import assert_rows, json_lines, session_settings, shuffled_bytes
 
 AWKWARD = ['}{"', "\\", "{{{", "],[", "é🙂"]
 RECORDS = [{"n": n, "s": AWKWARD[n % 5] * (n % 7), "in": [{"a": {}}] * (n % 3)} for n in range(150)]
@@ -44,6 +47,37 @@ def test_every_layout_gives_the_same_records_and_malformed_files_none(spark, tmp
     assert counters.result().items() >= {"failed": len(refused), "emitted": len(expected)}.items()
 
 
+@pytest.mark.parametrize(("block_bytes", "broadcast_bytes"), [(1, 2**24), (200, 0)])
+def test_records_span_blocks_of_any_size(
+    spark, tmp_path, monkeypatch, block_bytes, broadcast_bytes
+):
+    long = {"signs": "{+{-{", "in": RECORDS}
+    files = {**LAYOUTS, **dict(enumerate(MALFORMED)), "long": json.dumps([long, {}, long])}
+    for name, text in files.items():
+        (tmp_path / str(name)).write_bytes(text.encode())
+    monkeypatch.setattr(record_files, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
+        records = read_record_files(spark, str(tmp_path), on_error="SKIP")
+    expected = [(name, *row) for name in LAYOUTS for row in enumerate(RECORDS)]
+    named = records.selectExpr("substring_index(file_name, '/', -1)", "file_pos", "_raw")
+    assert_rows(named, expected + [("long", *row) for row in enumerate([long, {}, long])])
+
+
+def test_the_text_of_a_large_file_is_not_shuffled(spark, tmp_path):
+    # Made-up random text, which a shuffle cannot compress away.
+    texts = [random.Random(n).randbytes(100).hex() for n in range(20_000)]
+    size = (tmp_path / "list").write_text(json.dumps([{"in": {"s": text}} for text in texts]))
+
+    def read():
+        records = read_record_files(spark, str(tmp_path))
+        found = records.selectExpr("file_pos", "variant_get(_raw, '$.in.s', 'string')").collect()
+        assert sorted(found) == list(enumerate(texts))
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": size // 3}):
+        assert 0 < shuffled_bytes(spark, read) < size / 50
+
+
 def test_a_malformed_file_stops_the_job_by_default(spark, tmp_path):
     (tmp_path / "cut.json").write_text(MALFORMED[0])
     with pytest.raises(PySparkException, match="the file is malformed"):
