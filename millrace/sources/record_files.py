@@ -3,8 +3,9 @@
 The text is cut at every opening brace, which Spark can do anywhere in a file. A brace begins a
 record if it stands outside strings and other objects. Each piece knows what it does to that state,
 whichever state it starts in, so running sums find the records: first within blocks of neighbouring
-pieces, then over the totals of a file's blocks. Each block is then cut into records where it lies,
-and only those at its two ends are shuffled, to meet their other parts.
+pieces, then over the totals of a file's blocks, which also number the records. Each block is then
+cut into records where it lies, and only those at its two ends are shuffled, to meet their other
+parts.
 """
 
 from __future__ import annotations
@@ -28,9 +29,12 @@ BLOCK_BYTES = 2**20
 
 _BLOCK = (
     "file string, file_size long, split long, place long,"
-    " bytes long, quotes long, step0 long, step1 long, texts array<string>, begins_in array<long>"
+    " bytes long, quotes long, step0 long, step1 long, begins0 long, begins1 long,"
+    " least0 long, least1 long, texts array<string>, begins_in array<long>"
 )
 _BLOCK_KEY = ("file", "split", "place")
+# A file's first piece follows no brace but is counted as if it did, so depth starts at -1.
+_FIRST_STATE = -2
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _EARLIER_BLOCKS = f"OVER (PARTITION BY file ORDER BY split, place {_BEFORE})"
 _NEITHER_QUOTE_NOR_BRACE = quoted(r'(?s)\\.?|[^"}\\]++')
@@ -62,7 +66,8 @@ def read_record_files(
     on_error = one_of("on_error", on_error, "FAIL", "SKIP", "KEEP")
     blocks = checkpointed(_blocks(_pieces(spark, path)))
     states = checkpointed(_states(blocks))
-    records = checkpointed(_records(_parts(blocks, states.where("balanced"))))
+    blocks = join_keys(blocks, states.where("balanced").drop("balanced"), "inner", ["place"])
+    records = checkpointed(_records(_inner_texts(blocks).union(_end_texts(blocks))))
     files = checkpointed(_files(states, records))
 
     verdict = Verdict(when("NOT sound", _MALFORMED), on_error, size="IF(sound, records, 0)")
@@ -106,6 +111,10 @@ def _blocks(pieces: DataFrame) -> DataFrame:
 
     ``begins_in`` has, for each of the ``texts``, the state in which the block must start for that
     piece to begin a record. A state is twice the depth, plus one inside a string.
+
+    After the first piece, only the outermost ones can begin records. If the block starts outside a
+    string, there are ``begins0`` of those, and they need the state ``least0``. From a lower one the
+    block would close more objects than are open. Inside a string, ``begins1`` and ``least1`` hold.
     """
 
     def packed(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -116,7 +125,8 @@ def _blocks(pieces: DataFrame) -> DataFrame:
         file = batch["file"].dictionary_encode().indices.to_numpy()
         is_first = np.r_[True, np.diff([file, split, size.cumsum() // BLOCK_BYTES]).any(axis=0)]
         firsts = np.flatnonzero(is_first)
-        own_first = firsts[is_first.cumsum() - 1]
+        own_block = is_first.cumsum() - 1
+        own_first = firsts[own_block]
 
         def earlier(values: np.ndarray) -> np.ndarray:
             sums = values.cumsum() - values
@@ -129,10 +139,16 @@ def _blocks(pieces: DataFrame) -> DataFrame:
         bounds = pa.array(np.r_[firsts, len(batch)], pa.int32())
         keys = {name: batch[name].take(firsts) for name in ("file", "file_size", "split", "place")}
         figures = {"bytes": size, "quotes": quotes, "step0": step0, "step1": step1}
+        least = {}
+        for start in (0, 1):
+            may_begin = (flipped == start) & ~is_first
+            state = np.maximum.reduceat(np.where(may_begin, begins_in, _FIRST_STATE), firsts)
+            least[f"least{start}"] = state
+            figures[f"begins{start}"] = may_begin & (begins_in == state[own_block])
         totals = {name: np.add.reduceat(values, firsts) for name, values in figures.items()}
         each = {"texts": batch["text"], "begins_in": pa.array(begins_in)}
         lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in each.items()}
-        return pa.record_batch(keys | totals | lists)
+        return pa.record_batch(keys | totals | least | lists)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (packed(batch) for batch in batches if len(batch))
@@ -141,46 +157,60 @@ def _blocks(pieces: DataFrame) -> DataFrame:
 
 
 def _states(blocks: DataFrame) -> DataFrame:
-    """The state at the start of each block, and whether its file ends in the state it began in.
+    """The state at the start of each block, and whether the braces and quotes of its file pair up.
 
-    A file's first piece follows no brace but is counted as if it did, so depth starts at -1.
+    ``begins`` counts the records that begin in the block, and ``earlier`` those before it.
     """
     in_string = f"zeroifnull(sum(quotes) {_EARLIER_BLOCKS}) % 2 = 1 AS quoted"
     totals = blocks.selectExpr("* EXCEPT (texts, begins_in)", in_string)
     step, whole = "IF(quoted, step1, step0)", "OVER (PARTITION BY file)"
+    state = f"{_FIRST_STATE} + 2 * zeroifnull(sum({step}) {_EARLIER_BLOCKS}) + int(quoted) AS state"
+    least = "IF(quoted, least1, least0)"
+    begins = f"int(state = 0) + IF(state = {least}, IF(quoted, begins1, begins0), 0)"
+    paired = f"sum({step}) {whole} = 1 AND sum(quotes) {whole} % 2 = 0"
     # The reader gives no piece for a brace at the very end, so only the size tells of it.
     cut = f"sum(bytes) {whole} = file_size AND NOT file RLIKE {_COMPRESSED}"
-    return totals.selectExpr(
+    return totals.selectExpr("*", state).selectExpr(
         *_BLOCK_KEY,
-        f"2 * (zeroifnull(sum({step}) {_EARLIER_BLOCKS}) - 1) + int(quoted) AS state",
-        f"sum({step}) {whole} = 1 AND sum(quotes) {whole} % 2 = 0 AND NOT ({cut}) AS balanced",
+        "state",
+        f"{begins} AS begins",
+        f"zeroifnull(sum({begins}) {_EARLIER_BLOCKS}) AS earlier",
+        f"{paired} AND bool_and(state >= {least}) {whole} AND NOT ({cut}) AS balanced",
     )
 
 
-def _parts(blocks: DataFrame, states: DataFrame) -> DataFrame:
-    """The text that each block has of the record at ``pos``. An ``inner`` part is all of it."""
-    begins = "size(filter(begins_in, wanted -> wanted = state)) AS begins"
-    counts = join_keys(blocks, states, "inner", ["place"]).selectExpr(*_BLOCK_KEY, "state", begins)
-    earlier = f"zeroifnull(sum(begins) {_EARLIER_BLOCKS}) AS earlier"
-    blocks = join_keys(blocks, checkpointed(counts.selectExpr("*", earlier)), "inner", ["place"])
-
+def _parts(blocks: DataFrame) -> DataFrame:
+    """Cut each block where records begin. ``part`` 0 is the ``text`` before the first of them."""
     # No piece holds an opening brace, so a brace with a sign cannot be mistaken for content.
     signed = "(text, wanted) -> concat(IF(wanted = state, '{+', '{-'), text)"
     parts = f"split(array_join(zip_with(texts, begins_in, {signed}), ''), '[{{][+]')"
-    return blocks.selectExpr("*", f"posexplode({parts}) AS (part, text)").selectExpr(
-        *_BLOCK_KEY,
-        "earlier + part - 1 AS pos",
-        "replace(text, '{-', '{') AS text",
-        "part > 0 AND part < begins AS inner",
-    )
+    cut = blocks.selectExpr("*", f"posexplode({parts}) AS (part, text)")
+    return cut.withColumn("text", F.expr("replace(text, '{-', '{')"))
 
 
-def _records(parts: DataFrame) -> DataFrame:
-    """Each record at its ``pos``, with the ``glue`` after it. Position -1 has the first glue."""
-    inner = F.col("inner")
+def _inner_texts(blocks: DataFrame) -> DataFrame:
+    """The text of each record that begins in the same block as the next one."""
+    parts = _parts(blocks.where("begins > 1")).where("part > 0 AND part < begins")
+    return parts.selectExpr("file", "earlier + part - 1 AS pos", "text")
+
+
+def _end_texts(blocks: DataFrame) -> DataFrame:
+    """The text of each other record, joined from what the blocks hold around their inner ones."""
+    head = "int(array_position(begins_in, state)) - 1"
+    tail = "int(array_position(reverse(begins_in), state))"
+
+    def ends(pieces: str) -> str:
+        around = f"concat(slice({pieces}, 1, {head}), slice({pieces}, -{tail}, {tail}))"
+        return f"IF(begins > 1, {around}, {pieces}) AS {pieces}"
+
+    blocks = blocks.selectExpr("* EXCEPT (texts, begins_in)", ends("texts"), ends("begins_in"))
+    parts = _parts(blocks).selectExpr("*", "earlier + IF(part = 0, 0, begins) - 1 AS pos")
     in_order = F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"]
-    joined = parts.where(~inner).groupBy("file", "pos").agg(F.array_join(in_order, ""))
-    texts = parts.where(inner).select("file", "pos", "text").union(joined)
+    return parts.groupBy("file", "pos").agg(F.array_join(in_order, "").alias("text"))
+
+
+def _records(texts: DataFrame) -> DataFrame:
+    """Each record at its ``pos``, with the ``glue`` after it. Position -1 has the first glue."""
     # The first glue starts with the brace that a file's first piece is only counted as following.
     glue = "IF(pos < 0, substr(text, 2), substring_index(text, '}', -1))"
     texts = texts.selectExpr(

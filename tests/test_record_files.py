@@ -3,6 +3,8 @@
 import gzip
 import json
 import random
+import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -78,6 +80,35 @@ def test_the_text_of_a_large_file_is_not_shuffled(spark, tmp_path):
         assert 0 < shuffled_bytes(spark, read) < size / 50
 
 
+def test_records_are_numbered_without_a_pass_over_the_text(spark, tmp_path):
+    (tmp_path / "list").write_text(LAYOUTS["list"], "utf-8")
+    frame = type(spark.range(0))
+    with patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as stored:
+        read_record_files(spark, str(tmp_path))
+    plans = (call.args[0]._jdf.queryExecution().sparkPlan() for call in stored.call_args_list)
+    scans = re.findall(r"Scan ExistingRDD.*texts#", "".join(plan.toString() for plan in plans))
+    # One each for the blocks' totals, their ends and their inner records.
+    assert len(scans) == 3
+
+
+@pytest.mark.parametrize("block_pieces", [1, 3, 1000])
+def test_odd_records_and_surplus_braces_fare_alike_anywhere_in_a_block(
+    spark, tmp_path, block_pieces
+):
+    # Made up for the test: repeated, empty and null records, and a byte that is not UTF-8.
+    odd = [b'{"s":"\xf0"}', b"{}", b'{"id":null}', b'{"id":1}', b'{"id":1}', b'{"s":"\xf0"}'] * 2
+    (tmp_path / "odd").write_bytes(b"[" + b",".join(odd) + b"]")
+    # These close an object too many, and make up for it later.
+    surplus = {f"surplus{n}": f"{ONE * n}}}{ONE * 4}{{{ONE * n}" for n in range(4)}
+    for name, text in surplus.items():
+        (tmp_path / name).write_text(text)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": block_pieces}):
+        records = read_record_files(spark, str(tmp_path), on_error="KEEP")
+    expected = [("odd", n, json.loads(text.decode(errors="replace"))) for n, text in enumerate(odd)]
+    named = records.selectExpr("substring_index(file_name, '/', -1)", "file_pos", "_raw")
+    assert_rows(named, expected + [(name, None, None) for name in surplus])
+
+
 def test_a_malformed_file_stops_the_job_by_default(spark, tmp_path):
     (tmp_path / "cut.json").write_text(MALFORMED[0])
     with pytest.raises(PySparkException, match="the file is malformed"):
