@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.functions.records import list_count, to_decimal, to_string
 from millrace.jobs.tables import EVENT_BATCHES
@@ -66,11 +67,8 @@ def load_order_files(spark: SparkSession, data: str, run: Run | None = None) ->
     has each file's number of orders, and marks those that were refused whole as malformed.
     """
     run, key = run or Run(spark), ["file_name", "pos"]
-    records = read_record_files(
-        spark, data, position="pos", on_error="KEEP", counters=run.counters("files")
-    )
-    figures = F.count("pos").alias("processed"), F.bool_or(F.isnull("pos")).alias("refused")
-    run.store("files", records.groupBy("file_name").agg(*figures))
+    reporting = {"counters": run.counters("files"), "report": partial(run.store, "files")}
+    records = read_record_files(spark, data, position="pos", on_error="KEEP", **reporting)
     orders = records.where("pos IS NOT NULL")
     stored = run.store("orders", orders, "JSON", drop_nulls=False, beside=key)
     return map_records(stored.read(), ORDER, carry=key, on_error="NULL")

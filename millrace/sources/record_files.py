@@ -10,7 +10,7 @@ parts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,7 @@ def read_record_files(
     position: str = "file_pos",
     on_error: str = "FAIL",
     counters: Counters | None = None,
+    report: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
     """The records of files that hold records, lists of records or both, on any lines.
 
@@ -62,6 +63,8 @@ def read_record_files(
     Args:
         on_error: For a refused file: FAIL, SKIP it, or KEEP one row with a null position.
         counters: They count files, and the records that those give.
+        report: Called with a row for each file that has records or is refused: ``file_column``,
+            the number of records ``processed``, and ``refused``. It takes no pass over the records.
     """
     on_error = one_of("on_error", on_error, "FAIL", "SKIP", "KEEP")
     blocks = checkpointed(_blocks(_pieces(spark, path)))
@@ -71,9 +74,13 @@ def read_record_files(
     files = checkpointed(_files(states, records))
 
     verdict = Verdict(when("NOT sound", _MALFORMED), on_error, size="IF(sound, records, 0)")
+    counted = verdict.counted(files, counters)
+    if report:
+        figures = {file_column: "file", "processed": verdict.size, "refused": verdict.failed}
+        report(counted.selectExpr(*aliased(figures)).where("processed > 0 OR refused"))
     stand_in = {file_column: "file", position: "bigint(NULL)", RAW: ITEM}
     nothing = when(verdict.failed, "array(CAST(NULL AS VARIANT))")
-    refusals = verdict.explode(files, nothing, stand_in, counters)
+    refusals = verdict.explode(counted, nothing, stand_in)
     refused = files.where("NOT sound").select("file")
     accepted = join_keys(records.where("pos >= 0"), refused, "left_anti", ["pos"])
     columns = {file_column: "file", position: "pos", RAW: RAW}

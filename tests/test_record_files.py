@@ -13,7 +13,7 @@ from millrace import Counters, read_record_files
 from millrace.jobs.event_files import load_order_files
 from millrace.operators import skew
 from millrace.sources import record_files
-from tests.support import assert_rows, json_lines, session_settings, shuffled_bytes
+from tests.support import assert_rows, json_lines, plan_of, session_settings, shuffled_bytes
 
 AWKWARD = ['}{"', "\\", "{{{", "],[", "é🙂"]
 RECORDS = [{"n": n, "s": AWKWARD[n % 5] * (n % 7), "in": [{"a": {}}] * (n % 3)} for n in range(150)]
@@ -124,3 +124,29 @@ def test_orders_are_stored_and_their_files_reported(spark, run, tmp_path):
     assert_rows(loaded, [(f"file:{folder}/good", 0, "7", None, None, 1)])
     assert_rows(run.outputs["files"].read().drop("file_name"), [(1, False), (0, True)])
     assert [line["record"] for line in json_lines(run.outputs["orders"].path)] == [order]
+
+
+@pytest.mark.parametrize("names", [["list", "twice", "bad", "cut", "none", "empty"], ["empty"]])
+def test_the_report_has_the_files_that_give_records_or_are_refused(spark, run, tmp_path, names):
+    (folder := tmp_path / "input").mkdir()
+    odd = {"twice": ONE * 2, "bad": MALFORMED[3], "cut": ONE[:-1], "none": "[]", "empty": ""}
+    for name in names:
+        (folder / name).write_text((LAYOUTS | odd)[name], "utf-8")
+    load_order_files(spark, str(folder), run)
+    sizes = {"list": len(RECORDS), "twice": 2, "bad": 0, "cut": 0}
+    expected = [(f"file:{folder}/{name}", n, n == 0) for name, n in sizes.items() if name in names]
+    assert_rows(run.outputs["files"].read(), expected)
+    counts = run.outputs["files"].counters["files"]
+    assert counts["emitted"] == run.outputs["orders"].rows == sum(row[1] for row in expected)
+    assert counts["failed"] == sum(row[2] for row in expected)
+    assert counts["processed"] == len({*names} - {"empty"})
+
+
+def test_the_report_of_the_files_takes_no_pass_over_the_records(spark, run, tmp_path):
+    (folder := tmp_path / "input").mkdir()
+    (folder / "one").write_text(ONE)
+    with patch.object(run, "store", side_effect=run.store) as store:
+        load_order_files(spark, str(folder), run)
+    plans = {call.args[0]: plan_of(call.args[1]) for call in store.call_args_list}
+    assert "_raw" in plans["orders"]
+    assert "_raw" not in plans["files"] and "Exchange" not in plans["files"]
