op3_language_id: count only the n-grams that a text holds

Symptom: Identifying languages took 281 CPU seconds a GB on 0.51 GB, 247 of them in Python.
Evidence: In a profile, over half of the kernel's time went to a dense product over all n-grams of 64 texts, of which each text holds about a tenth.
Fix: The kernel sums the presence rows of each text's own n-grams instead. The counts are the same whole numbers, so scores do not change, and the large temporary matrices are gone.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 463 -> 291 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2765 -> 1600 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 12.15 GB, longest task 56 -> 32 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 321 -> 228 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -29,6 +29,9 @@ FILLER = b"\xff"
 FILLER_MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF], np.uint32)
 TEXTS_AT_ONCE = 64
 NGRAMS_AT_ONCE = 2**14
+# So many ones can be summed in a byte, which is much faster than summing them in a wider type.
+ROWS_PER_SUBTOTAL = 128
+UNKNOWN = -1
 PREFERRED_LANDMARK_BYTES = 4096
 SHARPNESS_CHOICES = np.geomspace(2, 32, 17)
 # A text in a learned language has a response near 1. Below this it resembles none of them.
@@ -54,15 +57,16 @@ class SpectrumKernel:
         spectra = [ngrams(text) for text in landmarks]
         self.vocabulary = _distinct(np.concatenate(spectra))
         self.norms = np.sqrt([len(spectrum) for spectrum in spectra])
-        # One row per n-gram, with one bit per landmark.
-        self.presence = np.zeros((len(self.vocabulary), (len(spectra) + 7) // 8), np.uint8)
+        # One row per n-gram, with one bit per landmark. The last row, at UNKNOWN, stays empty.
+        self.presence = np.zeros((len(self.vocabulary) + 1, (len(spectra) + 7) // 8), np.uint8)
         for index, spectrum in enumerate(spectra):
             self.presence[self._known(spectrum), index // 8] |= 0x80 >> index % 8
 
     def block(self, texts: Sequence[bytes]) -> np.ndarray:
         """The kernel of a few texts, as one row per text and one column per landmark."""
         sizes, known = zip(*((len(found), self._known(found)) for found in map(ngrams, texts)))
-        return self._shared_counts(known) / np.sqrt(sizes)[:, None] / self.norms
+        counts = np.array([self._shared_counts(places) for places in known])
+        return counts / np.sqrt(sizes)[:, None] / self.norms
 
     def rows(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
         """The kernel of each of any number of texts."""
@@ -73,18 +77,15 @@ class SpectrumKernel:
         places = np.searchsorted(self.vocabulary, spectrum)
         return places[self.vocabulary.take(places, mode="clip") == spectrum]
 
-    def _shared_counts(self, known: Sequence[np.ndarray]) -> np.ndarray:
-        """The product of the presence matrices, over the n-grams that these texts use."""
-        present = np.zeros((len(known), len(self.vocabulary)), bool)
-        for row, places in zip(present, known):
-            row[places] = True
-        used = np.flatnonzero(present.any(axis=0))
-        counts = np.zeros((len(known), len(self.norms)))
-        for start in range(0, len(used), NGRAMS_AT_ONCE):
-            part = used[start : start + NGRAMS_AT_ONCE]
-            landmarks = np.unpackbits(self.presence[part], axis=1, count=len(self.norms))
-            counts += present.take(part, axis=1).astype(np.float32) @ landmarks.astype(np.float32)
-        return counts
+    def _shared_counts(self, places: np.ndarray) -> np.ndarray:
+        """How many of one text's n-grams each landmark holds: the sum of their presence rows."""
+        places = np.append(places, np.full(-len(places) % ROWS_PER_SUBTOTAL, UNKNOWN))
+        counts = np.zeros(8 * self.presence.shape[1])
+        for start in range(0, len(places), NGRAMS_AT_ONCE):
+            rows = self.presence.take(places[start : start + NGRAMS_AT_ONCE], axis=0)
+            ones = np.unpackbits(rows).reshape(ROWS_PER_SUBTOTAL, -1, len(counts))
+            counts += ones.sum(axis=0, dtype=np.uint8).sum(axis=0)
+        return counts[: len(self.norms)]
 
 
 def _has_letter(text: Column) -> Column:

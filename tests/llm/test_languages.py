@@ -1,4 +1,6 @@
 import math
+import random
+import tracemalloc
 
 import pytest
 
@@ -19,11 +21,26 @@ def identifier(table):
     return fit_language_identifier(with_clashes(table(rows, LABELLED)), 250, landmarks=24)
 
 
-def test_the_kernel_counts_shared_ngrams():
-    def spectrum(text):
-        data = f" {text.lower()} ".encode()
-        return {data[at : at + n] for n in range(1, 5) for at in range(len(data) - n + 1)}
+def spectrum(text):
+    data = f" {text.lower()} ".encode()
+    return {data[at : at + n] for n in range(1, 5) for at in range(len(data) - n + 1)}
+
+
+def noise(seed, size):
+    """Made-up text in which hardly any 4-gram repeats."""
+    return bytes(random.Random(seed).choices(range(32, 127), k=size))
+
+
+def peak_bytes(action):
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
 
+def test_the_kernel_counts_shared_ngrams():
     texts = [*(prose(n, n, name) for n in (1, 9, 200) for name in SYLLABLES), "", "a\0a\0a"]
     kernel = SpectrumKernel([text.encode() for text in texts[::2]])
     for text, row in zip(texts, kernel.rows(map(str.encode, texts)), strict=True):
@@ -32,6 +49,22 @@ def test_the_kernel_counts_shared_ngrams():
         assert row == pytest.approx(expected)
 
 
+def test_the_kernel_is_exact_on_odd_repeated_and_long_texts():
+    # The last two are made up to be invalid UTF-8.
+    texts = [*((text or "").encode() for _, text in ODD_DOCUMENTS), b"a", b"\xff\xff", b"ab\xc3"]
+    texts = [*texts, noise(0, 150_000), noise(0, 300), *texts]
+    spectra = [spectrum(text.decode(errors="replace")) for text in texts]
+    for ours, row in zip(spectra, SpectrumKernel(texts).rows(texts), strict=True):
+        norm = math.sqrt(len(ours))
+        assert list(row) == [len(ours & other) / norm / math.sqrt(len(other)) for other in spectra]
+
+
+def test_unlike_texts_are_not_spread_over_each_others_ngrams():
+    texts = [noise(n, 300) for n in range(256)]
+    kernel = SpectrumKernel(texts)
+    assert peak_bytes(lambda: kernel.block(texts[:64])) < kernel.presence.nbytes
+
+
 def test_held_out_texts_get_their_language(table, identifier):
     rows = [(name, prose(-n, n, name)) for name in SYLLABLES for n in (*range(4, 40), 50_000)]
     identified = identifier.identify(table(rows, LABELLED))
