op3_language_id: look n-grams up in an index instead of sorting and searching

Symptom: Identifying languages still took 216 CPU seconds a GB on 0.51 GB, 151 of them in Python.
Evidence: Each text's n-grams were sorted a second time and then found one by one by binary search. In a profile, listing and finding them took 167 of about 270 microseconds a text.
Fix: The vocabulary is a pandas index, asked once per 64 KB of text. It needs no order, so only a text's 4-byte windows are sorted. Scores do not change, and long texts need less memory.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 463 -> 291 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2765 -> 1600 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 12.15 GB, longest task 56 -> 32 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 321 -> 228 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -13,11 +13,12 @@ from functools import partial
 from itertools import batched, chain
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.errors import DefinitionError
-from millrace.llm.batches import map_texts
+from millrace.llm.batches import bounded_slices, map_texts
 from millrace.llm.columns import named, packed, text_of, uniform, unpacked
 from millrace.llm.ridge import ridge_inverse
 from millrace.session import checkpointed
@@ -28,9 +29,12 @@ MAX_LANGUAGES = 1024
 FILLER = b"\xff"
 FILLER_MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF], np.uint32)
 TEXTS_AT_ONCE = 64
+# A lookup in the vocabulary has a fixed cost, which short texts share.
+BYTES_PER_LOOKUP = 2**16
 NGRAMS_AT_ONCE = 2**14
 # So many ones can be summed in a byte, which is much faster than summing them in a wider type.
 ROWS_PER_SUBTOTAL = 128
+# The place that the vocabulary gives for an n-gram that no landmark holds.
 UNKNOWN = -1
 PREFERRED_LANDMARK_BYTES = 4096
 SHARPNESS_CHOICES = np.geomspace(2, 32, 17)
@@ -38,16 +42,28 @@ SHARPNESS_CHOICES = np.geomspace(2, 32, 17)
 FAINT_RESPONSE = 0.15
 
 
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it in its row."""
+    starts = np.ones(values.shape, bool)
+    starts[..., 1:] = values[..., 1:] != values[..., :-1]
+    return starts
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values, axis=None)
-    return values[np.append(True, values[1:] != values[:-1])]
+    values = np.sort(values)
+    return values.compress(_starts_run(values))
 
 
 def ngrams(text: bytes) -> np.ndarray:
-    """The distinct n-grams of a whole text, lower-cased and with a blank at either end, sorted."""
+    """The distinct n-grams of a whole text, lower-cased and with a blank at either end."""
     data = b" " + text.decode(errors="replace").lower().encode() + b" " + FILLER * 3
-    windows = np.ndarray(len(data) - 3, ">u4", data, strides=1).astype(np.uint32)
-    return _distinct(FILLER_MASKS[:, None] | _distinct(windows))
+    windows = _distinct(np.ndarray(len(data) - 3, ">u4", data, strides=1).astype(np.uint32))
+    # One row per length, longest first. The beginnings of sorted windows are sorted too.
+    grams = FILLER_MASKS[:, None] | windows
+    is_new = _starts_run(grams)
+    # An n-gram that runs past the end of the text is only the next shorter one again.
+    is_new[:-1] &= grams[:-1] != grams[1:]
+    return grams[is_new]
 
 
 class SpectrumKernel:
@@ -55,30 +71,34 @@ class SpectrumKernel:
 
     def __init__(self, landmarks: Sequence[bytes]):
         spectra = [ngrams(text) for text in landmarks]
-        self.vocabulary = _distinct(np.concatenate(spectra))
+        self.vocabulary = pd.Index(_distinct(np.concatenate(spectra)))
         self.norms = np.sqrt([len(spectrum) for spectrum in spectra])
         # One row per n-gram, with one bit per landmark. The last row, at UNKNOWN, stays empty.
         self.presence = np.zeros((len(self.vocabulary) + 1, (len(spectra) + 7) // 8), np.uint8)
         for index, spectrum in enumerate(spectra):
-            self.presence[self._known(spectrum), index // 8] |= 0x80 >> index % 8
+            self.presence[self.vocabulary.get_indexer(spectrum), index // 8] |= 0x80 >> index % 8
 
     def block(self, texts: Sequence[bytes]) -> np.ndarray:
         """The kernel of a few texts, as one row per text and one column per landmark."""
-        sizes, known = zip(*((len(found), self._known(found)) for found in map(ngrams, texts)))
-        counts = np.array([self._shared_counts(places) for places in known])
-        return counts / np.sqrt(sizes)[:, None] / self.norms
+        rows, lengths = [], np.array([len(text) for text in texts])
+        for some in bounded_slices(lengths, BYTES_PER_LOOKUP):
+            rows += [self._shared_counts(at) / np.sqrt(len(at)) for at in self._known(texts[some])]
+        return np.array(rows) / self.norms
 
     def rows(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
         """The kernel of each of any number of texts."""
         return chain.from_iterable(map(self.block, batched(texts, TEXTS_AT_ONCE)))
 
-    def _known(self, spectrum: np.ndarray) -> np.ndarray:
-        """Where the vocabulary has those of some n-grams that it has."""
-        places = np.searchsorted(self.vocabulary, spectrum)
-        return places[self.vocabulary.take(places, mode="clip") == spectrum]
+    def _known(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """For each text, where the vocabulary has each of its n-grams, or UNKNOWN."""
+        spectra = [ngrams(text) for text in texts]
+        ends = np.cumsum([len(spectrum) for spectrum in spectra])
+        spectra = np.concatenate(spectra)
+        return np.split(self.vocabulary.get_indexer(spectra), ends[:-1])
 
     def _shared_counts(self, places: np.ndarray) -> np.ndarray:
         """How many of one text's n-grams each landmark holds: the sum of their presence rows."""
+        places = places.compress(places != UNKNOWN)
         places = np.append(places, np.full(-len(places) % ROWS_PER_SUBTOTAL, UNKNOWN))
         counts = np.zeros(8 * self.presence.shape[1])
         for start in range(0, len(places), NGRAMS_AT_ONCE):

@@ -1,7 +1,10 @@
 import math
 import random
 import tracemalloc
+from functools import partial
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 
 from millrace import DefinitionError
@@ -65,6 +68,22 @@ def test_unlike_texts_are_not_spread_over_each_others_ngrams():
     assert peak_bytes(lambda: kernel.block(texts[:64])) < kernel.presence.nbytes
 
 
+def test_only_the_windows_of_a_text_are_sorted():
+    text = noise(0, 1000)
+    kernel = SpectrumKernel([text])
+    with patch.object(np, "sort", side_effect=np.sort) as sort:
+        kernel.block([text])
+    assert sum(call.args[0].size for call in sort.call_args_list) <= len(text) + 2
+
+
+def test_long_texts_are_looked_up_one_at_a_time():
+    texts = [noise(n, 200_000) for n in range(4)]
+    kernel = SpectrumKernel([texts[0][:300]])
+    assert kernel.block(texts).tolist() == [kernel.block([text])[0].tolist() for text in texts]
+    one, four = (peak_bytes(partial(kernel.block, texts[:count])) for count in (1, 4))
+    assert four < 1.05 * one
+
+
 def test_held_out_texts_get_their_language(table, identifier):
     rows = [(name, prose(-n, n, name)) for name in SYLLABLES for n in (*range(4, 40), 50_000)]
     identified = identifier.identify(table(rows, LABELLED))
